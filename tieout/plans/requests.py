@@ -1,0 +1,155 @@
+"""Check, translate and answer a whole table of report requests at once."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tieout.functions.dates import is_day
+from tieout.functions.logic import all_of, fails, first_label
+from tieout.functions.numbers import parse_number
+from tieout.sources.report_model import (
+    ADDITIVE_FIELDS,
+    AVERAGED_FIELDS,
+    CONJUNCTION,
+    DIMENSIONS,
+    FIELDS,
+    OPERATIONS,
+    TO_PUBLISHER,
+    feed_cell,
+    translate,
+)
+from tieout.sources.tables import Tables
+
+_TARGET = ["site_id", "publisher"]
+
+
+def verdict() -> Column:
+    """The first reason why a request cannot be run, or ``ok``."""
+
+    def has_unknown(names: str, known: tuple[str, ...]) -> Column:
+        return F.exists(names, lambda name: fails(name.isin(*known)))
+
+    def is_supported(rule: Column) -> Column:
+        return (
+            rule["field"].isin(*DIMENSIONS)
+            & rule["operation"].isin(*OPERATIONS)
+            & rule["value"].isNotNull()
+            & (rule["or_group"] == CONJUNCTION)
+        )
+
+    start, end = F.col("start_date"), F.col("end_date")
+    checks = [
+        ("no_target", F.col("site_id").isNull() | F.col("publisher").isNull()),
+        ("bad_dates", fails(is_day(start) & is_day(end) & (start <= end))),
+        ("bad_fields", fails(F.size("fields") > 0) | has_unknown("fields", FIELDS)),
+        ("bad_dimensions", has_unknown("dimensions", DIMENSIONS)),
+        ("bad_filter", F.exists("filters", lambda rule: fails(is_supported(rule)))),
+    ]
+    return first_label(checks, "ok")
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each request before it is run, rejecting what the report model does not support."""
+    requests = Tables(spark, data_dir).read("report_requests")
+    return requests.select("request_id", verdict().alias("verdict"))
+
+
+def field_alias_outbound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate each request's fields, dimensions and filters into its publisher's names."""
+
+    def rename(name: Column) -> Column:
+        return translate(name, F.col("publisher"), TO_PUBLISHER)
+
+    def rename_filter(rule: Column) -> Column:
+        return rule.withField("field", rename(rule["field"]))
+
+    requests = Tables(spark, data_dir).read("report_requests")
+    return requests.select(
+        "request_id",
+        "publisher",
+        F.transform("fields", rename).alias("fields"),
+        F.transform("dimensions", rename).alias("dimensions"),
+        F.transform("filters", rename_filter).alias("filters"),
+    )
+
+
+def report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every valid stored request over the feed, each with its own fields and filters."""
+    tables = Tables(spark, data_dir)
+    return answer_requests(tables.read("report_requests"), tables.read("feed_rows"))
+
+
+def answer_requests(requests: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """One row per valid request and combination of its dimensions; the rest is null.
+
+    The feed is first summed to the finest grain that a request can ask for, which flattens a hot
+    hotel. A request that names hotels then meets only those hotels' totals, by an equi-join.
+    """
+    totals = _finest_totals(feed_rows)
+    compiled = _compile_filters(requests.where(verdict() == "ok"))
+    by_hotel = compiled.withColumn("hotel_id", F.explode("hotel_id_allowed"))
+    whole_site = compiled.where(F.col("hotel_id_allowed").isNull())
+    candidates = totals.join(by_hotel.drop("hotel_id_allowed"), [*_TARGET, "hotel_id"]).unionByName(
+        totals.join(whole_site.drop("hotel_id_allowed"), _TARGET)
+    )
+
+    conditions = [F.col("report_date").between(F.col("start_date"), F.col("end_date"))]
+    for name in DIMENSIONS:
+        cell, allowed, denied = F.col(name), F.col(f"{name}_allowed"), F.col(f"{name}_denied")
+        conditions.append(fails(F.size(denied) > 0) | ~F.array_contains(denied, cell))
+        if name != "hotel_id":
+            conditions.append(allowed.isNull() | F.array_contains(allowed, cell))
+
+    def if_wanted(name: str) -> Column:
+        return F.when(F.col(f"{name}_wanted"), F.col(name))
+
+    means = [
+        F.try_divide(F.sum(if_wanted(name)).cast("double"), F.sum(f"{name}_count")).alias(name)
+        for name in AVERAGED_FIELDS
+    ]
+    return (
+        candidates.where(all_of(conditions))
+        .groupBy("request_id", *[if_wanted(name).alias(name) for name in DIMENSIONS])
+        .agg(
+            F.sum("num_lines").alias("num_lines"),
+            *[F.sum(if_wanted(name)).alias(name) for name in ADDITIVE_FIELDS],
+            *means,
+        )
+    )
+
+
+def _finest_totals(feed_rows: DataFrame) -> DataFrame:
+    cells = feed_rows.where(is_day(F.col("report_date"))).select(
+        *_TARGET,
+        *[feed_cell(name).alias(name) for name in DIMENSIONS],
+        *[parse_number(feed_cell(name)).alias(name) for name in FIELDS],
+    )
+    return cells.groupBy(*_TARGET, *DIMENSIONS).agg(
+        F.count("*").alias("num_lines"),
+        *[F.sum(name).alias(name) for name in FIELDS],
+        *[F.count(name).alias(f"{name}_count") for name in AVERAGED_FIELDS],
+    )
+
+
+def _compile_filters(requests: DataFrame) -> DataFrame:
+    """Reduce a request's filters to the allowed and the denied values of each dimension.
+
+    The allowed values are null where no ``in`` or ``=`` filter restricts the dimension.
+    """
+
+    def filters_on(name: str, *operations: str) -> Column:
+        return F.filter(
+            "filters", lambda rule: (rule["field"] == name) & rule["operation"].isin(*operations)
+        )
+
+    def narrow(allowed: Column, rule: Column) -> Column:
+        values = F.when(rule["operation"] == "in", F.split(rule["value"], ","))
+        values = values.otherwise(F.array(rule["value"]))
+        return F.array_intersect(F.coalesce(allowed, values), values)
+
+    anything = F.lit(None).cast("array<string>")
+    columns = {f"{name}_wanted": F.array_contains("fields", name) for name in FIELDS}
+    for name in DIMENSIONS:
+        columns[f"{name}_wanted"] = F.array_contains("dimensions", name)
+        columns[f"{name}_allowed"] = F.aggregate(filters_on(name, "in", "="), anything, narrow)
+        columns[f"{name}_denied"] = filters_on(name, "!=")["value"]
+    return requests.withColumns(columns).drop("fields", "dimensions", "filters")

@@ -1,0 +1,150 @@
+"""Decode the reporting API's responses, and watch its failures, as they arrive."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tieout.functions.logic import fails
+from tieout.functions.numbers import TOTAL, or_zero, parse_number, sums
+from tieout.plans.responses import FETCH_WINDOW
+from tieout.sinks.parquet import append_once
+from tieout.sinks.versioned import VersionedTable
+from tieout.sources.envelopes import is_usable, last_position, open_envelopes
+from tieout.sources.tables import Tables
+from tieout.storage import output_folder
+from tieout.streaming.runner import BatchSize, drain
+
+_WINDOWS = """
+    request_id bigint, window_start date, window_end date, num_attempts bigint, num_failures bigint,
+    kept struct<
+        fetched_at: timestamp_ntz, response_id: bigint, num_rows: bigint, profit: decimal(38,6)>"""
+_LANDING = """
+    request_id bigint, window_start date, window_end date, response_id bigint,
+    headers array<string>, data array<array<string>>"""
+
+
+def landing_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The headers and decoded rows of each window's kept response, one table row per window."""
+    path = f"{output_dir}/response_stream/landing"
+    return VersionedTable(spark, path, StructType.fromDDL(_LANDING), FETCH_WINDOW)
+
+
+def stream_response_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_size: BatchSize = BatchSize(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Land each window's newest answer, quarantine failures, and return a summary per window."""
+    output_dir = output_folder(spark, output_dir, "stream")
+    folder = f"{output_dir}/response_stream"
+    windows = VersionedTable(spark, f"{folder}/windows", StructType.fromDDL(_WINDOWS), FETCH_WINDOW)
+    landing = landing_table(spark, output_dir)
+
+    def load(responses: DataFrame, batch: int) -> None:
+        opened = open_envelopes(responses).persist()
+        try:
+            failures = opened.where(~is_usable()).withColumnRenamed("status", "reason")
+            failures = failures.select(*responses.columns, "reason")
+            append_once(failures, f"{folder}/quarantine", ["response_id"])
+            windows.merge(_combine_windows(_attempts(opened)), batch, _combine_windows)
+            kept = windows.rows_matching(opened.select(FETCH_WINDOW)).select("kept.response_id")
+            landing.upsert(opened.join(kept, "response_id", "left_semi"), batch)
+        finally:
+            opened.unpersist()
+
+    responses = batch_size.stream(Tables(spark, data_dir), "report_responses")
+    drain(responses.dropDuplicates(["response_id"]), load, f"{folder}/progress")
+    return windows.read().select(
+        *FETCH_WINDOW,
+        "num_attempts",
+        "num_failures",
+        F.col("kept.response_id").alias("kept_response_id"),
+        "kept.num_rows",
+        "kept.profit",
+    )
+
+
+def _attempts(opened: DataFrame) -> DataFrame:
+    """Each response as the summary of a window with that one attempt."""
+    located = opened.withColumn("position", last_position(F.col("headers"), F.lit("profit")))
+    profit = F.aggregate(
+        F.transform("data", lambda cells: F.get(cells, "position")),
+        F.lit(0).cast(TOTAL),
+        lambda so_far, cell: so_far + or_zero(parse_number(cell)),
+    )
+    answer = F.struct("fetched_at", "response_id", "num_rows", profit.alias("profit"))
+    return located.select(
+        *FETCH_WINDOW,
+        F.lit(1).alias("num_attempts"),
+        (~is_usable()).cast("int").alias("num_failures"),
+        F.when(is_usable(), answer).alias("kept"),
+    )
+
+
+def _combine_windows(parts: DataFrame) -> DataFrame:
+    counts = sums("num_attempts", "num_failures")
+    return parts.groupBy(FETCH_WINDOW).agg(*counts, F.max("kept").alias("kept"))
+
+
+def stream_fetch_outages(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_pause: timedelta = timedelta(minutes=10),
+    batch_size: BatchSize = BatchSize(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Group failed API calls that follow each other closely into outages per site and publisher.
+
+    The stream totals the failures per slot of ``max_pause``, all of which belong to one outage.
+    Outages are then chains of slots, whose number the clock bounds however many calls fail.
+    """
+    folder = f"{output_folder(spark, output_dir, 'stream')}/outages"
+    tables = Tables(spark, data_dir)
+    target = ["site_id", "publisher"]
+    responses = batch_size.stream(tables, "report_responses")
+    slot = F.window("fetched_at", f"{max_pause // timedelta(microseconds=1)} microseconds")
+    failures = (
+        open_envelopes(responses, with_data=False)
+        .where(~is_usable())
+        .select("response_id", "request_id", "fetched_at", "status")
+        .dropDuplicates(["response_id"])
+        .join(tables.read("report_requests").select("request_id", *target), "request_id", "left")
+        .groupBy(*target, slot.alias("slot"))
+        .agg(
+            F.min("fetched_at").alias("started_at"),
+            F.max("fetched_at").alias("ended_at"),
+            F.count("*").alias("num_failures"),
+            F.count_if(F.col("status") == "http_error").alias("num_http_errors"),
+        )
+    )
+    slots = VersionedTable(spark, f"{folder}/slots", failures.schema, [*target, "slot"])
+    outages = VersionedTable(spark, f"{folder}/table", failures.drop("slot").schema)
+
+    def update(changed: DataFrame, batch: int) -> None:
+        slots.upsert(changed, batch)
+        outages.replace(_chain_slots(slots.read(), target, max_pause), batch)
+
+    drain(failures, update, f"{folder}/progress")
+    return outages.read()
+
+
+def _chain_slots(slots: DataFrame, target: list[str], max_pause: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(target).orderBy("started_at")
+    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+    is_short = pause <= F.make_dt_interval(secs=F.lit(max_pause.total_seconds()))
+    return (
+        slots.withColumn("starts_outage", fails(is_short))
+        .withColumn("outage", F.count_if("starts_outage").over(in_order))
+        .groupBy(*target, "outage")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            *sums("num_failures", "num_http_errors"),
+        )
+        .drop("outage")
+    )
