@@ -1,0 +1,96 @@
+"""Find groups of rows whose signed amounts cancel out, among rows that lie close together."""
+
+from collections.abc import Iterator, Sequence
+from decimal import Decimal
+from fractions import Fraction
+from itertools import batched, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+# Among many more rows than this, some subset would cancel out by coincidence.
+ROWS_PER_SEARCH = 18
+_ROWS_PER_SLICE = 50_000
+
+
+def cancelling_groups(
+    rows: DataFrame,
+    neighbourhood: Sequence[str],
+    order: Sequence[str],
+    tolerance: Decimal,
+    max_days: int,
+) -> DataFrame:
+    """Find disjoint groups in which the left rows add up to the right ones, smallest first.
+
+    ``rows`` have an ``id``, a ``date``, ``is_left`` and ``net``, an array of amounts that are
+    negated for right rows. Returns the ``neighbourhood`` columns, ``id`` and ``match_id`` of the
+    grouped rows; a group's ``match_id`` is its smallest ``id``.
+
+    Every subset of a neighbourhood is tried. One with more than ``ROWS_PER_SEARCH`` rows is cut
+    along ``order`` into stretches of that many, and a huge one is first dealt out to many tasks.
+    """
+    sizes = rows.groupBy(*neighbourhood).agg(
+        F.ceil(F.count("*") / _ROWS_PER_SLICE).alias("slices"),
+        (F.bool_or("is_left") & ~F.every("is_left")).alias("has_both_sides"),
+    )
+    scope = [*neighbourhood, "slice"]
+    arranged = (
+        rows.join(sizes.where("has_both_sides"), list(neighbourhood))
+        .withColumn("slice", F.pmod("id", "slices"))
+        .repartition(*scope)
+        .sortWithinPartitions(*scope, *order, "id")
+        .select(*scope, "id", "is_left", F.unix_date("date").alias("day"), "net")
+    )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.to_pylist())
+        grouped = (
+            member
+            for _, near in groupby(records, itemgetter(*scope))
+            for stretch in batched(near, ROWS_PER_SEARCH)
+            for member in _grouped_rows(stretch, tolerance, max_days)
+        )
+        for part in batched(grouped, _ROWS_PER_SLICE):
+            yield pa.RecordBatch.from_pylist(list(part), output)
+
+    schema = arranged.select(*neighbourhood, "id", F.col("id").alias("match_id")).schema
+    output = to_arrow_schema(schema)
+    return arranged.mapInArrow(search, schema)
+
+
+def _grouped_rows(rows: Sequence[dict], tolerance: Decimal, max_days: int) -> Iterator[dict]:
+    """Take the promising subsets, smallest first, that cancel exactly and are still free."""
+    used = 0
+    for subset in sorted(_promising_subsets(rows, float(tolerance), max_days), key=int.bit_count):
+        if subset & used:
+            continue
+        members = [row for place, row in enumerate(rows) if subset >> place & 1]
+        amounts = zip(*(member["net"] for member in members))
+        if all(abs(sum(map(Fraction, column))) < tolerance for column in amounts):
+            used |= subset
+            match_id = min(member["id"] for member in members)
+            yield from ({**member, "match_id": match_id} for member in members)
+
+
+def _promising_subsets(rows: Sequence[dict], tolerance: float, max_days: int) -> list[int]:
+    """As bit masks, the two-sided subsets within ``max_days`` that cancel in floating point."""
+    nets = np.array([row["net"] for row in rows], dtype=float)
+    slack = tolerance + 1e-12 * np.abs(nets).sum()
+    sums = np.zeros(1)
+    for amount in nets.sum(axis=1):
+        sums = np.concatenate([sums, sums + amount])
+    subsets = np.flatnonzero(np.abs(sums) < slack * nets.shape[1])[1:]
+    if not subsets.size:
+        return []
+
+    chosen = (subsets[:, None] >> np.arange(len(rows)) & 1).astype(bool)
+    is_left = np.array([row["is_left"] for row in rows])
+    days = np.where(chosen, [row["day"] for row in rows], np.nan)
+    cancels = (np.abs(chosen @ nets) < slack).all(axis=1)
+    moves_something = (np.abs((chosen & is_left) @ nets) >= slack).any(axis=1)
+    is_close = np.nanmax(days, axis=1) - np.nanmin(days, axis=1) <= max_days
+    return subsets[cancels & moves_something & is_close].tolist()

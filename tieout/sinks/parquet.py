@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import storage
+from tieout.session import session_settings
 from tieout.sinks.partitions import overwrite_partitions
 
 
@@ -42,5 +43,8 @@ def replace_partitions(
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    overwrite_partitions(rows.hint("rebalance", *partition_by), path, partition_by, scope)
+    # Opening files is most of the work for small partitions, so they should not share one task.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with session_settings(rows.sparkSession, small_tasks):
+        overwrite_partitions(rows.hint("rebalance", *partition_by), path, partition_by, scope)
     return read_table(rows.sparkSession, path, rows.schema)

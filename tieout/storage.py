@@ -17,9 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tieout-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -36,9 +35,14 @@ def unique_name() -> str:
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and store it in the shared folder, safe from executor loss."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once into a table in the shared folder, safe from executor loss.
+
+    Unlike an RDD checkpoint, a table tells the optimizer its true size and can be read by column.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/checkpoint-{unique_name()}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
