@@ -19,6 +19,7 @@ from tieout.plans.lines import (
     reconcile_by_key,
 )
 from tieout.plans.rules import BY_KEY, HOTEL, KEY, LABEL, METRICS, SERIES, TEXT_KEYS
+from tieout.storage import checkpointed
 
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def mismatch_segments(
     """Find combinations of brand, label and day that mismatch far more often than their site."""
     traits = ["brand", *LABEL, "date"]
     brand = or_blank(F.min(F.nullif("brand", F.lit("")))).alias("brand")
-    cells = (
+    cells = checkpointed(
         compare_by_key(cleaned_lines(spark, data_dir), brand)
         .groupBy("site_id", *traits)
         .agg(*key_counts())

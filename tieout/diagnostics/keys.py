@@ -14,7 +14,7 @@ from tieout.plans.lines import (
     is_feed_only,
     is_warehouse_only,
     line_counts,
-    reconcile_by_key,
+    one_sided_keys,
 )
 from tieout.plans.rules import BY_KEY, HOTEL, KEY, METRICS
 from tieout.plans.warehouse import warehouse_side
@@ -131,7 +131,7 @@ def label_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     A witness is a feed-only and a warehouse-only key of one hotel and day with equal amounts. A
     feed key can meet no more keys than the warehouse's dimensions have labels.
     """
-    keys = reconcile_by_key(spark, data_dir).where("revenue_diff != 0")
+    keys = one_sided_keys(spark, data_dir).where("revenue_diff != 0")
     place = [*HOTEL, "date"]
     feed_label = ["feed_channel", "feed_sub_channel"]
     warehouse_label = ["warehouse_channel", "warehouse_sub_channel"]

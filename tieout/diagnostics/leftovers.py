@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.matching import greedy_matching
-from tieout.plans.lines import is_feed_only, is_warehouse_only, reconcile_by_key
+from tieout.plans.lines import is_feed_only, is_warehouse_only, one_sided_keys
 from tieout.plans.rules import HOTEL, LABEL
 
 _FEED_KEY = ["feed_date", "feed_channel", "feed_sub_channel"]
@@ -21,7 +21,7 @@ def leftover_pairing(
     """
     if not 0 < max_percent < 100:
         raise ValueError("max_percent must lie between 0 and 100")
-    candidates = _candidates(reconcile_by_key(spark, data_dir), max_days, max_percent)
+    candidates = _candidates(one_sided_keys(spark, data_dir), max_days, max_percent)
     pairs = greedy_matching(candidates, HOTEL, _FEED_KEY, _WAREHOUSE_KEY, ["gap", "days_apart"])
     return pairs.drop("gap", "days_apart")
 

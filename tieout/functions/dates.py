@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +74,14 @@ def with_date_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast("string") for name in days})
 
 
+def in_utc(value: datetime) -> datetime:
+    """The time in UTC, without a zone. A naive ``value`` is taken to be in UTC already."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 def moment(value: datetime) -> Column:
-    """A zoneless UTC timestamp literal. A naive ``value`` is taken to be in UTC already."""
-    if value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A zoneless UTC timestamp literal."""
+    return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def clock_text(time: Column) -> Column:

@@ -41,22 +41,21 @@ class Cleanup:
     rules: tuple[Rewrite | DropRows, ...] = ()
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        values, is_kept = self.expressions(rows.columns)
-        return rows.where(is_kept).select(values)
+        rewritten, is_kept = self.expressions(rows.columns)
+        return rows.where(is_kept).withColumns(rewritten)
 
-    def expressions(self, columns: Sequence[str]) -> tuple[list[Column], Column]:
-        """The cleaned value of each column, and whether a row is kept."""
-        values = {name: F.col(name) for name in columns}
+    def expressions(self, columns: Sequence[str]) -> tuple[dict[str, Column], Column]:
+        """The new value of each of ``columns`` that a rule rewrites, and whether a row is kept."""
+        rewritten: dict[str, Column] = {}
         conditions = []
         for rule in self.rules:
-            for name in rule.columns:
-                if name not in values:
-                    continue
+            for name in (name for name in rule.columns if name in columns):
+                value = rewritten[name] if name in rewritten else F.col(name)
                 if isinstance(rule, Rewrite):
-                    values[name] = rule.function(values[name])
+                    rewritten[name] = rule.function(value)
                 else:
-                    conditions.append(~values[name].eqNullSafe(rule.value))
-        return [value.alias(name) for name, value in values.items()], all_of(conditions)
+                    conditions.append(~value.eqNullSafe(rule.value))
+        return rewritten, all_of(conditions)
 
     def without(self, *names: str) -> Cleanup:
         """The same cleanup with the named rules left out."""
@@ -68,11 +67,17 @@ class Cleanup:
 
 def apply_each(rows: DataFrame, cleanups: Mapping[str, Cleanup], label: str) -> DataFrame:
     """The rows under each of several cleanups, in one pass, named by a ``label`` column."""
-    variants = []
-    for name, cleanup in cleanups.items():
-        values, is_kept = cleanup.expressions(rows.columns)
-        variants.append(F.struct(F.when(is_kept, name).alias(label), *values))
-    return rows.select(F.inline(F.array(variants))).where(F.col(label).isNotNull())
+    outcomes = {name: cleanup.expressions(rows.columns) for name, cleanup in cleanups.items()}
+    varying = sorted({column for rewritten, _ in outcomes.values() for column in rewritten})
+    variants = [
+        F.struct(
+            F.when(is_kept, name).alias(label),
+            *[rewritten.get(column, F.col(column)).alias(column) for column in varying],
+        )
+        for name, (rewritten, is_kept) in outcomes.items()
+    ]
+    stacked = rows.select(*rows.drop(*varying).columns, F.inline(F.array(variants)))
+    return stacked.where(F.col(label).isNotNull())
 
 
 def replace_text(old: str, new: str) -> TextFunction:

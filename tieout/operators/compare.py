@@ -75,9 +75,9 @@ class ComparisonSpec:
         differences = self.differences if differences is None else differences
         return all_of(F.abs(difference) < F.lit(self.tolerance) for difference in differences)
 
-    def flag(self) -> Column:
-        """The flag column: 0 if the difference columns agree, else 1."""
-        return F.when(self.agrees(), 0).otherwise(1).alias(FLAG)
+    def flag(self, differences: Iterable[Column | str] | None = None) -> Column:
+        """The flag column: 0 if the differences are within the tolerance, else 1."""
+        return F.when(self.agrees(differences), 0).otherwise(1).alias(FLAG)
 
 
 def is_mismatch() -> Column:

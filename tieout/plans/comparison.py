@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import DateRange, with_date_text
+from tieout.functions.dates import DateRange, in_utc, with_date_text
 from tieout.operators.cleanup import Cleanup, replace_pattern
 from tieout.operators.compare import ComparisonSpec, compare, is_mismatch
 from tieout.plans import rules
@@ -112,7 +112,7 @@ def csv_snapshot_sink(
     """Write each site's whole comparison as a CSV snapshot and return what reads back."""
     tables = Tables(spark, data_dir)
     store = SnapshotStore(spark, f"{output_folder(spark, output_dir, 'export')}/snapshots", header)
-    stamp = run_time.strftime(STAMP_FORMAT)
+    stamp = in_utc(run_time).strftime(STAMP_FORMAT)
     comparison = compare_all_sites(tables)
     store.write_many(
         comparison.withColumn("dt", F.lit(stamp)),

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import DateRange
+from tieout.functions.dates import DateRange, in_utc
 from tieout.operators.compare import is_mismatch
 from tieout.plans import rules
 from tieout.plans.comparison import compare_sides, site_sides
@@ -51,11 +51,11 @@ class Run:
 
     @property
     def window(self) -> DateRange:
-        return self.dates or DateRange.before(self.run_time.date(), rules.WINDOW_DAYS)
+        return self.dates or DateRange.before(in_utc(self.run_time).date(), rules.WINDOW_DAYS)
 
     @property
     def executetime(self) -> str:
-        return self.run_time.strftime("%Y-%m-%d %H:%M:%S")
+        return in_utc(self.run_time).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def run_counts() -> list[Column]:
@@ -71,37 +71,45 @@ def run_status() -> Column:
 
 def reconcile_run(
     spark: SparkSession,
-    data_dir: str | None = None,
+    data_dir: str,
     *,
     site_id: int = rules.DEFAULT_SITE,
     group_id: int = rules.DEFAULT_GROUP,
     run_time: datetime = rules.DEFAULT_RUN_TIME,
     metrics: Sequence[str] = rules.METRICS,
-    dates: DateRange | None = None,
-    source: ReportSource | None = None,
-    warehouse: Warehouse | None = None,
-    routing: Routing = Routing(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the daily job for one site and return its one-row summary.
+    """The daily job from end to end on a folder of tables; see ``run_daily_job``."""
+    run = Run(site_id, group_id, run_time, metrics)
+    require("run", data_dir=data_dir)
+    source = open_report_source(spark, ApiSettings.for_folder(data_dir))
+    folder = output_folder(spark, output_dir, "daily-run")
+    return run_daily_job(spark, run, source, Tables(spark, data_dir), folder)
+
+
+def run_daily_job(
+    spark: SparkSession,
+    run: Run,
+    source: ReportSource,
+    warehouse: Warehouse,
+    output_dir: str,
+    routing: Routing = Routing(),
+) -> DataFrame:
+    """Compare the two sources, store the outcome, raise the alert and return a one-row summary.
 
     The comparison goes to ``snapshots``, the summary to ``runs`` and then the alert to ``outbox``,
     all under ``output_dir``. A repeated run takes up whichever of these steps is left, so there
-    is one of each. Mismatches are a result, not an error. ``source`` and ``warehouse`` default
-    to the tables in ``data_dir``.
+    is one of each. Mismatches are a result, not an error.
     """
-    run = Run(site_id, group_id, run_time, metrics, dates)
-    require("run", source=source or data_dir, warehouse=warehouse or data_dir)
-    folder = output_folder(spark, output_dir, "daily-run")
-
-    this_run = (F.col("site_id") == site_id) & (F.col("executetime") == run.executetime)
-    summary = read_table(spark, f"{folder}/runs", _SUMMARY).where(this_run)
+    require("run", source=source, warehouse=warehouse, output_dir=output_dir)
+    runs = f"{output_dir}/runs"
+    this_run = (F.col("site_id") == run.site_id) & (F.col("executetime") == run.executetime)
+    summary = read_table(spark, runs, _SUMMARY).where(this_run)
     if summary.isEmpty():
-        source = source or open_report_source(spark, ApiSettings.for_folder(data_dir))
-        store = SnapshotStore(spark, f"{folder}/snapshots")
-        fresh = _take_snapshot(run, source, warehouse or Tables(spark, data_dir), store)
-        summary = append_once(fresh, f"{folder}/runs", _RUN_KEY).where(this_run)
-    publish_alerts(summary, _RUN_KEY, f"{folder}/outbox", routing)
+        store = SnapshotStore(spark, f"{output_dir}/snapshots")
+        fresh = _take_snapshot(run, source, warehouse, store)
+        summary = append_once(fresh, runs, _RUN_KEY).where(this_run)
+    publish_alerts(summary, _RUN_KEY, f"{output_dir}/outbox", routing)
     return summary
 
 
@@ -112,7 +120,7 @@ def _take_snapshot(
     sides = site_sides(source, warehouse, run.site_id, run.group_id, run.window)
     comparison = compare_sides(sides, spec=replace(rules.COMPARISON, metrics=tuple(run.metrics)))
     counts = Observation()
-    stamp = run.run_time.strftime(STAMP_FORMAT)
+    stamp = in_utc(run.run_time).strftime(STAMP_FORMAT)
     path = store.write_one(comparison.observe(counts, *run_counts()), run.site_id, stamp)
     logger.info("Site %s at %s: %s", run.site_id, run.executetime, counts.get)
 

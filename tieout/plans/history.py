@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import DateRange, moment
 from tieout.functions.logic import all_of, fails, first_label
-from tieout.functions.numbers import sums, total
+from tieout.functions.numbers import or_zero, total
 from tieout.operators.compare import FLAG, is_mismatch
 from tieout.operators.temporal import running_totals, valid_at
 from tieout.plans import rules
@@ -47,16 +47,11 @@ def comparison_upsert(
 
 def apply_load(table: VersionedTable, lines: DataFrame, number: int) -> None:
     """Insert the load's new keys and update those it touches, unless it was applied before."""
-
-    def combine(parts: DataFrame) -> DataFrame:
-        merged = parts.groupBy(*KEY).agg(
-            *sums("feed_lines", "fact_lines", *BY_KEY.side_metrics, *BY_KEY.differences),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
-        )
-        return merged.withColumn(FLAG, BY_KEY.flag())
-
-    table.merge(_compare_load(lines, number), number, combine)
+    figures = ["feed_lines", "fact_lines", *BY_KEY.side_metrics, *BY_KEY.differences]
+    updates = {name: F.col(name) + or_zero(f"stored.{name}") for name in figures}
+    updates[FLAG] = BY_KEY.flag(updates[name] for name in BY_KEY.differences)
+    updates["first_load"] = F.coalesce("stored.first_load", "first_load")
+    table.merge(_compare_load(lines, number), number, updates)
 
 
 def snapshot_delta(

@@ -15,6 +15,7 @@ from tieout.plans.feed import feed_lines
 from tieout.plans.warehouse import GROUP, Star, fact_lines
 from tieout.sources.report_model import Report
 from tieout.sources.tables import Tables
+from tieout.storage import checkpointed
 
 LINE_COLUMNS = (*rules.KEY, "brand", *rules.ALL_METRICS, "arrived_at")
 
@@ -103,3 +104,9 @@ def reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     diagnosis.
     """
     return compare_by_key(cleaned_lines(spark, data_dir))
+
+
+def one_sided_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that only one side has, stored so that a join of their two kinds reads them once."""
+    keys = reconcile_by_key(spark, data_dir).where(is_feed_only() | is_warehouse_only())
+    return checkpointed(keys.drop(*rules.BY_KEY.side_metrics))

@@ -8,7 +8,7 @@ from tieout.plans import rules
 from tieout.plans.comparison import compare_sides
 from tieout.plans.feed import typed_lines
 from tieout.plans.lines import Sides
-from tieout.plans.requests import verdict
+from tieout.plans.stored_requests import verdict
 from tieout.plans.warehouse import Star, fact_lines
 from tieout.sinks.parquet import append_once, not_stored
 from tieout.sources.envelopes import (

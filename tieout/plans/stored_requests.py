@@ -86,11 +86,12 @@ def answer_requests(requests: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """
     totals = _finest_totals(feed_rows)
     compiled = _compile_filters(requests.where(verdict() == "ok"))
-    by_hotel = compiled.withColumn("hotel_id", F.explode("hotel_id_allowed"))
-    whole_site = compiled.where(F.col("hotel_id_allowed").isNull())
-    candidates = totals.join(by_hotel.drop("hotel_id_allowed"), [*_TARGET, "hotel_id"]).unionByName(
-        totals.join(whole_site.drop("hotel_id_allowed"), _TARGET)
-    )
+    hotels = F.col("hotel_id_allowed")
+    by_hotel = compiled.withColumn("hotel", F.explode(hotels)).drop("hotel_id_allowed")
+    whole_site = compiled.where(hotels.isNull()).drop("hotel_id_allowed")
+    # Plain equality would push a null check into one branch, and the totals would be built twice.
+    of_hotel = totals.join(by_hotel, _TARGET).where("hotel_id <=> hotel").drop("hotel")
+    candidates = of_hotel.unionByName(totals.join(whole_site, _TARGET))
 
     conditions = [F.col("report_date").between(F.col("start_date"), F.col("end_date"))]
     for name in DIMENSIONS:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, first_label
 from tieout.functions.numbers import TOTAL, or_zero, sums, total
-from tieout.operators.cleanup import apply_each
+from tieout.operators.cleanup import apply_each, or_blank
 from tieout.operators.compare import ComparisonSpec, compare_lines, is_mismatch
 from tieout.plans import rules
 from tieout.plans.daily_run import run_status
@@ -23,7 +23,7 @@ from tieout.plans.lines import (
     reconcile_by_key,
     signed,
 )
-from tieout.plans.rules import BY_KEY, KEY
+from tieout.plans.rules import BY_KEY, KEY, strip_dashes
 from tieout.sources.tables import Tables
 
 TOLERANCE_PERCENTS = {"bookings": 0, "roomNights": 0, "revenue": 1, "consumedRevenue": 5}
@@ -198,7 +198,8 @@ def cleanup_rule_impact(
 ) -> DataFrame:
     """Measure what each key cleanup rule is worth by comparing again without it.
 
-    The input is read and netted per raw key once; each variant only regroups those nets.
+    The input is read and netted per raw key once. No rule moves a line to another day or hotel,
+    so the nets are shuffled by those, and all variants are regrouped without a further shuffle.
     """
     tables = Tables(spark, data_dir)
     with_seo = replace(rules.FEED_REPORT, filters=rules.SCOPE_FILTERS)
@@ -208,11 +209,13 @@ def cleanup_rule_impact(
         .where(~is_feed() | F.col("channelName").isNotNull())
         .groupBy(*KEY)
         .agg(*[F.sum(signed(m)).alias(name) for m, name in zip(rules.METRICS, BY_KEY.differences)])
+        .withColumn("hotel_day", F.xxhash64("date", or_blank(strip_dashes(F.col("hotelCode")))))
+        .repartition("hotel_day")
     )
     variants = {"none": rules.CLEANUP} | {name: rules.CLEANUP.without(name) for name in rule_names}
     counts = (
         apply_each(nets, variants, "rule_off")
-        .groupBy("rule_off", *KEY)
+        .groupBy("hotel_day", "rule_off", *KEY)
         .agg(*sums(*BY_KEY.differences))
         .select("site_id", "rule_off", BY_KEY.flag())
         .groupBy("site_id", "rule_off")

@@ -64,13 +64,16 @@ def hotel_attribute(name: str) -> Column:
     return or_blank(json_scalar(F.col("hotel_attributes"), "enterprise", name))
 
 
-def compared_hotels(hotels: DataFrame, fold: TextFunction = lambda text: text) -> DataFrame:
-    """The hotels whose country, after ``fold``, is compared. JSON is read once per hotel."""
-    return hotels.where(fold(F.col("country_code")).isin(*rules.WAREHOUSE_COUNTRIES)).select(
+def compared_hotels(
+    hotels: DataFrame, attributes: Sequence[str] = ("brand",), fold: TextFunction | None = None
+) -> DataFrame:
+    """The hotels whose country, after ``fold``, is compared. JSON is read per hotel, not fact."""
+    country = fold(F.col("country_code")) if fold else F.col("country_code")
+    return hotels.where(country.isin(*rules.WAREHOUSE_COUNTRIES)).select(
         "hotel_key",
         F.col("hotel_code").alias("hotelCode"),
         F.col("hotel_name").alias("hotelName"),
-        *[hotel_attribute(name).alias(name) for name in ("strMarket", "market", "brand")],
+        *[hotel_attribute(name).alias(name) for name in attributes],
     )
 
 
@@ -182,9 +185,11 @@ def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extra_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate at its finest grain: also by funding source, hotel name and market."""
-    hotel = ["hotelCode", "hotelName", "strMarket", "market", "brand"]
-    grain = [GROUP, "date", "fundingSource", *rules.LABEL, *hotel]
-    return with_date_text(fact_totals(fact_lines(Star.read(Tables(spark, data_dir))), grain))
+    attributes = ["strMarket", "market", "brand"]
+    grain = [GROUP, "date", "fundingSource", *rules.LABEL, "hotelCode", "hotelName", *attributes]
+    star = Star.read(Tables(spark, data_dir))
+    lines = fact_lines(star, compared_hotels(star.hotels, attributes))
+    return with_date_text(fact_totals(lines, grain))
 
 
 def scoped_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +213,7 @@ def warehouse_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = [*rules.LABEL, "hotelCode", "brand"]
     star = Star.read(Tables(spark, data_dir))
     totals = (
-        fact_lines(star, compared_hotels(star.hotels, fold))
+        fact_lines(star, compared_hotels(star.hotels, fold=fold))
         .groupBy(GROUP, "date", *[fold(F.col(name)).alias(f"folded_{name}") for name in texts])
         .agg(*[F.min(name).alias(name) for name in texts], *sums(*rules.ALL_METRICS))
     )

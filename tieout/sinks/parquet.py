@@ -12,9 +12,10 @@ from tieout.sinks.partitions import overwrite_partitions
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The stored rows; none if the table has not been written yet."""
-    paths = [path] if storage.exists(spark, path) else []
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).parquet(*paths).select(schema.names)
+    if not storage.exists(spark, path):
+        return storage.empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def not_stored(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

@@ -68,13 +68,14 @@ class SnapshotStore:
     def read(self, schema: StructType, stamp: str | None = None) -> DataFrame:
         """All finished snapshots, or one run's, as ``site_id``, ``dt`` and the declared columns."""
         wanted = self.manifest() if stamp is None else self.manifest().where(F.col("dt") == stamp)
-        reader = self.spark.read.schema(
-            StructType(list(schema)).add("site_id", "long").add("dt", "string")
-        ).options(**_DIALECT, header=self.header, multiLine=True, mode="FAILFAST")
-        existing = storage.find(self.spark, self.folder, "site_id=*/dt=*")
         finished = partition_names(wanted, SNAPSHOT_KEY)
+        existing = storage.find(self.spark, self.folder, "site_id=*/dt=*")
         folders = [f"{self.folder}/{name}" for name in existing if name in finished]
-        rows = (reader.option("basePath", self.folder) if folders else reader).csv(folders)
+        declared = StructType(list(schema)).add("site_id", "long").add("dt", "string")
+        reader = self.spark.read.schema(declared).options(
+            **_DIALECT, basePath=self.folder, header=self.header, multiLine=True, mode="FAILFAST"
+        )
+        rows = reader.csv(folders) if folders else storage.empty_table(self.spark, declared)
         return rows.select(*SNAPSHOT_KEY, *schema.names).fillna("", schema.names)
 
     @property

@@ -6,7 +6,7 @@ written again. Nothing is deleted or overwritten, so readers are safe during a w
 older than the newest ``full`` one may be expired. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -82,14 +82,13 @@ class VersionedTable:
         else:
             self._write(changes, number, "changes")
 
-    def merge(
-        self, additions: DataFrame, number: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert ``combine`` of the additions, one per key, and the stored rows that they touch."""
-        if self.last_version() >= 0:
-            touched = self.rows_matching(additions.select(*self.keys))
-            additions = combine(touched.unionByName(additions))
-        self.upsert(additions, number)
+    def merge(self, rows: DataFrame, number: int, updates: Mapping[str, Column]) -> None:
+        """Upsert ``rows``, whose keys are not null, with ``updates`` applied to their columns.
+
+        An update can refer to the key's current row as the struct ``stored``, null for a new key.
+        """
+        stored = self.read().select(*self.keys, F.struct(*self.schema.names).alias("stored"))
+        self.upsert(rows.join(stored, list(self.keys), "left").withColumns(dict(updates)), number)
 
     def revise(self, probe: DataFrame, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the rows that match ``probe``, writing only what differs."""
@@ -111,6 +110,8 @@ class VersionedTable:
 
     def _load(self, versions: Sequence[_Version]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
+        if not versions:
+            return storage.empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[version.folder for version in versions])
 
     def _newest(self, stored: DataFrame) -> DataFrame:

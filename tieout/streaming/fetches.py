@@ -43,6 +43,11 @@ def stream_response_ingest(
     folder = f"{output_dir}/response_stream"
     windows = VersionedTable(spark, f"{folder}/windows", StructType.fromDDL(_WINDOWS), FETCH_WINDOW)
     landing = landing_table(spark, output_dir)
+    updates = {
+        "num_attempts": F.col("num_attempts") + or_zero("stored.num_attempts"),
+        "num_failures": F.col("num_failures") + or_zero("stored.num_failures"),
+        "kept": F.greatest("kept", "stored.kept"),
+    }
 
     def load(responses: DataFrame, batch: int) -> None:
         opened = open_envelopes(responses).persist()
@@ -50,7 +55,7 @@ def stream_response_ingest(
             failures = opened.where(~is_usable()).withColumnRenamed("status", "reason")
             failures = failures.select(*responses.columns, "reason")
             append_once(failures, f"{folder}/quarantine", ["response_id"])
-            windows.merge(_combine_windows(_attempts(opened)), batch, _combine_windows)
+            windows.merge(_summarize_windows(opened), batch, updates)
             kept = windows.rows_matching(opened.select(FETCH_WINDOW)).select("kept.response_id")
             landing.upsert(opened.join(kept, "response_id", "left_semi"), batch)
         finally:
@@ -68,8 +73,8 @@ def stream_response_ingest(
     )
 
 
-def _attempts(opened: DataFrame) -> DataFrame:
-    """Each response as the summary of a window with that one attempt."""
+def _summarize_windows(opened: DataFrame) -> DataFrame:
+    """Per window, the numbers of attempts and failures, and the newest answer as ``kept``."""
     located = opened.withColumn("position", last_position(F.col("headers"), F.lit("profit")))
     profit = F.aggregate(
         F.transform("data", lambda cells: F.get(cells, "position")),
@@ -77,19 +82,14 @@ def _attempts(opened: DataFrame) -> DataFrame:
         lambda so_far, cell: so_far + or_zero(parse_number(cell)),
     )
     answer = F.struct("fetched_at", "response_id", "num_rows", profit.alias("profit"))
-    return located.select(
-        *FETCH_WINDOW,
-        F.lit(1).alias("num_attempts"),
-        (~is_usable()).cast("int").alias("num_failures"),
-        F.when(is_usable(), answer).alias("kept"),
+    attempts = located.withColumn("answer", F.when(is_usable(), answer))
+    return attempts.groupBy(FETCH_WINDOW).agg(
+        F.count("*").alias("num_attempts"),
+        F.count_if(~is_usable()).alias("num_failures"),
+        F.max("answer").alias("kept"),
     )
 
 
-def _combine_windows(parts: DataFrame) -> DataFrame:
-    counts = sums("num_attempts", "num_failures")
-    return parts.groupBy(FETCH_WINDOW).agg(*counts, F.max("kept").alias("kept"))
-
-
 def stream_fetch_outages(
     spark: SparkSession,
     data_dir: str,
