@@ -6,6 +6,7 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 from tests.helpers import hotel
+from tieout.sources.report_model import DIMENSIONS, FIELDS
 
 FIRST_DAY = date(2024, 1, 18)
 # Two sites share a company group, and one has no data.
@@ -56,8 +57,6 @@ DELAYS = [
     *[timedelta(hours=hours) for hours in (-3, 24, 27, 27, 27, 27, 30, 75, 198, 24 * 33)],
     *[timedelta(hours=hours, microseconds=1) for hours in (30, 75, 198)],
 ]
-DIMENSIONS = "report_date hotel_id hotel_chain hotel_country channel placement sub_placement".split()
-FIELDS = "transactions custom_integer_3 profit custom_decimal_4 rank_avg".split()
 BROKEN_BODIES = [
     None,
     "",
@@ -85,6 +84,8 @@ def awkward_tables(seed=0):
         line, booking = _both_records(chance)
         feed += _damage_feed(chance, line)
         facts += _damage_fact(chance, booking)
+    # One day's facts are loaded twice.
+    facts += [booking for booking in facts if booking["fact_date"] == date(2024, 1, 20)]
     chance.shuffle(feed)
     chance.shuffle(facts)
     return {
@@ -205,10 +206,12 @@ def _triggers(chance):
 
 def _request(chance, number, feed):
     def rule():
-        field, operation = chance.choice(DIMENSIONS + ["hotel_id"] * 4), chance.choice(["in", "!="])
+        field = chance.choice(DIMENSIONS + ("hotel_id",) * 4)
+        operation = chance.choice(["in", "!="])
         operation = "=" if chance.random() < 0.2 else operation
         values = [line[field] or "" for line in chance.sample(feed, 5 if operation == "in" else 1)]
-        return {"field": field, "operation": operation, "value": ",".join(values), "or_group": "AND"}
+        value = ",".join(values)
+        return {"field": field, "operation": operation, "value": value, "or_group": "AND"}
 
     start = FIRST_DAY + timedelta(chance.randrange(20))
     request = {
@@ -234,7 +237,7 @@ def _request(chance, number, feed):
 
 
 def _body(chance, lines):
-    names = DIMENSIONS + FIELDS + ["search_type", "true_rank_avg", "pos_avg", "Profit"]
+    names = [*DIMENSIONS, *FIELDS, "search_type", "true_rank_avg", "pos_avg", "Profit"]
     headers = chance.sample(names, 15) + chance.choice([[], [], ["profit"]])
     odd_cells = [True, False, [1, "a"], {"b": 1, "a": None}, 12.5, 100.0, -3, 10**20]
     rows = [

@@ -73,13 +73,14 @@ def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     def key_sketch(on_side: Column) -> Column:
         return F.theta_sketch_agg(F.when(on_side, F.xxhash64(*KEY)), SKETCH_SIZE_LOG2)
 
+    sketches = [key_sketch(is_feed()).alias("feed"), key_sketch(~is_feed()).alias("facts")]
     feed_keys = F.least(F.theta_sketch_estimate("feed"), "feed_lines")
     fact_keys = F.least(F.theta_sketch_estimate("facts"), "fact_lines")
     shared_keys = F.theta_sketch_estimate(F.theta_intersection("feed", "facts"))
     return (
         cleaned_lines(spark, data_dir)
         .groupBy(*CHANNEL)
-        .agg(*line_counts(), key_sketch(is_feed()).alias("feed"), key_sketch(~is_feed()).alias("facts"))
+        .agg(*line_counts(), *sketches)
         .select(
             *CHANNEL,
             "feed_lines",

@@ -117,7 +117,8 @@ def hotel_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(roots, "hotelCode", "left")
         .withColumn("family_code", F.coalesce("family_code", "hotelCode"))
         .join(sizes, "family_code", "left")
-        .select("hotelCode", "family_code", F.coalesce("family_size", F.lit(1)).alias("family_size"))
+        .fillna(1, ["family_size"])
+        .select("hotelCode", "family_code", "family_size")
     )
 
 

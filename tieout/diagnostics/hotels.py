@@ -83,7 +83,8 @@ def hotel_bias_fit(spark: SparkSession, data_dir: str, *, min_keys: int = 10) ->
         )
     )
     hotel = Window.partitionBy(*HOTEL)
-    keys, keys_so_far = F.sum("num_keys").over(hotel), F.sum("num_keys").over(hotel.orderBy("ratio"))
+    keys = F.sum("num_keys").over(hotel)
+    keys_so_far = F.sum("num_keys").over(hotel.orderBy("ratio"))
     is_middle = keys.between(2 * (keys_so_far - F.col("num_keys")), 2 * keys_so_far)
     xx, xy, yy = F.sum("xx"), F.sum("xy"), F.sum("yy")
     return (

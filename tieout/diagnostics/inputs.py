@@ -76,9 +76,10 @@ def scope_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("num_rows"), total(revenue).alias("revenue")
         )
 
+    listed = sites.select("site_id", found("has_site"))
     feed = account(
         rules.FEED,
-        tables.read("feed_rows").join(sites.select("site_id", found("has_site")), "site_id", "left"),
+        tables.read("feed_rows").join(listed, "site_id", "left"),
         parse_number(F.col("profit")),
         site=F.col("has_site"),
         publisher=F.col("publisher") == rules.PUBLISHER,
@@ -116,20 +117,20 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dimension ids that facts refer to in vain, which the star join silently drops."""
     star = Star.read(Tables(spark, data_dir))
 
-    def reference(dimension: str, column: str) -> list[Column]:
+    def tagged_id(dimension: str, column: str) -> list[Column]:
         return [F.lit(dimension).alias("dimension_name"), F.col(column).alias("missing_id")]
 
-    hotel = reference("hotel", "hotel_key")
-    channel = reference("channel", "enterprise_channel_id")
-    sub_channel = reference("sub_channel", "enterprise_sub_channel_id")
+    hotel = tagged_id("hotel", "hotel_key")
+    channel = tagged_id("channel", "enterprise_channel_id")
+    sub_channel = tagged_id("sub_channel", "enterprise_sub_channel_id")
     known = (
         star.hotels.select(hotel)
         .union(star.channels.select(channel))
         .union(star.sub_channels.select(sub_channel))
     )
-    references = F.inline(F.array(*map(F.struct, (hotel, channel, sub_channel))))
+    used_ids = F.inline(F.array(*map(F.struct, (hotel, channel, sub_channel))))
     return (
-        star.facts.select(references, "revenue", "fact_date")
+        star.facts.select(used_ids, "revenue", "fact_date")
         .groupBy(known.columns)
         .agg(
             F.count("*").alias("num_facts"),
@@ -165,8 +166,8 @@ def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each side's lines arrive, and which come too late for any run to see."""
     channel = ["site_id", "side", "channelName"]
     lag = F.datediff(F.col("arrived_at").cast("date"), "date").alias("lag_days")
-    all_lags = Window.partitionBy(channel)
-    share = F.sum("num_lines").over(all_lags.orderBy("lag_days")) / F.sum("num_lines").over(all_lags)
+    lags = Window.partitionBy(channel)
+    share = F.sum("num_lines").over(lags.orderBy("lag_days")) / F.sum("num_lines").over(lags)
     return (
         cleaned_lines(spark, data_dir)
         .groupBy(*channel, lag)

@@ -1,11 +1,11 @@
 """Trouble with the keys themselves: spellings, brands, fan-out and labels that need an alias."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import with_date_text
 from tieout.functions.logic import all_of
-from tieout.functions.numbers import or_zero, sums
+from tieout.functions.numbers import or_zero
 from tieout.plans import rules
 from tieout.plans.feed import feed_side
 from tieout.plans.lines import (
@@ -102,10 +102,11 @@ def _fanned_out_rows(sides: Sides) -> DataFrame:
 
 def brand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hotels whose commonest brand differs between the sides; the comparison never checks."""
-    commonest = [
-        F.min(F.when(F.col(lines) > 0, F.struct((-F.col(lines)).alias("order"), "brand"))).alias(side)
-        for side, lines in (("feed", "feed_lines"), ("facts", "fact_lines"))
-    ]
+
+    def commonest(lines: Column) -> Column:
+        return F.min(F.when(lines > 0, F.struct((-lines).alias("order"), "brand")))
+
+    feed, facts = commonest(F.col("feed_lines")), commonest(F.col("fact_lines"))
     return (
         cleaned_lines(spark, data_dir)
         .where("hotelCode != ''")
@@ -113,15 +114,13 @@ def brand_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*line_counts())
         .where("brand != ''")
         .groupBy(*HOTEL)
-        .agg(*commonest)
-        .where("feed.brand != facts.brand")
-        .select(
-            *HOTEL,
-            F.col("feed.brand").alias("brand_enterprise"),
-            F.col("facts.brand").alias("brand_pm"),
-            (-F.col("feed.order")).alias("feed_lines"),
-            (-F.col("facts.order")).alias("fact_lines"),
+        .agg(
+            feed["brand"].alias("brand_enterprise"),
+            facts["brand"].alias("brand_pm"),
+            F.max("feed_lines").alias("feed_lines"),
+            F.max("fact_lines").alias("fact_lines"),
         )
+        .where("brand_enterprise != brand_pm")
     )
 
 

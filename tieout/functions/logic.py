@@ -23,7 +23,7 @@ def fails(condition: Column) -> Column:
     return ~F.coalesce(condition, F.lit(False))
 
 
-def first_label(rules: Iterable[tuple[str, Column]], otherwise: str | None) -> Column:
+def first_label(rules: Iterable[tuple[str | None, Column]], otherwise: str | None) -> Column:
     """The label of the first rule whose condition holds."""
     (label, condition), *others = rules
     chosen = F.when(condition, label)

@@ -20,8 +20,9 @@ def parse_number(text: Column) -> Column:
     A sign, an exponent and outer ASCII white space are allowed. ``NaN``, ``inf``, ``1,204.50``
     and numbers too large for an amount are not.
     """
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(AMOUNT)).when(
-        text.rlike(_ZERO_TEXT), F.lit(0).cast(AMOUNT)
+    return F.coalesce(
+        F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(AMOUNT)),
+        F.when(text.rlike(_ZERO_TEXT), F.lit(0).cast(AMOUNT)),
     )
 
 

@@ -72,5 +72,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points to a root has no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points_down", "end"))
-    degrees = ends.groupBy("end").agg(F.max("points_down").alias("points_down"), F.count("*").alias("n"))
-    return degrees.where("points_down = 1 AND n > 1").isEmpty()
+    has_others = (F.max("points_down") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(has_others.alias("has_others")).where("has_others").isEmpty()

@@ -63,7 +63,8 @@ def _accept_in_order(
         current, used_left, used_right = None, set(), set()
         for batch in batches:
             is_accepted = []
-            for owner, one, other in zip(*(_tuples(batch, names) for names in (group, left, right))):
+            columns = (_tuples(batch, names) for names in (group, left, right))
+            for owner, one, other in zip(*columns):
                 if owner != current:
                     current, used_left, used_right = owner, set(), set()
                 is_free = one not in used_left and other not in used_right

@@ -12,6 +12,7 @@ from tieout.functions.dates import DateRange, in_utc
 from tieout.operators.compare import is_mismatch
 from tieout.plans import rules
 from tieout.plans.comparison import compare_sides, site_sides
+from tieout.plans.lines import Sides
 from tieout.sinks.outbox import Routing, publish_alerts
 from tieout.sinks.parquet import append_once, read_table
 from tieout.sinks.snapshots import STAMP_FORMAT, SnapshotStore
@@ -69,6 +70,21 @@ def run_status() -> Column:
     return F.when(mismatches > 0, "Failure").when(mismatches == 0, "Success").otherwise("Error")
 
 
+def run_verdict(
+    spark: SparkSession, data_dir: str, *, dates: DateRange = rules.DEFAULT_DATES
+) -> DataFrame:
+    """A dry run for all configured sites at once: their counts and verdicts, nothing written."""
+    tables = Tables(spark, data_dir)
+    sides = Sides.read(tables, replace(rules.FEED_REPORT, dates=dates))
+    counts = compare_sides(sides, by=["site_id"]).groupBy("site_id").agg(*run_counts())
+    return (
+        tables.read("sites")
+        .join(counts, "site_id", "left")
+        .fillna(0, ["num_records", "num_mismatches"])
+        .withColumns({"is_full_match": F.col("num_mismatches") == 0, "status": run_status()})
+    )
+
+
 def reconcile_run(
     spark: SparkSession,
     data_dir: str,

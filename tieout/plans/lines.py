@@ -29,8 +29,12 @@ class Sides:
 
     @classmethod
     def read(cls, tables: Tables, report: Report = rules.FEED_REPORT) -> Sides:
+        """The lines that ``report`` selects from the feed, and the facts of the same days."""
         feed = feed_lines(tables.read("feed_rows"), report)
-        return cls.for_sites(feed, fact_lines(Star.read(tables)), tables.read("sites"))
+        facts = fact_lines(Star.read(tables))
+        if report.dates is not None:
+            facts = facts.where(report.dates.holds(F.col("date")))
+        return cls.for_sites(feed, facts, tables.read("sites"))
 
     @classmethod
     def for_sites(cls, feed: DataFrame, facts: DataFrame, sites: DataFrame) -> Sides:

@@ -1,6 +1,6 @@
-"""Stored replies of the reporting API: triage, decoding, loading and checks on the fetches."""
+"""Stored replies of the reporting API: triage them, decode them and load them as feed lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import DateRange
@@ -8,56 +8,52 @@ from tieout.plans import rules
 from tieout.plans.comparison import compare_sides
 from tieout.plans.feed import typed_lines
 from tieout.plans.lines import Sides
-from tieout.plans.stored_requests import verdict
 from tieout.plans.warehouse import Star, fact_lines
 from tieout.sinks.parquet import append_once, not_stored
-from tieout.sources.envelopes import (
-    data_records,
-    data_rows,
-    is_usable,
-    last_position,
-    open_envelopes,
-)
+from tieout.sources.envelopes import data_rows, is_usable, last_position, open_envelopes
 from tieout.sources.report_model import FIELDS, TO_CALLER, translate
 from tieout.sources.tables import Tables
-from tieout.storage import output_folder
+from tieout.storage import checkpointed, exists, output_folder
 
 FETCH_WINDOW = ["request_id", "window_start", "window_end"]
 LINE_FIELDS = (*rules.FEED_DIMENSIONS, *FIELDS)
 
 
-def distinct_responses(tables: Tables) -> DataFrame:
-    """The stored responses without their copies."""
-    return tables.read("report_responses").distinct()
+def triage(responses: DataFrame, folder: str) -> DataFrame:
+    """Record the status of each new response, quarantine the unusable, and return all statuses.
 
-
-def triage(responses: DataFrame) -> DataFrame:
-    """Each distinct response's ``status`` and ``num_rows``. Bodies are read but not shuffled."""
-    opened = open_envelopes(responses, with_data=False)
-    return opened.select("response_id", *FETCH_WINDOW, "fetched_at", "status", "num_rows").distinct()
+    The bodies are read once, and only those of unusable responses are shuffled.
+    """
+    path = f"{folder}/response_statuses"
+    fresh = checkpointed(
+        open_envelopes(not_stored(responses, path, ["response_id"]), with_data=False)
+        .withColumn("body", F.when(~is_usable(), F.col("body")))
+        .select(*responses.columns, "status", "num_rows")
+        .distinct()
+    )
+    quarantine(fresh.where(~is_usable()), F.col("status"), folder)
+    return append_once(fresh.drop("body"), path, ["response_id"])
 
 
-def quarantine(responses: DataFrame, reasons: DataFrame, path: str) -> None:
-    """Set aside, once and unchanged, the responses for which ``reasons`` has a ``reason``."""
-    rejected = responses.join(reasons.select("response_id", "reason"), "response_id")
-    append_once(rejected.distinct(), path, ["response_id"])
+def quarantine(responses: DataFrame, reason: Column, folder: str) -> None:
+    """Set distinct responses aside, each once and unchanged, with the reason."""
+    columns = ["response_id", *FETCH_WINDOW, "fetched_at", "http_status", "body"]
+    rejected = responses.select(*columns, reason.alias("reason"))
+    append_once(rejected, f"{folder}/response_quarantine", ["response_id"])
 
 
 def response_triage(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Give each response a status, and quarantine those that are neither ``ok`` nor ``empty``."""
-    folder = output_folder(spark, output_dir, "responses")
     responses = Tables(spark, data_dir).read("report_responses")
-    statuses = _record_statuses(responses, folder)
-    unusable = statuses.where(~is_usable()).withColumnRenamed("status", "reason")
-    quarantine(responses, unusable, f"{folder}/response_quarantine")
+    statuses = triage(responses, output_folder(spark, output_dir, "responses"))
     return statuses.select("response_id", "request_id", "status", "num_rows")
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode responses of any shape into one row per cell, named by the response's own headers."""
-    opened = open_envelopes(distinct_responses(Tables(spark, data_dir)))
+    opened = open_envelopes(Tables(spark, data_dir).read("report_responses").distinct())
     names = F.array_distinct("headers")
     positions = F.transform(names, lambda name: last_position(F.col("headers"), name))
     return (
@@ -101,22 +97,25 @@ def response_ingest(
     folder = output_folder(spark, output_dir, "responses")
     responses = tables.read("report_responses")
     requests = tables.read("report_requests").select("request_id", "site_id", "publisher")
-    statuses = _record_statuses(responses, folder)
+    statuses = triage(responses, folder)
+    answers = statuses.where(is_usable())
 
-    known = requests.select("request_id", F.lit(True).alias("is_known"))
-    reason = F.when(~is_usable(), F.col("status")).when(F.isnull("is_known"), "unknown_request")
-    reasons = statuses.join(known, "request_id", "left").withColumn("reason", reason)
-    quarantine(responses, reasons.where("reason IS NOT NULL"), f"{folder}/response_quarantine")
+    # Stored so that Spark knows how few they are before it decides whether to shuffle the bodies.
+    unasked = checkpointed(answers.join(requests, "request_id", "left_anti").select("response_id"))
+    strays = responses.join(unasked, "response_id", "left_semi").distinct()
+    quarantine(strays, F.lit("unknown_request"), folder)
 
     latest = F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id")
-    kept = statuses.where(is_usable()).groupBy(FETCH_WINDOW).agg(latest).join(requests, "request_id")
-    bodies = responses.select("response_id", "http_status", "body").join(kept, "response_id")
+    kept = answers.groupBy(FETCH_WINDOW).agg(latest).join(requests, "request_id")
+    bodies = responses.select("response_id", "http_status", "body").dropDuplicates(["response_id"])
+    landing = f"{folder}/response_lines"
+    is_first_load = not exists(spark, landing)
     renamed = F.transform("headers", lambda name: translate(name, F.col("publisher"), TO_CALLER))
-    opened = open_envelopes(bodies.distinct()).withColumn("headers", renamed)
+    opened = open_envelopes(bodies.join(kept, "response_id")).withColumn("headers", renamed)
     lines = data_rows(opened, LINE_FIELDS, "response_id", *requests.columns)
     lines = lines.select("response_id", "row_no", *requests.columns, *LINE_FIELDS)
-    landed = append_once(lines, f"{folder}/response_lines", ["response_id", "row_no"])
-    return landed.join(kept, "response_id", "left_semi")
+    landed = append_once(lines, landing, ["response_id", "row_no"])
+    return landed if is_first_load else landed.join(kept, "response_id", "left_semi")
 
 
 def reconcile_from_responses(
@@ -138,97 +137,3 @@ def reconcile_from_responses(
     facts = fact_lines(Star.read(tables)).where(dates.holds(F.col("date")))
     sides = Sides.for_sites(typed_lines(lines), facts, tables.read("sites"))
     return compare_sides(sides, by=["site_id"])
-
-
-def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days of each valid request that no answer covers, or that several windows do.
-
-    The cover changes only at the ends of windows, so those are swept and no day is listed.
-    """
-    tables = Tables(spark, data_dir)
-    requests = (
-        tables.read("report_requests")
-        .where(verdict() == "ok")
-        .select(
-            "request_id",
-            F.col("start_date").try_cast("date").alias("first"),
-            F.date_add(F.col("end_date").try_cast("date"), 1).alias("beyond"),
-        )
-    )
-    opened = open_envelopes(tables.read("report_responses"), with_data=False)
-    answered = opened.where(is_usable()).select(FETCH_WINDOW).distinct()
-
-    opens = F.greatest("window_start", "first")
-    closes = F.least(F.date_add("window_end", 1), "beyond")
-    counts = F.col("window_start").isNotNull() & (opens < closes)
-    steps = [("first", 0), ("beyond", 0), (F.when(counts, opens), 1), (F.when(counts, closes), -1)]
-    events = F.array(
-        *[F.named_struct(F.lit("day"), day, F.lit("step"), F.lit(step)) for day, step in steps]
-    )
-    in_order = Window.partitionBy("request_id").orderBy("day")
-    cover = F.sum("step").over(in_order)
-    changes = (
-        requests.join(answered, "request_id", "left")
-        .select("request_id", "beyond", F.inline(events))
-        .where(F.col("day").isNotNull())
-        .groupBy("request_id", "beyond", "day")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("cover", F.when(F.col("day") < F.col("beyond"), cover))
-        .withColumn("kind", F.when(F.col("cover") == 0, "gap").when(F.col("cover") > 1, "overlap"))
-        .withColumn("continues", F.col("kind").eqNullSafe(F.lag("kind").over(in_order)))
-        .where(~F.col("continues"))
-        .withColumn("next_change", F.lead("day").over(in_order))
-    )
-    return changes.where(F.col("kind").isNotNull()).select(
-        "request_id",
-        F.col("day").alias("first_day"),
-        F.date_sub("next_change", 1).alias("last_day"),
-        "kind",
-        F.datediff("next_change", "day").alias("num_days"),
-    )
-
-
-def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each window answered more than once, count the rows that changed from first to last."""
-    responses = Tables(spark, data_dir).read("report_responses").where("http_status < 400")
-    refetched = (
-        responses.groupBy(FETCH_WINDOW)
-        .agg((F.min("response_id") < F.max("response_id")).alias("is_refetched"))
-        .where("is_refetched")
-    )
-    opened = open_envelopes(responses.join(refetched, FETCH_WINDOW, "left_semi"))
-
-    answer = F.struct("response_id", "headers", "data")
-    order = F.struct("fetched_at", "response_id")
-    pair = [*FETCH_WINDOW, "first_response_id", "last_response_id"]
-    answers = (
-        opened.where(is_usable())
-        .groupBy(FETCH_WINDOW)
-        .agg(F.min_by(answer, order).alias("first"), F.max_by(answer, order).alias("last"))
-        .where("first.response_id != last.response_id")
-        .select(
-            *FETCH_WINDOW,
-            F.col("first.response_id").alias("first_response_id"),
-            F.col("last.response_id").alias("last_response_id"),
-            F.inline(F.array("first", "last")),
-        )
-    )
-    sign = F.when(F.col("response_id") == F.col("last_response_id"), 1).otherwise(-1)
-    surplus = F.col("surplus")
-    return (
-        data_records(answers, *pair, "response_id")
-        .groupBy(*pair, "headers", "cells")
-        .agg(F.sum(F.when(F.isnull("row_no"), 0).otherwise(sign)).alias("surplus"))
-        .groupBy(pair)
-        .agg(
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("rows_removed"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("rows_added"),
-            F.every(surplus == 0).alias("is_stable"),
-        )
-    )
-
-
-def _record_statuses(responses: DataFrame, folder: str) -> DataFrame:
-    """Triage the responses that the status table lacks, and return that table."""
-    path = f"{folder}/response_statuses"
-    return append_once(triage(not_stored(responses, path, ["response_id"])), path, ["response_id"])

@@ -13,6 +13,7 @@ from tieout.functions.dates import DateRange, with_date_text
 from tieout.functions.json_text import json_scalar
 from tieout.functions.numbers import AMOUNT, sums
 from tieout.operators.cleanup import Cleanup, TextFunction, or_blank
+from tieout.operators.salting import salted_join
 from tieout.plans import rules
 from tieout.sources.settings import require_integers
 from tieout.sources.tables import Tables
@@ -77,13 +78,17 @@ def compared_hotels(
     )
 
 
-def fact_lines(star: Star, hotels: DataFrame | None = None) -> DataFrame:
+def fact_lines(
+    star: Star, hotels: DataFrame | None = None, hot_hotels: Sequence[int] = ()
+) -> DataFrame:
     """The dated facts whose dimensions are found, with raw names and typed metrics.
 
     No join is hinted. Spark broadcasts a dimension while it is under the session's size
     threshold; the hotels outgrow that, and adaptive execution then splits the catch-all hotel's
-    partition. ``hotels`` takes the place of ``compared_hotels(star.hotels)``.
+    partition. A stream must name its ``hot_hotels`` for that. ``hotels`` takes the place of
+    ``compared_hotels(star.hotels)``.
     """
+    hotels = compared_hotels(star.hotels) if hotels is None else hotels
     facts = star.facts.where(F.col("fact_date").isNotNull()).select(
         GROUP,
         "hotel_key",
@@ -105,7 +110,7 @@ def fact_lines(star: Star, hotels: DataFrame | None = None) -> DataFrame:
         F.col("sub_channel_name").alias("subChannelName"),
     )
     return (
-        facts.join(compared_hotels(star.hotels) if hotels is None else hotels, "hotel_key")
+        salted_join(facts, hotels, "hotel_key", hot_hotels)
         .join(channels, "enterprise_channel_id")
         .join(sub_channels, "enterprise_sub_channel_id")
     )
@@ -175,6 +180,18 @@ def warehouse_sql_scan(
     )
 
 
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single facts behind the daily aggregate, under their dimensions' raw names."""
+    lines = fact_lines(Star.read(Tables(spark, data_dir)))
+    return with_date_text(lines.select(GROUP, *DAILY_GRAIN, *rules.ALL_METRICS))
+
+
+def warehouse_daily_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily aggregate with raw keys, for all groups and days."""
+    lines = fact_lines(Star.read(Tables(spark, data_dir)))
+    return with_date_text(fact_totals(lines, [GROUP, *DAILY_GRAIN]))
+
+
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse totals per hotel and label, split into weekend and weekday business."""
     on_weekend = F.dayofweek("date").isin(1, 7)

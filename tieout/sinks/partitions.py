@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
 from tieout import storage
 
@@ -12,10 +13,7 @@ def partition_names(partitions: DataFrame, partition_by: Sequence[str]) -> set[s
 
     Only names are collected: fewer than Spark lists when it opens the table.
     """
-    return {
-        "/".join(f"{column}={row[column]}" for column in partition_by)
-        for row in partitions.select(*partition_by).collect()
-    }
+    return {name for (name,) in partitions.select(_folder_name(partition_by)).collect()}
 
 
 def overwrite_partitions(
@@ -35,15 +33,20 @@ def overwrite_partitions(
     def writer(frame: DataFrame) -> DataFrameWriter:
         return frame.write.format(file_format).mode("overwrite").options(**(options or {}))
 
-    def data_files() -> set[str]:
-        pattern = "".join(f"{column}=*/" for column in partition_by) + "part-*"
-        return set(storage.find(rows.sparkSession, path, pattern))
-
-    earlier = data_files()
-    writer(rows).partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").save(path)
-    if earlier:
-        outdated = {file.rpartition("/")[0] for file in earlier & data_files()}
-        if outdated and scope is not None:
-            outdated &= partition_names(scope, partition_by)
-        for partition in outdated:
+    pattern = "/".join(f"{column}=*" for column in partition_by)
+    outdated = set(storage.find(rows.sparkSession, path, pattern))
+    if outdated and scope is not None:
+        outdated &= partition_names(scope, partition_by)
+
+    written = Observation()
+    names = F.collect_set(_folder_name(partition_by)).alias("names")
+    by_partition = writer(rows.observe(written, names) if outdated else rows)
+    by_partition.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").save(path)
+    if outdated:
+        for partition in outdated.difference(written.get.get("names", ())):
             writer(rows.drop(*partition_by).limit(0)).save(f"{path}/{partition}")
+
+
+def _folder_name(partition_by: Sequence[str]) -> Column:
+    parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by]
+    return F.concat_ws("/", *parts)

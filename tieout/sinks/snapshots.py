@@ -30,7 +30,8 @@ class SnapshotStore:
     """The snapshots under ``folder`` and a manifest of where each one is.
 
     A snapshot enters the manifest after its files are committed, and only those in the manifest
-    are read. Null and ``''`` are both written as an empty field.
+    are read. Null and ``''`` are both written as an empty field. Without a header, a U+FEFF that
+    is a file's very first character reads back as a byte order mark and is lost.
     """
 
     spark: SparkSession

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import DateRange, is_day
@@ -105,7 +105,7 @@ class TableSource(ReportSource):
         return matching.select("site_id", "publisher", *cells, "received_at")
 
     @staticmethod
-    def _cell(report: Report, name: str):
+    def _cell(report: Report, name: str) -> Column:
         """A plain column where the publisher is known, so that filters on it reach the scan."""
         return feed_cell(name) if report.publisher is None else F.col(report.publisher_name(name))
 
@@ -166,10 +166,9 @@ class ApiSource(ReportSource):
         require("report", site_id=report.site_id, publisher=report.publisher, dates=report.dates)
         calls = [(w.start, w.end, request_body(report, w)) for w in self._windows(report)]
         plan = self.spark.createDataFrame(calls, "window_start date, window_end date, call string")
-        replies = plan.repartition(min(len(calls), self.max_connections)).mapInArrow(
-            self._fetcher(report), "window_start date, window_end date, http_status int, body string"
-        )
-        return checkpointed(replies)
+        schema = "window_start date, window_end date, http_status int, body string"
+        connections = plan.repartition(min(len(calls), self.max_connections))
+        return checkpointed(connections.mapInArrow(self._fetcher(report), schema))
 
     def _windows(self, report: Report) -> list[DateRange]:
         has_means = not set(report.fields).isdisjoint(AVERAGED_FIELDS)
@@ -178,7 +177,7 @@ class ApiSource(ReportSource):
             return [report.dates]
         return report.dates.split(self.window_days)
 
-    def _fetcher(self, report: Report):
+    def _fetcher(self, report: Report) -> Callable:
         publisher = urllib.parse.quote(report.publisher, safe="")
         url = f"{self.settings.host.rstrip('/')}/api/reporting/{report.site_id}/{publisher}"
         login = base64.b64encode(f"{self.settings.user}:{self.settings.token}".encode()).decode()

@@ -14,7 +14,7 @@ from tieout.plans.rules import BY_KEY, KEY
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.tables import Tables
 from tieout.storage import output_folder
-from tieout.streaming.runner import BatchSize, drain, keep_current
+from tieout.streaming.runner import BatchSize, keep_current
 from tieout.streaming.totals import arriving_lines
 
 _CHECK = [*KEY, "checked_at"]
@@ -51,10 +51,8 @@ def stream_overdue_keys(
             F.when(feed_is_first, facts_at).otherwise(feed_at).alias("counterpart_at"),
         )
     )
-    table = VersionedTable(spark, f"{folder}/table", arrivals.schema, KEY)
     deadline = F.col("first_seen_at") + F.make_dt_interval(secs=F.lit(patience.total_seconds()))
-    in_time = F.col("counterpart_at") <= deadline
-    drain(arrivals, lambda rows, batch: table.upsert(rows, batch, in_time), f"{folder}/progress")
+    table = keep_current(arrivals, KEY, folder, removed=F.col("counterpart_at") <= deadline)
     return table.read() if as_of is None else table.read().where(deadline < moment(as_of))
 
 

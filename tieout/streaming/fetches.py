@@ -8,13 +8,13 @@ from pyspark.sql.types import StructType
 
 from tieout.functions.logic import fails
 from tieout.functions.numbers import TOTAL, or_zero, parse_number, sums
-from tieout.plans.responses import FETCH_WINDOW
-from tieout.sinks.parquet import append_once
+from tieout.operators.salting import hot_keys, salted_join
+from tieout.plans.responses import FETCH_WINDOW, quarantine
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.envelopes import is_usable, last_position, open_envelopes
 from tieout.sources.tables import Tables
 from tieout.storage import output_folder
-from tieout.streaming.runner import BatchSize, drain
+from tieout.streaming.runner import BatchSize, drain, store_batch
 
 _WINDOWS = """
     request_id bigint, window_start date, window_end date, num_attempts bigint, num_failures bigint,
@@ -52,9 +52,7 @@ def stream_response_ingest(
     def load(responses: DataFrame, batch: int) -> None:
         opened = open_envelopes(responses).persist()
         try:
-            failures = opened.where(~is_usable()).withColumnRenamed("status", "reason")
-            failures = failures.select(*responses.columns, "reason")
-            append_once(failures, f"{folder}/quarantine", ["response_id"])
+            quarantine(opened.where(~is_usable()), F.col("status"), folder)
             windows.merge(_summarize_windows(opened), batch, updates)
             kept = windows.rows_matching(opened.select(FETCH_WINDOW)).select("kept.response_id")
             landing.upsert(opened.join(kept, "response_id", "left_semi"), batch)
@@ -108,12 +106,16 @@ def stream_fetch_outages(
     target = ["site_id", "publisher"]
     responses = batch_size.stream(tables, "report_responses")
     slot = F.window("fetched_at", f"{max_pause // timedelta(microseconds=1)} microseconds")
-    failures = (
+    failed_calls = (
         open_envelopes(responses, with_data=False)
         .where(~is_usable())
         .select("response_id", "request_id", "fetched_at", "status")
         .dropDuplicates(["response_id"])
-        .join(tables.read("report_requests").select("request_id", *target), "request_id", "left")
+    )
+    requests = tables.read("report_requests").select("request_id", *target)
+    hot_requests = hot_keys(tables.read("report_responses"), "request_id")
+    failures = (
+        salted_join(failed_calls, requests, "request_id", hot_requests, "left")
         .groupBy(*target, slot.alias("slot"))
         .agg(
             F.min("fetched_at").alias("started_at"),
@@ -126,7 +128,7 @@ def stream_fetch_outages(
     outages = VersionedTable(spark, f"{folder}/table", failures.drop("slot").schema)
 
     def update(changed: DataFrame, batch: int) -> None:
-        slots.upsert(changed, batch)
+        store_batch(slots, changed, batch)
         outages.replace(_chain_slots(slots.read(), target, max_pause), batch)
 
     drain(failures, update, f"{folder}/progress")

@@ -8,8 +8,9 @@ once.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tieout.session import session_settings
 from tieout.sinks.versioned import VersionedTable
@@ -48,10 +49,22 @@ def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], prog
         query.stop()
 
 
-def keep_current(totals: DataFrame, keys: Sequence[str], folder: str) -> VersionedTable:
+def store_batch(
+    table: VersionedTable, rows: DataFrame, batch: int, removed: Column | None = None
+) -> None:
+    """Upsert a micro-batch. One that is replayed is only evaluated, to rebuild Spark's state."""
+    if batch <= table.last_version():
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.upsert(rows, batch, removed)
+
+
+def keep_current(
+    totals: DataFrame, keys: Sequence[str], folder: str, removed: Column | None = None
+) -> VersionedTable:
     """Upsert the changed rows of a streaming aggregate into the table in ``folder``."""
     table = VersionedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)
-    drain(totals, table.upsert, f"{folder}/progress")
+    drain(totals, partial(store_batch, table, removed=removed), f"{folder}/progress")
     return table
 
 

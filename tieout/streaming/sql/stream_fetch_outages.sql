@@ -1,11 +1,11 @@
 -- uses: parsed_responses
 WITH failures AS (
     SELECT site_id, publisher, fetched_at, status, fetched_at > INTERVAL 10 MINUTES
-        + lag(fetched_at) OVER (PARTITION BY site_id, publisher ORDER BY fetched_at) AS follows_pause
+        + lag(fetched_at) OVER (PARTITION BY site_id, publisher ORDER BY fetched_at) AS after_pause
     FROM parsed_responses LEFT JOIN report_requests USING (request_id)
     WHERE status NOT IN ('ok', 'empty')
 ), numbered AS (
-    SELECT *, count(*) FILTER (follows_pause)
+    SELECT *, count(*) FILTER (after_pause)
         OVER (PARTITION BY site_id, publisher ORDER BY fetched_at) AS outage
     FROM failures
 )

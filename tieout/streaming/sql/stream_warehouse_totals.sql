@@ -1,7 +1,2 @@
--- uses: joined_facts
-SELECT site_company_group_id, date, channelName, subChannelName, hotelCode, brand,
-    sum(bookings) AS bookings, sum(roomNights) AS roomNights, sum(revenue) AS revenue,
-    sum(consumedRevenue) AS consumedRevenue
-FROM joined_facts
-WHERE in_country
-GROUP BY ALL
+-- uses: warehouse_daily_agg
+SELECT * FROM warehouse_daily_agg

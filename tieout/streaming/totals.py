@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import with_date_text
+from tieout.operators.salting import hot_keys
 from tieout.plans import rules
 from tieout.plans.feed import FEED_GRAIN, feed_lines, feed_side
 from tieout.plans.lines import Sides, compare_by_key
@@ -17,7 +18,9 @@ from tieout.streaming.runner import BatchSize, keep_current
 
 def arriving_fact_lines(tables: Tables, batch_size: BatchSize) -> DataFrame:
     """The stream of facts, joined to the static dimensions."""
-    return fact_lines(replace(Star.read(tables), facts=batch_size.stream(tables, "property_facts")))
+    star = Star.read(tables)
+    arriving = replace(star, facts=batch_size.stream(tables, "property_facts"))
+    return fact_lines(arriving, hot_hotels=hot_keys(star.facts, "hotel_key"))
 
 
 def arriving_lines(tables: Tables, batch_size: BatchSize) -> DataFrame:
