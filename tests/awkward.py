@@ -88,6 +88,8 @@ def awkward_tables(seed=0):
     facts += [booking for booking in facts if booking["fact_date"] == date(2024, 1, 20)]
     chance.shuffle(feed)
     chance.shuffle(facts)
+    requests = [_request(chance, number, feed) for number in range(110)]
+    again = chance.sample(requests, 10)
     return {
         "feed_rows": feed,
         "property_facts": facts,
@@ -96,7 +98,7 @@ def awkward_tables(seed=0):
         "sub_channels": [(n, chance.choice([0, 1, None]), s) for n, s in enumerate(SUB_CHANNELS)],
         "sites": SITES,
         "run_triggers": _triggers(chance),
-        "report_requests": [_request(chance, number, feed) for number in range(120)],
+        "report_requests": requests + [{**r, "request_id": 200 + r["request_id"]} for r in again],
         "report_responses": _responses(chance, feed),
         "orders": [(key, _price(chance)) for key in range(40)],
         "lineitem": [

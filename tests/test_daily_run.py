@@ -116,3 +116,14 @@ def test_any_listed_job_can_be_run_by_name(spark, command, awkward_dir, output_d
     assert "\nrequest_validation: Check each request" in command("list")
     command(f"job request_validation --data-dir {awkward_dir} --result {output_dir}")
     assert spark.read.parquet(output_dir).count() == 120
+
+
+def test_a_jobs_settings_can_be_changed(spark, command, awkward_dir, output_dir):
+    job = f"job feed_prepared --data-dir {awkward_dir} --result {output_dir}"
+    command(f"{job} --set site_id 141 --set dates 2024-01-20..2024-01-21")
+    assert {row.date for row in spark.read.parquet(output_dir).collect()} == {
+        "2024-01-20",
+        "2024-01-21",
+    }
+    with pytest.raises(SystemExit, match="typo"):
+        command(f"{job} --set typo 1")

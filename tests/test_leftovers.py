@@ -34,6 +34,7 @@ def test_planted_splits_are_found(spark, tmp_path):
         *[feed_row("H03", (1, 1, 50))] * 3,
         *[feed_row("H04", (2, 2, 70)), feed_row("H04", (1, 1, 31), 6), feed_row("H04", (1, 1, 9))],
         *[feed_row("H05", (1, 1, 40)), feed_row("H06", (1, 1, 40))],
+        *[feed_row("H07", (1, 1, amount)) for amount in range(100, 130)],
     ]
     facts = [
         *[fact(1, (1, 1, amount)) for amount in ("33.33", "33.33", "33.34")],
@@ -41,6 +42,7 @@ def test_planted_splits_are_found(spark, tmp_path):
         fact(3, (1, 1, 50), 8),
         *[fact(4, (1, 1, 50), 4), fact(4, (1, 1, 40), 7, SEARCH), fact(4, (1, 1, 11), 7)],
         *[fact(5, (1, 1, 40), 9), fact(6, (2, 1, 40), 6)],
+        fact(7, (1, 1, 117), 6),
     ]
     tables = write_tables(tmp_path, feed_rows=feed, property_facts=facts)
     lines = Counter()
@@ -55,6 +57,8 @@ def test_planted_splits_are_found(spark, tmp_path):
         ("H04", "open"): 1,
         ("H05", "open"): 2,
         ("H06", "open"): 2,
+        ("H07", "moved_line"): 2,
+        ("H07", "crowded"): 29,
     }
 
 

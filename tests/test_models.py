@@ -107,6 +107,14 @@ def test_without_training_data(spark, untrained_dir, model, fallback):
     assert [row[-1] for row in model(spark, untrained_dir).collect()] == fallback
 
 
+def test_a_single_cause_and_a_single_profile(spark, tmp_path):
+    feed = [feed_row("H01", (1, 1, 5), day) for day in range(10, 21)]
+    review = (1, 136, "H01", date(2024, 2, 10), "META", "GENERIC", "feed_gap", datetime(2024, 3, 1))
+    tables = write_tables(tmp_path, feed_rows=feed, mismatch_reviews=[review])
+    assert list(by_key(mismatch_cause_model(spark, tables)).values()) == [("feed_gap", 1.0)] * 2
+    assert hotel_mismatch_clusters(spark, tables).collect() == [(136, "H01", 1.0, 0.0, 0.0, 0)]
+
+
 def test_clusters_explain_most_of_the_spread_of_the_profiles(spark, sample_dir):
     query = """
         SELECT site_id, hotelCode, avg(hasDiff * (fact_lines = 0)::INT),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, greedy_pairs, smallest_reachable
 from tests.helpers import bag
+from tieout.operators.band_join import band_join
 from tieout.operators.components import smallest_connected
 from tieout.operators.matching import greedy_matching
 from tieout.operators.ranking import rank_with_totals
@@ -65,6 +66,14 @@ def test_greedy_matching_is_the_same_in_one_task_or_many(spark, task_limit):
     assert sorted(found) == sorted(wanted)
 
 
+@pytest.mark.parametrize("reach", [0, 3])
+def test_a_band_join_finds_each_near_pair_once(spark, reach):
+    left = spark.range(-20, 20).selectExpr("1 AS key", "id AS one", "id AS place")
+    pairs = band_join(left, left.withColumnRenamed("one", "other"), ["key"], {"place": reach})
+    places = range(-20, 20)
+    assert bag(pairs) == {(1, a, b): 1 for a in places for b in places if abs(a - b) <= reach}
+
+
 def test_ranks_and_totals_run_across_slices(spark):
     chance = random.Random(4)
     rows = [(chance.choice("aaaab"), name, chance.choice([0, 0, 0, 1, 5])) for name in range(300)]

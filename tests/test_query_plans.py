@@ -66,6 +66,14 @@ def test_the_feed_is_read_once_and_stays_distributed(spark, sample_dir, final_pl
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+def test_diagnostics_reuse_a_persisted_comparison(spark, awkward_dir, final_plan):
+    comparison = JOBS["reconcile_by_key"](spark, awkward_dir).persist()
+    try:
+        assert "InMemoryTableScan" in final_plan(JOBS["daily_match_trend"](spark, awkward_dir))
+    finally:
+        comparison.unpersist()
+
+
 @pytest.mark.parametrize("name", ["reconcile", "report_query", "stream_warehouse_totals"])
 def test_no_job_depends_on_a_broadcast(spark, awkward_dir, name):
     with session_settings(spark, NO_BROADCAST):
@@ -94,7 +102,7 @@ def test_salting_spreads_a_hot_key_and_keeps_the_result(spark):
     hot = hot_keys(rows, "key")
     assert 7 in hot and len(hot) <= 100
     with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = salted_join(rows, dimension, "key", hot, "left")
-        assert bag(joined) == bag(rows.join(dimension, "key", "left"))
+        joined = salted_join(rows, dimension, "key", hot)
+        assert bag(joined) == bag(rows.join(dimension, "key"))
         placed = bag(joined.select("key", F.spark_partition_id()))
     assert len([task for key, task in placed if key == 7]) > 1

@@ -9,10 +9,10 @@ import argparse
 import inspect
 import os
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from tieout.catalog import jobs
-from tieout.functions.dates import DateRange
+from tieout.functions.dates import DateRange, as_day
 from tieout.plans import rules
 from tieout.plans.daily_run import Run, run_daily_job
 from tieout.session import build_session
@@ -21,6 +21,15 @@ from tieout.sources.report_source import ApiSettings, open_report_source
 from tieout.sources.tables import Tables
 from tieout.sources.warehouse import DatabaseSettings, DatabaseWarehouse
 
+# How the text of a setting is read, by the type of its default.
+_PARSERS = {
+    int: int,
+    float: float,
+    date: as_day,
+    datetime: datetime.fromisoformat,
+    DateRange: lambda text: DateRange.of(*text.split("..")),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. Mismatches do not change the exit code; errors do."""
@@ -50,6 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data-dir", required=True)
     job.add_argument("--output-dir", help="where a job that keeps tables stores and resumes them")
     job.add_argument("--result", help="write the result here as Parquet, in place of a preview")
+    job.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="change a number, date or time of the job; a range of days is START..END",
+    )
     job.set_defaults(command=_run_job)
     return parser
 
@@ -85,9 +102,18 @@ def _run_daily(options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.name]
-    settings = {"output_dir": options.output_dir} if options.output_dir else {}
-    if not settings.keys() <= inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{options.name} keeps no tables; use --result to store what it returns")
+    parameters = inspect.signature(job).parameters
+    settings = {}
+    for name, text in options.set:
+        parse = _PARSERS.get(type(parameters[name].default)) if name in parameters else None
+        if parse is None:
+            raise SystemExit(f"{options.name} has no number, date or time named {name}")
+        settings[name] = parse(text)
+    if options.output_dir:
+        if "output_dir" not in parameters:
+            raise SystemExit(f"{options.name} keeps no tables; --result stores what it returns")
+        settings["output_dir"] = options.output_dir
+
     result = job(build_session(), options.data_dir, **settings)
     if options.result:
         result.write.parquet(options.result)

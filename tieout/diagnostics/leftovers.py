@@ -1,8 +1,11 @@
 """Pair up the keys that only one side has."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.operators.band_join import band_join
 from tieout.operators.matching import greedy_matching
 from tieout.plans.lines import is_feed_only, is_warehouse_only, one_sided_keys
 from tieout.plans.rules import HOTEL, LABEL
@@ -27,45 +30,27 @@ def leftover_pairing(
 
 
 def _candidates(keys: DataFrame, max_days: int, max_percent: int) -> DataFrame:
-    """Join on blocks of days and bands of revenue, each just wider than what one key can reach."""
-    share = max_percent / 100 + 0.001
-
-    def block(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (2 * max_days + 1))
-
-    def band(revenue: Column) -> Column:
-        return F.floor(F.log((1 + share) / (1 - share) + 0.001, revenue))
-
-    def either(one: Column, other: Column) -> Column:
-        return F.explode(F.array_distinct(F.array(one, other)))
-
-    day, revenue = F.col("feed_date"), F.col("feed_revenue").cast("double")
-    feed = (
-        keys.where(is_feed_only() & (F.col("revenue_diff") > 0))
-        .select(*HOTEL, "date", *LABEL, "revenue_diff")
-        .toDF(*HOTEL, *_FEED_KEY, "feed_revenue")
-        .withColumn("block", either(block(day - max_days), block(day + max_days)))
-        .withColumn("band", either(band(revenue / (1 + share)), band(revenue / (1 - share))))
-    )
-    warehouse = (
-        keys.where(is_warehouse_only() & (F.col("revenue_diff") < 0))
-        .select(*HOTEL, "date", *LABEL, -F.col("revenue_diff"))
-        .toDF(*HOTEL, *_WAREHOUSE_KEY, "warehouse_revenue")
-        .withColumn("block", block(F.col("warehouse_date")))
-        .withColumn("band", band(F.col("warehouse_revenue").cast("double")))
-    )
-    difference = F.col("feed_revenue") - F.col("warehouse_revenue")
-    days_apart = F.abs(F.datediff("feed_date", "warehouse_date"))
+    """Only keys of nearby days and of revenues with a ratio near 1 meet in the join."""
+
+    def side(is_own: Column, revenue: Column, names: list[str]) -> DataFrame:
+        position = [F.unix_date("date"), F.log(revenue)]
+        own = keys.where(is_own & (revenue > 0)).select(*HOTEL, "date", *LABEL, revenue, *position)
+        return own.toDF(*HOTEL, *names, "day", "log_revenue")
+
+    feed = side(is_feed_only(), F.col("revenue_diff"), [*_FEED_KEY, "feed"])
+    warehouse = side(is_warehouse_only(), -F.col("revenue_diff"), [*_WAREHOUSE_KEY, "warehouse"])
+    # The logarithms get some slack; the exact decimals decide afterwards.
+    reaches = {"day": max_days, "log_revenue": 0.001 - math.log(1 - max_percent / 100)}
+    difference = F.col("feed") - F.col("warehouse")
     return (
-        feed.join(warehouse, [*HOTEL, "block", "band"])
-        .where(days_apart <= max_days)
-        .where(100 * F.abs(difference) <= max_percent * F.col("warehouse_revenue"))
+        band_join(feed, warehouse, HOTEL, reaches)
+        .where(100 * F.abs(difference) <= max_percent * F.col("warehouse"))
         .select(
             *HOTEL,
             *_FEED_KEY,
             *_WAREHOUSE_KEY,
             difference.alias("revenue_diff"),
             F.abs(difference).alias("gap"),
-            days_apart.alias("days_apart"),
+            F.abs(F.datediff("feed_date", "warehouse_date")).alias("days_apart"),
         )
     )

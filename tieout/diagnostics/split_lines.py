@@ -1,14 +1,16 @@
 """Clear leftover lines that the two sides merely split, merged or booked elsewhere."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import any_of
+from tieout.functions.numbers import sums
+from tieout.operators.band_join import band_join
 from tieout.operators.matching import greedy_matching
-from tieout.operators.subset_sums import cancelling_groups
+from tieout.operators.subset_sums import ROWS_PER_SEARCH, cancelling_groups
 from tieout.plans import rules
 from tieout.plans.lines import cleaned_lines
 from tieout.plans.rules import BY_KEY, HOTEL, KEY, LABEL, METRICS
@@ -16,6 +18,7 @@ from tieout.plans.variants import unmatched_lines
 from tieout.storage import checkpointed
 
 _LOT = [*HOTEL, "id"]
+_NETS = BY_KEY.differences
 
 
 def split_line_matching(spark: SparkSession, data_dir: str, *, max_days: int = 3) -> DataFrame:
@@ -28,30 +31,36 @@ def split_line_matching(spark: SparkSession, data_dir: str, *, max_days: int = 3
     - ``same_key``: all leftovers of a key, which the sides split differently.
     - ``two_keys``: all leftovers of two keys, one of which lacks what the other has too much.
     - ``moved_line``: a line that the other side has on another day or under another label.
-    - ``subset``: any other selection of nearby lines; see ``cancelling_groups`` for its reach.
+    - ``subset``: any other selection of nearby lines.
 
-    Every leftover is returned once, ``num_lines`` counting equal ones. ``match_id`` identifies
-    its group within the hotel, and is null, with the method ``open``, if none was found.
+    Every leftover is returned once, ``num_lines`` counting equal ones, with its ``method`` and a
+    ``match_id`` that identifies its group within the hotel. A line without a group is ``open`` if
+    no selection of the other open lines balances it. It is ``crowded`` if so many lines lie near
+    it that only selections of its closest neighbours were tried; among them all, some selection
+    would add up by chance.
     """
-    passes = [
-        partial(_match_whole_keys, max_days=max_days),
-        partial(_match_single_lots, max_days=max_days),
-        # Any span of max_days lies within one block of one of these two staggered grids.
-        partial(_match_subsets, max_days=max_days, shift=0, order=["date", *LABEL]),
-        partial(_match_subsets, max_days=max_days, shift=max_days, order=[*LABEL, "date"]),
-    ]
-    open_lots = checkpointed(_leftover_lots(cleaned_lines(spark, data_dir)))
     cleared = []
-    for find_matches in passes:
-        marked = checkpointed(open_lots.join(find_matches(open_lots), _LOT, "left"))
+
+    def still_open(marked: DataFrame) -> DataFrame:
+        marked = checkpointed(marked)
         cleared.append(marked.where("match_id IS NOT NULL"))
-        open_lots = marked.where("match_id IS NULL").drop("match_id", "method")
+        return marked.where("match_id IS NULL").drop("match_id", "method")
+
+    lots = checkpointed(_leftover_lots(cleaned_lines(spark, data_dir)))
+    lots = still_open(_match_whole_keys(lots, max_days))
+    lots = still_open(_match_single_lots(lots, max_days))
+
+    # Any span of max_days lies within one block of one of these two staggered grids.
+    blocks = [F.floor((F.unix_date("date") + n) / max(2 * max_days, 1)) for n in (0, max_days)]
+    reach = _search_reach(lots, blocks)
+    lots = still_open(_match_subsets(lots, blocks[0], ["date", *LABEL], max_days))
+    lots = still_open(_match_subsets(lots, blocks[1], [*LABEL, "date"], max_days))
     return (
         reduce(DataFrame.unionByName, cleared)
-        .unionByName(open_lots.withColumn("method", F.lit("open")), allowMissingColumns=True)
+        .unionByName(lots.join(reach, [*HOTEL, "date"]), allowMissingColumns=True)
         .withColumn("side", F.when(F.col("is_left"), rules.FEED).otherwise(rules.WAREHOUSE))
         .groupBy(*KEY, "side", *METRICS, "match_id", "method")
-        .agg(F.sum("num_lines").alias("num_lines"))
+        .agg(*sums("num_lines"))
     )
 
 
@@ -71,65 +80,69 @@ def _leftover_lots(lines: DataFrame) -> DataFrame:
             F.xxhash64(*KEY, *METRICS, "lot").alias("id"),
             (surplus > 0).alias("is_left"),
             size.alias("num_lines"),
-            F.array([signed_size * F.col(metric) for metric in METRICS]).alias("net"),
+            *[(signed_size * F.col(metric)).alias(net) for metric, net in zip(METRICS, _NETS)],
         )
     )
 
 
 def _match_whole_keys(lots: DataFrame, max_days: int) -> DataFrame:
-    keys = lots.groupBy(*KEY).agg(
-        F.min("id").alias("id"),
-        F.array([F.sum(net) for net in _nets()]).alias("net"),
-        F.bool_or("is_left").alias("in_feed"),
-        F.bool_or(~F.col("is_left")).alias("in_warehouse"),
+    keys = checkpointed(
+        lots.groupBy(*KEY).agg(
+            F.min("id").alias("id"),
+            *sums(*_NETS),
+            F.bool_or("is_left").alias("in_feed"),
+            F.bool_or(~F.col("is_left")).alias("in_warehouse"),
+        )
     )
-    is_balanced = BY_KEY.agrees(_nets())
-    alone = keys.where(is_balanced & F.col("in_feed") & F.col("in_warehouse")).select(
+    alone = keys.where(BY_KEY.agrees() & F.col("in_feed") & F.col("in_warehouse")).select(
         *KEY, F.col("id").alias("match_id"), F.lit("same_key").alias("method")
     )
-    paired = keys.join(_pair_opposites(keys.where(~is_balanced), max_days), _LOT).select(
+    paired = keys.join(_pair_opposites(keys.where(~BY_KEY.agrees()), max_days), _LOT).select(
         *KEY, "match_id", F.lit("two_keys").alias("method")
     )
-    return lots.join(alone.union(paired), list(KEY)).select(*_LOT, "match_id", "method")
+    return lots.join(alone.union(paired), list(KEY), "left")
 
 
 def _match_single_lots(lots: DataFrame, max_days: int) -> DataFrame:
     units = lots.withColumns({"in_feed": F.col("is_left"), "in_warehouse": ~F.col("is_left")})
-    return _pair_opposites(units, max_days).withColumn("method", F.lit("moved_line"))
+    pairs = _pair_opposites(units, max_days).withColumn("method", F.lit("moved_line"))
+    return lots.join(pairs, _LOT, "left")
 
 
-def _match_subsets(lots: DataFrame, max_days: int, shift: int, order: Sequence[str]) -> DataFrame:
-    block = F.floor((F.unix_date("date") + shift) / max(2 * max_days, 1))
-    groups = cancelling_groups(
-        lots.withColumn("block", block), [*HOTEL, "block"], order, BY_KEY.tolerance, max_days
-    )
-    return groups.drop("block").withColumn("method", F.lit("subset"))
+def _match_subsets(
+    lots: DataFrame, block: Column, order: Sequence[str], max_days: int
+) -> DataFrame:
+    rows = lots.withColumns({"block": block, "net": F.array(*_NETS)})
+    groups = cancelling_groups(rows, [*HOTEL, "block"], order, BY_KEY.tolerance, max_days)
+    return lots.join(groups.drop("block").withColumn("method", F.lit("subset")), _LOT, "left")
+
+
+def _search_reach(searched: DataFrame, blocks: list[Column]) -> DataFrame:
+    """Per hotel and day, the ``method`` of lines that the search for subsets leaves over."""
+    sizes = [F.sum("count").over(Window.partitionBy(*HOTEL, block)) for block in blocks]
+    method = F.when(F.greatest(*sizes) > ROWS_PER_SEARCH, "crowded").otherwise("open")
+    return searched.groupBy(*HOTEL, "date").count().select(*HOTEL, "date", method.alias("method"))
 
 
 def _pair_opposites(units: DataFrame, max_days: int) -> DataFrame:
     """Pair units whose nets, in cents, are opposite, nearest days first, with an equi-join."""
-
-    def cents(sign: int) -> Column:
-        return F.array([F.round(sign * net, 2) for net in _nets()])
+    cents = [F.round(net, 2) for net in _NETS]
+    direction = F.sign(F.coalesce(*[F.nullif(amount, F.lit(0)) for amount in cents]))
 
     def ends(name: str, sign: int) -> DataFrame:
-        unit = F.struct("id", "in_feed", "in_warehouse").alias(name)
-        facing = units.where(cents(sign) > cents(-sign))
-        return facing.select(*HOTEL, "date", cents(sign).alias("cents"), unit)
+        return units.where(direction == sign).select(
+            *HOTEL,
+            *[(amount if sign > 0 else -amount).alias(net) for amount, net in zip(cents, _NETS)],
+            F.unix_date("date").alias("day"),
+            F.struct("id", "date", "in_feed", "in_warehouse").alias(name),
+        )
 
     candidates = (
-        ends("excess", 1)
-        .withColumn("offset", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
-        .withColumn("date", F.date_add("date", "offset"))
-        .join(ends("lack", -1), [*HOTEL, "date", "cents"])
+        band_join(ends("excess", 1), ends("lack", -1), [*HOTEL, *_NETS], {"day": max_days})
         .where("(excess.in_feed OR lack.in_feed) AND (excess.in_warehouse OR lack.in_warehouse)")
-        .select(*HOTEL, "excess.id", "lack.id", F.abs("offset"))
+        .select(*HOTEL, "excess.id", "lack.id", F.abs(F.datediff("excess.date", "lack.date")))
         .toDF(*HOTEL, "excess", "lack", "days_apart")
     )
     pairs = greedy_matching(candidates, HOTEL, ["excess"], ["lack"], ["days_apart"])
     members = F.explode(F.array("excess", "lack")).alias("id")
     return pairs.select(*HOTEL, members, F.least("excess", "lack").alias("match_id"))
-
-
-def _nets() -> list[Column]:
-    return [F.col("net")[index] for index in range(len(METRICS))]

@@ -84,6 +84,11 @@ def moment(value: datetime) -> Column:
     return F.lit(in_utc(value).isoformat()).cast("timestamp_ntz")
 
 
+def duration(length: timedelta) -> Column:
+    """An interval literal."""
+    return F.make_dt_interval(secs=F.lit(length.total_seconds()))
+
+
 def clock_text(time: Column) -> Column:
     """A zoneless timestamp as ``yyyy-MM-dd HH:mm:ss``."""
     return F.substring_index(time.cast("string"), ".", 1)

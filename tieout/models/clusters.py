@@ -28,7 +28,8 @@ def hotel_mismatch_clusters(
         .where(F.col("num_keys") >= min_keys)
         .withColumn("features", array_to_vector(F.array(*kinds)))
     )
-    if profiles.isEmpty():
+    # K-means cannot be fitted to fewer than two different points.
+    if len(profiles.select(*kinds).distinct().take(2)) < 2:
         clustered = profiles.withColumn("cluster_id", F.lit(0))
     else:
         learner = KMeans(k=num_clusters, seed=seed, predictionCol="cluster_id")

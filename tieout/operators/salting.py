@@ -24,14 +24,12 @@ def hot_keys(table: DataFrame, key: str, share: float = 0.01) -> list:
     return keys.dropna().freqItems([key], share).first()[0]
 
 
-def salted_join(
-    rows: DataFrame, dimension: DataFrame, key: str, hot: Sequence, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join that repeats the ``hot`` keys' dimension rows for many tasks."""
+def salted_join(rows: DataFrame, dimension: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """An inner join that repeats the ``hot`` keys' dimension rows for many tasks."""
     if not hot:
-        return rows.join(dimension, key, how)
+        return rows.join(dimension, key)
     salts = F.when(F.col(key).isin(*hot), rows.sparkSession.sparkContext.defaultParallelism)
     salts = salts.otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [key, "_salt"]).drop("_salt")

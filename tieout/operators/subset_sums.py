@@ -80,10 +80,7 @@ def _promising_subsets(rows: Sequence[dict], tolerance: float, max_days: int) ->
     """As bit masks, the two-sided subsets within ``max_days`` that cancel in floating point."""
     nets = np.array([row["net"] for row in rows], dtype=float)
     slack = tolerance + 1e-12 * np.abs(nets).sum()
-    sums = np.zeros(1)
-    for amount in nets.sum(axis=1):
-        sums = np.concatenate([sums, sums + amount])
-    subsets = np.flatnonzero(np.abs(sums) < slack * nets.shape[1])[1:]
+    subsets = _near_zero_subsets(nets.sum(axis=1), slack * nets.shape[1])
     if not subsets.size:
         return []
 
@@ -94,3 +91,22 @@ def _promising_subsets(rows: Sequence[dict], tolerance: float, max_days: int) ->
     moves_something = (np.abs((chosen & is_left) @ nets) >= slack).any(axis=1)
     is_close = np.nanmax(days, axis=1) - np.nanmin(days, axis=1) <= max_days
     return subsets[cancels & moves_something & is_close].tolist()
+
+
+def _near_zero_subsets(values: np.ndarray, slack: float) -> np.ndarray:
+    """As bit masks, the subsets that sum to nearly 0, by meeting those of two halves."""
+    half = len(values) // 2
+    low, high = _all_sums(values[:half]), _all_sums(values[half:])
+    order = np.argsort(high, kind="stable")
+    starts, ends = np.searchsorted(high[order], [-low - slack, -low + slack])
+    meeting = np.flatnonzero(ends > starts)
+    subsets = np.concatenate([mask | order[starts[mask] : ends[mask]] << half for mask in meeting])
+    return subsets[subsets > 0]
+
+
+def _all_sums(values: np.ndarray) -> np.ndarray:
+    """The sum of every subset, at the index of its bit mask."""
+    sums = np.zeros(1)
+    for value in values:
+        sums = np.concatenate([sums, sums + value])
+    return sums

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import DateRange, moment
 from tieout.functions.logic import all_of, fails, first_label
-from tieout.functions.numbers import or_zero, total
+from tieout.functions.numbers import total
 from tieout.operators.compare import FLAG, is_mismatch
 from tieout.operators.temporal import running_totals, valid_at
 from tieout.plans import rules
 from tieout.plans.lines import cleaned_lines, compare_by_key, signed
 from tieout.plans.rules import BY_KEY, KEY
 from tieout.plans.triggers import SITE_DAY, first_seen, window_days
-from tieout.sinks.versioned import VersionedTable
+from tieout.sinks.versioned import VersionedTable, added_to_stored
 from tieout.sources.tables import Tables
 from tieout.storage import output_folder
 
@@ -47,8 +47,7 @@ def comparison_upsert(
 
 def apply_load(table: VersionedTable, lines: DataFrame, number: int) -> None:
     """Insert the load's new keys and update those it touches, unless it was applied before."""
-    figures = ["feed_lines", "fact_lines", *BY_KEY.side_metrics, *BY_KEY.differences]
-    updates = {name: F.col(name) + or_zero(f"stored.{name}") for name in figures}
+    updates = added_to_stored("feed_lines", "fact_lines", *BY_KEY.side_metrics, *BY_KEY.differences)
     updates[FLAG] = BY_KEY.flag(updates[name] for name in BY_KEY.differences)
     updates["first_load"] = F.coalesce("stored.first_load", "first_load")
     table.merge(_compare_load(lines, number), number, updates)

@@ -81,14 +81,21 @@ def report_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_requests(requests: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """One row per valid request and combination of its dimensions; the rest is null.
 
-    The feed is first summed to the finest grain that a request can ask for, which flattens a hot
-    hotel. A request that names hotels then meets only those hotels' totals, by an equi-join.
+    Requests that ask the same are answered once. The feed is first summed to the finest grain
+    that a request can ask for, which flattens a hot hotel, and a request that names hotels meets
+    only those hotels' totals.
     """
-    totals = _finest_totals(feed_rows)
-    compiled = _compile_filters(requests.where(verdict() == "ok"))
+    content = F.to_json(F.struct(requests.drop("request_id").columns))
+    valid = requests.where(verdict() == "ok").withColumn("question", F.unhex(F.sha1(content)))
+    questions = _compile_filters(valid.drop("request_id").distinct())
+    answers = _answer(questions, _finest_totals(feed_rows))
+    return valid.select("question", "request_id").join(answers, "question").drop("question")
+
+
+def _answer(questions: DataFrame, totals: DataFrame) -> DataFrame:
     hotels = F.col("hotel_id_allowed")
-    by_hotel = compiled.withColumn("hotel", F.explode(hotels)).drop("hotel_id_allowed")
-    whole_site = compiled.where(hotels.isNull()).drop("hotel_id_allowed")
+    by_hotel = questions.withColumn("hotel", F.explode(hotels)).drop("hotel_id_allowed")
+    whole_site = questions.where(hotels.isNull()).drop("hotel_id_allowed")
     # Plain equality would push a null check into one branch, and the totals would be built twice.
     of_hotel = totals.join(by_hotel, _TARGET).where("hotel_id <=> hotel").drop("hotel")
     candidates = of_hotel.unionByName(totals.join(whole_site, _TARGET))
@@ -109,7 +116,7 @@ def answer_requests(requests: DataFrame, feed_rows: DataFrame) -> DataFrame:
     ]
     return (
         candidates.where(all_of(conditions))
-        .groupBy("request_id", *[if_wanted(name).alias(name) for name in DIMENSIONS])
+        .groupBy("question", *[if_wanted(name).alias(name) for name in DIMENSIONS])
         .agg(
             F.sum("num_lines").alias("num_lines"),
             *[F.sum(if_wanted(name)).alias(name) for name in ADDITIVE_FIELDS],

@@ -22,7 +22,7 @@ from tieout.sinks.outbox import Routing, publish_alerts
 from tieout.sinks.parquet import append_once, not_stored, replace_partitions
 from tieout.sinks.snapshots import SNAPSHOT_KEY, SnapshotStore
 from tieout.sources.tables import Tables
-from tieout.storage import output_folder
+from tieout.storage import checkpointed, output_folder
 
 SITE_DAY = ["site_id", "date"]
 
@@ -139,14 +139,15 @@ def snapshot_backfill(
         .groupBy("site_id", stamp_text(F.col("triggered_at")).alias("dt"))
         .agg(F.max("triggered_at").alias("triggered_at"))
     )
-    rows = with_date_text(
-        comparison_periods(Sides.read(tables), runs)
-        .join(window_days(runs), SITE_DAY)
-        .where(valid_at(F.col("triggered_at")))
-        .select(*SNAPSHOT_KEY, *rules.COMPARISON.columns)
-    )
-    store.write_many(rows, runs)
-    history = store.read(rows.drop(*SNAPSHOT_KEY).schema)
+    periods = comparison_periods(Sides.read(tables), runs)
+    columns = rules.COMPARISON.columns
+    # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
+    numbers = [*rules.COMPARISON.side_metrics, *rules.COMPARISON.differences]
+    rendered = checkpointed(periods.withColumns({n: F.col(n).cast("string") for n in numbers}))
+    rows = rendered.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
+    store.write_many(rows.select(*SNAPSHOT_KEY, *columns), runs)
+
+    history = store.read(with_date_text(periods.select(columns)).schema)
     return history.groupBy(*SNAPSHOT_KEY, "date").agg(
         *run_counts(), total("revenue_diff").alias("revenue_diff")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import storage
+from tieout.session import session_settings
 from tieout.sinks.parquet import append_once, not_stored, read_table
 from tieout.sinks.partitions import overwrite_partitions, partition_names
 
@@ -23,6 +24,8 @@ _DIALECT = {
 }
 # A file with line breaks inside fields cannot be split for reading, so files are kept small.
 _ROWS_PER_FILE = 1_000_000
+# CSV writers need little memory, so a task keeps one open per snapshot and skips sorting its rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "200"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,9 @@ class SnapshotStore:
 
         ``snapshots`` lists them too, including those without rows, which get no folder.
         """
-        overwrite_partitions(rows, self.folder, SNAPSHOT_KEY, snapshots, "csv", self._write_options)
+        options = self._write_options
+        with session_settings(self.spark, _OPEN_FILES):
+            overwrite_partitions(rows, self.folder, SNAPSHOT_KEY, snapshots, "csv", options)
         self._record(snapshots)
 
     def read(self, schema: StructType, stamp: str | None = None) -> DataFrame:

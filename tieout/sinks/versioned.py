@@ -16,6 +16,12 @@ from pyspark.sql.types import StructType
 
 from tieout import storage
 from tieout.functions.logic import all_of
+from tieout.functions.numbers import or_zero
+
+
+def added_to_stored(*columns: str) -> dict[str, Column]:
+    """Updates for ``VersionedTable.merge`` that add each column to its stored value."""
+    return {name: F.col(name) + or_zero(f"stored.{name}") for name in columns}
 
 
 class _Version(NamedTuple):

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import moment, next_at_hour
+from tieout.functions.dates import duration, moment, next_at_hour
 from tieout.functions.numbers import total
 from tieout.operators.compare import FLAG, is_mismatch
 from tieout.plans import rules
@@ -51,7 +51,7 @@ def stream_overdue_keys(
             F.when(feed_is_first, facts_at).otherwise(feed_at).alias("counterpart_at"),
         )
     )
-    deadline = F.col("first_seen_at") + F.make_dt_interval(secs=F.lit(patience.total_seconds()))
+    deadline = F.col("first_seen_at") + duration(patience)
     table = keep_current(arrivals, KEY, folder, removed=F.col("counterpart_at") <= deadline)
     return table.read() if as_of is None else table.read().where(deadline < moment(as_of))
 

@@ -1,4 +1,8 @@
-"""Decode the reporting API's responses, and watch its failures, as they arrive."""
+"""Decode the reporting API's responses, and watch its failures, as they arrive.
+
+These streams keep their state in their tables. A stream's ``dropDuplicates`` would send every
+copy of a response to one task, while a micro-batch drops them before its shuffle.
+"""
 
 from datetime import timedelta
 
@@ -6,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.functions.dates import duration
 from tieout.functions.logic import fails
 from tieout.functions.numbers import TOTAL, or_zero, parse_number, sums
-from tieout.operators.salting import hot_keys, salted_join
 from tieout.plans.responses import FETCH_WINDOW, quarantine
-from tieout.sinks.versioned import VersionedTable
+from tieout.sinks.parquet import append_once, read_table
+from tieout.sinks.versioned import VersionedTable, added_to_stored
 from tieout.sources.envelopes import is_usable, last_position, open_envelopes
 from tieout.sources.tables import Tables
-from tieout.storage import output_folder
-from tieout.streaming.runner import BatchSize, drain, store_batch
+from tieout.storage import checkpointed, output_folder
+from tieout.streaming.runner import BatchSize, drain
 
 _WINDOWS = """
     request_id bigint, window_start date, window_end date, num_attempts bigint, num_failures bigint,
@@ -23,6 +28,10 @@ _WINDOWS = """
 _LANDING = """
     request_id bigint, window_start date, window_end date, response_id bigint,
     headers array<string>, data array<array<string>>"""
+_SPAN = """
+    started_at timestamp_ntz, ended_at timestamp_ntz, num_failures bigint, num_http_errors bigint"""
+_SLOTS = f"target struct<site_id: bigint, publisher: string>, slot timestamp_ntz, {_SPAN}"
+_OUTAGES = f"site_id bigint, publisher string, {_SPAN}"
 
 
 def landing_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -43,24 +52,18 @@ def stream_response_ingest(
     folder = f"{output_dir}/response_stream"
     windows = VersionedTable(spark, f"{folder}/windows", StructType.fromDDL(_WINDOWS), FETCH_WINDOW)
     landing = landing_table(spark, output_dir)
-    updates = {
-        "num_attempts": F.col("num_attempts") + or_zero("stored.num_attempts"),
-        "num_failures": F.col("num_failures") + or_zero("stored.num_failures"),
-        "kept": F.greatest("kept", "stored.kept"),
-    }
+    updates = added_to_stored("num_attempts", "num_failures")
+    updates["kept"] = F.greatest("kept", "stored.kept")
 
     def load(responses: DataFrame, batch: int) -> None:
-        opened = open_envelopes(responses).persist()
-        try:
-            quarantine(opened.where(~is_usable()), F.col("status"), folder)
-            windows.merge(_summarize_windows(opened), batch, updates)
-            kept = windows.rows_matching(opened.select(FETCH_WINDOW)).select("kept.response_id")
-            landing.upsert(opened.join(kept, "response_id", "left_semi"), batch)
-        finally:
-            opened.unpersist()
-
-    responses = batch_size.stream(Tables(spark, data_dir), "report_responses")
-    drain(responses.dropDuplicates(["response_id"]), load, f"{folder}/progress")
+        distinct = responses.dropDuplicates(["response_id"])
+        opened = _first_deliveries(open_envelopes(distinct), batch, folder)
+        quarantine(opened.where(~is_usable()), F.col("status"), folder)
+        windows.merge(_summarize_windows(opened), batch, updates)
+        kept = windows.rows_matching(opened.select(FETCH_WINDOW)).select("kept.response_id")
+        landing.upsert(opened.join(kept, "response_id", "left_semi"), batch)
+
+    drain(batch_size.stream(Tables(spark, data_dir), "report_responses"), load, folder)
     return windows.read().select(
         *FETCH_WINDOW,
         "num_attempts",
@@ -71,23 +74,6 @@ def stream_response_ingest(
     )
 
 
-def _summarize_windows(opened: DataFrame) -> DataFrame:
-    """Per window, the numbers of attempts and failures, and the newest answer as ``kept``."""
-    located = opened.withColumn("position", last_position(F.col("headers"), F.lit("profit")))
-    profit = F.aggregate(
-        F.transform("data", lambda cells: F.get(cells, "position")),
-        F.lit(0).cast(TOTAL),
-        lambda so_far, cell: so_far + or_zero(parse_number(cell)),
-    )
-    answer = F.struct("fetched_at", "response_id", "num_rows", profit.alias("profit"))
-    attempts = located.withColumn("answer", F.when(is_usable(), answer))
-    return attempts.groupBy(FETCH_WINDOW).agg(
-        F.count("*").alias("num_attempts"),
-        F.count_if(~is_usable()).alias("num_failures"),
-        F.max("answer").alias("kept"),
-    )
-
-
 def stream_fetch_outages(
     spark: SparkSession,
     data_dir: str,
@@ -98,55 +84,77 @@ def stream_fetch_outages(
 ) -> DataFrame:
     """Group failed API calls that follow each other closely into outages per site and publisher.
 
-    The stream totals the failures per slot of ``max_pause``, all of which belong to one outage.
-    Outages are then chains of slots, whose number the clock bounds however many calls fail.
+    The failures are totalled per slot of ``max_pause``, all of which belong to one outage. Outages
+    are then chains of slots, whose number the clock bounds however many calls fail.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/outages"
     tables = Tables(spark, data_dir)
-    target = ["site_id", "publisher"]
-    responses = batch_size.stream(tables, "report_responses")
-    slot = F.window("fetched_at", f"{max_pause // timedelta(microseconds=1)} microseconds")
-    failed_calls = (
-        open_envelopes(responses, with_data=False)
-        .where(~is_usable())
-        .select("response_id", "request_id", "fetched_at", "status")
-        .dropDuplicates(["response_id"])
-    )
-    requests = tables.read("report_requests").select("request_id", *target)
-    hot_requests = hot_keys(tables.read("report_responses"), "request_id")
-    failures = (
-        salted_join(failed_calls, requests, "request_id", hot_requests, "left")
-        .groupBy(*target, slot.alias("slot"))
-        .agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("num_failures"),
-            F.count_if(F.col("status") == "http_error").alias("num_http_errors"),
+    slots = VersionedTable(spark, f"{folder}/slots", StructType.fromDDL(_SLOTS), ["target", "slot"])
+    outages = VersionedTable(spark, f"{folder}/table", StructType.fromDDL(_OUTAGES))
+    slot = F.window("fetched_at", f"{max_pause // timedelta(microseconds=1)} microseconds")["start"]
+    updates = added_to_stored("num_failures", "num_http_errors")
+    updates["started_at"] = F.least("started_at", "stored.started_at")
+    updates["ended_at"] = F.greatest("ended_at", "stored.ended_at")
+
+    def update(responses: DataFrame, batch: int) -> None:
+        failures = open_envelopes(responses, with_data=False).where(~is_usable()).drop("body")
+        totals = (
+            _first_deliveries(failures.distinct(), batch, folder)
+            .join(tables.read("report_requests"), "request_id", "left")
+            .groupBy(F.struct("site_id", "publisher").alias("target"), slot.alias("slot"))
+            .agg(
+                F.min("fetched_at").alias("started_at"),
+                F.max("fetched_at").alias("ended_at"),
+                F.count("*").alias("num_failures"),
+                F.count_if(F.col("status") == "http_error").alias("num_http_errors"),
+            )
         )
-    )
-    slots = VersionedTable(spark, f"{folder}/slots", failures.schema, [*target, "slot"])
-    outages = VersionedTable(spark, f"{folder}/table", failures.drop("slot").schema)
+        slots.merge(totals, batch, updates)
+        outages.replace(_chain_slots(slots.read(), max_pause), batch)
 
-    def update(changed: DataFrame, batch: int) -> None:
-        store_batch(slots, changed, batch)
-        outages.replace(_chain_slots(slots.read(), target, max_pause), batch)
-
-    drain(failures, update, f"{folder}/progress")
+    drain(batch_size.stream(tables, "report_responses"), update, folder)
     return outages.read()
 
 
-def _chain_slots(slots: DataFrame, target: list[str], max_pause: timedelta) -> DataFrame:
-    in_order = Window.partitionBy(target).orderBy("started_at")
+def _first_deliveries(responses: DataFrame, batch: int, folder: str) -> DataFrame:
+    """Those of a micro-batch's distinct responses that no earlier one held, also on a replay."""
+    path = f"{folder}/deliveries"
+    known = read_table(responses.sparkSession, path, "response_id bigint, batch bigint")
+    earlier = known.where(F.col("batch") < batch)
+    fresh = checkpointed(responses.join(earlier, "response_id", "left_anti"))
+    noted = fresh.select("response_id", F.lit(batch).cast("bigint").alias("batch"))
+    append_once(noted, path, ["response_id"])
+    return fresh
+
+
+def _summarize_windows(opened: DataFrame) -> DataFrame:
+    """Per window, the numbers of attempts and failures, and the newest answer as ``kept``."""
+    located = opened.withColumn("position", last_position(F.col("headers"), F.lit("profit")))
+    profit = F.aggregate(
+        F.transform("data", lambda cells: F.get(cells, "position")),
+        F.lit(0).cast(TOTAL),
+        lambda so_far, cell: so_far + or_zero(parse_number(cell)),
+    )
+    answer = F.struct("fetched_at", "response_id", "num_rows", profit.alias("profit"))
+    attempts = located.withColumn("answer", F.when(is_usable(), answer))
+    return attempts.groupBy(FETCH_WINDOW).agg(
+        F.count("*").alias("num_attempts"),
+        F.count_if(~is_usable()).alias("num_failures"),
+        F.max("answer").alias("kept"),
+    )
+
+
+def _chain_slots(slots: DataFrame, max_pause: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("target").orderBy("started_at")
     pause = F.col("started_at") - F.lag("ended_at").over(in_order)
-    is_short = pause <= F.make_dt_interval(secs=F.lit(max_pause.total_seconds()))
-    return (
-        slots.withColumn("starts_outage", fails(is_short))
+    outages = (
+        slots.withColumn("starts_outage", fails(pause <= duration(max_pause)))
         .withColumn("outage", F.count_if("starts_outage").over(in_order))
-        .groupBy(*target, "outage")
+        .groupBy("target", "outage")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             *sums("num_failures", "num_http_errors"),
         )
-        .drop("outage")
     )
+    return outages.select("target.*", *outages.columns[2:])

@@ -1,14 +1,12 @@
 """Run a stream over all files that have arrived, and keep its results in stored tables.
 
-No job here drops a row for being late, so none sets a watermark: state is kept per key, off the
-heap, in RocksDB. Each micro-batch is written as the table version of the same number. A batch
-that Spark replays after a stop finds its version there already, which makes the output exactly
-once.
+No job here drops a row for being late, so none sets a watermark: an aggregate keeps its state off
+the heap, in RocksDB. Each micro-batch is written as the table version of the same number. A batch
+that Spark replays after a stop finds its version there already, so no row is written twice.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -38,33 +36,31 @@ class BatchSize:
         return tables.stream(table, maxFilesPerTrigger=self.max_files)
 
 
-def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], progress: str) -> None:
-    """Process all input that is new since the checkpoint at ``progress``, and then stop."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
+def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str) -> None:
+    """Process all input that is new since the checkpoint in ``folder``, and then stop."""
+    writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
     with session_settings(stream.sparkSession, _unset_defaults(stream.sparkSession)):
-        query = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
+        query = writer.foreachBatch(write_batch).start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def store_batch(
-    table: VersionedTable, rows: DataFrame, batch: int, removed: Column | None = None
-) -> None:
-    """Upsert a micro-batch. One that is replayed is only evaluated, to rebuild Spark's state."""
-    if batch <= table.last_version():
-        rows.write.format("noop").mode("append").save()
-    else:
-        table.upsert(rows, batch, removed)
-
-
 def keep_current(
     totals: DataFrame, keys: Sequence[str], folder: str, removed: Column | None = None
 ) -> VersionedTable:
     """Upsert the changed rows of a streaming aggregate into the table in ``folder``."""
     table = VersionedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)
-    drain(totals, partial(store_batch, table, removed=removed), f"{folder}/progress")
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if batch > table.last_version():
+            table.upsert(changed, batch, removed)
+        else:
+            # A replayed batch is stored already, but must run for Spark to commit its state.
+            changed.write.format("noop").mode("append").save()
+
+    drain(totals, store, folder)
     return table
 
 
