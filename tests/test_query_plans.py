@@ -56,7 +56,6 @@ def test_the_comparison_by_key_shuffles_once(spark, sample_dir, final_plan):
         "cleanup_rule_impact",
         "fan_out_audit",
         "top_discrepancies",
-        "approx_gap_quantiles",
         "mismatch_lifetimes",
     ],
 )
@@ -66,6 +65,12 @@ def test_the_feed_is_read_once_and_stays_distributed(spark, sample_dir, final_pl
     assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan)
 
 
+def test_gaps_are_not_shuffled_to_meet_their_quantiles(spark, sample_dir, final_plan):
+    plan = final_plan(JOBS["approx_gap_quantiles"](spark, sample_dir))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert not scans(plan, "feed_rows")
+
+
 def test_diagnostics_reuse_a_persisted_comparison(spark, awkward_dir, final_plan):
     comparison = JOBS["reconcile_by_key"](spark, awkward_dir).persist()
     try:

@@ -57,7 +57,8 @@ def test_appending_twice_adds_each_key_once(spark, output_dir):
 
 
 def test_partitions_in_scope_are_replaced_even_by_nothing(spark, output_dir):
-    replace_partitions(pairs(spark, {"a": 1, "b": 1, "c": 1}), output_dir, ["key"])
+    first = pairs(spark, {"a": 1, "b": 1, "c": 1})
+    replace_partitions(first, output_dir, ["key"], scope=first)
     scope = pairs(spark, {"a": 0, "b": 0})
     table = replace_partitions(pairs(spark, {"a": 2}), output_dir, ["key"], scope)
     assert sorted(table.collect()) == [("a", 2), ("c", 1)]

@@ -7,6 +7,7 @@ from tieout.functions.numbers import total
 from tieout.plans import rules
 from tieout.plans.lines import cleaned_lines, is_feed, line_counts, missing_side, reconcile_by_key
 from tieout.plans.rules import CHANNEL, KEY
+from tieout.storage import checkpointed
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 2_000
@@ -19,15 +20,15 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sketch works in doubles, so each estimate is then replaced by the exact gap it stands for.
     """
-    gaps = (
+    gaps = checkpointed(
         reconcile_by_key(spark, data_dir)
         .select(*CHANNEL, F.abs("revenue_diff").alias("gap"))
         .where(F.col("gap") >= rules.BY_KEY.tolerance)
     )
     size = F.col("gap").cast("double")
-    estimates = gaps.groupBy(*CHANNEL).agg(
-        F.percentile_approx(size, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
-    )
+    sketched = F.percentile_approx(size, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    # Stored so that Spark sees how small they are, and does not shuffle the gaps by channel.
+    estimates = checkpointed(gaps.groupBy(*CHANNEL).agg(sketched.alias("estimates")))
     quantiles = [
         F.min(F.when(size >= F.col("estimates")[index], F.col("gap"))).alias(name)
         for index, name in enumerate(QUANTILES)

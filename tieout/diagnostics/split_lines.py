@@ -137,12 +137,13 @@ def _pair_opposites(units: DataFrame, max_days: int) -> DataFrame:
             F.struct("id", "date", "in_feed", "in_warehouse").alias(name),
         )
 
+    alike = [*HOTEL, *_NETS]
     candidates = (
-        band_join(ends("excess", 1), ends("lack", -1), [*HOTEL, *_NETS], {"day": max_days})
+        band_join(ends("excess", 1), ends("lack", -1), alike, {"day": max_days})
         .where("(excess.in_feed OR lack.in_feed) AND (excess.in_warehouse OR lack.in_warehouse)")
-        .select(*HOTEL, "excess.id", "lack.id", F.abs(F.datediff("excess.date", "lack.date")))
-        .toDF(*HOTEL, "excess", "lack", "days_apart")
+        .select(*alike, "excess.id", "lack.id", F.abs(F.datediff("excess.date", "lack.date")))
+        .toDF(*alike, "excess", "lack", "days_apart")
     )
-    pairs = greedy_matching(candidates, HOTEL, ["excess"], ["lack"], ["days_apart"])
+    pairs = greedy_matching(candidates, alike, ["excess"], ["lack"], ["days_apart"])
     members = F.explode(F.array("excess", "lack")).alias("id")
     return pairs.select(*HOTEL, members, F.least("excess", "lack").alias("match_id"))

@@ -16,7 +16,7 @@ def greedy_matching(
     left: Sequence[str],
     right: Sequence[str],
     cost: Sequence[str],
-    task_limit: int = 2_000_000,
+    task_limit: int = 250_000,
 ) -> DataFrame:
     """The candidates accepted by going through them in order and skipping those with a used end.
 

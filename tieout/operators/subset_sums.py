@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Among many more rows than this, some subset would cancel out by coincidence.
 ROWS_PER_SEARCH = 18
-_ROWS_PER_SLICE = 50_000
+_ROWS_PER_SLICE = 2_000
 
 
 def cancelling_groups(

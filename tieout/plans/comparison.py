@@ -14,8 +14,8 @@ from tieout.plans import rules
 from tieout.plans.feed import feed_side, site_feed_lines
 from tieout.plans.lines import Sides
 from tieout.plans.warehouse import group_fact_lines, warehouse_side
-from tieout.sinks.parquet import replace_partitions
 from tieout.sinks.snapshots import STAMP_FORMAT, SnapshotStore
+from tieout.sinks.versioned import VersionedTable
 from tieout.sources.report_source import ReportSource, TableSource
 from tieout.sources.tables import Tables
 from tieout.sources.warehouse import Warehouse
@@ -75,9 +75,15 @@ def reconcile(
 def reconcile_all_sites(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill the comparison of all sites and days into a table divided by site and date."""
+    """Backfill the comparison of all sites and days into a table divided by site and date.
+
+    Each backfill is a new version of the table, so readers never see half of one.
+    """
+    comparison = compare_all_sites(Tables(spark, data_dir))
     path = f"{output_folder(spark, output_dir, 'backfill')}/comparison"
-    return replace_partitions(compare_all_sites(Tables(spark, data_dir)), path, ["site_id", "date"])
+    table = VersionedTable(spark, path, comparison.schema, partition_by=["site_id", "date"])
+    table.replace(comparison)
+    return table.read()
 
 
 def mismatch_rows(spark: SparkSession, data_dir: str) -> DataFrame:

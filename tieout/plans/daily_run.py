@@ -99,8 +99,7 @@ def reconcile_run(
     run = Run(site_id, group_id, run_time, metrics)
     require("run", data_dir=data_dir)
     source = open_report_source(spark, ApiSettings.for_folder(data_dir))
-    folder = output_folder(spark, output_dir, "daily-run")
-    return run_daily_job(spark, run, source, Tables(spark, data_dir), folder)
+    return run_daily_job(spark, run, source, Tables(spark, data_dir), output_dir)
 
 
 def run_daily_job(
@@ -108,7 +107,7 @@ def run_daily_job(
     run: Run,
     source: ReportSource,
     warehouse: Warehouse,
-    output_dir: str,
+    output_dir: str | None = None,
     routing: Routing = Routing(),
 ) -> DataFrame:
     """Compare the two sources, store the outcome, raise the alert and return a one-row summary.
@@ -117,15 +116,16 @@ def run_daily_job(
     all under ``output_dir``. A repeated run takes up whichever of these steps is left, so there
     is one of each. Mismatches are a result, not an error.
     """
-    require("run", source=source, warehouse=warehouse, output_dir=output_dir)
-    runs = f"{output_dir}/runs"
+    require("run", source=source, warehouse=warehouse)
+    folder = output_folder(spark, output_dir, "daily-run")
+    runs = f"{folder}/runs"
     this_run = (F.col("site_id") == run.site_id) & (F.col("executetime") == run.executetime)
     summary = read_table(spark, runs, _SUMMARY).where(this_run)
     if summary.isEmpty():
-        store = SnapshotStore(spark, f"{output_dir}/snapshots")
+        store = SnapshotStore(spark, f"{folder}/snapshots")
         fresh = _take_snapshot(run, source, warehouse, store)
         summary = append_once(fresh, runs, _RUN_KEY).where(this_run)
-    publish_alerts(summary, _RUN_KEY, f"{output_dir}/outbox", routing)
+    publish_alerts(summary, _RUN_KEY, f"{folder}/outbox", routing)
     return summary
 
 

@@ -81,14 +81,14 @@ def fetch_windows(
     """
 
     def finished(window: DateRange) -> list[str]:
-        markers = storage.find(spark, folder, f"{window.start}_{window.end}_*/_SUCCESS")
-        return [f"{folder}/{marker.removesuffix('/_SUCCESS')}" for marker in markers]
+        names = storage.finished_attempts(spark, folder, f"{window.start}_{window.end}")
+        return [f"{folder}/{name}" for name in names]
 
     def fetch(window: DateRange) -> None:
         bounds = [F.lit(window.start).alias("window_start"), F.lit(window.end).alias("window_end")]
         rows = source.read(replace(report, dates=window))
-        attempt = f"{folder}/{window.start}_{window.end}_{storage.unique_name()}"
-        rows.select("site_id", "publisher", *bounds, *report.columns).write.parquet(attempt)
+        rows = rows.select("site_id", "publisher", *bounds, *report.columns)
+        storage.write_attempt(rows.write, folder, f"{window.start}_{window.end}")
 
     with ThreadPoolExecutor(parallel_windows) as pool:
         attempts = {

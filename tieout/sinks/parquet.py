@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout import storage
-from tieout.session import session_settings
-from tieout.sinks.partitions import overwrite_partitions
+from tieout.sinks.partitions import arranged_by, overwrite_partitions
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -38,14 +37,9 @@ def append_once(
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], scope: DataFrame | None = None
+    rows: DataFrame, path: str, partition_by: Sequence[str], scope: DataFrame
 ) -> DataFrame:
-    """Replace the partitions in ``scope``, by default all, and return the whole table.
-
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    """
-    # Opening files is most of the work for small partitions, so they should not share one task.
-    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with session_settings(rows.sparkSession, small_tasks):
-        overwrite_partitions(rows.hint("rebalance", *partition_by), path, partition_by, scope)
+    """Replace the partitions that ``scope`` lists, and return the whole table."""
+    with arranged_by(rows, partition_by) as arranged:
+        overwrite_partitions(arranged, path, partition_by, scope)
     return read_table(rows.sparkSession, path, rows.schema)

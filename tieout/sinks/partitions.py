@@ -1,11 +1,23 @@
-"""Replace some partitions of a table and leave the others alone."""
+"""Write tables that are divided into partition folders."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tieout import storage
+from tieout.session import session_settings
+
+# Opening files is most of the work for small partitions, so they should not all share one task.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
+
+@contextmanager
+def arranged_by(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows for a write that gives a small partition one file and a large one many tasks."""
+    with session_settings(rows.sparkSession, _SMALL_TASKS if partition_by else {}):
+        yield rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
 def partition_names(partitions: DataFrame, partition_by: Sequence[str]) -> set[str]:
@@ -20,11 +32,11 @@ def overwrite_partitions(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str],
-    scope: DataFrame | None = None,
+    scope: DataFrame,
     file_format: str = "parquet",
     options: Mapping[str, object] | None = None,
 ) -> None:
-    """Make ``rows`` the content of the partitions in ``scope``, by default of all partitions.
+    """Make ``rows`` the content of the partitions that ``scope`` lists, and leave the others.
 
     Spark's dynamic overwrite stages the new files first and then replaces the partitions that got
     rows. A partition in scope that got none would keep its old rows, so it is written as empty.
@@ -35,7 +47,7 @@ def overwrite_partitions(
 
     pattern = "/".join(f"{column}=*" for column in partition_by)
     outdated = set(storage.find(rows.sparkSession, path, pattern))
-    if outdated and scope is not None:
+    if outdated:
         outdated &= partition_names(scope, partition_by)
 
     written = Observation()

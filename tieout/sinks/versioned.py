@@ -8,6 +8,7 @@ older than the newest ``full`` one may be expired. A table has one writer at a t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tieout import storage
 from tieout.functions.logic import all_of
 from tieout.functions.numbers import or_zero
+from tieout.sinks.partitions import arranged_by
 
 
 def added_to_stored(*columns: str) -> dict[str, Column]:
@@ -43,6 +45,7 @@ class VersionedTable:
     schema: StructType
     keys: Sequence[str] = ()
     max_versions: int = 32
+    partition_by: Sequence[str] = ()
 
     def last_version(self) -> int:
         """The number of the newest complete version; -1 if there is none."""
@@ -101,14 +104,13 @@ class VersionedTable:
         stored = self.rows_matching(probe)
         changed = rows.select(self.schema.names).subtract(stored)
         withdrawn = stored.select(*self.keys).subtract(rows.select(*self.keys))
-        changes = changed.unionByName(withdrawn.withColumn("_gone", F.lit(True)), True)
-        self.upsert(changes, number, removed=F.col("_gone"))
+        gone = withdrawn.withColumn("_gone", F.lit(True))
+        self.upsert(changed.unionByName(gone, allowMissingColumns=True), number, F.col("_gone"))
 
     def _live_versions(self) -> list[_Version]:
         """The newest full version and those after it, oldest first."""
         live: list[_Version] = []
-        for marker in storage.find(self.spark, self.path, "*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+        for folder in storage.finished_attempts(self.spark, self.path):
             number, kind, _ = folder.split("-")
             version = _Version(int(number), kind == "full", f"{self.path}/{folder}")
             live = [version] if version.is_full else [*live, version]
@@ -118,7 +120,8 @@ class VersionedTable:
         schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
         if not versions:
             return storage.empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[version.folder for version in versions])
+        parts = (self.spark.read.schema(schema).parquet(version.folder) for version in versions)
+        return reduce(DataFrame.union, parts)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
@@ -131,4 +134,6 @@ class VersionedTable:
         return rows.select(*self.schema.names, version.alias("_version"), removed.alias("_removed"))
 
     def _write(self, stamped: DataFrame, number: int, kind: str) -> None:
-        stamped.write.parquet(f"{self.path}/{number:012d}-{kind}-{storage.unique_name()}")
+        with arranged_by(stamped, self.partition_by) as arranged:
+            writer = arranged.write.partitionBy(*self.partition_by)
+            storage.write_attempt(writer, self.path, f"{number:012d}-{kind}")

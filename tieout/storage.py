@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -27,12 +27,7 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The caller's folder, in which a job resumes, or else a new one in the shared folder."""
     if chosen:
         return str(chosen).rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{unique_name()}"
-
-
-def unique_name() -> str:
-    """A name that no other attempt uses, so that none has to clear what another left behind."""
-    return uuid.uuid4().hex
+    return f"{shared_folder(spark)}/{job}-{_unique_name()}"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -41,7 +36,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     Unlike an RDD checkpoint, a table tells the optimizer its true size and can be read by column.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/checkpoint-{unique_name()}"
+    path = f"{shared_folder(spark)}/checkpoint-{_unique_name()}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -71,6 +66,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def write_attempt(writer: DataFrameWriter, folder: str, name: str) -> None:
+    """Write Parquet to a new ``<name>-<unique>`` folder, which Spark marks once it is complete."""
+    marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marked.parquet(f"{folder}/{name}-{_unique_name()}")
+
+
+def finished_attempts(spark: SparkSession, folder: str, name: str = "*") -> list[str]:
+    """The sorted names of the folders that ``write_attempt`` has completed."""
+    return [path.partition("/")[0] for path in find(spark, folder, f"{name}-*/_SUCCESS")]
+
+
+def _unique_name() -> str:
+    """A name that no other attempt uses, so that none has to clear what another left behind."""
+    return uuid.uuid4().hex
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
