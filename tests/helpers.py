@@ -2,6 +2,8 @@
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -189,6 +191,17 @@ def assert_same_rows(actual, wanted):
     assert not extra and not missing, f"unexpected: {extra[:3]}\nmissing: {missing[:3]}"
 
 
+@contextmanager
+def run_together(spark, request, test, scenario):
+    """Start ``scenario(session, **parameters)`` for each selected case of a parametrized test.
+
+    Yields a future per case. Jobs on tiny tables leave most cores idle, so several run at once.
+    """
+    cases = [case for case in request.session.items if case.function is test]
+    with ThreadPoolExecutor(4) as pool:
+        yield {c: pool.submit(scenario, spark.newSession(), **c.callspec.params) for c in cases}
+
+
 def data_files(folder):
     """The data files under a folder, to see whether a job wrote or replaced any."""
     return set(Path(folder).rglob("part-*"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, bag, expected
 from tieout.catalog import jobs
 from tieout.operators.salting import hot_keys, salted_join
+from tieout.plans.lines import Sides
+from tieout.plans.triggers import comparison_periods, covered_dates
 from tieout.plans.warehouse import DAILY_GRAIN, Star, fact_lines, fact_totals
-from tieout.session import session_settings
+from tieout.session import fit_shuffles, session_settings
 from tieout.sources.tables import Tables
 from tieout.storage import checkpointed
 
@@ -43,6 +45,24 @@ def test_the_daily_comparison_reads_only_what_it_needs(spark, sample_dir, final_
     assert plan.count("BroadcastHashJoin") == 3
 
 
+def test_a_new_run_reads_only_its_own_days(spark, sample_dir, final_plan):
+    run = spark.sql("SELECT 136L AS site_id, TIMESTAMP_NTZ '2024-03-01 06:00' AS triggered_at")
+    sides = Sides.read(Tables(spark, sample_dir), covered_dates(run))
+    plan = final_plan(comparison_periods(sides, run))
+    (feed,), (facts,) = scans(plan, "feed_rows"), scans(plan, "property_facts")
+    assert "GreaterThanOrEqual(report_date,2024-01-31)" in feed
+    assert "GreaterThanOrEqual(fact_date,2024-01-31)" in facts
+
+
+def test_shuffles_grow_with_the_input_unless_they_are_set(spark):
+    session = spark.newSession()
+    fit_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    session.conf.unset("spark.sql.shuffle.partitions")
+    fit_shuffles(session, 2**40)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8192"
+
+
 def test_the_comparison_by_key_shuffles_once(spark, sample_dir, final_plan):
     plan = final_plan(JOBS["reconcile_by_key"](spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1

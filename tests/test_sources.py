@@ -3,7 +3,8 @@ import json
 import uuid
 from dataclasses import replace
 from decimal import Decimal
-from unittest.mock import Mock
+from unittest.mock import MagicMock, Mock
+from urllib.error import HTTPError
 
 import pytest
 
@@ -13,7 +14,13 @@ from tieout.plans.reports import HISTORY_REPORT, WindowsFailed, fetch_windows, r
 from tieout.plans.warehouse import warehouse_sql_scan
 from tieout.sources.envelopes import open_envelopes
 from tieout.sources.report_model import Filter, Report
-from tieout.sources.report_source import ApiSettings, ApiSource, TableSource, open_report_source
+from tieout.sources.report_source import (
+    ApiSettings,
+    ApiSource,
+    TableSource,
+    http_post,
+    open_report_source,
+)
 from tieout.sources.tables import Tables
 from tieout.sources.warehouse import DatabaseSettings, DatabaseWarehouse
 
@@ -83,6 +90,17 @@ def test_a_refused_fetch_fails_the_read_without_showing_the_login(spark, tmp_pat
     assert "made-up" not in str(error.value) + repr(source) + repr(DATABASE)
 
 
+def test_the_http_transport_reports_refusals_and_timeouts(monkeypatch):
+    reply = MagicMock()
+    reply.__enter__.return_value = Mock(status=200, read=lambda: "é".encode())
+    urlopen = Mock(side_effect=[reply, HTTPError(API.host, 503, "", {}, None), TimeoutError()])
+    monkeypatch.setattr("urllib.request.urlopen", urlopen)
+    outcomes = [http_post(API.host, {"Authorization": "made-up"}, b"{}") for _ in range(3)]
+    assert outcomes == [(200, "é"), (503, None), (None, None)]
+    (sent,) = urlopen.call_args.args
+    assert (sent.method, sent.unredirected_hdrs) == ("POST", {"Authorization": "made-up"})
+
+
 @pytest.mark.parametrize("name", ["host", "user", "token"])
 def test_the_source_refuses_to_start_without_a_setting(name):
     with pytest.raises(ValueError, match=f"missing reporting source settings: {name}$"):

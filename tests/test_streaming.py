@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.helpers import (
@@ -17,10 +16,10 @@ from tests.helpers import (
     fact,
     feed_row,
     records,
+    run_together,
 )
 from tieout.catalog import jobs
 from tieout.session import session_settings
-from tieout.sinks.versioned import VersionedTable
 from tieout.streaming.alerts import stream_mismatch_transitions, stream_overdue_keys
 from tieout.streaming.fetches import landing_table, stream_response_ingest
 from tieout.streaming.runner import BatchSize
@@ -49,22 +48,30 @@ def deliver_third(folder, number):
     return deliver(folder, number, **tables | {name: tables[name][number::3] for name in STREAMED})
 
 
+@pytest.fixture(scope="module")
+def resumed(spark, request, tmp_path_factory):
+    """Each stream's result after three deliveries, with a crash between the last two."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
+
+    def run(session, name):
+        session.conf.set("spark.sql.shuffle.partitions", "2")
+        folder = folders[name]
+        settings = {"batch_size": BatchSize(max_files=1), "output_dir": f"{folder}/output"}
+        deliver_third(folder, 0)
+        STREAMS[name](session, deliver_third(folder, 1), **settings)
+        # As if the job had died after storing the second batch but before Spark recorded that.
+        (commit,) = folder.glob("output/*/progress/commits/1")
+        commit.unlink()
+        commit.with_name(".1.crc").unlink(missing_ok=True)
+        return STREAMS[name](session, deliver_third(folder, 2), **settings).toArrow()
+
+    with run_together(spark, request, test_a_stream_survives_a_crash, run) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_a_crash(spark, awkward_dir, tmp_path, output_dir, monkeypatch, name):
-    upsert = VersionedTable.upsert
-
-    def crash_after_second_batch(table, rows, number, *others):
-        upsert(table, rows, number, *others)
-        if number == 1:
-            raise InterruptedError("made up for the test")
-
-    settings = {"batch_size": BatchSize(max_files=1), "output_dir": output_dir}
-    deliver_third(tmp_path, 0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
-        patch.setattr(VersionedTable, "upsert", crash_after_second_batch)
-        STREAMS[name](spark, deliver_third(tmp_path, 1), **settings)
-    result = STREAMS[name](spark, deliver_third(tmp_path, 2), **settings)
-    assert_same_rows(result, expected(awkward_dir, name))
+def test_a_stream_survives_a_crash(resumed, request, awkward_dir, name):
+    assert_same_rows(resumed[request.node].result(), expected(awkward_dir, name))
 
 
 def test_the_landing_table_holds_exactly_the_kept_answers(spark, tmp_path, output_dir):

@@ -11,15 +11,18 @@ import os
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import SparkSession
+
 from tieout.catalog import jobs
 from tieout.functions.dates import DateRange, as_day
 from tieout.plans import rules
 from tieout.plans.daily_run import Run, run_daily_job
-from tieout.session import build_session
+from tieout.session import build_session, fit_shuffles
 from tieout.sinks.outbox import summary_json
 from tieout.sources.report_source import ApiSettings, open_report_source
 from tieout.sources.tables import Tables
 from tieout.sources.warehouse import DatabaseSettings, DatabaseWarehouse
+from tieout.storage import size_in_bytes
 
 # How the text of a setting is read, by the type of its default.
 _PARSERS = {
@@ -90,7 +93,7 @@ def _run_daily(options: argparse.Namespace) -> None:
         api = ApiSettings(*_environment("API_HOST", "API_USER", "API_TOKEN"))
         database = DatabaseSettings(*_environment("DB_URL", "DB_USER", "DB_PASSWORD"))
 
-    spark = build_session()
+    spark = _session(options.data_dir)
     if database:
         warehouse = DatabaseWarehouse(spark, database, run.window)
     else:
@@ -114,12 +117,19 @@ def _run_job(options: argparse.Namespace) -> None:
             raise SystemExit(f"{options.name} keeps no tables; --result stores what it returns")
         settings["output_dir"] = options.output_dir
 
-    result = job(build_session(), options.data_dir, **settings)
+    result = job(_session(options.data_dir), options.data_dir, **settings)
     if options.result:
         result.write.parquet(options.result)
     else:
         result.show(truncate=40)
 
 
+def _session(data_dir: str | None) -> SparkSession:
+    spark = build_session()
+    if data_dir:
+        fit_shuffles(spark, size_in_bytes(spark, data_dir))
+    return spark
+
+
 def _environment(*names: str) -> list[str | None]:
     return [os.environ.get(f"TIEOUT_{name}") for name in names]

@@ -47,7 +47,7 @@ class DateRange:
 
     def holds(self, day: Column) -> Column:
         """Whether a date column lies in the range."""
-        return day.between(F.lit(self.start), F.lit(self.end))
+        return day.between(*(F.lit(end.isoformat()).cast("date") for end in (self.start, self.end)))
 
     def holds_text(self, text: Column) -> Column:
         """Whether a text column is a valid day in the range; the bounds reach the scan."""

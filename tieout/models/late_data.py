@@ -4,12 +4,12 @@ A day is first checked on the next morning and counts as settled seven days late
 must have settled by the first check of the earliest predicted day, or the future would leak in.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import at_hour
+from tieout.functions.dates import DateRange, at_hour
 from tieout.functions.numbers import or_zero, total
 from tieout.models.pooled_rates import with_pooled_rate
 from tieout.plans import rules
@@ -33,28 +33,10 @@ def self_heal_model(
     The chance is the share that healed among earlier mismatches of the same shape, narrowed down
     to the same channel, site and hotel as far as there are enough of them.
     """
-    lines = _lines_until_settled(spark, data_dir, learn_before, predict_from)
-    early = F.col("is_early")
-    first_differences = [f"first_{name}" for name in BY_KEY.differences]
-    cases = (
-        lines.groupBy(*KEY)
-        .agg(
-            *[total(F.when(early, signed(m))).alias(n) for m, n in zip(METRICS, first_differences)],
-            F.bool_or(early & is_feed()).alias("in_feed"),
-            F.bool_or(early & ~is_feed()).alias("in_warehouse"),
-            F.sign(F.sum(F.when(early, 2 * is_feed().cast("int") - 1))).alias("line_surplus"),
-            BY_KEY.agrees(F.sum(signed(metric)) for metric in METRICS).cast("int").alias("outcome"),
-        )
-        .where(~BY_KEY.agrees(first_differences))
-        .withColumns({"booking_surplus": F.sign("first_bookings_diff"), "exposure": F.lit(1)})
-    )
+    training, cases = map(_first_mismatches, _split(spark, data_dir, learn_before, predict_from))
     shape = ["in_feed", "in_warehouse", "line_surplus", "booking_surplus"]
-    rated = with_pooled_rate(
-        cases.where(F.col("date") >= predict_from),
-        cases.where(F.col("date") < learn_before),
-        levels=[shape, ["channelName"], ["site_id"], ["hotelCode"]],
-        prior_exposure=8,
-    )
+    levels = [shape, ["channelName"], ["site_id"], ["hotelCode"]]
+    rated = with_pooled_rate(cases, training, levels, prior_exposure=8)
     return rated.select(*KEY, "first_revenue_diff", F.col("rate").alias("heal_probability"))
 
 
@@ -70,38 +52,60 @@ def late_revenue_nowcast(
     The revenue still to come is taken to be proportional to the whole site's early lines that
     day. Those measure how busy the day was far more steadily than the channel's own revenue does.
     """
-    lines = _lines_until_settled(spark, data_dir, learn_before, predict_from)
-    early = F.col("is_early")
-    days = (
-        lines.where(~is_feed())
-        .groupBy(*CHANNEL, "date")
-        .agg(
-            F.count_if(early).alias("early_lines"),
-            total(F.when(early, F.col("revenue"))).alias("early_revenue"),
-            total(F.when(~early, F.col("revenue"))).alias("outcome"),
-        )
-        .where("early_lines > 0")
-        .withColumn("exposure", F.sum("early_lines").over(Window.partitionBy("site_id", "date")))
-    )
-    rated = with_pooled_rate(
-        days.where(F.col("date") >= predict_from),
-        days.where(F.col("date") < learn_before),
-        levels=[["channelName"], ["site_id"]],
-        prior_exposure=20,
-    )
+    training, days = map(_morning_loads, _split(spark, data_dir, learn_before, predict_from))
+    rated = with_pooled_rate(days, training, [["channelName"], ["site_id"]], prior_exposure=20)
     predicted = F.col("early_revenue") + or_zero("rate") * F.col("exposure")
     return rated.select(*CHANNEL, "date", "early_revenue", predicted.alias("predicted_revenue"))
 
 
-def _lines_until_settled(
+def _split(
     spark: SparkSession, data_dir: str, learn_before: date, predict_from: date
-) -> DataFrame:
-    """The lines that arrive before their day settles; ``is_early`` if by its first check."""
+) -> list[DataFrame]:
+    """The lines to learn from and to predict, up to settling; ``is_early`` by the first check."""
     if (predict_from - learn_before).days < SETTLING_DAYS - 1:
         raise ValueError("the training days must have settled before the first prediction")
 
     def has_arrived(days_later: int) -> Column:
         return F.col("arrived_at") <= at_hour(F.date_add("date", days_later), rules.CHECK_HOUR)
 
-    lines = cleaned_lines(spark, data_dir).where(has_arrived(1 + SETTLING_DAYS))
-    return lines.withColumn("is_early", has_arrived(1))
+    periods = [DateRange(date.min, learn_before - timedelta(1)), DateRange(predict_from, date.max)]
+    return [
+        cleaned_lines(spark, data_dir, dates=dates)
+        .where(has_arrived(1 + SETTLING_DAYS))
+        .withColumn("is_early", has_arrived(1))
+        for dates in periods
+    ]
+
+
+def _first_mismatches(lines: DataFrame) -> DataFrame:
+    """The keys that mismatch at their first check, with their shape and whether they healed."""
+    early = F.col("is_early")
+    first_differences = [f"first_{name}" for name in BY_KEY.differences]
+    return (
+        lines.groupBy(*KEY)
+        .agg(
+            *[total(F.when(early, signed(m))).alias(n) for m, n in zip(METRICS, first_differences)],
+            F.bool_or(early & is_feed()).alias("in_feed"),
+            F.bool_or(early & ~is_feed()).alias("in_warehouse"),
+            F.sign(F.sum(F.when(early, 2 * is_feed().cast("int") - 1))).alias("line_surplus"),
+            BY_KEY.agrees(F.sum(signed(metric)) for metric in METRICS).cast("int").alias("outcome"),
+        )
+        .where(~BY_KEY.agrees(first_differences))
+        .withColumns({"booking_surplus": F.sign("first_bookings_diff"), "exposure": F.lit(1)})
+    )
+
+
+def _morning_loads(lines: DataFrame) -> DataFrame:
+    """Each channel's early warehouse revenue per day, and as ``outcome`` what came later."""
+    early = F.col("is_early")
+    return (
+        lines.where(~is_feed())
+        .groupBy(*CHANNEL, "date")
+        .agg(
+            F.count_if(early).alias("early_lines"),
+            total(F.when(early, F.col("revenue"))).alias("early_revenue"),
+            total(F.when(~early, F.col("revenue"))).alias("outcome"),
+        )
+        .where("early_lines > 0")
+        .withColumn("exposure", F.sum("early_lines").over(Window.partitionBy("site_id", "date")))
+    )

@@ -75,7 +75,7 @@ def run_verdict(
 ) -> DataFrame:
     """A dry run for all configured sites at once: their counts and verdicts, nothing written."""
     tables = Tables(spark, data_dir)
-    sides = Sides.read(tables, replace(rules.FEED_REPORT, dates=dates))
+    sides = Sides.read(tables, dates)
     counts = compare_sides(sides, by=["site_id"]).groupBy("site_id").agg(*run_counts())
     return (
         tables.read("sites")

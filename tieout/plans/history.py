@@ -5,22 +5,29 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tieout.functions.dates import DateRange, moment
+from tieout.functions.dates import DateRange, in_utc, moment
 from tieout.functions.logic import all_of, fails, first_label
-from tieout.functions.numbers import total
+from tieout.functions.numbers import TOTAL, total
 from tieout.operators.compare import FLAG, is_mismatch
 from tieout.operators.temporal import running_totals, valid_at
 from tieout.plans import rules
 from tieout.plans.lines import cleaned_lines, compare_by_key, signed
 from tieout.plans.rules import BY_KEY, KEY
-from tieout.plans.triggers import SITE_DAY, first_seen, window_days
+from tieout.plans.triggers import SITE_DAY, covered_dates, first_seen, window_days
 from tieout.sinks.versioned import VersionedTable, added_to_stored
 from tieout.sources.tables import Tables
-from tieout.storage import output_folder
+from tieout.storage import checkpointed, output_folder
 
 LOAD_BOUNDS = (datetime(2024, 2, 1), datetime(2024, 2, 15), datetime(2024, 3, 1))
 
+_FIGURES = [*BY_KEY.side_metrics, *BY_KEY.differences]
+_VERSIONS = f"""
+    site_id bigint, hotelCode string, date date, channelName string, subChannelName string,
+    version_no int, valid_from timestamp_ntz, valid_to timestamp_ntz,
+    {", ".join(f"{name} {TOTAL}" for name in _FIGURES)}, {FLAG} int"""
+
 
 def comparison_upsert(
     spark: SparkSession,
@@ -47,7 +54,7 @@ def comparison_upsert(
 
 def apply_load(table: VersionedTable, lines: DataFrame, number: int) -> None:
     """Insert the load's new keys and update those it touches, unless it was applied before."""
-    updates = added_to_stored("feed_lines", "fact_lines", *BY_KEY.side_metrics, *BY_KEY.differences)
+    updates = added_to_stored("feed_lines", "fact_lines", *_FIGURES)
     updates[FLAG] = BY_KEY.flag(updates[name] for name in BY_KEY.differences)
     updates["first_load"] = F.coalesce("stored.first_load", "first_load")
     table.merge(_compare_load(lines, number), number, updates)
@@ -63,10 +70,12 @@ def snapshot_delta(
     """Say which mismatches opened, resolved, changed or still stand on the days two runs share."""
     if old_run > new_run:
         raise ValueError("the old run must not be later than the new one")
-    windows = [DateRange.before(run.date(), rules.WINDOW_DAYS) for run in (old_run, new_run)]
+    old_days, new_days = (
+        DateRange.before(in_utc(run).date(), rules.WINDOW_DAYS) for run in (old_run, new_run)
+    )
     arrived = F.col("arrived_at")
-    lines = cleaned_lines(spark, data_dir).where(
-        (arrived <= moment(new_run)) & all_of(days.holds(F.col("date")) for days in windows)
+    lines = cleaned_lines(spark, data_dir, dates=new_days).where(
+        (arrived <= moment(new_run)) & old_days.holds(F.col("date"))
     )
     in_old_run = arrived <= moment(old_run)
     old_names = [f"old_{name}" for name in BY_KEY.differences]
@@ -89,20 +98,12 @@ def snapshot_delta(
     )
 
 
-def key_periods(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each key's figures from every run that sees new lines of it until the next such run."""
-    changes = compare_by_key(first_seen(lines, runs), spec=BY_KEY.per("valid_from"))
-    figures = [*BY_KEY.side_metrics, *BY_KEY.differences]
-    periods = running_totals(changes, KEY, figures)
-    return periods.select(*KEY, "valid_from", "valid_to", *figures, BY_KEY.flag())
-
-
 def mismatch_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each mismatch across runs: how long it stood, and whether it healed or aged out."""
     runs = _site_runs(spark, data_dir)
     next_run = F.lead("triggered_at").over(Window.partitionBy("site_id").orderBy("triggered_at"))
     lifetimes = (
-        key_periods(cleaned_lines(spark, data_dir), runs)
+        _key_periods(spark, data_dir, runs)
         .where(is_mismatch())
         .join(window_days(runs.withColumn("next_run", next_run)), SITE_DAY)
         .where(valid_at(F.col("triggered_at")))
@@ -123,37 +124,39 @@ def mismatch_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_versions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact all runs into a history that stores a key again only when its figures change."""
-    path = f"{output_folder(spark, output_dir, 'versions')}/comparison_history"
-    return add_runs(cleaned_lines(spark, data_dir), _site_runs(spark, data_dir), path)
-
+    """Compact all runs into a history that stores a key again only when its figures change.
 
-def add_runs(lines: DataFrame, runs: DataFrame, path: str) -> DataFrame:
-    """Add runs to the history table at ``path`` and return the table.
-
-    A run closes the versions whose figures it changes and opens new ones. The history only moves
-    forward: runs that are not later than their site's newest version are skipped.
+    A new run closes the versions whose figures it changes and opens new ones. The history only
+    moves forward: runs that are not later than their site's newest version are skipped.
     """
-    changes = _number_versions(key_periods(lines, runs).withColumn("version_no", F.lit(None)))
-    table = VersionedTable(lines.sparkSession, path, changes.schema, [*KEY, "version_no"])
-    last = table.last_version()
-    if last >= 0:
-        stored = table.read()
-        newest = stored.groupBy("site_id").agg(F.max("valid_from").alias("newest"))
-        runs = runs.join(newest, "site_id", "left")
-        runs = runs.where(fails(F.col("triggered_at") <= F.col("newest")))
-        still_open = stored.where("valid_to IS NULL").join(window_days(runs), SITE_DAY, "left_semi")
-        periods = key_periods(lines, runs).unionByName(still_open, allowMissingColumns=True)
-        changes = _number_versions(periods)
-    table.upsert(changes, last + 1)
+    path = f"{output_folder(spark, output_dir, 'versions')}/comparison_history"
+    table = VersionedTable(spark, path, StructType.fromDDL(_VERSIONS), [*KEY, "version_no"])
+    stored = table.read()
+    newest = stored.groupBy("site_id").agg(F.max("valid_from").alias("newest"))
+    runs = checkpointed(
+        _site_runs(spark, data_dir)
+        .join(newest, "site_id", "left")
+        .where(fails(F.col("triggered_at") <= F.col("newest")))
+    )
+    still_open = stored.where("valid_to IS NULL").join(window_days(runs), SITE_DAY, "left_semi")
+    periods = _key_periods(spark, data_dir, runs).unionByName(still_open, allowMissingColumns=True)
+    table.upsert(_number_versions(periods), table.last_version() + 1)
     return table.read()
 
 
+def _key_periods(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
+    """Each key's figures from every run that sees new lines of it until the next such run."""
+    lines = cleaned_lines(spark, data_dir, dates=covered_dates(runs))
+    changes = compare_by_key(first_seen(lines, runs), spec=BY_KEY.per("valid_from"))
+    periods = running_totals(changes, KEY, _FIGURES)
+    return periods.select(*KEY, "valid_from", "valid_to", *_FIGURES, BY_KEY.flag())
+
+
 def _number_versions(periods: DataFrame) -> DataFrame:
     """The versions to write. Periods that have a ``version_no`` are the stored, open ones."""
     history = Window.partitionBy(*KEY).orderBy("valid_from")
     repeats = all_of(F.col(name) == F.lag(name).over(history) for name in BY_KEY.side_metrics)
-    first_number = F.coalesce(F.first(F.col("version_no").cast("int")).over(history), F.lit(1))
+    first_number = F.coalesce(F.first("version_no").over(history), F.lit(1))
     versions = (
         periods.withColumn("is_change", fails(repeats))
         .where("is_change")
@@ -162,8 +165,7 @@ def _number_versions(periods: DataFrame) -> DataFrame:
             (first_number + F.row_number().over(history) - 1).alias("version_no"),
             "valid_from",
             F.lead("valid_from").over(history).alias("valid_to"),
-            *BY_KEY.side_metrics,
-            *BY_KEY.differences,
+            *_FIGURES,
             FLAG,
             F.isnull("version_no").alias("is_new"),
         )

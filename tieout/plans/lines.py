@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.functions.dates import DateRange
 from tieout.functions.numbers import or_zero
 from tieout.operators.compare import ComparisonSpec, compare_lines, is_mismatch
 from tieout.plans import rules
@@ -28,12 +29,14 @@ class Sides:
     warehouse: DataFrame
 
     @classmethod
-    def read(cls, tables: Tables, report: Report = rules.FEED_REPORT) -> Sides:
-        """The lines that ``report`` selects from the feed, and the facts of the same days."""
-        feed = feed_lines(tables.read("feed_rows"), report)
+    def read(
+        cls, tables: Tables, dates: DateRange | None = None, report: Report = rules.FEED_REPORT
+    ) -> Sides:
+        """The lines in scope, of all days or of a range whose bounds reach both scans."""
+        feed = feed_lines(tables.read("feed_rows"), replace(report, dates=dates))
         facts = fact_lines(Star.read(tables))
-        if report.dates is not None:
-            facts = facts.where(report.dates.holds(F.col("date")))
+        if dates is not None:
+            facts = facts.where(dates.holds(F.col("date")))
         return cls.for_sites(feed, facts, tables.read("sites"))
 
     @classmethod
@@ -52,9 +55,11 @@ class Sides:
         return feed.unionByName(facts)
 
 
-def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_lines(
+    spark: SparkSession, data_dir: str, *, dates: DateRange | None = None
+) -> DataFrame:
     """The stacked lines of all configured sites, with both sides' keys cleaned alike."""
-    return rules.CLEANUP.apply(Sides.read(Tables(spark, data_dir)).stacked())
+    return rules.CLEANUP.apply(Sides.read(Tables(spark, data_dir), dates).stacked())
 
 
 def is_feed() -> Column:

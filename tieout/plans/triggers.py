@@ -8,7 +8,7 @@ for every period in which it stays the same.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import clock_text, stamp_text, with_date_text
+from tieout.functions.dates import DateRange, clock_text, stamp_text, with_date_text
 from tieout.functions.logic import fails
 from tieout.functions.numbers import or_zero, sums, total
 from tieout.operators.temporal import compare_over_time, valid_at
@@ -34,6 +34,12 @@ def window_days(runs: DataFrame) -> DataFrame:
     return runs.withColumn("date", F.explode(days))
 
 
+def covered_dates(runs: DataFrame) -> DateRange | None:
+    """The range that holds all the runs' windows, so that other days need not be read."""
+    first, last = window_days(runs).agg(F.min("date"), F.max("date")).first()
+    return DateRange(first, last) if first else None
+
+
 def first_seen(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Add ``valid_from``: the first of its site's runs that sees a line. Unseen lines are dropped.
 
@@ -100,7 +106,8 @@ def triggered_runs(
     tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'triggers')}/triggered_runs"
     pending = not_stored(tables.read("run_triggers").distinct(), path, ["trigger_id"])
-    summaries = summarize_triggers(Sides.read(tables), pending, tables.read("sites"))
+    sides = Sides.read(tables, covered_dates(pending))
+    summaries = summarize_triggers(sides, pending, tables.read("sites"))
     return append_once(summaries, path, ["trigger_id"])
 
 
@@ -139,7 +146,7 @@ def snapshot_backfill(
         .groupBy("site_id", stamp_text(F.col("triggered_at")).alias("dt"))
         .agg(F.max("triggered_at").alias("triggered_at"))
     )
-    periods = comparison_periods(Sides.read(tables), runs)
+    periods = comparison_periods(Sides.read(tables, covered_dates(runs)), runs)
     columns = rules.COMPARISON.columns
     # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
     numbers = [*rules.COMPARISON.side_metrics, *rules.COMPARISON.differences]
@@ -173,4 +180,5 @@ def comparison_window_refresh(
     """Keep a standing comparison in which each run replaces its 30 days and older days freeze."""
     tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'triggers')}/standing_comparison"
-    return refresh_windows(Sides.read(tables), listed_triggers(tables), path)
+    triggers = listed_triggers(tables)
+    return refresh_windows(Sides.read(tables, covered_dates(triggers)), triggers, path)

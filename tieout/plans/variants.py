@@ -204,7 +204,7 @@ def cleanup_rule_impact(
     tables = Tables(spark, data_dir)
     with_seo = replace(rules.FEED_REPORT, filters=rules.SCOPE_FILTERS)
     nets = (
-        Sides.read(tables, with_seo)
+        Sides.read(tables, report=with_seo)
         .stacked()
         .where(~is_feed() | F.col("channelName").isNotNull())
         .groupBy(*KEY)

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     # Recording a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, tracking the shuffle blocks costs more than spilling does.
+_MAX_PARTITIONS = 200_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,6 +28,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Unless the session says otherwise, shuffle into enough partitions to avoid spilling.
+
+    Adaptive execution merges partitions that turn out small, so erring high is cheap.
+    """
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        needed = max(input_bytes // _BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", min(needed, _MAX_PARTITIONS))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back afterwards."""
