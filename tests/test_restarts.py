@@ -1,12 +1,22 @@
 """Jobs that keep tables reach the same result in steps, after a stop, and when repeated."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.helpers import assert_same_rows, data_files, duck, expected, records, write_tables
+from tests.helpers import (
+    assert_same_rows,
+    data_files,
+    duck,
+    expected,
+    fact,
+    feed_row,
+    records,
+    write_tables,
+)
 from tieout.diagnostics.inputs import feed_validation
 from tieout.plans import history
 from tieout.plans.history import LOAD_BOUNDS, comparison_upsert, comparison_versions
@@ -74,7 +84,8 @@ def test_a_stopped_upsert_keeps_its_state_and_continues(
         feed_rows=[row for row in TABLES["feed_rows"] if row["received_at"] < stop],
         property_facts=[row for row in TABLES["property_facts"] if row["loaded_at"] < stop],
     )
-    assert_same_rows(tables[0].read(), expected(so_far, "comparison_upsert"))
+    state = tables[0].read().drop("last_arrival_at")
+    assert_same_rows(state, expected(so_far, "comparison_upsert"))
 
     result = comparison_upsert(spark, awkward_dir, output_dir=output_dir)
     assert_same_rows(result, expected(awkward_dir, "comparison_upsert"))
@@ -83,6 +94,16 @@ def test_a_stopped_upsert_keeps_its_state_and_continues(
     assert data_files(output_dir) == files
 
 
+def test_lines_that_arrive_after_the_last_load_make_a_further_one(spark, tmp_path, output_dir):
+    feed = [feed_row("H01", (1, 1, 5))]
+    late_fact = fact(1, (1, 1, 5), loaded_at=datetime(2024, 6, 1))
+    for name, facts in (("before", []), ("after", [late_fact])):
+        tables = write_tables(tmp_path / name, feed_rows=feed, property_facts=facts)
+        table = comparison_upsert(spark, tables, load_bounds=(), output_dir=output_dir)
+    counts = table.select("feed_lines", "fact_lines", "hasDiff", "first_load", "last_load")
+    assert counts.collect() == [(1, 1, 0, 1, 2)]
+
+
 def test_responses_can_be_loaded_in_parts_and_again(spark, awkward_dir, tmp_path, output_dir):
     responses = TABLES["report_responses"]
     sizes = []

@@ -18,33 +18,14 @@ def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     The cover changes only at the ends of windows, so those are swept and no day is listed.
     """
     tables = Tables(spark, data_dir)
-    requests = (
-        tables.read("report_requests")
-        .where(verdict() == "ok")
-        .select(
-            "request_id",
-            F.col("start_date").try_cast("date").alias("first"),
-            F.date_add(F.col("end_date").try_cast("date"), 1).alias("beyond"),
-        )
-    )
+    requests = tables.read("report_requests").where(verdict() == "ok")
     opened = open_envelopes(tables.read("report_responses"), with_data=False)
     answered = opened.where(is_usable()).select(FETCH_WINDOW).distinct()
 
-    opens = F.greatest("window_start", "first")
-    closes = F.least(F.date_add("window_end", 1), "beyond")
-    counts = F.col("window_start").isNotNull() & (opens < closes)
-    steps = [("first", 0), ("beyond", 0), (F.when(counts, opens), 1), (F.when(counts, closes), -1)]
-    events = F.array(
-        *[F.named_struct(F.lit("day"), day, F.lit("step"), F.lit(step)) for day, step in steps]
-    )
     in_order = Window.partitionBy("request_id").orderBy("day")
     cover = F.sum("step").over(in_order)
     changes = (
-        requests.join(answered, "request_id", "left")
-        .select("request_id", "beyond", F.inline(events))
-        .where(F.col("day").isNotNull())
-        .groupBy("request_id", "beyond", "day")
-        .agg(F.sum("step").alias("step"))
+        _cover_steps(requests, answered)
         .withColumn("cover", F.when(F.col("day") < F.col("beyond"), cover))
         .withColumn("kind", F.when(F.col("cover") == 0, "gap").when(F.col("cover") > 1, "overlap"))
         .withColumn("continues", F.col("kind").eqNullSafe(F.lag("kind").over(in_order)))
@@ -60,6 +41,32 @@ def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _cover_steps(requests: DataFrame, answered: DataFrame) -> DataFrame:
+    """By how much each request's cover changes on a ``day``, from its first to the one beyond."""
+    ranges = requests.select(
+        "request_id",
+        F.col("start_date").try_cast("date").alias("first"),
+        F.date_add(F.col("end_date").try_cast("date"), 1).alias("beyond"),
+    )
+    opens = F.greatest("window_start", "first")
+    closes = F.least(F.date_add("window_end", 1), "beyond")
+    covers = F.col("window_start").isNotNull() & (opens < closes)
+    steps = [
+        (F.col("first"), 0),
+        (F.when(covers, opens), 1),
+        (F.when(covers, closes), -1),
+        (F.col("beyond"), 0),
+    ]
+    events = F.array([F.struct(day.alias("day"), F.lit(step).alias("step")) for day, step in steps])
+    return (
+        ranges.join(answered, "request_id", "left")
+        .select("request_id", "beyond", F.inline(events))
+        .where(F.col("day").isNotNull())
+        .groupBy("request_id", "beyond", "day")
+        .agg(F.sum("step").alias("step"))
+    )
+
+
 def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each window answered more than once, count the rows that changed from first to last."""
     responses = Tables(spark, data_dir).read("report_responses").where("http_status < 400")

@@ -28,5 +28,6 @@ def band_join(
     def is_near(name: str) -> Column:
         return F.abs(F.col(name) - F.col(f"{name}_right")) <= reaches[name]
 
-    pairs = left.join(right, [*keys, *bands]).where(all_of(map(is_near, reaches)))
+    # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
+    pairs = left.hint("merge").join(right, [*keys, *bands]).where(all_of(map(is_near, reaches)))
     return pairs.drop(*bands, *reaches, *[f"{name}_right" for name in reaches])

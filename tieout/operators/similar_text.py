@@ -38,7 +38,8 @@ def similar_pairs(
         F.when(length <= short_length, _deletions(text, max_edits)),
         F.when(length > short_length, _pieces(text, max_edits, slack=0)),
     )
-    candidates = probes.join(index, [*by, "signature"]).drop("signature").distinct()
+    # Spark's size estimate ignores the explode, so it must not be left to choose a broadcast.
+    candidates = probes.join(index.hint("merge"), [*by, "signature"]).drop("signature").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("left_text", "right_text"))
     return measured.where(F.col("distance") <= max_edits)
 

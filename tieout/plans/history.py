@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,18 +39,24 @@ def comparison_upsert(
 ) -> DataFrame:
     """Merge each load of newly arrived lines into a stored comparison, and return that table.
 
-    ``load_bounds`` cut the arrival times into loads. A load is applied once and atomically, so a
-    restart continues with the first unfinished one.
+    ``load_bounds`` cut the arrival times of a table's first loads. A load is applied once and
+    atomically, so a restart continues with the first unfinished one. Once all are in, each call
+    makes one further load of the lines that arrived after the newest stored one.
     """
     lines = cleaned_lines(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'loads')}/loaded_comparison"
     table = VersionedTable(spark, path, _compare_load(lines, 0).schema, KEY)
-    arrived = F.col("arrived_at")
-    bounds = zip([None, *load_bounds], [*load_bounds, None])
-    for number, (since, until) in enumerate(bounds, start=1):
-        load = lines if since is None else lines.where(arrived >= moment(since))
-        apply_load(table, load if until is None else load.where(arrived < moment(until)), number)
-    return table.read()
+    arrived, last_load = F.col("arrived_at"), table.last_version()
+    if last_load <= len(load_bounds):
+        for number, (since, until) in enumerate(pairwise([None, *load_bounds, None]), start=1):
+            load = lines.where(arrived >= moment(since)) if since else lines
+            apply_load(table, load.where(arrived < moment(until)) if until else load, number)
+    else:
+        (newest,) = table.read().agg(F.max("last_arrival_at")).first()
+        load = lines.where(arrived > moment(newest)) if newest else lines
+        if not load.isEmpty():
+            apply_load(table, load, last_load + 1)
+    return table.read().drop("last_arrival_at")
 
 
 def apply_load(table: VersionedTable, lines: DataFrame, number: int) -> None:
@@ -57,6 +64,7 @@ def apply_load(table: VersionedTable, lines: DataFrame, number: int) -> None:
     updates = added_to_stored("feed_lines", "fact_lines", *_FIGURES)
     updates[FLAG] = BY_KEY.flag(updates[name] for name in BY_KEY.differences)
     updates["first_load"] = F.coalesce("stored.first_load", "first_load")
+    updates["last_arrival_at"] = F.greatest("stored.last_arrival_at", "last_arrival_at")
     table.merge(_compare_load(lines, number), number, updates)
 
 
@@ -175,7 +183,7 @@ def _number_versions(periods: DataFrame) -> DataFrame:
 
 def _compare_load(lines: DataFrame, number: int) -> DataFrame:
     loads = {"first_load": F.lit(number), "last_load": F.lit(number)}
-    return compare_by_key(lines).withColumns(loads)
+    return compare_by_key(lines, F.max("arrived_at").alias("last_arrival_at")).withColumns(loads)
 
 
 def _site_runs(spark: SparkSession, data_dir: str) -> DataFrame:

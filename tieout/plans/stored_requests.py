@@ -95,6 +95,8 @@ def answer_requests(requests: DataFrame, feed_rows: DataFrame) -> DataFrame:
 def _answer(questions: DataFrame, totals: DataFrame) -> DataFrame:
     hotels = F.col("hotel_id_allowed")
     by_hotel = questions.withColumn("hotel", F.explode(hotels)).drop("hotel_id_allowed")
+    # The shuffle lets Spark measure the exploded rows before it decides whether to broadcast them.
+    by_hotel = by_hotel.hint("rebalance")
     whole_site = questions.where(hotels.isNull()).drop("hotel_id_allowed")
     # Plain equality would push a null check into one branch, and the totals would be built twice.
     of_hotel = totals.join(by_hotel, _TARGET).where("hotel_id <=> hotel").drop("hotel")
