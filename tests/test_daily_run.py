@@ -3,11 +3,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.helpers import data_files, expected, records
 from tieout import cli
 from tieout.plans import daily_run, rules
 from tieout.plans.daily_run import reconcile_run
+from tieout.streaming.relay import relay_alerts
 
 
 def snapshot_lines(path):
@@ -46,6 +48,24 @@ def test_summary_snapshot_and_alert_agree(spark, awkward_dir, output_dir):
     assert json.loads(alert["message"])["results"].items() <= summary.items()
 
 
+def test_the_relay_sends_each_alert_once_and_retries_a_failure(
+    spark, empty_dir, tmp_path, output_dir
+):
+    inbox = tmp_path / "inbox"
+
+    def send(topic, subject, message):
+        with (inbox / topic).open("a") as received:
+            print(subject, json.loads(message)["executetime"], file=received)
+
+    reconcile_run(spark, empty_dir, output_dir=output_dir)
+    with pytest.raises(StreamingQueryException, match="No such file"):
+        relay_alerts(spark, f"{output_dir}/outbox", send)
+    inbox.mkdir()
+    for _ in range(2):
+        relay_alerts(spark, f"{output_dir}/outbox", send)
+    assert (inbox / "success").read_text() == "Comparison: Success 2024-03-01 06:00:00\n"
+
+
 def test_two_empty_sides_are_a_success(spark, empty_dir, output_dir):
     (summary,) = records(reconcile_run(spark, empty_dir, output_dir=output_dir))
     assert (summary["num_records"], summary["status"]) == (0, "Success")

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import all_of, any_of, first_label
-from tieout.functions.numbers import sums
+from tieout.functions.numbers import or_zero, sums
 from tieout.operators.cleanup import or_blank
 from tieout.operators.compare import is_mismatch
 from tieout.plans.lines import (
     cleaned_lines,
     compare_by_key,
+    is_feed,
     is_feed_only,
     is_warehouse_only,
     key_counts,
@@ -107,3 +108,27 @@ def mismatch_segments(
         .where(above * min_lift.denominator >= below * min_lift.numerator)
         .select(*segments.columns, (above.cast("double") / below.cast("double")).alias("lift"))
     )
+
+
+def unmirrored_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List bookings that the warehouse cancelled, by a negative fact, more often than the feed.
+
+    The amounts are those of the booking. ``days_to_cancel`` runs from the first fact with exactly
+    these amounts to the first cancellation, and is null if the warehouse has no such fact.
+    """
+    cancels = F.col("revenue") < 0
+    booked = [F.when(cancels, -or_zero(m)).otherwise(or_zero(m)).alias(m) for m in METRICS]
+
+    def first_loaded(condition: Column) -> Column:
+        return F.min(F.when(~is_feed() & condition, F.col("arrived_at"))).cast("date")
+
+    return (
+        cleaned_lines(spark, data_dir)
+        .groupBy(*KEY, *booked)
+        .agg(
+            F.count_if(cancels & is_feed()).alias("feed_cancellations"),
+            F.count_if(cancels & ~is_feed()).alias("fact_cancellations"),
+            F.datediff(first_loaded(cancels), first_loaded(~cancels)).alias("days_to_cancel"),
+        )
+        .where("fact_cancellations > feed_cancellations")
+    )

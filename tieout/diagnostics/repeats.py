@@ -13,12 +13,12 @@ from tieout.sources.tables import Tables
 
 
 def doubled_loads(
-    spark: SparkSession, data_dir: str, *, min_facts: int = 3, min_percent: int = 50
+    spark: SparkSession, data_dir: str, *, min_facts: int = 3, min_percent: int = 90
 ) -> DataFrame:
-    """Find days on which a company group's facts were loaded twice.
+    """Find loads, each one company group's channel on one day, that ran twice.
 
-    Single facts can be equal by chance. A day is reported if at least ``min_facts`` of its distinct
-    facts, and ``min_percent`` of them, are repeated; the load time plays no part.
+    Single facts can be equal by chance. A load is reported if at least ``min_facts`` of its
+    distinct facts, and ``min_percent`` of them, are repeated; the load time plays no part.
     """
     facts = Tables(spark, data_dir).read("property_facts").drop("loaded_at")
     extra_copies = F.col("count") - 1
@@ -26,7 +26,7 @@ def doubled_loads(
         facts.where("fact_date IS NOT NULL")
         .groupBy(facts.columns)
         .count()
-        .groupBy(GROUP, "fact_date")
+        .groupBy(GROUP, "enterprise_channel_id", "fact_date")
         .agg(
             F.count("*").alias("distinct_facts"),
             F.count_if(extra_copies > 0).alias("repeated_facts"),

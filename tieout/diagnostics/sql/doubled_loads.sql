@@ -1,4 +1,4 @@
-SELECT site_company_group_id, fact_date, count(*) AS distinct_facts,
+SELECT site_company_group_id, enterprise_channel_id, fact_date, count(*) AS distinct_facts,
     count(*) FILTER (copies > 1) AS repeated_facts,
     coalesce(sum(all_revenue - revenue), 0) AS extra_revenue
 FROM (
@@ -8,4 +8,4 @@ FROM (
 )
 WHERE fact_date IS NOT NULL
 GROUP BY ALL
-HAVING repeated_facts >= 3 AND 2 * repeated_facts >= distinct_facts
+HAVING repeated_facts >= 3 AND repeated_facts >= 0.9 * distinct_facts

@@ -151,7 +151,9 @@ def snapshot_backfill(
     # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
     numbers = [*rules.COMPARISON.side_metrics, *rules.COMPARISON.differences]
     rendered = checkpointed(periods.withColumns({n: F.col(n).cast("string") for n in numbers}))
-    rows = rendered.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
+    # Tasks that hold few sites write few, large files.
+    by_site = rendered.repartitionByRange("site_id", "hotelCode", "date")
+    rows = by_site.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
     store.write_many(rows.select(*SNAPSHOT_KEY, *columns), runs)
 
     history = store.read(with_date_text(periods.select(columns)).schema)
