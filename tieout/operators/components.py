@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 from tieout.storage import checkpointed
 
 
-def smallest_connected(links: DataFrame) -> DataFrame:
+def smallest_connected(links: DataFrame, native: bool = False) -> DataFrame:
     """Map each linked ``node`` to ``root``, the smallest node of its component.
 
-    ``links`` has two columns without nulls. Roots themselves get no row.
+    ``links`` has two columns without nulls. Roots themselves get no row. With ``native`` no Python
+    runs on the executors, at the price of a few more iterations.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = _settle(edges.where("node != root"))
+    edges = _settle(edges.where("node != root"), native)
     while not _is_star_forest(edges):
-        edges = _settle(_small_star(_large_star(edges)))
+        edges = _settle(_small_star(_large_star(edges)), native)
     return edges
 
 
-def _settle(edges: DataFrame) -> DataFrame:
+def _settle(edges: DataFrame, native: bool) -> DataFrame:
     """Drop repeats, shorten the paths within each batch of edges, and cut the lineage."""
-    return checkpointed(edges.distinct().mapInArrow(_contract_batches, edges.schema))
+    edges = edges.distinct()
+    return checkpointed(edges if native else edges.mapInArrow(_contract_batches, edges.schema))
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
