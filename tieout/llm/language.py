@@ -30,6 +30,7 @@ class ContextTree:
     """One language's statistics, from the grams and counts of each order, lowest order first."""
 
     def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]):
+        self.size = sum(len(grams) for grams, _ in counted)
         self._levels: list[_Level] = []
         for order, (grams, counts) in enumerate(counted):
             counts_below = self._levels[-1].counts(grams) if order else np.zeros(len(grams))

@@ -1,17 +1,19 @@
 WITH RECURSIVE usable AS MATERIALIZED (
-  SELECT vec_id, label, embedding::DOUBLE[] AS vector
-  FROM embeddings
-  WHERE len(list_filter(embedding, lambda part: isfinite(part))) = len(embedding)
-    AND len(list_filter(embedding, lambda part: part != 0)) > 0),
-links AS (
-  SELECT a.vec_id, b.vec_id AS other
-  FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
-  WHERE CASE WHEN len(a.vector) = len(b.vector)
-    THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END),
-reached AS (
-  SELECT vec_id, vec_id AS other FROM embeddings
-  UNION
-  SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id)
+    SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS vector
+    FROM embeddings
+    WHERE len([part FOR part IN embedding IF isfinite(part)]) = len(embedding)
+        AND len([part FOR part IN embedding IF part != 0]) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id != b.vec_id
+    WHERE CASE WHEN len(a.vector) = len(b.vector)
+        THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other FROM reached JOIN links ON reached.other = links.vec_id
+)
 SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
-  min(other) AS component_id, vec_id = min(other) AS kept
-FROM reached GROUP BY vec_id
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached
+GROUP BY vec_id

@@ -1,24 +1,30 @@
 WITH RECURSIVE worded AS (
-  SELECT doc_id, regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x20\x09-\x0D]+') AS words
-  FROM documents),
-sets AS (
-  SELECT doc_id, list_distinct(list_transform(
-    range(1, greatest(len(words) - 4, least(len(words), 1)) + 1),
-    lambda first: array_to_string(words[first:first + 4], ' '))) AS shingles
-  FROM worded),
-postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
-  SELECT a.doc_id, b.doc_id AS other
-  FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
-  GROUP BY a.doc_id, b.doc_id, a.size, b.size
-  HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
-reached AS (
-  SELECT doc_id, doc_id AS other FROM sets
-  UNION
-  SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
-SELECT doc_id, len(shingles)::BIGINT AS n_shingles,
-  (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-  (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
-FROM sets
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed
+    QUALIFY place <= greatest(n - 4, 1)
+), postings AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+FROM reached
+GROUP BY doc_id
