@@ -5,13 +5,14 @@ The JSON is parsed in Arrow batches in Python because no built-in parser reads i
 rejects repeated members. Everything after the parse is a Spark expression.
 """
 
-import json
-from decimal import Decimal
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.sources.exact_json import Number, compact_text, parse, plain_number
+
 USABLE = ("ok", "empty")
 
 _ENVELOPE = """
@@ -27,8 +28,6 @@ _ARROW_ENVELOPE = pa.struct(
         ("data", pa.list_(_TEXTS)),
     ]
 )
-# A few bytes of exponent must not unfold into gigabytes of zeros.
-_MAX_EXPONENT = 100_000
 
 
 def open_envelopes(responses: DataFrame, *, with_data: bool = True) -> DataFrame:
@@ -36,8 +35,8 @@ def open_envelopes(responses: DataFrame, *, with_data: bool = True) -> DataFrame
 
     ``status`` is ``ok``, ``empty``, ``http_error``, ``malformed``, ``missing_headers`` or
     ``short_row``. ``num_rows``, ``headers`` and their display ``labels`` are set if the body has
-    the right shape. ``data`` holds the cells as text for a usable response, unless ``with_data``
-    is off.
+    the right shape. ``data`` holds the cells under the headers as text for a usable response,
+    unless ``with_data`` is off. What a cell holds never affects the status.
     """
 
     @F.arrow_udf(_ENVELOPE)
@@ -84,16 +83,10 @@ def data_records(opened: DataFrame, *carried: str) -> DataFrame:
     return rows.select(*carried, "row_no", F.col("names").alias("headers"), cells.alias("cells"))
 
 
-class _Number(str):
-    """The plain decimal text of a JSON number, told apart from a JSON string by its type."""
-
-
 def _decode(body: str | None, with_data: bool) -> dict:
     try:
-        document = json.loads(
-            body or "", parse_float=_number, parse_int=_number, parse_constant=_reject
-        )
-    except (ValueError, ArithmeticError, RecursionError):
+        document = parse(body or "")
+    except ValueError:
         return {"status": "malformed"}
     if type(document) is not dict:
         return {"status": "malformed"}
@@ -113,7 +106,7 @@ def _decode(body: str | None, with_data: bool) -> dict:
         "labels": _texts(label if type(label) is str else None for label in labels),
     }
     if with_data and status in USABLE:
-        envelope["data"] = [_texts(row) for row in rows]
+        envelope["data"] = [_texts(row[: len(headers)]) for row in rows]
     return envelope
 
 
@@ -121,38 +114,16 @@ def _is_list_of(value: object, kind: type) -> bool:
     return type(value) is list and set(map(type, value)) <= {kind}
 
 
-def _texts(cells) -> list[str | None]:
+def _texts(cells: Iterable[object]) -> list[str | None]:
     return [
-        cell if cell is None or (isinstance(cell, str) and cell.isascii()) else _text(cell)
+        cell if cell is None or (type(cell) is str and cell.isascii()) else _text(cell)
         for cell in cells
     ]
 
 
 def _text(cell: object) -> str:
     """A cell as storable text. An escape for half a surrogate pair has no UTF-8 form."""
-    text = cell if isinstance(cell, str) else _json_text(cell)
+    if type(cell) is Number:
+        return plain_number(cell)
+    text = cell if type(cell) is str else compact_text(cell)
     return text.encode(errors="replace").decode()
-
-
-def _json_text(value: object) -> str:
-    if type(value) is list:
-        return f"[{','.join(map(_json_text, value))}]"
-    if type(value) is dict:
-        members = (f"{_json_text(name)}:{_json_text(member)}" for name, member in value.items())
-        return f"{{{','.join(members)}}}"
-    return value if type(value) is _Number else json.dumps(value, ensure_ascii=False)
-
-
-def _number(literal: str) -> _Number:
-    if "e" in literal or "E" in literal:
-        number = Decimal(literal)
-        if abs(number.adjusted()) > _MAX_EXPONENT:
-            raise ValueError("the exponent is out of range")
-        literal = format(number, "f")
-    if "." in literal:
-        literal = literal.rstrip("0").rstrip(".")
-    return _Number("0" if literal == "-0" else literal)
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
