@@ -47,6 +47,10 @@ def test_json_scalars_and_why_they_are_missing(spark):
     wanted = {
         '{"a": {"b": "caf\\u00e9 \\"x\\""}}': ['café "x"', "ok"],
         ' {"a": {"b": 21}}\n': ["21", "ok"],
+        '{"a": {"b": 12345678.5}}': ["12345678.5", "ok"],
+        '{"a": {"b": -12345678901234567890.12}}': ["-12345678901234567890.12", "ok"],
+        '{"a": {"b": "=1"}, "c": "' + "\\n1" * 20_000 + '"}': ["=1", "ok"],
+        '{"a": {"b": 1}},"end of the text"': [None, "invalid_json"],
         '{"a": {"b": false}}': ["false", "ok"],
         '{"a": {"b": "null"}}': ["null", "ok"],
         '{"a": {"b": "[1]"}}': ["[1]", "ok"],

@@ -2,53 +2,49 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
 
 from tieout.functions.logic import fails, first_label
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of the text"
+_STRING_OR_NUMBER = r'(?s)"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one valid JSON value; never null.
 
     Spark's parsers stop after the first value and ignore what follows. Parsing the text as the
-    first element of an array shows whether the second element comes right behind it.
+    first element of an array shows whether the second element comes right behind it. That one is
+    the text's own digest, which the text cannot hold.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.get(F.from_json(wrapped, "array<string>", _STRICT), 1).eqNullSafe(_END_MARK)
+    end_mark = F.md5(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]'))
+    return ~fails(F.get(F.from_json(wrapped, "array<string>", _STRICT), 1) == end_mark)
 
 
 def json_scalar(text: Column, *path: str) -> Column:
-    """The string, number or boolean under the nested member names, as text.
+    """The string, number or boolean under the nested member names; a number as it is written.
 
     Null if the text is not valid JSON or the member is absent, null, an object or an array.
     """
-    return F.when(is_json(text) & ~_is_container(text, path), _member(text, path))
+    scalar = F.regexp_substr(_marked_member(text, path), F.lit(r"(?s)\A[=tf].*"))
+    return F.when(is_json(text), F.regexp_replace(scalar, r"\A=", ""))
 
 
 def json_scalar_state(text: Column, *path: str) -> Column:
     """Why ``json_scalar`` is null (``invalid_json``, ``absent``, ``not_scalar``), or ``ok``."""
+    first = F.left(_marked_member(text, path), F.lit(1))
     rules = [
         ("invalid_json", ~is_json(text)),
-        ("absent", _member(text, path).isNull()),
-        ("not_scalar", _is_container(text, path)),
+        ("absent", first.isNull()),
+        ("not_scalar", first.isin("{", "[")),
     ]
     return first_label(rules, "ok")
 
 
-def _member(text: Column, path: tuple[str, ...]) -> Column:
-    return F.get_json_object(text, ".".join(["$", *path]))
+def _marked_member(text: Column, path: tuple[str, ...]) -> Column:
+    """The member, after each name, string and number has become a string that starts with ``=``.
 
-
-def _is_container(text: Column, path: tuple[str, ...]) -> Column:
-    """Tell an object or array from a string that merely starts with a bracket."""
-    schema: DataType = VariantType()
-    for name in reversed(path):
-        schema = StructType().add(name, schema)
-    typed = F.from_json(text, schema)
-    for name in path:
-        typed = typed[name]
-    has_bracket = F.substring(_member(text, path), 1, 1).isin("{", "[")
-    return has_bracket & fails(F.schema_of_variant(typed) == "STRING")
+    So no number passes through a double, and no string is mistaken for an object or an array.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, '"=$1$2"')
+    return F.get_json_object(marked, ".=".join(["$", *path]))
