@@ -32,7 +32,8 @@ def test_planted_splits_are_found(spark, tmp_path):
         feed_row("H01", (3, 3, 100)),
         *[feed_row("H02", (1, 1, amount)) for amount in (10, 20, 70)],
         *[feed_row("H03", (1, 1, 50))] * 3,
-        *[feed_row("H04", (2, 2, 70)), feed_row("H04", (1, 1, 31), 6), feed_row("H04", (1, 1, 9))],
+        *[feed_row("H04", (2, 2, 70)), feed_row("H04", (1, 1, 31), 6)],
+        feed_row("H04", (1, 1, 9), label=SEARCH),
         *[feed_row("H05", (1, 1, 40)), feed_row("H06", (1, 1, 40))],
         *[feed_row("H07", (1, 1, amount)) for amount in range(100, 130)],
     ]
@@ -53,12 +54,28 @@ def test_planted_splits_are_found(spark, tmp_path):
         ("H02", "two_keys"): 5,
         ("H03", "moved_line"): 2,
         ("H03", "open"): 2,
-        ("H04", "subset"): 5,
+        ("H04", "bundles"): 5,
         ("H04", "open"): 1,
         ("H05", "open"): 2,
         ("H06", "open"): 2,
         ("H07", "moved_line"): 2,
-        ("H07", "crowded"): 29,
+        ("H07", "open"): 29,
+    }
+
+
+def test_groups_are_found_among_thousands_of_unrelated_lines(spark, tmp_path):
+    brand = ("Meta", "Core Brand")
+    noise = [feed_row("H01", (1, 1, 1000 + n), 3 + n % 5, SEARCH) for n in range(5000)]
+    feed = [feed_row("H01", (2, 2, 100), 5, SEARCH), feed_row("H01", (1, 1, "10.004"), 4, SEARCH)]
+    facts = [fact(1, (1, 1, 40), 6), fact(1, (1, 1, 60), 7), fact(1, (1, 1, "10.006"), 5, brand)]
+    # A cent apart is outside the tolerance.
+    facts.append(fact(1, (1, 1, "1000.01"), 3, brand))
+    tables = write_tables(tmp_path, feed_rows=noise + feed, property_facts=facts)
+    rows = records(split_line_matching(spark, tables))
+    assert len(rows) == 5006
+    assert {float(row["revenue"]): row["method"] for row in rows if row["match_id"]} == {
+        **dict.fromkeys([100, 40, 60], "bundles"),
+        **dict.fromkeys([10.004, 10.006], "moved_line"),
     }
 
 

@@ -1,19 +1,18 @@
 import random
-from datetime import date
-from decimal import Decimal
 from itertools import accumulate, pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance, greedy_pairs, smallest_reachable
 from tests.helpers import bag
+from tieout.operators import matching
 from tieout.operators.band_join import band_join
 from tieout.operators.components import smallest_connected
 from tieout.operators.matching import greedy_matching
 from tieout.operators.ranking import rank_with_totals
 from tieout.operators.similar_text import similar_pairs
-from tieout.operators.subset_sums import cancelling_groups
 from tieout.session import session_settings
 
 # Keeps small inputs spread over many tasks and batches, as large ones are.
@@ -53,17 +52,41 @@ def test_similar_pairs_misses_none(spark, short_length):
     assert sorted(similar_pairs(*frames, ["site"], 2, short_length).collect()) == sorted(wanted)
 
 
+def match_amounts(spark, items, task_limit):
+    """Match a hotel's items whose amounts are at most 2 apart, the closest first."""
+
+    def link(left, right):
+        pairs = left.join(right.withColumnRenamed("amount", "other"), "hotel")
+        return pairs.withColumn("cost", F.abs(F.col("amount") - F.col("other"))).where("cost <= 2")
+
+    frame = spark.createDataFrame(items, "hotel int, is_left boolean, name int, amount int")
+    with session_settings(spark, SCATTERED | {"spark.sql.shuffle.partitions": "2"}):
+        pairs = greedy_matching(frame, ["hotel"], ["amount"], ["name"], link, task_limit)
+        return sorted(pairs.select("left.name", "right.name").collect())
+
+
 @pytest.mark.parametrize("task_limit", [0, 25, 1000])
 def test_greedy_matching_is_the_same_in_one_task_or_many(spark, task_limit):
     chance = random.Random(3)
-    ends = {(chance.choice([0, 0, 0, 0, 1]), *chance.choices(range(12), k=2)) for _ in range(110)}
-    rows = [(*candidate, chance.randrange(6)) for candidate in sorted(ends)]
-    candidates = spark.createDataFrame(rows, "hotel int, one int, other int, cost int")
-    with session_settings(spark, SCATTERED):
-        pairs = greedy_matching(candidates, ["hotel"], ["one"], ["other"], ["cost"], task_limit)
-        found = [((hotel, one), (hotel, other)) for hotel, one, other, _ in pairs.collect()]
-    wanted = greedy_pairs((cost, (h, one), (h, other)) for h, one, other, cost in rows)
-    assert sorted(found) == sorted(wanted)
+    items = [
+        (chance.choice([0, 0, 0, 0, 1]), name % 2 == 0, name, 2 * chance.randrange(6) + name % 2)
+        for name in range(50)
+    ]
+    wanted = greedy_pairs(
+        (abs(amount - other_amount), name, other)
+        for hotel, _, name, amount in items[::2]
+        for other_hotel, _, other, other_amount in items[1::2]
+        if hotel == other_hotel and abs(amount - other_amount) <= 2
+    )
+    assert match_amounts(spark, items, task_limit) == sorted(wanted)
+
+
+def test_a_million_tied_candidates_take_one_round(spark, monkeypatch):
+    rounds = Mock(wraps=matching._certain_pairs)
+    monkeypatch.setattr(matching, "_certain_pairs", rounds)
+    items = [(0, name < 1000, name, 5) for name in range(2000)]
+    assert match_amounts(spark, items, 0) == [(name, 1000 + name) for name in range(1000)]
+    assert rounds.call_count == 1
 
 
 @pytest.mark.parametrize("reach", [0, 3])
@@ -86,23 +109,3 @@ def test_ranks_and_totals_run_across_slices(spark):
     with session_settings(spark, SCATTERED):
         ranked = rank_with_totals(frame, ["site"], [F.desc("amount"), F.asc("name")], "amount")
     assert sorted(ranked.collect()) == sorted(wanted)
-
-
-def test_cancelling_groups_are_minimal_close_and_two_sided(spark):
-    lines = [
-        # Two left rows equal three right ones, next to a row that fits nowhere.
-        *[(1, 1, True, "70"), (1, 2, True, "31"), (1, 2, True, "1000")],
-        *[(1, 1, False, "-50"), (1, 3, False, "-40"), (1, 4, False, "-11.005")],
-        # Too far apart, a cent off, and cancelling within each side.
-        *[(2, 1, True, "5"), (2, 5, False, "-5")],
-        *[(3, 1, True, "10.01"), (3, 1, False, "-10")],
-        *[(4, 1, True, "8"), (4, 1, True, "-8"), (4, 1, False, "3"), (4, 1, False, "-3")],
-    ]
-    rows = [
-        (hotel, number, date(2024, 2, day), is_left, [Decimal(net)])
-        for number, (hotel, day, is_left, net) in enumerate(lines)
-    ]
-    schema = "hotel int, id bigint, date date, is_left boolean, net array<decimal(38,6)>"
-    frame = spark.createDataFrame(rows, schema)
-    groups = cancelling_groups(frame, ["hotel"], ["date"], Decimal("0.01"), max_days=3)
-    assert bag(groups) == {(1, number, 0): 1 for number in (0, 1, 3, 4, 5)}

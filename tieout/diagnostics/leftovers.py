@@ -1,14 +1,15 @@
 """Pair up the keys that only one side has."""
 
 import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.band_join import band_join
 from tieout.operators.matching import greedy_matching
-from tieout.plans.lines import is_feed_only, is_warehouse_only, one_sided_keys
-from tieout.plans.rules import HOTEL, LABEL
+from tieout.plans.lines import is_feed_only, one_sided_keys
+from tieout.plans.rules import HOTEL, KEY, LABEL
 
 _FEED_KEY = ["feed_date", "feed_channel", "feed_sub_channel"]
 _WAREHOUSE_KEY = ["warehouse_date", "warehouse_channel", "warehouse_sub_channel"]
@@ -24,33 +25,31 @@ def leftover_pairing(
     """
     if not 0 < max_percent < 100:
         raise ValueError("max_percent must lie between 0 and 100")
-    candidates = _candidates(one_sided_keys(spark, data_dir), max_days, max_percent)
-    pairs = greedy_matching(candidates, HOTEL, _FEED_KEY, _WAREHOUSE_KEY, ["gap", "days_apart"])
-    return pairs.drop("gap", "days_apart")
+    revenue = F.when(is_feed_only(), F.col("revenue_diff")).otherwise(-F.col("revenue_diff"))
+    keys = one_sided_keys(spark, data_dir).where(revenue > 0)
+    items = keys.select(*KEY, is_feed_only().alias("is_left"), revenue.alias("revenue"))
+    link = partial(_candidates, max_days=max_days, max_percent=max_percent)
+    pairs = greedy_matching(items, HOTEL, ["date", "revenue"], ["date", *LABEL], link)
+    return pairs.select(
+        *[f"left.{name}" for name in KEY],
+        *[f"right.{name}" for name in ("date", *LABEL)],
+        F.col("left.revenue") - F.col("right.revenue"),
+    ).toDF(*HOTEL, *_FEED_KEY, *_WAREHOUSE_KEY, "revenue_diff")
+
+
+def _candidates(feed: DataFrame, facts: DataFrame, max_days: int, max_percent: int) -> DataFrame:
+    """Only nearby days and revenues with a ratio near 1 meet in the join, and equal ones once."""
+
+    def placed(classes: DataFrame, side: str) -> DataFrame:
+        position = {"day": F.unix_date("date"), "log_revenue": F.log("revenue")}
+        names = {name: f"{side}_{name}" for name in ("date", "revenue")}
+        return classes.withColumns(position).withColumnsRenamed(names)
 
-
-def _candidates(keys: DataFrame, max_days: int, max_percent: int) -> DataFrame:
-    """Only keys of nearby days and of revenues with a ratio near 1 meet in the join."""
-
-    def side(is_own: Column, revenue: Column, names: list[str]) -> DataFrame:
-        position = [F.unix_date("date"), F.log(revenue)]
-        own = keys.where(is_own & (revenue > 0)).select(*HOTEL, "date", *LABEL, revenue, *position)
-        return own.toDF(*HOTEL, *names, "day", "log_revenue")
-
-    feed = side(is_feed_only(), F.col("revenue_diff"), [*_FEED_KEY, "feed"])
-    warehouse = side(is_warehouse_only(), -F.col("revenue_diff"), [*_WAREHOUSE_KEY, "warehouse"])
     # The logarithms get some slack; the exact decimals decide afterwards.
     reaches = {"day": max_days, "log_revenue": 0.001 - math.log(1 - max_percent / 100)}
-    difference = F.col("feed") - F.col("warehouse")
+    gap = F.abs(F.col("feed_revenue") - F.col("fact_revenue"))
     return (
-        band_join(feed, warehouse, HOTEL, reaches)
-        .where(100 * F.abs(difference) <= max_percent * F.col("warehouse"))
-        .select(
-            *HOTEL,
-            *_FEED_KEY,
-            *_WAREHOUSE_KEY,
-            difference.alias("revenue_diff"),
-            F.abs(difference).alias("gap"),
-            F.abs(F.datediff("feed_date", "warehouse_date")).alias("days_apart"),
-        )
+        band_join(placed(feed, "feed"), placed(facts, "fact"), HOTEL, reaches)
+        .where(100 * gap <= max_percent * F.col("fact_revenue"))
+        .withColumn("cost", F.struct(gap, F.abs(F.datediff("feed_date", "fact_date"))))
     )

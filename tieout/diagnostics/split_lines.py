@@ -1,24 +1,26 @@
 """Clear leftover lines that the two sides merely split, merged or booked elsewhere."""
 
-from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import any_of
 from tieout.functions.numbers import sums
 from tieout.operators.band_join import band_join
 from tieout.operators.matching import greedy_matching
-from tieout.operators.subset_sums import ROWS_PER_SEARCH, cancelling_groups
 from tieout.plans import rules
 from tieout.plans.lines import cleaned_lines
 from tieout.plans.rules import BY_KEY, HOTEL, KEY, LABEL, METRICS
 from tieout.plans.variants import unmatched_lines
 from tieout.storage import checkpointed
 
-_LOT = [*HOTEL, "id"]
 _NETS = BY_KEY.differences
+_LINE = [*KEY, "in_feed", *METRICS]
+# What a unit of lines shows to the search for its opposite; days are numbered.
+_TRAITS = [*_NETS, "first", "last", "size", "in_feed", "in_warehouse"]
+_BUNDLE = [*HOTEL, "in_feed", "scope", "first", "last"]
 
 
 def split_line_matching(spark: SparkSession, data_dir: str, *, max_days: int = 3) -> DataFrame:
@@ -26,124 +28,152 @@ def split_line_matching(spark: SparkSession, data_dir: str, *, max_days: int = 3
 
     A leftover is a line, other than one of zeros, that has no equal line under the same key on
     the other side. A group balances in all three metrics within the comparison's tolerance and
-    spans at most ``max_days``. The most plausible kinds of group are sought first:
+    spans at most ``max_days``. Among many lines some arbitrary selection always adds up by chance,
+    so a group must have a shape that a booking process leaves. In the order in which they go:
 
     - ``same_key``: all leftovers of a key, which the sides split differently.
     - ``two_keys``: all leftovers of two keys, one of which lacks what the other has too much.
     - ``moved_line``: a line that the other side has on another day or under another label.
-    - ``subset``: any other selection of nearby lines.
+    - ``bundles``: a bundle of each side. A bundle is a line, or all open lines of a side on a day
+      or a run of days, either under one label or under all.
 
-    Every leftover is returned once, ``num_lines`` counting equal ones, with its ``method`` and a
-    ``match_id`` that identifies its group within the hotel. A line without a group is ``open`` if
-    no selection of the other open lines balances it. It is ``crowded`` if so many lines lie near
-    it that only selections of its closest neighbours were tried; among them all, some selection
-    would add up by chance.
+    The search is complete however many lines a hotel has: it ends when no open bundle balances
+    another. Every leftover is returned once, ``num_lines`` counting equal ones, with its ``method``
+    (``open`` if it has no group) and a ``match_id`` that identifies its group within the hotel.
     """
     cleared = []
 
     def still_open(marked: DataFrame) -> DataFrame:
-        marked = checkpointed(marked)
+        marked = checkpointed(marked.select(*_LINE, "num_lines", "match_id", "method"))
         cleared.append(marked.where("match_id IS NOT NULL"))
-        return marked.where("match_id IS NULL").drop("match_id", "method")
-
-    lots = checkpointed(_leftover_lots(cleaned_lines(spark, data_dir)))
-    lots = still_open(_match_whole_keys(lots, max_days))
-    lots = still_open(_match_single_lots(lots, max_days))
-
-    # Any span of max_days lies within one block of one of these two staggered grids.
-    blocks = [F.floor((F.unix_date("date") + n) / max(2 * max_days, 1)) for n in (0, max_days)]
-    reach = _search_reach(lots, blocks)
-    lots = still_open(_match_subsets(lots, blocks[0], ["date", *LABEL], max_days))
-    lots = still_open(_match_subsets(lots, blocks[1], [*LABEL, "date"], max_days))
+        return marked.where("match_id IS NULL").groupBy(_LINE).agg(*sums("num_lines"))
+
+    lines = checkpointed(_leftovers(cleaned_lines(spark, data_dir)))
+    lines = still_open(_match_whole_keys(lines, max_days))
+    settled = []
+    # Clearing lines makes new bundles of the rest, so hotels that had a match are searched again.
+    for attempt in count():
+        lines = still_open(_match_bundles(_in_lots(lines, attempt), max_days))
+        settled.append(lines.join(cleared[-1], list(HOTEL), "anti"))
+        if (lines := checkpointed(lines.join(cleared[-1], list(HOTEL), "semi"))).isEmpty():
+            break
+    unmatched = reduce(DataFrame.unionByName, settled).withColumn("method", F.lit("open"))
     return (
         reduce(DataFrame.unionByName, cleared)
-        .unionByName(lots.join(reach, [*HOTEL, "date"]), allowMissingColumns=True)
-        .withColumn("side", F.when(F.col("is_left"), rules.FEED).otherwise(rules.WAREHOUSE))
+        .unionByName(unmatched, allowMissingColumns=True)
+        .withColumn("side", F.when(F.col("in_feed"), rules.FEED).otherwise(rules.WAREHOUSE))
         .groupBy(*KEY, "side", *METRICS, "match_id", "method")
         .agg(*sums("num_lines"))
     )
 
 
-def _leftover_lots(lines: DataFrame) -> DataFrame:
-    """The surplus copies of each line in lots of 1, 2, 4 and so on, which can form any count."""
+def _leftovers(lines: DataFrame) -> DataFrame:
     surplus = F.col("feed_copies") - F.col("fact_copies")
-    full_size = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("lot"))
-    size = F.least(full_size, F.abs(surplus) - full_size + 1)
-    signed_size = F.when(surplus > 0, size).otherwise(-size)
     return (
         unmatched_lines(lines)
         .where(any_of(F.col(metric) != 0 for metric in METRICS))
-        .withColumn("lot", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.abs(surplus))) - 1)))
-        .select(
-            *KEY,
-            *METRICS,
-            F.xxhash64(*KEY, *METRICS, "lot").alias("id"),
-            (surplus > 0).alias("is_left"),
-            size.alias("num_lines"),
-            *[(signed_size * F.col(metric)).alias(net) for metric, net in zip(METRICS, _NETS)],
-        )
+        .select(*KEY, (surplus > 0).alias("in_feed"), *METRICS, F.abs(surplus).alias("num_lines"))
     )
 
 
-def _match_whole_keys(lots: DataFrame, max_days: int) -> DataFrame:
+def _nets() -> dict[str, Column]:
+    """What ``num_lines`` equal lines add to each difference, feed minus warehouse."""
+    signed = F.when(F.col("in_feed"), F.col("num_lines")).otherwise(-F.col("num_lines"))
+    return {net: signed * F.col(metric) for net, metric in zip(_NETS, METRICS)}
+
+
+def _match_whole_keys(lines: DataFrame, max_days: int) -> DataFrame:
+    day = F.unix_date("date")
     keys = checkpointed(
-        lots.groupBy(*KEY).agg(
-            F.min("id").alias("id"),
+        lines.withColumns(_nets())
+        .groupBy(*KEY)
+        .agg(
             *sums(*_NETS),
-            F.bool_or("is_left").alias("in_feed"),
-            F.bool_or(~F.col("is_left")).alias("in_warehouse"),
+            F.bool_or("in_feed").alias("in_feed"),
+            F.bool_or(~F.col("in_feed")).alias("in_warehouse"),
         )
+        .withColumns({"id": F.xxhash64(*KEY), "first": day, "last": day, "size": F.lit(1)})
     )
     alone = keys.where(BY_KEY.agrees() & F.col("in_feed") & F.col("in_warehouse")).select(
         *KEY, F.col("id").alias("match_id"), F.lit("same_key").alias("method")
     )
-    paired = keys.join(_pair_opposites(keys.where(~BY_KEY.agrees()), max_days), _LOT).select(
-        *KEY, "match_id", F.lit("two_keys").alias("method")
-    )
-    return lots.join(alone.union(paired), list(KEY), "left")
+    paired = _pair_opposites(keys, max_days).select(*KEY, "match_id", F.lit("two_keys"))
+    return lines.join(alone.union(paired), list(KEY), "left")
 
 
-def _match_single_lots(lots: DataFrame, max_days: int) -> DataFrame:
-    units = lots.withColumns({"in_feed": F.col("is_left"), "in_warehouse": ~F.col("is_left")})
-    pairs = _pair_opposites(units, max_days).withColumn("method", F.lit("moved_line"))
-    return lots.join(pairs, _LOT, "left")
-
-
-def _match_subsets(
-    lots: DataFrame, block: Column, order: Sequence[str], max_days: int
-) -> DataFrame:
-    rows = lots.withColumns({"block": block, "net": F.array(*_NETS)})
-    groups = cancelling_groups(rows, [*HOTEL, "block"], order, BY_KEY.tolerance, max_days)
-    return lots.join(groups.drop("block").withColumn("method", F.lit("subset")), _LOT, "left")
+def _in_lots(lines: DataFrame, attempt: int) -> DataFrame:
+    """The copies of each line in lots of 1, 2, 4 and so on, so that some can go and others stay."""
+    full_size = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("lot"))
+    lots = F.sequence(F.lit(0), F.length(F.bin("num_lines")) - 1)
+    return checkpointed(
+        lines.withColumn("lot", F.explode(lots))
+        .withColumn("num_lines", F.least(full_size, F.col("num_lines") - full_size + 1))
+        .withColumns({"lot": F.xxhash64(*_LINE, "lot", F.lit(attempt)), **_nets()})
+    )
 
 
-def _search_reach(searched: DataFrame, blocks: list[Column]) -> DataFrame:
-    """Per hotel and day, the ``method`` of lines that the search for subsets leaves over."""
-    sizes = [F.sum("count").over(Window.partitionBy(*HOTEL, block)) for block in blocks]
-    method = F.when(F.greatest(*sizes) > ROWS_PER_SEARCH, "crowded").otherwise("open")
-    return searched.groupBy(*HOTEL, "date").count().select(*HOTEL, "date", method.alias("method"))
+def _in_bundles(lots: DataFrame, max_days: int) -> DataFrame:
+    """Each lot once for every bundle that could hold it. ``scope`` is itself, its label or 0."""
+    spans = [(back, on) for back in range(max_days + 1) for on in range(max_days + 1 - back)]
+    wide = [(scope, *span) for scope in (F.xxhash64(*LABEL), F.lit(0)) for span in spans]
+    day = F.unix_date("date")
+    bundles = [
+        F.struct(scope.alias("scope"), (day - back).alias("first"), (day + on).alias("last"))
+        for scope, back, on in [(F.col("lot"), 0, 0), *wide]
+    ]
+    return lots.select("*", day.alias("day"), F.inline(F.array(bundles)))
+
+
+def _match_bundles(lots: DataFrame, max_days: int) -> DataFrame:
+    """Pair bundles, and accept each pair that is the smallest for every one of its lots."""
+    bundles = (
+        _in_bundles(lots, max_days)
+        .groupBy(_BUNDLE)
+        .agg(
+            *sums(*_NETS),
+            F.count("*").alias("size"),
+            F.bit_xor("lot").alias("id"),
+            (F.max("day") - F.min("day")).alias("span"),
+        )
+        .where("span = last - first")
+        # Several scopes may hold the very same lots.
+        .groupBy(*HOTEL, "in_feed", "first", "last", *_NETS, "size", "id")
+        .agg(F.min("scope").alias("scope"))
+        .withColumn("in_warehouse", ~F.col("in_feed"))
+    )
+    pairs = checkpointed(_pair_opposites(bundles, max_days).select(*_BUNDLE, "lots", "match_id"))
+    claims = _in_bundles(lots.join(pairs, list(HOTEL), "semi"), max_days).join(pairs, _BUNDLE)
+    best = claims.groupBy(*HOTEL, "lot").agg(F.min(F.struct("lots", "match_id")).alias("best"))
+    best = checkpointed(best.select(*HOTEL, "lot", "best.*"))
+    whole = best.groupBy(*HOTEL, "lots", "match_id").count().where("count = lots")
+    method = F.when(F.col("lots") == 2, "moved_line").otherwise("bundles")
+    accepted = best.join(whole, [*HOTEL, "match_id"], "semi").withColumn("method", method)
+    return lots.join(accepted, [*HOTEL, "lot"], "left")
 
 
 def _pair_opposites(units: DataFrame, max_days: int) -> DataFrame:
-    """Pair units whose nets, in cents, are opposite, nearest days first, with an equi-join."""
-    cents = [F.round(net, 2) for net in _NETS]
-    direction = F.sign(F.coalesce(*[F.nullif(amount, F.lit(0)) for amount in cents]))
-
-    def ends(name: str, sign: int) -> DataFrame:
-        return units.where(direction == sign).select(
-            *HOTEL,
-            *[(amount if sign > 0 else -amount).alias(net) for amount, net in zip(cents, _NETS)],
-            F.unix_date("date").alias("day"),
-            F.struct("id", "date", "in_feed", "in_warehouse").alias(name),
+    """Pair units whose nets cancel, the fewest ``lots`` and then the fewest days first."""
+
+    def link(excess: DataFrame, lack: DataFrame) -> DataFrame:
+        excess = excess.select(*HOTEL, "left", "first", *_NETS, F.struct(*_TRAITS).alias("one"))
+        opposites = [(-F.col(net)).alias(net) for net in _NETS]
+        lack = lack.select(*HOTEL, "right", "first", *opposites, F.struct(*_TRAITS).alias("other"))
+        reaches = {"first": max_days} | dict.fromkeys(_NETS, BY_KEY.tolerance)
+        widths = dict.fromkeys(_NETS, 25 * BY_KEY.tolerance)
+        span = F.greatest("one.last", "other.last") - F.least("one.first", "other.first")
+        return (
+            band_join(excess, lack, HOTEL, reaches, widths)
+            .where(BY_KEY.agrees(F.col(f"one.{net}") + F.col(f"other.{net}") for net in _NETS))
+            .where("(one.in_feed OR other.in_feed) AND (one.in_warehouse OR other.in_warehouse)")
+            .where(span <= max_days)
+            .withColumn("cost", F.array(F.col("one.size") + F.col("other.size"), span))
         )
 
-    alike = [*HOTEL, *_NETS]
-    candidates = (
-        band_join(ends("excess", 1), ends("lack", -1), alike, {"day": max_days})
-        .where("(excess.in_feed OR lack.in_feed) AND (excess.in_warehouse OR lack.in_warehouse)")
-        .select(*alike, "excess.id", "lack.id", F.abs(F.datediff("excess.date", "lack.date")))
-        .toDF(*alike, "excess", "lack", "days_apart")
+    has_excess = F.greatest(*_NETS) + F.least(*_NETS)
+    is_left = F.coalesce(F.nullifzero(has_excess), *map(F.nullifzero, _NETS)) > 0
+    items = units.where(~BY_KEY.agrees()).withColumn("is_left", is_left)
+    return greedy_matching(items, HOTEL, _TRAITS, ["id"], link).select(
+        F.least("left.id", "right.id").alias("match_id"),
+        (F.col("left.size") + F.col("right.size")).alias("lots"),
+        F.inline(F.array("left", "right")),
     )
-    pairs = greedy_matching(candidates, alike, ["excess"], ["lack"], ["days_apart"])
-    members = F.explode(F.array("excess", "lack")).alias("id")
-    return pairs.select(*HOTEL, members, F.least("excess", "lack").alias("match_id"))

@@ -9,19 +9,27 @@ from tieout.functions.logic import all_of
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], reaches: Mapping[str, float]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    reaches: Mapping[str, float],
+    widths: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """The pairs with equal ``keys`` in which each column of ``reaches`` differs by at most that.
 
     Both sides have those numeric columns, and the result does not. Each is cut into bands twice as
-    wide as its reach, so that a left row has to look into two bands only.
+    wide as its reach, so that a left row has to look into two bands only. Wider bands, set
+    in ``widths``, make that mostly one.
     """
     bands = []
     for name, reach in reaches.items():
-        band, width = f"{name}_band", 2 * reach or 1
-        lowest, highest = (F.floor((F.col(name) + end) / width) for end in (-reach, reach))
+        band, width = f"{name}_band", (widths or {}).get(name, 2 * reach or 1)
+        lowest, own, highest = (
+            F.floor((F.col(name) + end).cast("double") / float(width) + 0.5)
+            for end in (-reach, 0, reach)
+        )
         left = left.withColumn(band, F.explode(F.sequence(lowest, highest)))
-        right = right.withColumn(band, F.floor(F.col(name) / width))
+        right = right.withColumn(band, own)
         right = right.withColumnRenamed(name, f"{name}_right")
         bands.append(band)
 

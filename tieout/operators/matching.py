@@ -1,7 +1,15 @@
-"""Greedy one-to-one matching of ranked candidate pairs."""
+"""Greedy one-to-one matching of two sides' items.
 
-from collections.abc import Iterator, Sequence
+Items that are alike in all that a cost depends on form a class. Candidates are listed between
+classes, and the members of two classes are paired by rank, so ties never multiply into all pairs.
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from heapq import heapify, heappop, heappush
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -9,74 +17,130 @@ from pyspark.sql import functions as F
 
 from tieout.storage import checkpointed
 
+_SIDES = ("left", "right")
+
 
 def greedy_matching(
-    candidates: DataFrame,
+    items: DataFrame,
     group: Sequence[str],
-    left: Sequence[str],
-    right: Sequence[str],
-    cost: Sequence[str],
-    task_limit: int = 250_000,
+    traits: Sequence[str],
+    order: Sequence[str],
+    link: Callable[[DataFrame, DataFrame], DataFrame],
+    task_limit: int = 20_000,
 ) -> DataFrame:
-    """The candidates accepted by going through them in order and skipping those with a used end.
+    """The pairs accepted by going through all candidates in order and skipping used items.
 
-    ``left`` and ``right`` identify a candidate's ends within its ``group``; none may be null. The
-    order is by ``cost``, then ``left``, then ``right``.
+    ``items`` have ``is_left`` and the named columns, none of them null, and ``order`` tells the
+    items of a side and ``group`` apart. ``link`` gets each side's classes, with the ``group``, the
+    ``traits`` and an id named ``left`` or ``right``. It returns the pairs of classes that may
+    match, within one group, as ``left``, ``right`` and ``cost``. Candidates go by cost, then by the
+    order of their left item, then by that of their right one. The result has both items as the
+    structs ``left`` and ``right``.
 
-    A group of at most ``task_limit`` candidates is streamed through one task. A larger one is
-    first whittled down in parallel: a candidate that comes first for both of its ends is certain
-    to be accepted, and rules out all others at those ends. Either way the result is the same.
+    A group with at most ``task_limit`` links and items is matched in one task. A larger one is
+    first whittled down in parallel rounds. Either way the result is the same.
     """
-    order = [*cost, *left, *right]
-    left, right = [*group, *left], [*group, *right]
+    numbered = checkpointed(items.withColumn("_item", F.monotonically_increasing_id()))
+    kind = [*group, "is_left", *traits]
+    classes = checkpointed(numbered.groupBy(kind).agg(F.min("_item").alias("class")))
+    left, right = (
+        classes.where(F.col("is_left") == (side == "left")).withColumnRenamed("class", side)
+        for side in _SIDES
+    )
+    links = checkpointed(link(left.drop("is_left"), right.drop("is_left")).select(*_SIDES, "cost"))
+    members = numbered.join(classes, kind).select(
+        F.struct(*group).alias("group"), "class", "_item", F.struct(*order).alias("place")
+    )
+
     accepted = []
-    remaining = checkpointed(candidates)
     while True:
-        crowded = remaining.groupBy(*group).count().where(F.col("count") > task_limit)
+        links = checkpointed(_with_heads(links, members))
+        linked = links.select(F.explode(F.array(*_SIDES)).alias("class"))
+        members = checkpointed(members.join(linked, "class", "semi"))
+        sizes = links.select("group").union(members.select("group")).groupBy("group").count()
+        crowded = sizes.where(F.col("count") > task_limit)
         if crowded.isEmpty():
+            accepted.append(_match_in_tasks(links, members))
             break
-        others = remaining.join(crowded, list(group), "left_anti")
-        remaining = remaining.join(crowded, list(group), "left_semi")
-        certain = checkpointed(_first_at_both_ends(remaining, left, right, order))
-        accepted += [certain, _accept_in_order(others, group, left, right, order)]
-        remaining = checkpointed(
-            remaining.join(certain, left, "left_anti").join(certain, right, "left_anti")
-        )
-    accepted.append(_accept_in_order(remaining, group, left, right, order))
-    return reduce(DataFrame.unionByName, accepted).select(candidates.columns)
-
-
-def _first_at_both_ends(
-    candidates: DataFrame, left: list[str], right: list[str], order: list[str]
-) -> DataFrame:
-    def first_at(end: list[str]) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(end).orderBy(order))
-        return candidates.withColumn("_place", place).where("_place = 1").drop("_place")
+        small = (rows.join(crowded, "group", "anti") for rows in (links, members))
+        accepted.append(_match_in_tasks(*small))
+        links = links.join(crowded, "group", "semi")
+        accepted.append(certain := checkpointed(_certain_pairs(links, members)))
+        used = certain.select(F.explode(F.array(*_SIDES)).alias("_item"))
+        members = members.join(used, "_item", "anti")
 
-    return first_at(left).join(first_at(right), list(dict.fromkeys(left + right)), "left_semi")
+    pairs = reduce(DataFrame.union, accepted).toDF("_left", "_right")
+    for side in _SIDES:
+        found = numbered.select("_item", F.struct(*items.columns)).toDF(f"_{side}", side)
+        pairs = pairs.join(found, f"_{side}")
+    return pairs.select(*_SIDES)
 
 
-def _accept_in_order(
-    candidates: DataFrame, group: Sequence[str], left: list[str], right: list[str], order: list[str]
-) -> DataFrame:
-    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, used_left, used_right = None, set(), set()
-        for batch in batches:
-            is_accepted = []
-            columns = (_tuples(batch, names) for names in (group, left, right))
-            for owner, one, other in zip(*columns):
-                if owner != current:
-                    current, used_left, used_right = owner, set(), set()
-                is_free = one not in used_left and other not in used_right
-                if is_free:
-                    used_left.add(one)
-                    used_right.add(other)
-                is_accepted.append(is_free)
-            yield batch.filter(pa.array(is_accepted, pa.bool_()))
-
-    in_order = candidates.repartition(*group).sortWithinPartitions(*group, *order)
-    return in_order.mapInArrow(accept, candidates.schema)
-
-
-def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in names))
+def _with_heads(links: DataFrame, members: DataFrame) -> DataFrame:
+    """The links whose classes both have members left, with the place of each one's first."""
+    heads = members.groupBy("group", "class").agg(F.min("place"))
+    return (
+        links.select(*_SIDES, "cost")
+        .join(heads.toDF("group", "left", "left_head"), "left")
+        .join(heads.drop("group").toDF("right", "right_head"), "right")
+    )
+
+
+def _certain_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair the classes that are each other's first choice, until a rival of equal cost is next."""
+
+    def first_choices(side: str, other: str) -> DataFrame:
+        choices = Window.partitionBy(side).orderBy("cost", f"{other}_head")
+        is_tied = F.lead("cost").over(choices) == F.col("cost")
+        rival = F.when(is_tied, F.lead(f"{other}_head").over(choices)).alias(f"{other}_rival")
+        ranked = links.select(*_SIDES, rival, F.row_number().over(choices).alias("choice"))
+        return ranked.where("choice = 1").drop("choice")
+
+    mutual = first_choices("left", "right").join(first_choices("right", "left"), list(_SIDES))
+
+    def queue(side: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("class").orderBy("place"))
+        ends = mutual.select("left", side, f"{side}_rival").toDF("link", "class", "rival")
+        waiting = members.join(ends, "class").where("rival IS NULL OR place < rival")
+        return waiting.select("link", rank.alias("rank"), F.col("_item").alias(side))
+
+    return queue("left").join(queue("right"), ["link", "rank"]).select(*_SIDES)
+
+
+def _match_in_tasks(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Stream each group through a task: its members in their order, then its links by cost."""
+    rows = members.select("group", "place", F.array("class", "_item").alias("ends")).unionByName(
+        links.select("group", "cost", F.array(*_SIDES).alias("ends")), allowMissingColumns=True
+    )
+    level = F.dense_rank().over(Window.partitionBy("group").orderBy("cost"))
+    in_order = rows.withColumn("level", level).sortWithinPartitions("group", "cost", "place")
+    numbers = in_order.select("level", F.col("ends")[0], F.col("ends")[1])
+    return numbers.toDF("level", "one", "other").mapInArrow(_match_groups, "left long, right long")
+
+
+def _match_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs() -> Iterator[tuple[int, int]]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for level, tied in groupby(rows, itemgetter(0)):
+            if level == 1:
+                queues = defaultdict(deque)
+                for place, (_, owner, item) in enumerate(tied):
+                    queues[owner].append((place, item))
+            else:
+                yield from _match_tied([(queues[left], queues[right]) for _, left, right in tied])
+
+    for some in batched(pairs(), 10_000):
+        yield pa.record_batch(list(zip(*some)), names=_SIDES)
+
+
+def _match_tied(links: list[tuple[deque, deque]]) -> Iterator[tuple[int, int]]:
+    """Among links of one cost, always serve the one whose waiting members come first."""
+    heap = [(left[0], right[0], link) for link, (left, right) in enumerate(links) if left and right]
+    heapify(heap)
+    while heap:
+        *heads, link = heappop(heap)
+        left, right = links[link]
+        if left and right and heads == [left[0], right[0]]:
+            yield left.popleft()[1], right.popleft()[1]
+        if left and right:
+            heappush(heap, (left[0], right[0], link))

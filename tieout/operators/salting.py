@@ -1,6 +1,6 @@
 """Join a stream to a dimension without sending all rows of a hot key to one task.
 
-Batch jobs leave this to adaptive execution, which stateful streams run without.
+Batch jobs leave this to adaptive execution, on which a stream's own plan cannot count.
 """
 
 from collections.abc import Sequence
