@@ -80,6 +80,7 @@ COLUMNS = {
     "lineitem": {"l_orderkey": ID, "l_extendedprice": FLOAT, "l_discount": FLOAT, "l_tax": FLOAT},
 }
 
+STREAMED = ("feed_rows", "property_facts", "report_responses")
 KEY_COLUMNS = "site_id, hotelCode, date, channelName, subChannelName"
 CHANNELS = ["Meta", "Search", "SEO", None]
 SUB_CHANNELS = ["Generic", "Core Brand", "CoreBrand", "Brand+Prop"]
@@ -149,6 +150,15 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def deliver(folder, number, **tables):
+    """Add one file to each streamed or given table. The first delivery also brings the others."""
+    for name in {*STREAMED, *tables} if number else COLUMNS:
+        path = Path(folder, f"{name}.parquet", f"part-{number}.parquet")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, tables.get(name, DEFAULT_TABLES.get(name, []))), path)
+    return str(folder)
+
+
 def read_tables(folder):
     """The rows of every input table, in the form that ``write_tables`` takes."""
     return {
@@ -161,7 +171,9 @@ def duck(folder, query, *views):
     """Run DuckDB SQL over the input tables and the named cross-check statements."""
     with duckdb.connect() as connection:
         for name in COLUMNS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            path = Path(folder, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         for name in views:
             connection.sql(f"CREATE TABLE {name} AS {crosscheck_sql(name)}")
         return connection.sql(query).to_arrow_table()
@@ -207,6 +219,20 @@ def data_files(folder):
     return set(Path(folder).rglob("part-*"))
 
 
+@contextmanager
+def unreadable(files):
+    """Within the block, any attempt to read the files fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def _arrow(result):
     return result.toArrow() if isinstance(result, DataFrame) else result
 

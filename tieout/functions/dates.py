@@ -33,6 +33,12 @@ class DateRange:
         """The ``length`` days that end on the day before ``day``."""
         return cls(day - timedelta(length), day - timedelta(1))
 
+    @classmethod
+    def spanning(cls, rows: DataFrame) -> DateRange | None:
+        """The range from the first ``date`` of the rows to their last; None without rows."""
+        first, last = rows.agg(F.min("date"), F.max("date")).first()
+        return cls(first, last) if first else None
+
     def split(self, length: int) -> list[DateRange]:
         """Consecutive windows of ``length`` days that tile the range, the last one clipped."""
         if length < 1:

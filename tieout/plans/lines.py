@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import DateRange
 from tieout.functions.numbers import or_zero
-from tieout.operators.compare import ComparisonSpec, compare_lines, is_mismatch
+from tieout.operators.compare import FLAG, ComparisonSpec, compare_lines, is_mismatch
 from tieout.plans import rules
 from tieout.plans.feed import feed_lines
 from tieout.plans.warehouse import GROUP, Star, fact_lines
+from tieout.sinks.versioned import added_to_stored
 from tieout.sources.report_model import Report
 from tieout.sources.tables import Tables
+from tieout.sources.warehouse import Warehouse
 from tieout.storage import checkpointed
 
 LINE_COLUMNS = (*rules.KEY, "brand", *rules.ALL_METRICS, "arrived_at")
@@ -30,11 +32,18 @@ class Sides:
 
     @classmethod
     def read(
-        cls, tables: Tables, dates: DateRange | None = None, report: Report = rules.FEED_REPORT
+        cls,
+        tables: Tables,
+        dates: DateRange | None = None,
+        report: Report = rules.FEED_REPORT,
+        warehouse: Warehouse | None = None,
     ) -> Sides:
-        """The lines in scope, of all days or of a range whose bounds reach both scans."""
+        """The lines in scope, of all days or of a range whose bounds reach both scans.
+
+        The facts and their dimensions come from ``warehouse`` if one is given.
+        """
         feed = feed_lines(tables.read("feed_rows"), replace(report, dates=dates))
-        facts = fact_lines(Star.read(tables))
+        facts = fact_lines(Star.read(warehouse or tables))
         if dates is not None:
             facts = facts.where(dates.holds(F.col("date")))
         return cls.for_sites(feed, facts, tables.read("sites"))
@@ -59,7 +68,12 @@ def cleaned_lines(
     spark: SparkSession, data_dir: str, *, dates: DateRange | None = None
 ) -> DataFrame:
     """The stacked lines of all configured sites, with both sides' keys cleaned alike."""
-    return rules.CLEANUP.apply(Sides.read(Tables(spark, data_dir), dates).stacked())
+    return cleaned_lines_of(Tables(spark, data_dir), dates)
+
+
+def cleaned_lines_of(tables: Tables, dates: DateRange | None = None) -> DataFrame:
+    """The ``cleaned_lines`` of any set of tables."""
+    return rules.CLEANUP.apply(Sides.read(tables, dates).stacked())
 
 
 def is_feed() -> Column:
@@ -106,6 +120,13 @@ def compare_by_key(
     return compared.select(*leading, *[name for name in compared.columns if name not in leading])
 
 
+def comparison_updates() -> dict[str, Column]:
+    """How a stored row of ``compare_by_key`` takes up the comparison of further lines."""
+    figures = [*rules.BY_KEY.side_metrics, *rules.BY_KEY.differences]
+    updates = added_to_stored("feed_lines", "fact_lines", *figures)
+    return updates | {FLAG: rules.BY_KEY.flag(map(updates.get, rules.BY_KEY.differences))}
+
+
 def reconcile_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all sites and days with both sides cleaned alike and summed to one row per key.
 

@@ -1,8 +1,10 @@
 """Plain Parquet tables that can be written again without doubling their rows."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout import storage
@@ -36,6 +38,21 @@ def append_once(
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def keep_settings(spark: SparkSession, path: str, **settings: object) -> None:
+    """Store what a job's results depend on, or raise if it is resumed with other values.
+
+    The settings are kept in plain text, so they must hold no secret.
+    """
+    texts = {name: repr(value) for name, value in settings.items()}
+    if folders := storage.finished_attempts(spark, path):
+        stored = json.loads(spark.read.parquet(f"{path}/{folders[0]}").first().settings)
+        if changed := [name for name, text in texts.items() if stored.get(name) != text]:
+            raise ValueError(f"this output was begun with another {' and '.join(changed)}")
+    else:
+        row = spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(texts)).alias("settings"))
+        storage.write_attempt(row.write, path, "settings")
+
+
 def replace_partitions(
     rows: DataFrame, path: str, partition_by: Sequence[str], scope: DataFrame
 ) -> DataFrame:

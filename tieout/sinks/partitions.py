@@ -11,6 +11,8 @@ from tieout.session import session_settings
 
 # Opening files is most of the work for small partitions, so they should not all share one task.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# How Spark names the folder of a null value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @contextmanager
@@ -25,7 +27,7 @@ def partition_names(partitions: DataFrame, partition_by: Sequence[str]) -> set[s
 
     Only names are collected: fewer than Spark lists when it opens the table.
     """
-    return {name for (name,) in partitions.select(_folder_name(partition_by)).collect()}
+    return {name for (name,) in partitions.select(_folder_name(partition_by)).distinct().collect()}
 
 
 def overwrite_partitions(
@@ -35,30 +37,33 @@ def overwrite_partitions(
     scope: DataFrame,
     file_format: str = "parquet",
     options: Mapping[str, object] | None = None,
+    create_empty: bool = False,
 ) -> None:
     """Make ``rows`` the content of the partitions that ``scope`` lists, and leave the others.
 
     Spark's dynamic overwrite stages the new files first and then replaces the partitions that got
     rows. A partition in scope that got none would keep its old rows, so it is written as empty.
+    With ``create_empty``, so is one that did not exist.
     """
 
     def writer(frame: DataFrame) -> DataFrameWriter:
         return frame.write.format(file_format).mode("overwrite").options(**(options or {}))
 
-    pattern = "/".join(f"{column}=*" for column in partition_by)
-    outdated = set(storage.find(rows.sparkSession, path, pattern))
-    if outdated:
-        outdated &= partition_names(scope, partition_by)
+    due = partition_names(scope, partition_by)
+    if not create_empty:
+        pattern = "/".join(f"{column}=*" for column in partition_by)
+        due &= set(storage.find(rows.sparkSession, path, pattern))
 
     written = Observation()
     names = F.collect_set(_folder_name(partition_by)).alias("names")
-    by_partition = writer(rows.observe(written, names) if outdated else rows)
+    by_partition = writer(rows.observe(written, names) if due else rows)
     by_partition.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").save(path)
-    if outdated:
-        for partition in outdated.difference(written.get.get("names", ())):
-            writer(rows.drop(*partition_by).limit(0)).save(f"{path}/{partition}")
+    if due:
+        nothing = storage.empty_table(rows.sparkSession, rows.drop(*partition_by).schema)
+        for partition in due.difference(written.get.get("names", ())):
+            writer(nothing).save(f"{path}/{partition}")
 
 
 def _folder_name(partition_by: Sequence[str]) -> Column:
-    parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in partition_by]
-    return F.concat_ws("/", *parts)
+    values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_FOLDER)) for name in partition_by]
+    return F.format_string("/".join(f"{name}=%s" for name in partition_by), *values)

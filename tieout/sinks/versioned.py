@@ -2,13 +2,14 @@
 
 Each numbered version is a folder with the rows that it changes, and counts once Spark has marked
 it with ``_SUCCESS``. A write that stops halfway is never read, and a version that exists is not
-written again. Nothing is deleted or overwritten, so readers are safe during a write; folders
-older than the newest ``full`` one may be expired. A table has one writer at a time.
+written again. Nothing is deleted or overwritten, so readers are safe during a write. What is older
+than the newest ``full`` folder, or than a partition's newest ``merged`` one, may be expired. A
+table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,18 +18,29 @@ from pyspark.sql.types import StructType
 
 from tieout import storage
 from tieout.functions.logic import all_of
-from tieout.functions.numbers import or_zero
-from tieout.sinks.partitions import arranged_by
+from tieout.sinks.partitions import arranged_by, partition_names
 
 
 def added_to_stored(*columns: str) -> dict[str, Column]:
-    """Updates for ``VersionedTable.merge`` that add each column to its stored value."""
-    return {name: F.col(name) + or_zero(f"stored.{name}") for name in columns}
+    """Updates for ``VersionedTable.merge`` that add to the stored values; two nulls give null."""
+    pairs = {name: (F.col(name), F.col(f"stored.{name}")) for name in columns}
+    return {name: F.coalesce(new + old, new, old) for name, (new, old) in pairs.items()}
 
 
-class _Version(NamedTuple):
+def least_with_stored(*columns: str) -> dict[str, Column]:
+    """Updates that keep the lesser of each column and its stored value."""
+    return {name: F.least(name, f"stored.{name}") for name in columns}
+
+
+def greatest_with_stored(*columns: str) -> dict[str, Column]:
+    """Updates that keep the greater of each column and its stored value."""
+    return {name: F.greatest(name, f"stored.{name}") for name in columns}
+
+
+class _Part(NamedTuple):
+    """What one version holds of one partition."""
+
     number: int
-    is_full: bool
     folder: str
 
 
@@ -36,8 +48,9 @@ class _Version(NamedTuple):
 class VersionedTable:
     """The table at ``path``, with one current row per value of ``keys``; null is a value.
 
-    Once ``max_versions`` folders would have to be merged on reading, an upsert stores the whole
-    table instead of its changes.
+    ``partition_by`` names ids or days that never change for a key. An upsert then reads and writes
+    only the partitions that it touches. A partition that has come to lie in ``max_versions``
+    folders is merged into one.
     """
 
     spark: SparkSession
@@ -49,27 +62,29 @@ class VersionedTable:
 
     def last_version(self) -> int:
         """The number of the newest complete version; -1 if there is none."""
-        return max((version.number for version in self._live_versions()), default=-1)
+        folders = storage.finished_attempts(self.spark, self.path)
+        return int(folders[-1].partition("-")[0]) if folders else -1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions()
-        stored = self._load(versions)
-        return self._newest(stored) if len(versions) > 1 else stored.select(self.schema.names)
+        return self._current(self._live_parts().values())
 
-    def keys_changed_after(self, number: int) -> DataFrame:
-        """The keys written by later versions, possibly with repeats and unchanged keys."""
-        later = [version for version in self._live_versions() if version.number > number]
-        return self._load(later).select(*self.keys)
+    def rows_changed_after(self, number: int) -> DataFrame:
+        """The current rows that later versions wrote."""
+        parts = self._live_parts().values()
+        later = [[part for part in own if part.number > number] for own in parts]
+        return self._newest(self._load(later).where(F.col("_version") > number)).select(self._names)
 
     def rows_matching(self, probe: DataFrame) -> DataFrame:
-        """The current rows that equal some row of ``probe``, which holds key columns only."""
-        versions = self._live_versions()
-        same_key = all_of(
-            F.col(f"stored.{key}").eqNullSafe(F.col(f"probe.{key}")) for key in probe.columns
-        )
-        matching = self._load(versions).alias("stored").join(probe.alias("probe"), same_key, "semi")
-        return self._newest(matching) if len(versions) > 1 else matching.select(self.schema.names)
+        """The current rows that equal some row of ``probe``, which should be a stored table.
+
+        It holds the partition columns, and any of the keys.
+        """
+        parts = self._live_parts()
+        if self.partition_by and parts:
+            touched = partition_names(self._with_folders(probe), self._folder_columns)
+            parts = {name: parts[name] for name in sorted(touched & parts.keys())}
+        return self._current(parts.values(), probe)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Make ``rows`` the whole table, as version ``number`` or else as the next one."""
@@ -78,62 +93,123 @@ class VersionedTable:
         if number > last:
             self._write(self._stamp(rows, number), number, "full")
 
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless it holds just those rows already."""
+        if self.last_version() >= 0:
+            rows, stored = storage.checkpointed(rows.select(self._names)), self.read()
+            if rows.count() == stored.count() and rows.exceptAll(stored).isEmpty():
+                return
+        self.replace(rows)
+
     def upsert(self, rows: DataFrame, number: int, removed: Column | None = None) -> None:
         """Insert or update ``rows``; those for which ``removed`` holds delete their key."""
-        versions = self._live_versions()
-        if versions and number <= versions[-1].number:
-            return
-        changes = self._stamp(rows, number, removed)
-        if not versions:
+        last, changes = self.last_version(), self._stamp(rows, number, removed)
+        if last < 0:
             self.replace(changes.where(~F.col("_removed")), number)
-        elif len(versions) >= self.max_versions:
-            self.replace(self._newest(self._load(versions).unionByName(changes)), number)
-        else:
+        elif number > last:
             self._write(changes, number, "changes")
+            crowded = [own for own in self._live_parts().values() if len(own) >= self.max_versions]
+            if crowded:
+                self._write(self._newest(self._load(crowded)), number, "merged")
 
     def merge(self, rows: DataFrame, number: int, updates: Mapping[str, Column]) -> None:
-        """Upsert ``rows``, whose keys are not null, with ``updates`` applied to their columns.
+        """Upsert ``rows`` with ``updates`` applied to their columns.
 
         An update can refer to the key's current row as the struct ``stored``, null for a new key.
         """
-        stored = self.read().select(*self.keys, F.struct(*self.schema.names).alias("stored"))
-        self.upsert(rows.join(stored, list(self.keys), "left").withColumns(dict(updates)), number)
+        last = self.last_version()
+        if number <= last:
+            return
+        if last < 0:
+            paired = rows.withColumn("stored", F.lit(None).cast(self.schema))
+        else:
+            rows = storage.checkpointed(rows)
+            found = self.rows_matching(rows.select(self._identity))
+            stored = found.select(*self.keys, F.struct(*self._names).alias("stored"))
+            paired = _join_on(rows, stored, self.keys, "left").select("own.*", "stored")
+        self.upsert(paired.withColumns(dict(updates)), number)
 
     def revise(self, probe: DataFrame, rows: DataFrame, number: int) -> None:
         """Make ``rows`` the rows that match ``probe``, writing only what differs."""
-        stored = self.rows_matching(probe)
-        changed = rows.select(self.schema.names).subtract(stored)
-        withdrawn = stored.select(*self.keys).subtract(rows.select(*self.keys))
+        if self.last_version() < 0:
+            self.replace(rows, number)
+            return
+        rows, stored = storage.checkpointed(rows.select(self._names)), self.rows_matching(probe)
+        withdrawn = stored.select(self._identity).subtract(rows.select(self._identity))
         gone = withdrawn.withColumn("_gone", F.lit(True))
-        self.upsert(changed.unionByName(gone, allowMissingColumns=True), number, F.col("_gone"))
-
-    def _live_versions(self) -> list[_Version]:
-        """The newest full version and those after it, oldest first."""
-        live: list[_Version] = []
+        changes = rows.subtract(stored).unionByName(gone, allowMissingColumns=True)
+        self.upsert(changes, number, F.col("_gone"))
+
+    @property
+    def _names(self) -> list[str]:
+        return self.schema.names
+
+    @property
+    def _identity(self) -> list[str]:
+        return list(dict.fromkeys([*self.partition_by, *self.keys]))
+
+    @property
+    def _folder_columns(self) -> list[str]:
+        return [f"by_{name}" for name in self.partition_by]
+
+    def _with_folders(self, rows: DataFrame) -> DataFrame:
+        """Folders are named by copies of the columns, so one scan can read any set of them."""
+        return rows.withColumns(dict(zip(self._folder_columns, map(F.col, self.partition_by))))
+
+    def _live_parts(self) -> dict[str, list[_Part]]:
+        """The folders that make up each partition, oldest first."""
+        partitions = defaultdict(list)
+        pattern = "/".join(["*", *(f"{name}=*" for name in self._folder_columns)])
+        for found in storage.find(self.spark, self.path, pattern):
+            folder, _, partition = found.partition("/")
+            partitions[folder].append(partition)
+        live: dict[str, list[_Part]] = {}
         for folder in storage.finished_attempts(self.spark, self.path):
             number, kind, _ = folder.split("-")
-            version = _Version(int(number), kind == "full", f"{self.path}/{folder}")
-            live = [version] if version.is_full else [*live, version]
+            if kind == "full":
+                live = {}
+            for name in partitions[folder]:
+                earlier = [] if kind == "merged" else live.get(name, [])
+                live[name] = [*earlier, _Part(int(number), f"{self.path}/{folder}/{name}")]
         return live
 
-    def _load(self, versions: Sequence[_Version]) -> DataFrame:
+    def _load(self, partitions: Iterable[list[_Part]]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_version", "long").add("_removed", "boolean")
-        if not versions:
+        folders = [part.folder for own in partitions for part in own]
+        if not folders:
             return storage.empty_table(self.spark, schema)
-        parts = (self.spark.read.schema(schema).parquet(version.folder) for version in versions)
-        return reduce(DataFrame.union, parts)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _current(
+        self, partitions: Iterable[list[_Part]], probe: DataFrame | None = None
+    ) -> DataFrame:
+        """Only partitions that lie in several folders are shuffled to find their newest rows."""
+        settled, layered = (
+            self._load(own for own in partitions if (len(own) > 1) == has_layers)
+            for has_layers in (False, True)
+        )
+        if probe is not None:
+            settled, layered = (
+                _join_on(rows, probe, probe.columns, "semi") for rows in (settled, layered)
+            )
+        return settled.where(~F.col("_removed")).union(self._newest(layered)).select(self._names)
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         ranked = stored.withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where((F.col("_age") == 1) & ~F.col("_removed")).select(self.schema.names)
+        return ranked.where((F.col("_age") == 1) & ~F.col("_removed")).drop("_age")
 
     def _stamp(self, rows: DataFrame, number: int, removed: Column | None = None) -> DataFrame:
         removed = F.lit(False) if removed is None else removed.eqNullSafe(True)
         version = F.lit(number).cast("long")
-        return rows.select(*self.schema.names, version.alias("_version"), removed.alias("_removed"))
+        return rows.select(*self._names, version.alias("_version"), removed.alias("_removed"))
 
     def _write(self, stamped: DataFrame, number: int, kind: str) -> None:
-        with arranged_by(stamped, self.partition_by) as arranged:
-            writer = arranged.write.partitionBy(*self.partition_by)
+        with arranged_by(self._with_folders(stamped), self._folder_columns) as arranged:
+            writer = arranged.write.partitionBy(*self._folder_columns)
             storage.write_attempt(writer, self.path, f"{number:012d}-{kind}")
+
+
+def _join_on(own: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = all_of(F.col(f"own.{key}").eqNullSafe(F.col(f"other.{key}")) for key in keys)
+    return own.alias("own").join(other.alias("other"), same, how)
