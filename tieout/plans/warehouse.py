@@ -129,9 +129,9 @@ def warehouse_side(
 
 
 def group_fact_lines(warehouse: Warehouse, group_id: int, dates: DateRange) -> DataFrame:
-    """One company group's fact lines within a range of days."""
+    """One company group's fact lines within a range of days, which may be summed per day."""
     in_scope = (F.col(GROUP) == group_id) & dates.holds(F.col("date"))
-    return fact_lines(Star.read(warehouse)).where(in_scope)
+    return fact_lines(Star.read(warehouse.daily_totals(dates))).where(in_scope)
 
 
 def warehouse_prepared(
@@ -168,7 +168,7 @@ def warehouse_sql_scan(
     else:
         require_integers(group_id=group_id)
         groups = spark.sql(f"SELECT :group_id AS {GROUP}", args={"group_id": group_id})
-    star = Star.read(warehouse or tables)
+    star = Star.read((warehouse or tables).daily_totals(dates))
     return spark.sql(
         template,
         args={"start_date": dates.start, "end_date": dates.end},

@@ -1,10 +1,13 @@
 """The input tables and their declared schemas, so that an empty table still has its columns."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout import storage
+from tieout.functions.dates import DateRange
 
 SCHEMAS = {
     "feed_rows": """
@@ -44,17 +47,26 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``."""
+    """A folder that holds each table as a Parquet file or folder named ``<table>.parquet``.
+
+    ``names`` gives a table another name in the folder or, if it has a ``/``, another path.
+    """
 
     spark: SparkSession
     folder: str
+    names: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def path(self, table: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{table}.parquet"
+        name = self.names.get(table, table)
+        return name if "/" in name else f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def daily_totals(self, dates: DateRange, as_of: DataFrame | None = None) -> Self:
+        """As a warehouse, files leave filtering and summing to Spark."""
+        return self
+
     def stream(self, table: str, **options: str | int) -> DataFrame:
         """The table as a stream of its files, with options of Spark's file source."""
         path = self.path(table)

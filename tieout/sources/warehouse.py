@@ -1,7 +1,9 @@
 """The warehouse, kept either in a SQL database or in files."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Protocol
 
@@ -13,12 +15,25 @@ from tieout.functions.dates import DateRange
 from tieout.sources.settings import require
 from tieout.sources.tables import SCHEMAS
 
+_FACT_GRAIN = (
+    "fact_date, hotel_key, enterprise_channel_id, enterprise_sub_channel_id,"
+    " site_company_group_id, funding_source"
+)
+_FACT_AMOUNTS = ("transactions", "room_nights", "revenue", "consumed_revenue")
+
 
 class Warehouse(Protocol):
     """Anything that serves the fact table and its dimensions by name, such as ``Tables``."""
 
     def read(self, table: str) -> DataFrame: ...
 
+    def daily_totals(self, dates: DateRange, as_of: DataFrame | None = None) -> Warehouse:
+        """The warehouse for a caller that only sums the facts of these days.
+
+        Facts with equal days and ids may come as one. ``as_of`` has a column of times, and facts
+        that were loaded on different sides of one of them stay apart.
+        """
+
 
 @dataclass(frozen=True)
 class DatabaseSettings:
@@ -40,13 +55,13 @@ class DatabaseWarehouse:
         dates: The days that will be asked for. They only divide the fact table among the
             connections and filter nothing.
         max_connections: How many parts of the fact table are read at once.
-        relations: The database's table name or ``(subquery) alias`` for each table, where it
-            differs from the name used here.
+        relations: The database's name of the table or view for each table, where it differs from
+            the name used here.
     """
 
     spark: SparkSession
     settings: DatabaseSettings
-    dates: DateRange
+    dates: DateRange | None = None
     max_connections: int = 30
     relations: Mapping[str, str] = field(default_factory=dict)
 
@@ -55,6 +70,23 @@ class DatabaseWarehouse:
         declared = StructType.fromDDL(SCHEMAS[table])
         return rows.select([F.col(column.name).cast(column.dataType) for column in declared])
 
+    def daily_totals(self, dates: DateRange, as_of: DataFrame | None = None) -> Warehouse:
+        """Let the database sum the facts, and send only the hotels that they refer to."""
+        facts, hotels = (self.relations.get(name, name) for name in ("property_facts", "hotels"))
+        in_range = f"FROM {facts} WHERE fact_date BETWEEN '{dates.start}' AND '{dates.end}'"
+        grouping = _FACT_GRAIN
+        if as_of is not None and (times := sorted(as_of.distinct().collect())):
+            cases = (f"WHEN loaded_at <= '{time}' THEN {n}" for n, (time,) in enumerate(times))
+            grouping += f", CASE {' '.join(cases)} END"
+        amounts = ", ".join(f"SUM({name}) AS {name}" for name in _FACT_AMOUNTS)
+        columns = f"{_FACT_GRAIN}, {amounts}, MAX(loaded_at) AS loaded_at"
+        is_used = f"hotel_key IN (SELECT hotel_key {in_range})"
+        queries = {
+            "property_facts": f"(SELECT {columns} {in_range} GROUP BY {grouping}) daily_totals",
+            "hotels": f"(SELECT * FROM {hotels} WHERE {is_used}) used_hotels",
+        }
+        return replace(self, dates=dates, relations={**self.relations, **queries})
+
     def _options(self, table: str) -> dict[str, str]:
         options = {
             "url": self.settings.url,
@@ -64,7 +96,7 @@ class DatabaseWarehouse:
             "fetchsize": "10000",
             "preferTimestampNTZ": "true",
         }
-        if table == "property_facts":
+        if table == "property_facts" and self.dates:
             options.update(
                 partitionColumn="fact_date",
                 lowerBound=self.dates.start.isoformat(),
