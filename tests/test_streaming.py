@@ -1,17 +1,17 @@
 """A stream's result does not depend on how its rows are cut into files, batches and restarts."""
 
 from datetime import datetime, timedelta
-from pathlib import Path
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.helpers import (
-    COLUMNS,
-    DEFAULT_TABLES,
-    arrow_table,
+    STREAMED,
     assert_same_rows,
+    data_files,
+    deliver,
     expected,
     fact,
     feed_row,
@@ -25,24 +25,14 @@ from tieout.streaming.fetches import landing_table, stream_response_ingest
 from tieout.streaming.runner import BatchSize
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
-STREAMED = ("feed_rows", "property_facts", "report_responses")
 
 
 @pytest.fixture(autouse=True)
-def two_state_stores(spark):
+def two_shuffle_partitions(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
-def deliver(folder, number, **tables):
-    """Add one file to each streamed table. The first delivery also brings the static tables."""
-    for name in STREAMED if number else COLUMNS:
-        path = Path(folder, f"{name}.parquet", f"part-{number}.parquet")
-        path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, tables.get(name, DEFAULT_TABLES.get(name, []))), path)
-    return str(folder)
-
-
 def deliver_third(folder, number):
     tables = awkward_tables()
     return deliver(folder, number, **tables | {name: tables[name][number::3] for name in STREAMED})
@@ -100,12 +90,28 @@ def test_a_key_is_overdue_only_once_its_time_has_run_out(spark, tmp_path, output
 
 def test_each_transition_is_written_to_the_outbox_once(spark, tmp_path, output_dir):
     deliver(tmp_path, 0, feed_rows=[feed_row("H01", (1, 1, 1))])
-    stream_mismatch_transitions(spark, str(tmp_path), output_dir=output_dir)
+    run = partial(stream_mismatch_transitions, spark, str(tmp_path), output_dir=output_dir)
+    assert run(as_of=datetime(2024, 2, 6, 6)).count() == 1
     deliver(tmp_path, 1, property_facts=[fact(1, (1, 1, 1), loaded_at=datetime(2024, 2, 9))])
+    assert run(as_of=datetime(2024, 2, 9, 5)).count() == 1
     for _ in range(2):
-        stream_mismatch_transitions(spark, str(tmp_path), output_dir=output_dir)
-    written = records(spark.read.parquet(f"{output_dir}/transitions/outbox/*"))
-    assert sorted((row["checked_at"], row["transition"]) for row in written) == [
+        assert run(as_of=datetime(2024, 2, 9, 7)).count() == 2
+    assert sorted((row["checked_at"], row["transition"]) for row in outbox_rows(output_dir)) == [
         (datetime(2024, 2, 6, 6), "opened"),
         (datetime(2024, 2, 9, 6), "closed"),
     ]
+
+
+def test_a_gap_that_closes_before_its_check_raises_no_alert(spark, tmp_path, output_dir):
+    deliver(tmp_path, 0, feed_rows=[feed_row("H01", (1, 1, 1))])
+    run = partial(stream_mismatch_transitions, spark, str(tmp_path), output_dir=output_dir)
+    assert run().count() == 1
+    deliver(tmp_path, 1, property_facts=[fact(1, (1, 1, 1), loaded_at=datetime(2024, 2, 6, 2))])
+    assert run().count() == 0
+    assert outbox_rows(output_dir) == []
+
+
+def outbox_rows(output_dir):
+    """Everything that was ever written to the outbox, withdrawals included."""
+    files = data_files(f"{output_dir}/transitions/outbox")
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]

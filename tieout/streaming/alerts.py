@@ -2,22 +2,24 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tieout.functions.dates import duration, moment, next_at_hour
+from tieout.functions.dates import duration, in_utc, moment, next_at_hour
 from tieout.functions.numbers import total
 from tieout.operators.compare import FLAG, is_mismatch
 from tieout.plans import rules
 from tieout.plans.lines import is_feed, signed
 from tieout.plans.rules import BY_KEY, KEY
-from tieout.sinks.versioned import VersionedTable
+from tieout.sinks.versioned import VersionedTable, added_to_stored, least_with_stored
 from tieout.sources.tables import Tables
-from tieout.storage import output_folder
+from tieout.storage import checkpointed, output_folder
 from tieout.streaming.runner import BatchSize, keep_current
 from tieout.streaming.totals import arriving_lines
 
 _CHECK = [*KEY, "checked_at"]
+_MARK = "version bigint, closed timestamp_ntz"
 
 
 def stream_overdue_keys(
@@ -36,23 +38,15 @@ def stream_overdue_keys(
     ``as_of``, and always if that is None, which stands for the end of the input.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/overdue_keys"
+    lines = arriving_lines(Tables(spark, data_dir), batch_size).drop(*rules.METRICS)
+    updates = least_with_stored("feed_at", "facts_at")
+    arrivals = keep_current(lines, _first_arrivals, KEY, updates, folder)
 
-    def first_arrival(on_side: Column) -> Column:
-        return F.min(F.when(on_side, F.col("arrived_at")))
-
-    feed_at, facts_at = first_arrival(is_feed()), first_arrival(~is_feed())
-    feed_is_first = facts_at.isNull() | (feed_at <= facts_at)
-    arrivals = (
-        arriving_lines(Tables(spark, data_dir), batch_size)
-        .groupBy(*KEY)
-        .agg(
-            F.when(feed_is_first, rules.FEED).otherwise(rules.WAREHOUSE).alias("first_side"),
-            F.least(feed_at, facts_at).alias("first_seen_at"),
-            F.when(feed_is_first, facts_at).otherwise(feed_at).alias("counterpart_at"),
-        )
-    )
+    path, schema = f"{folder}/overdue", _in_turn(arrivals.read()).schema
+    table = VersionedTable(spark, path, schema, KEY, partition_by=["date"])
+    changed = _in_turn(arrivals.rows_changed_after(table.last_version()))
     deadline = F.col("first_seen_at") + duration(patience)
-    table = keep_current(arrivals, KEY, folder, removed=F.col("counterpart_at") <= deadline)
+    table.upsert(changed, arrivals.last_version(), removed=F.col("counterpart_at") <= deadline)
     return table.read() if as_of is None else table.read().where(deadline < moment(as_of))
 
 
@@ -60,29 +54,74 @@ def stream_mismatch_transitions(
     spark: SparkSession,
     data_dir: str,
     *,
+    as_of: datetime | None = None,
     batch_size: BatchSize = BatchSize(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Alert only when a key starts or stops mismatching at the daily check; return the outbox.
+    """Alert only when a key starts or stops mismatching at the daily check.
 
-    The stream keeps what each check adds to a key's differences. Once it has caught up, the keys
-    that changed are replayed, and the outbox receives just what it lacks. A transition is thus
-    written once, unless a line that is read later but arrived earlier revises or withdraws it.
+    The outbox receives a transition once its check is closed: by ``as_of``, or if that is None, by
+    a line that arrived after it. It is written once, unless a line that is read later but arrived
+    before the check revises or withdraws it. With ``as_of`` the result is the outbox. Without, the
+    input is taken to have ended, and what the last check would find is returned as well.
     """
     folder = f"{output_folder(spark, output_dir, 'stream')}/transitions"
+    lines = arriving_lines(Tables(spark, data_dir), batch_size)
+    steps = keep_current(lines, _steps, _CHECK, added_to_stored(*BY_KEY.differences), folder)
+    schema = _transitions(steps.read()).schema
+    outbox = VersionedTable(spark, f"{folder}/outbox", schema, _CHECK, partition_by=["date"])
+    closed = _publish_closed_checks(steps, outbox, f"{folder}/published", as_of)
+    if as_of is not None:
+        return outbox.read()
+    is_open = F.col("checked_at") > moment(closed)
+    waiting = checkpointed(steps.read().where(is_open).select(*KEY))
+    return outbox.read().union(_transitions(steps.rows_matching(waiting)).where(is_open))
+
+
+def _first_arrivals(lines: DataFrame) -> DataFrame:
+    sides = {"feed_at": is_feed(), "facts_at": ~is_feed()}
+    firsts = (F.min(F.when(own, F.col("arrived_at"))).alias(name) for name, own in sides.items())
+    return lines.groupBy(*KEY).agg(*firsts)
+
+
+def _in_turn(arrivals: DataFrame) -> DataFrame:
+    feed_at, facts_at = F.col("feed_at"), F.col("facts_at")
+    feed_is_first = facts_at.isNull() | (feed_at <= facts_at)
+    return arrivals.select(
+        *KEY,
+        F.when(feed_is_first, rules.FEED).otherwise(rules.WAREHOUSE).alias("first_side"),
+        F.least(feed_at, facts_at).alias("first_seen_at"),
+        F.when(feed_is_first, facts_at).otherwise(feed_at).alias("counterpart_at"),
+    )
+
+
+def _steps(lines: DataFrame) -> DataFrame:
+    """What each check adds to a key's differences."""
     check = next_at_hour(F.col("arrived_at"), rules.CHECK_HOUR).alias("checked_at")
     nets = [total(signed(m)).alias(name) for m, name in zip(rules.METRICS, BY_KEY.differences)]
-    lines = arriving_lines(Tables(spark, data_dir), batch_size)
-    steps = keep_current(lines.groupBy(*KEY, check).agg(*nets), _CHECK, folder)
-
-    outbox = VersionedTable(spark, f"{folder}/outbox", _transitions(steps.read()).schema, _CHECK)
-    published = outbox.last_version()
-    if published < 0:
-        outbox.replace(_transitions(steps.read()), steps.last_version())
-    else:
-        changed = steps.keys_changed_after(published).select(*KEY)
-        outbox.revise(changed, _transitions(steps.rows_matching(changed)), steps.last_version())
-    return outbox.read()
+    return lines.groupBy(*KEY, check).agg(*nets)
+
+
+def _publish_closed_checks(
+    steps: VersionedTable, outbox: VersionedTable, path: str, as_of: datetime | None
+) -> datetime:
+    """Replay the keys with new steps or newly closed ones; return the time up to which it did."""
+    marks = VersionedTable(steps.spark, path, StructType.fromDDL(_MARK))
+    version, was_closed = marks.read().first() or (-1, datetime.min)
+    changed = steps.rows_changed_after(version)
+    if as_of is None:
+        (newest,) = changed.agg(F.max("checked_at")).first()
+        as_of = newest - timedelta(days=1) if newest else was_closed
+    closed = max(was_closed, in_utc(as_of))
+    if (steps.last_version(), closed) != (version, was_closed):
+        is_closed = F.col("checked_at") <= moment(closed)
+        closing = steps.read().where(is_closed & (F.col("checked_at") > moment(was_closed)))
+        due = checkpointed(changed.union(closing).where(is_closed).select(*KEY).distinct())
+        transitions = _transitions(steps.rows_matching(due)).where(is_closed)
+        outbox.revise(due, transitions, outbox.last_version() + 1)
+        mark = {"version": F.lit(steps.last_version()).cast("bigint"), "closed": moment(closed)}
+        marks.replace(steps.spark.range(0, 1, numPartitions=1).withColumns(mark))
+    return closed
 
 
 def _transitions(steps: DataFrame) -> DataFrame:

@@ -14,8 +14,12 @@ from tieout.functions.dates import duration
 from tieout.functions.logic import fails
 from tieout.functions.numbers import TOTAL, or_zero, parse_number, sums
 from tieout.plans.responses import FETCH_WINDOW, quarantine
-from tieout.sinks.parquet import append_once, read_table
-from tieout.sinks.versioned import VersionedTable, added_to_stored
+from tieout.sinks.versioned import (
+    VersionedTable,
+    added_to_stored,
+    greatest_with_stored,
+    least_with_stored,
+)
 from tieout.sources.envelopes import is_usable, last_position, open_envelopes
 from tieout.sources.tables import Tables
 from tieout.storage import checkpointed, output_folder
@@ -28,6 +32,7 @@ _WINDOWS = """
 _LANDING = """
     request_id bigint, window_start date, window_end date, response_id bigint,
     headers array<string>, data array<array<string>>"""
+_DELIVERIES = "window_start date, response_id bigint, batch bigint"
 _SPAN = """
     started_at timestamp_ntz, ended_at timestamp_ntz, num_failures bigint, num_http_errors bigint"""
 _SLOTS = f"target struct<site_id: bigint, publisher: string>, slot timestamp_ntz, {_SPAN}"
@@ -37,7 +42,7 @@ _OUTAGES = f"site_id bigint, publisher string, {_SPAN}"
 def landing_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The headers and decoded rows of each window's kept response, one table row per window."""
     path = f"{output_dir}/response_stream/landing"
-    return VersionedTable(spark, path, StructType.fromDDL(_LANDING), FETCH_WINDOW)
+    return _by_window_start(spark, path, _LANDING, FETCH_WINDOW)
 
 
 def stream_response_ingest(
@@ -50,10 +55,9 @@ def stream_response_ingest(
     """Land each window's newest answer, quarantine failures, and return a summary per window."""
     output_dir = output_folder(spark, output_dir, "stream")
     folder = f"{output_dir}/response_stream"
-    windows = VersionedTable(spark, f"{folder}/windows", StructType.fromDDL(_WINDOWS), FETCH_WINDOW)
+    windows = _by_window_start(spark, f"{folder}/windows", _WINDOWS, FETCH_WINDOW)
     landing = landing_table(spark, output_dir)
-    updates = added_to_stored("num_attempts", "num_failures")
-    updates["kept"] = F.greatest("kept", "stored.kept")
+    updates = added_to_stored("num_attempts", "num_failures") | greatest_with_stored("kept")
 
     def load(responses: DataFrame, batch: int) -> None:
         distinct = responses.dropDuplicates(["response_id"])
@@ -93,8 +97,7 @@ def stream_fetch_outages(
     outages = VersionedTable(spark, f"{folder}/table", StructType.fromDDL(_OUTAGES))
     slot = F.window("fetched_at", f"{max_pause // timedelta(microseconds=1)} microseconds")["start"]
     updates = added_to_stored("num_failures", "num_http_errors")
-    updates["started_at"] = F.least("started_at", "stored.started_at")
-    updates["ended_at"] = F.greatest("ended_at", "stored.ended_at")
+    updates |= least_with_stored("started_at") | greatest_with_stored("ended_at")
 
     def update(responses: DataFrame, batch: int) -> None:
         failures = open_envelopes(responses, with_data=False).where(~is_usable()).drop("body")
@@ -116,14 +119,17 @@ def stream_fetch_outages(
     return outages.read()
 
 
+def _by_window_start(spark: SparkSession, path: str, ddl: str, keys: list[str]) -> VersionedTable:
+    return VersionedTable(spark, path, StructType.fromDDL(ddl), keys, partition_by=["window_start"])
+
+
 def _first_deliveries(responses: DataFrame, batch: int, folder: str) -> DataFrame:
     """Those of a micro-batch's distinct responses that no earlier one held, also on a replay."""
-    path = f"{folder}/deliveries"
-    known = read_table(responses.sparkSession, path, "response_id bigint, batch bigint")
-    earlier = known.where(F.col("batch") < batch)
-    fresh = checkpointed(responses.join(earlier, "response_id", "left_anti"))
-    noted = fresh.select("response_id", F.lit(batch).cast("bigint").alias("batch"))
-    append_once(noted, path, ["response_id"])
+    responses, path = checkpointed(responses), f"{folder}/deliveries"
+    known = _by_window_start(responses.sparkSession, path, _DELIVERIES, ["response_id"])
+    seen = known.rows_matching(responses.select("window_start", "response_id"))
+    fresh = responses.join(checkpointed(seen.where(F.col("batch") < batch)), "response_id", "anti")
+    known.upsert(fresh.withColumn("batch", F.lit(batch).cast("bigint")), batch)
     return fresh
 
 

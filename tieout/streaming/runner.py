@@ -1,27 +1,19 @@
 """Run a stream over all files that have arrived, and keep its results in stored tables.
 
-No job here drops a row for being late, so none sets a watermark: an aggregate keeps its state off
-the heap, in RocksDB. Each micro-batch is written as the table version of the same number. A batch
-that Spark replays after a stop finds its version there already, so no row is written twice.
+No job here drops a row for being late, so a state store could never forget a key. The streams are
+stateless instead: each micro-batch is summed alone and merged into the days that it touches, as
+the table version of the same number. A batch that Spark replays after a stop finds its version
+there already, so no row is counted twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
-from tieout.session import session_settings
 from tieout.sinks.versioned import VersionedTable
 from tieout.sources.tables import Tables
 
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class BatchSize:
@@ -38,9 +30,8 @@ class BatchSize:
 
 def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str) -> None:
     """Process all input that is new since the checkpoint in ``folder``, and then stop."""
-    writer = stream.writeStream.outputMode("update").trigger(availableNow=True)
-    with session_settings(stream.sparkSession, _unset_defaults(stream.sparkSession)):
-        query = writer.foreachBatch(write_batch).start(checkpointLocation=f"{folder}/progress")
+    writer = stream.writeStream.trigger(availableNow=True).foreachBatch(write_batch)
+    query = writer.start(checkpointLocation=f"{folder}/progress")
     try:
         query.awaitTermination()
     finally:
@@ -48,24 +39,17 @@ def drain(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], fold
 
 
 def keep_current(
-    totals: DataFrame, keys: Sequence[str], folder: str, removed: Column | None = None
+    rows: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    updates: Mapping[str, Column],
+    folder: str,
 ) -> VersionedTable:
-    """Upsert the changed rows of a streaming aggregate into the table in ``folder``."""
-    table = VersionedTable(totals.sparkSession, f"{folder}/table", totals.schema, keys)
-
-    def store(changed: DataFrame, batch: int) -> None:
-        if batch > table.last_version():
-            table.upsert(changed, batch, removed)
-        else:
-            # A replayed batch is stored already, but must run for Spark to commit its state.
-            changed.write.format("noop").mode("append").save()
+    """Merge each micro-batch's totals into the table in ``folder``, which is divided by ``date``.
 
-    drain(totals, store, folder)
+    ``summarize`` gives a row per value of ``keys``, and ``updates`` combine it with the stored one.
+    """
+    spark, schema = rows.sparkSession, summarize(rows).schema
+    table = VersionedTable(spark, f"{folder}/table", schema, keys, partition_by=["date"])
+    drain(rows, lambda batch, number: table.merge(summarize(batch), number, updates), folder)
     return table
-
-
-def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for stateful queries, as far as the session has not chosen its own."""
-    state_partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = {**_STATE_STORE, **state_partitions}
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

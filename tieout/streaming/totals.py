@@ -1,16 +1,18 @@
 """Totals of each side, and their comparison, kept current while rows arrive."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import with_date_text
+from tieout.functions.dates import is_day, with_date_text
 from tieout.operators.salting import hot_keys
 from tieout.plans import rules
 from tieout.plans.feed import FEED_GRAIN, feed_lines, feed_side
-from tieout.plans.lines import Sides, compare_by_key
+from tieout.plans.lines import Sides, compare_by_key, comparison_updates
 from tieout.plans.warehouse import DAILY_GRAIN, GROUP, Star, fact_lines, fact_totals
+from tieout.sinks.versioned import added_to_stored, greatest_with_stored, least_with_stored
 from tieout.sources.tables import Tables
 from tieout.storage import output_folder
 from tieout.streaming.runner import BatchSize, keep_current
@@ -27,7 +29,7 @@ def arriving_lines(tables: Tables, batch_size: BatchSize) -> DataFrame:
     """Both sides' streams as one, cleaned alike. A union needs none of a stream join's state."""
     feed = feed_lines(batch_size.stream(tables, "feed_rows"))
     sides = Sides.for_sites(feed, arriving_fact_lines(tables, batch_size), tables.read("sites"))
-    return rules.CLEANUP.apply(sides.stacked())
+    return rules.CLEANUP.apply(sides.stacked().drop("brand", "consumedRevenue"))
 
 
 def stream_feed_totals(
@@ -42,8 +44,10 @@ def stream_feed_totals(
     grain = ["site_id", *FEED_GRAIN]
     lines = feed_lines(batch_size.stream(Tables(spark, data_dir), "feed_rows"))
     arrivals = [F.count("*").alias("num_lines"), F.max("arrived_at").alias("last_received_at")]
-    totals = with_date_text(feed_side(lines, grain=grain, extra=arrivals))
-    return keep_current(totals, grain, folder).read()
+    summarize = partial(feed_side, grain=grain, extra=arrivals)
+    updates = added_to_stored(*rules.ALL_METRICS, "num_lines")
+    updates |= greatest_with_stored("last_received_at")
+    return with_date_text(keep_current(lines, summarize, grain, updates, folder).read())
 
 
 def stream_warehouse_totals(
@@ -56,8 +60,10 @@ def stream_warehouse_totals(
     """Keep the daily warehouse aggregate of all groups current, and return the stored table."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/warehouse_totals"
     grain = [GROUP, *DAILY_GRAIN]
-    totals = fact_totals(arriving_fact_lines(Tables(spark, data_dir), batch_size), grain)
-    return keep_current(with_date_text(totals), grain, folder).read()
+    lines = arriving_fact_lines(Tables(spark, data_dir), batch_size)
+    lines = lines.select(*grain, *rules.ALL_METRICS)
+    summarize, updates = partial(fact_totals, grain=grain), added_to_stored(*rules.ALL_METRICS)
+    return with_date_text(keep_current(lines, summarize, grain, updates, folder).read())
 
 
 def stream_reconcile(
@@ -70,8 +76,12 @@ def stream_reconcile(
     """Keep the comparison by key current while both sides stream in, and return the table."""
     folder = f"{output_folder(spark, output_dir, 'stream')}/live_comparison"
     lines = arriving_lines(Tables(spark, data_dir), batch_size)
-    comparison = compare_by_key(lines, F.max("arrived_at").alias("last_arrival_at"))
-    return keep_current(comparison, rules.KEY, folder).read()
+
+    def compare(batch: DataFrame) -> DataFrame:
+        return compare_by_key(batch, F.max("arrived_at").alias("last_arrival_at"))
+
+    updates = comparison_updates() | greatest_with_stored("last_arrival_at")
+    return keep_current(lines, compare, rules.KEY, updates, folder).read()
 
 
 def stream_feed_dedup(
@@ -81,11 +91,21 @@ def stream_feed_dedup(
     batch_size: BatchSize = BatchSize(),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep each distinct feed line once, however far apart its copies arrive."""
+    """Keep each distinct feed line once, however far apart its copies arrive.
+
+    A line is known by a digest of its columns, and is looked up only among those of its own day.
+    """
     folder = f"{output_folder(spark, output_dir, 'stream')}/distinct_feed"
     feed = batch_size.stream(Tables(spark, data_dir), "feed_rows")
     line = feed.drop("received_at").columns
-    distinct = feed.groupBy(line).agg(
-        F.min("received_at").alias("first_received_at"), F.count("*").alias("num_copies")
-    )
-    return keep_current(distinct, line, folder).read()
+    identity = {
+        "date": F.when(is_day(F.col("report_date")), F.col("report_date").try_cast("date")),
+        "digest": F.unhex(F.sha2(F.to_json(F.struct(line)), 256)),
+    }
+
+    def count_copies(batch: DataFrame) -> DataFrame:
+        copies = F.min("received_at").alias("first_received_at"), F.count("*").alias("num_copies")
+        return batch.groupBy(line).agg(*copies).withColumns(identity)
+
+    updates = least_with_stored("first_received_at") | added_to_stored("num_copies")
+    return keep_current(feed, count_copies, ["digest"], updates, folder).read().drop(*identity)
