@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import bag, data_files, expected, records
-from tieout.plans.triggers import alert_route
+from tests.helpers import bag, data_files, expected, records, unreadable
+from tieout.plans.serving import alert_route
 from tieout.sinks.parquet import append_once, replace_partitions
 from tieout.sinks.snapshots import SnapshotStore
-from tieout.sinks.versioned import VersionedTable
+from tieout.sinks.versioned import VersionedTable, added_to_stored
 from tieout.storage import shared_folder
 
 PAIRS = StructType().add("key", "string").add("value", "integer")
@@ -50,6 +50,16 @@ def test_a_failed_version_is_invisible_and_a_repeated_one_is_ignored(spark, outp
     assert table.read().collect() == [("a", 11)]
 
 
+def test_only_crowded_partitions_are_merged(spark, output_dir):
+    table = VersionedTable(spark, output_dir, PAIRS, ["key"], max_versions=3, partition_by=["key"])
+    for number, rows in enumerate([{"a": 1, "b": 1, None: 1}, {None: 1}, {None: 1, "b": None}]):
+        table.merge(pairs(spark, rows), number, added_to_stored("value"))
+    (merged,) = Path(output_dir).glob("*-merged-*/by_key=*")
+    with unreadable(Path(output_dir).glob(f"{'?' * 12}-[fc]*/{merged.name}/part-*")):
+        assert bag(table.read()) == {("a", 1): 1, ("b", 1): 1, (None, 3): 1}
+    assert bag(table.rows_changed_after(1)) == {("b", 1): 1, (None, 3): 1}
+
+
 def test_appending_twice_adds_each_key_once(spark, output_dir):
     append_once(pairs(spark, {"a": 1}), output_dir, ["key"], partition_by=["value"])
     table = append_once(pairs(spark, {"a": 2, "b": 2}), output_dir, ["key"], partition_by=["value"])
@@ -78,16 +88,7 @@ def test_a_snapshot_reads_back_without_loss(spark, output_dir, header):
     assert bag(store.read(SNAPSHOT)) == bag(written.fillna(""))
 
 
-@pytest.mark.parametrize(
-    "header",
-    [
-        True,
-        pytest.param(
-            False,
-            marks=pytest.mark.xfail(strict=True, reason="read as the file's byte order mark"),
-        ),
-    ],
-)
+@pytest.mark.parametrize("header", [True, False])
 def test_a_zero_width_space_survives_in_the_very_first_field(spark, output_dir, header):
     store = SnapshotStore(spark, output_dir, header)
     written = snapshot_rows(spark, (1, "s", "\ufeffmark", None, "\ufeffmark"))
@@ -113,6 +114,15 @@ def test_writing_a_stamp_again_replaces_only_that_snapshot(spark, output_dir):
     assert store.manifest().count() == 4
 
 
+def test_every_recorded_snapshot_exists_even_without_rows(spark, output_dir):
+    store = SnapshotStore(spark, output_dir)
+    both = snapshot_rows(spark, (1, "s", "x", None, ""), (2, "s", "x", None, ""))
+    store.write_many(both.where("site_id = 1"), both)
+    paths = [row.path for row in store.manifest().collect()]
+    texts = [file.read_text() for path in paths for file in data_files(path)]
+    assert sorted(texts) == ["name,amount,note\n", "name,amount,note\nx,,\n"]
+
+
 def test_each_trigger_is_alerted_once_with_its_summary(spark, awkward_dir, output_dir):
     alert_route(spark, awkward_dir, output_dir=output_dir)
     alerts = records(alert_route(spark, awkward_dir, output_dir=output_dir))
@@ -125,7 +135,8 @@ def test_each_trigger_is_alerted_once_with_its_summary(spark, awkward_dir, outpu
     for alert in alerts:
         run, message = runs[alert["trigger_id"]], json.loads(alert["message"])
         stamp = run["executetime"].replace(" ", "_").replace(":", "-")
-        assert message["results"].pop("s3_path").endswith(f"site_id={run['site_id']}/dt={stamp}")
+        snapshot = message["results"].pop("s3_path")
+        assert f"site_id={run['site_id']}/dt={stamp}" in snapshot and data_files(snapshot)
         assert alert["topic"] == run["status"].lower()
         assert alert["subject"] == f"Comparison: {run['status']}"
         assert message == {

@@ -120,8 +120,6 @@ def csv_snapshot_sink(
     store = SnapshotStore(spark, f"{output_folder(spark, output_dir, 'export')}/snapshots", header)
     stamp = in_utc(run_time).strftime(STAMP_FORMAT)
     comparison = compare_all_sites(tables)
-    store.write_many(
-        comparison.withColumn("dt", F.lit(stamp)),
-        snapshots=tables.read("sites").withColumn("dt", F.lit(stamp)),
-    )
-    return store.read(comparison.drop("site_id").schema, stamp).drop("dt")
+    snapshots = tables.read("sites").withColumn("dt", F.lit(stamp))
+    store.write_many(comparison.withColumn("dt", F.lit(stamp)), snapshots)
+    return store.read(comparison.drop("site_id").schema, snapshots).drop("dt")

@@ -8,9 +8,10 @@ for every period in which it stays the same.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import DateRange, clock_text, stamp_text, with_date_text
-from tieout.functions.logic import fails
-from tieout.functions.numbers import or_zero, sums, total
+from tieout.functions.dates import DateRange, clock_text, stamp_text
+from tieout.functions.logic import fails, first_label
+from tieout.functions.numbers import TOTAL, or_zero, sums, total
+from tieout.operators.compare import FLAG
 from tieout.operators.temporal import compare_over_time, valid_at
 from tieout.plans import rules
 from tieout.plans.comparison import compare_sides
@@ -18,13 +19,21 @@ from tieout.plans.daily_run import run_counts, run_status
 from tieout.plans.feed import FEED_GRAIN, feed_side
 from tieout.plans.lines import Sides
 from tieout.plans.warehouse import DAILY_GRAIN, GROUP, fact_totals
-from tieout.sinks.outbox import Routing, publish_alerts
-from tieout.sinks.parquet import append_once, not_stored, replace_partitions
+from tieout.sinks.parquet import append_once, not_stored, read_table, replace_partitions
 from tieout.sinks.snapshots import SNAPSHOT_KEY, SnapshotStore
 from tieout.sources.tables import Tables
 from tieout.storage import checkpointed, output_folder
 
 SITE_DAY = ["site_id", "date"]
+RUN = ["site_id", "triggered_at"]
+
+_NUMBERS = [*rules.COMPARISON.side_metrics, *rules.COMPARISON.differences]
+_TYPES = {FLAG: "int"} | dict.fromkeys(_NUMBERS, TOTAL)
+SNAPSHOT_SCHEMA = ", ".join(f"{n} {_TYPES.get(n, 'string')}" for n in rules.COMPARISON.columns)
+_SUMMARIES = """
+    trigger_id bigint, site_id bigint, executetime string, start_date_compare string,
+    end_date_compare string, num_records bigint, num_mismatches bigint, is_full_match boolean,
+    status string, error_reason string"""
 
 
 def window_days(runs: DataFrame) -> DataFrame:
@@ -35,18 +44,17 @@ def window_days(runs: DataFrame) -> DataFrame:
 
 
 def covered_dates(runs: DataFrame) -> DateRange | None:
-    """The range that holds all the runs' windows, so that other days need not be read."""
-    first, last = window_days(runs).agg(F.min("date"), F.max("date")).first()
-    return DateRange(first, last) if first else None
+    """The runs' days, beyond which nothing need be read; None without runs."""
+    return DateRange.spanning(window_days(runs))
 
 
-def first_seen(lines: DataFrame, runs: DataFrame) -> DataFrame:
+def first_seen(lines: DataFrame, run_days: DataFrame) -> DataFrame:
     """Add ``valid_from``: the first of its site's runs that sees a line. Unseen lines are dropped.
 
-    A run sees the lines that are dated within its window and had arrived by ``triggered_at``.
+    A run sees the lines that are dated on one of its ``run_days`` and had arrived by its time.
     """
     in_order = Window.partitionBy(*SITE_DAY).orderBy("triggered_at")
-    calendar = window_days(runs).select(
+    calendar = run_days.select(
         *SITE_DAY,
         F.lag("triggered_at").over(in_order).alias("previous_run"),
         F.col("triggered_at").alias("valid_from"),
@@ -58,7 +66,7 @@ def first_seen(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def comparison_periods(sides: Sides, runs: DataFrame) -> DataFrame:
     """The comparison rows of all ``runs``, each once, with ``valid_from`` and ``valid_to``."""
-    seen = sides.transform(lambda lines: first_seen(lines, runs))
+    seen = sides.transform(lambda lines: first_seen(lines, window_days(runs)))
     feed = feed_side(seen.feed, grain=["site_id", *FEED_GRAIN, "valid_from"])
     facts = fact_totals(seen.warehouse, ["site_id", *DAILY_GRAIN, "valid_from"])
     # Warehouse rows that differ only in their raw spelling stay apart after cleanup.
@@ -67,72 +75,70 @@ def comparison_periods(sides: Sides, runs: DataFrame) -> DataFrame:
     return compare_over_time(feed.drop(*uncompared), facts.drop(*uncompared), rules.ALL_SITES)
 
 
-def summarize_triggers(sides: Sides, triggers: DataFrame, sites: DataFrame) -> DataFrame:
-    """One summary per row of ``triggers``; that of a null or unlisted site says ``Error``."""
-    run = ["site_id", "triggered_at"]
-    runs = triggers.select(run).distinct()
-    counts = (
-        comparison_periods(sides, runs)
-        .groupBy(*SITE_DAY, "valid_from", "valid_to")
-        .agg(*run_counts())
-        .join(window_days(runs), SITE_DAY)
-        .where(valid_at(F.col("triggered_at")))
-        .groupBy(run)
-        .agg(*sums("num_records", "num_mismatches"))
+def summaries_of(triggers: DataFrame, sites: DataFrame, results: DataFrame) -> DataFrame:
+    """Each trigger with its site, its run's ``results`` and its summary.
+
+    A run without results compared nothing. A null or unlisted site is an ``Error`` with a reason.
+    """
+    day, can_run = F.col("triggered_at").cast("date"), F.col(GROUP).isNotNull()
+    reasons = [("no_site", F.isnull("site_id")), ("unknown_site", ~can_run)]
+    described = {
+        "executetime": clock_text(F.col("triggered_at")),
+        "start_date_compare": F.date_sub(day, rules.WINDOW_DAYS).cast("string"),
+        "end_date_compare": F.date_sub(day, 1).cast("string"),
+        "num_records": F.when(can_run, or_zero("num_records")),
+        "num_mismatches": F.when(can_run, or_zero("num_mismatches")),
+        "error_reason": first_label(reasons, None),
+    }
+    return (
+        triggers.join(sites, "site_id", "left")
+        .join(results, RUN, "left")
+        .withColumns(described)
+        .withColumns({"is_full_match": F.col("num_mismatches") == 0, "status": run_status()})
     )
-    day = F.col("triggered_at").cast("date")
-    can_run = F.col(GROUP).isNotNull()
-    summaries = triggers.join(sites, "site_id", "left").join(counts, run, "left")
-    return summaries.select(
-        "trigger_id",
-        "site_id",
-        clock_text(F.col("triggered_at")).alias("executetime"),
-        F.date_sub(day, rules.WINDOW_DAYS).cast("string").alias("start_date_compare"),
-        F.date_sub(day, 1).cast("string").alias("end_date_compare"),
-        F.when(can_run, or_zero("num_records")).alias("num_records"),
-        F.when(can_run, or_zero("num_mismatches")).alias("num_mismatches"),
-    ).withColumns({"is_full_match": F.col("num_mismatches") == 0, "status": run_status()})
+
+
+def write_snapshots(store: SnapshotStore, sides: Sides, runs: DataFrame) -> None:
+    """Write each run's comparison as its site's snapshot with the run's ``dt``."""
+    periods = comparison_periods(sides, runs)
+    # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
+    rendered = checkpointed(periods.withColumns({n: F.col(n).cast("string") for n in _NUMBERS}))
+    # Tasks that hold few sites write few, large files.
+    by_site = rendered.repartitionByRange("site_id", "hotelCode", "date")
+    rows = by_site.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
+    store.write_many(rows.select(*SNAPSHOT_KEY, *rules.COMPARISON.columns), runs)
 
 
 def listed_triggers(tables: Tables) -> DataFrame:
-    """The rows of the trigger log whose site is configured, copies included."""
-    return tables.read("run_triggers").join(tables.read("sites"), "site_id", "left_semi")
+    """The distinct rows of the trigger log whose site is configured."""
+    return tables.read("run_triggers").join(tables.read("sites"), "site_id", "semi").distinct()
 
 
 def triggered_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Summarize each call that is not in the run table yet, and return that table."""
+    """Summarize each call that is not in the run table yet, and return that table.
+
+    The stored table also has the ``error_reason`` of a call that could not run.
+    """
     tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'triggers')}/triggered_runs"
+    stored = read_table(spark, path, _SUMMARIES)
     pending = not_stored(tables.read("run_triggers").distinct(), path, ["trigger_id"])
-    sides = Sides.read(tables, covered_dates(pending))
-    summaries = summarize_triggers(sides, pending, tables.read("sites"))
-    return append_once(summaries, path, ["trigger_id"])
-
-
-def alert_route(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    routing: Routing = Routing(),
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Alert once on each call that could run, on the success or the failure topic.
-
-    An alert names the folder in which ``snapshot_backfill`` keeps that run's snapshot.
-    """
-    folder = output_folder(spark, output_dir, "triggers")
-    snapshot = SnapshotStore(spark, f"{folder}/snapshots").location(
-        F.col("site_id"), stamp_text(F.col("executetime"))
-    )
-    summaries = (
-        triggered_runs(spark, data_dir, output_dir=folder)
-        .where(F.col("status") != "Error")
-        .join(Tables(spark, data_dir).read("sites"), "site_id")
-        .withColumn("s3_path", snapshot)
-    )
-    return publish_alerts(summaries, ["trigger_id"], f"{folder}/trigger_outbox", routing)
+    if dates := covered_dates(pending):
+        runs = pending.select(RUN).distinct()
+        counts = (
+            comparison_periods(Sides.read(tables, dates), runs)
+            .groupBy(*SITE_DAY, "valid_from", "valid_to")
+            .agg(*run_counts())
+            .join(window_days(runs), SITE_DAY)
+            .where(valid_at(F.col("triggered_at")))
+            .groupBy(RUN)
+            .agg(*sums("num_records", "num_mismatches"))
+        )
+        summaries = summaries_of(pending, tables.read("sites"), counts)
+        stored = append_once(summaries.select(stored.columns), path, ["trigger_id"])
+    return stored.drop("error_reason")
 
 
 def snapshot_backfill(
@@ -146,41 +152,35 @@ def snapshot_backfill(
         .groupBy("site_id", stamp_text(F.col("triggered_at")).alias("dt"))
         .agg(F.max("triggered_at").alias("triggered_at"))
     )
-    periods = comparison_periods(Sides.read(tables, covered_dates(runs)), runs)
-    columns = rules.COMPARISON.columns
-    # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
-    numbers = [*rules.COMPARISON.side_metrics, *rules.COMPARISON.differences]
-    rendered = checkpointed(periods.withColumns({n: F.col(n).cast("string") for n in numbers}))
-    # Tasks that hold few sites write few, large files.
-    by_site = rendered.repartitionByRange("site_id", "hotelCode", "date")
-    rows = by_site.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
-    store.write_many(rows.select(*SNAPSHOT_KEY, *columns), runs)
-
-    history = store.read(with_date_text(periods.select(columns)).schema)
-    return history.groupBy(*SNAPSHOT_KEY, "date").agg(
-        *run_counts(), total("revenue_diff").alias("revenue_diff")
-    )
-
-
-def refresh_windows(sides: Sides, triggers: DataFrame, path: str) -> DataFrame:
-    """Apply one or many triggers to the standing table at ``path`` and return the table.
-
-    A site's day ends up as its last trigger saw it, so only that one is computed.
-    """
-    last = F.max(F.struct("triggered_at", "trigger_id")).alias("last")
-    owners = window_days(triggers).groupBy(SITE_DAY).agg(last).select(*SITE_DAY, "last.*")
-    seen = sides.transform(
-        lambda lines: lines.join(owners, SITE_DAY).where("arrived_at <= triggered_at")
-    )
-    comparison = compare_sides(seen, by=["site_id", "trigger_id"])
-    return replace_partitions(comparison, path, SITE_DAY, scope=owners)
+    if dates := covered_dates(runs := checkpointed(runs)):
+        write_snapshots(store, Sides.read(tables, dates), runs)
+    by_day = store.read(SNAPSHOT_SCHEMA).groupBy(*SNAPSHOT_KEY, "date")
+    return by_day.agg(*run_counts(), total("revenue_diff").alias("revenue_diff"))
 
 
 def comparison_window_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep a standing comparison in which each run replaces its 30 days and older days freeze."""
-    tables = Tables(spark, data_dir)
-    path = f"{output_folder(spark, output_dir, 'triggers')}/standing_comparison"
-    triggers = listed_triggers(tables)
-    return refresh_windows(Sides.read(tables, covered_dates(triggers)), triggers, path)
+    """Keep a standing comparison in which each run replaces its 30 days and older days freeze.
+
+    A site's day ends up as its last trigger saw it. The applied triggers are recorded, and a call
+    computes and writes only the days whose last trigger is new.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "triggers")
+    path, applied = f"{folder}/standing_comparison", f"{folder}/standing_triggers"
+    new = checkpointed(not_stored(listed_triggers(tables), applied, ["trigger_id"]))
+    owners = checkpointed(
+        window_days(new.unionByName(read_table(spark, applied, new.schema)))
+        .groupBy(SITE_DAY)
+        .agg(F.max(F.struct("triggered_at", "trigger_id")).alias("last"))
+        .select(*SITE_DAY, "last.*")
+        .join(new, "trigger_id", "semi")
+    )
+    if dates := DateRange.spanning(owners):
+        seen = Sides.read(tables, dates).transform(
+            lambda lines: lines.join(owners, SITE_DAY).where("arrived_at <= triggered_at")
+        )
+        replace_partitions(compare_sides(seen, ["site_id", "trigger_id"]), path, SITE_DAY, owners)
+    if not new.isEmpty():
+        append_once(new, applied, ["trigger_id"])
+    return read_table(spark, path, f"site_id bigint, trigger_id bigint, {SNAPSHOT_SCHEMA}")

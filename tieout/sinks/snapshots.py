@@ -33,8 +33,8 @@ class SnapshotStore:
     """The snapshots under ``folder`` and a manifest of where each one is.
 
     A snapshot enters the manifest after its files are committed, and only those in the manifest
-    are read. Null and ``''`` are both written as an empty field. Without a header, a U+FEFF that
-    is a file's very first character reads back as a byte order mark and is lost.
+    are read. Null and ``''`` are both written as an empty field. Without a header all fields are
+    quoted, or a U+FEFF at the start of a file would be taken for a byte order mark.
     """
 
     spark: SparkSession
@@ -64,16 +64,19 @@ class SnapshotStore:
     def write_many(self, rows: DataFrame, snapshots: DataFrame) -> None:
         """Write or replace, in one job, the snapshots that the rows' ``site_id`` and ``dt`` name.
 
-        ``snapshots`` lists them too, including those without rows, which get no folder.
+        ``snapshots`` lists them too, including those without rows, which get only the header.
         """
-        options = self._write_options
+        layout = {"file_format": "csv", "options": self._write_options, "create_empty": True}
         with session_settings(self.spark, _OPEN_FILES):
-            overwrite_partitions(rows, self.folder, SNAPSHOT_KEY, snapshots, "csv", options)
+            overwrite_partitions(rows, self.folder, SNAPSHOT_KEY, snapshots, **layout)
         self._record(snapshots)
 
-    def read(self, schema: StructType, stamp: str | None = None) -> DataFrame:
-        """All finished snapshots, or one run's, as ``site_id``, ``dt`` and the declared columns."""
-        wanted = self.manifest() if stamp is None else self.manifest().where(F.col("dt") == stamp)
+    def read(self, schema: StructType | str, snapshots: DataFrame | None = None) -> DataFrame:
+        """All or the listed finished snapshots: ``site_id``, ``dt`` and the declared columns."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        wanted = self.manifest()
+        if snapshots is not None:
+            wanted = wanted.join(snapshots, list(SNAPSHOT_KEY), "semi")
         finished = partition_names(wanted, SNAPSHOT_KEY)
         existing = storage.find(self.spark, self.folder, "site_id=*/dt=*")
         folders = [f"{self.folder}/{name}" for name in existing if name in finished]
@@ -91,7 +94,7 @@ class SnapshotStore:
     @property
     def _write_options(self) -> dict[str, object]:
         layout = {"header": self.header, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
-        return {**_DIALECT, **layout}
+        return {**_DIALECT, **layout, "quoteAll": not self.header}
 
     def _record(self, snapshots: DataFrame) -> None:
         path = self.location(F.col("site_id"), F.col("dt")).alias("path")
