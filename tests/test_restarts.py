@@ -1,6 +1,7 @@
 """Jobs that keep tables reach the same result in steps, after a stop, and when repeated."""
 
-from datetime import datetime
+import json
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -10,18 +11,22 @@ from tests.awkward import awkward_tables
 from tests.helpers import (
     assert_same_rows,
     data_files,
+    deliver,
     duck,
     expected,
     fact,
     feed_row,
     records,
+    unreadable,
     write_tables,
 )
 from tieout.diagnostics.inputs import feed_validation
-from tieout.plans import history
-from tieout.plans.history import LOAD_BOUNDS, comparison_upsert, comparison_versions
+from tieout.plans import loads
+from tieout.plans.history import comparison_versions
+from tieout.plans.loads import LOAD_BOUNDS, comparison_upsert
 from tieout.plans.responses import response_ingest, response_triage
 from tieout.plans.triggers import comparison_window_refresh, snapshot_backfill, triggered_runs
+from tieout.streaming.totals import stream_feed_dedup
 
 TABLES = awkward_tables()
 TRIGGERS = sorted(
@@ -68,7 +73,7 @@ def test_refreshing_run_by_run_equals_refreshing_at_once(spark, tmp_path, output
 def test_a_stopped_upsert_keeps_its_state_and_continues(
     spark, awkward_dir, tmp_path, output_dir, monkeypatch
 ):
-    apply_load, tables = history.apply_load, []
+    apply_load, tables = loads.apply_load, []
 
     def fail_in_third_load(table, lines, number):
         tables.append(table)
@@ -76,7 +81,7 @@ def test_a_stopped_upsert_keeps_its_state_and_continues(
         apply_load(table, failing if number == 3 else lines, number)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-        patch.setattr(history, "apply_load", fail_in_third_load)
+        patch.setattr(loads, "apply_load", fail_in_third_load)
         comparison_upsert(spark, awkward_dir, output_dir=output_dir)
     stop = LOAD_BOUNDS[1]
     so_far = variant(
@@ -84,8 +89,7 @@ def test_a_stopped_upsert_keeps_its_state_and_continues(
         feed_rows=[row for row in TABLES["feed_rows"] if row["received_at"] < stop],
         property_facts=[row for row in TABLES["property_facts"] if row["loaded_at"] < stop],
     )
-    state = tables[0].read().drop("last_arrival_at")
-    assert_same_rows(state, expected(so_far, "comparison_upsert"))
+    assert_same_rows(tables[0].read(), expected(so_far, "comparison_upsert"))
 
     result = comparison_upsert(spark, awkward_dir, output_dir=output_dir)
     assert_same_rows(result, expected(awkward_dir, "comparison_upsert"))
@@ -94,14 +98,100 @@ def test_a_stopped_upsert_keeps_its_state_and_continues(
     assert data_files(output_dir) == files
 
 
-def test_lines_that_arrive_after_the_last_load_make_a_further_one(spark, tmp_path, output_dir):
+def test_a_line_is_merged_however_old_the_time_that_it_bears(spark, tmp_path, output_dir):
+    line = feed_row("H01", (1, 1, 5), received_at=datetime(2024, 3, 2, 6))
+    tables = deliver(tmp_path / "tables", 0, feed_rows=[line])
+    comparison_upsert(spark, tables, output_dir=output_dir)
+    arrivals = [datetime(2024, 3, 2, 5, 59), datetime(2024, 2, 6)]
+    deliver(tables, 1, property_facts=[fact(1, (1, 1, 5), loaded_at=arrivals[0])])
+    deliver(tables, 2, property_facts=[fact(1, (0, 0, 0), loaded_at=arrivals[1])])
+    table = comparison_upsert(spark, tables, output_dir=output_dir)
+    counts = table.select("feed_lines", "fact_lines", "hasDiff", "first_load", "last_load")
+    assert counts.collect() == [(1, 2, 0, 2, 4)]
+    with pytest.raises(ValueError, match="load_bounds"):
+        comparison_upsert(spark, tables, load_bounds=(), output_dir=output_dir)
+
+
+def test_a_rewritten_file_is_not_counted_twice(spark, tmp_path, output_dir):
     feed = [feed_row("H01", (1, 1, 5))]
-    late_fact = fact(1, (1, 1, 5), loaded_at=datetime(2024, 6, 1))
-    for name, facts in (("before", []), ("after", [late_fact])):
-        tables = write_tables(tmp_path / name, feed_rows=feed, property_facts=facts)
-        table = comparison_upsert(spark, tables, load_bounds=(), output_dir=output_dir)
+    for facts in ([], [fact(1, (1, 1, 5), loaded_at=datetime(2024, 6, 1))]):
+        tables = write_tables(tmp_path / "tables", feed_rows=feed, property_facts=facts)
+        table = comparison_upsert(spark, tables, output_dir=output_dir)
     counts = table.select("feed_lines", "fact_lines", "hasDiff", "first_load", "last_load")
-    assert counts.collect() == [(1, 1, 0, 1, 2)]
+    assert counts.collect() == [(1, 1, 0, 2, 4)]
+
+
+@pytest.mark.parametrize("job", [comparison_upsert, comparison_versions, stream_feed_dedup])
+def test_a_load_of_one_day_reads_no_other_days_files(spark, tmp_path, output_dir, job):
+    feed = [feed_row("H01", (1, 1, 5), day) for day in (5, 6, 7)]
+    calls = [(1, 136, datetime(2024, 2, 20))]
+    tables = deliver(tmp_path / "tables", 0, feed_rows=feed, run_triggers=calls)
+    job(spark, tables, output_dir=output_dir)
+    deliver(tables, 1, feed_rows=feed[1:2])
+    with unreadable(Path(output_dir).rglob("by_date=2024-02-0[57]/part-*")):
+        table = job(spark, tables, output_dir=output_dir)
+    assert_same_rows(table, expected(tables, job.__name__))
+
+
+def test_a_history_takes_runs_and_lines_out_of_order(spark, tmp_path, output_dir):
+    def line(day, revenue):
+        return feed_row("H01", (0, 0, revenue), received_at=datetime(2024, 2, day))
+
+    def call(day):
+        return day, 136, datetime(2024, 2, day, 6)
+
+    def versions(number, **news):
+        tables = deliver(tmp_path / "tables", number, **news)
+        rows = records(comparison_versions(spark, tables, output_dir=output_dir))
+        ends = {row["version_no"]: row["valid_to"] and row["valid_to"].day for row in rows}
+        return sorted((r["valid_from"].day, ends[r["version_no"]], r["revenue_diff"]) for r in rows)
+
+    feed = [line(day, 1) for day in (20, 21, 22)]
+    assert versions(0, feed_rows=feed, run_triggers=[call(20), call(22)]) == [
+        (20, 22, 1),
+        (22, None, 3),
+    ]
+    assert versions(1, run_triggers=[call(21)]) == [(20, 21, 1), (21, 22, 2), (22, None, 3)]
+    assert versions(2, feed_rows=[line(21, -1)]) == [(20, 22, 1), (22, None, 2)]
+
+
+def test_a_new_trigger_leaves_frozen_days_alone(spark, tmp_path, output_dir):
+    calls = [(1, 136, datetime(2024, 2, 10)), (2, 136, datetime(2024, 4, 10))]
+    february = [feed_row("H01", (1, 1, 5))]
+    tables = write_tables(tmp_path / "tables", feed_rows=february, run_triggers=calls[:1])
+    comparison_window_refresh(spark, tables, output_dir=output_dir)
+    frozen = data_files(f"{output_dir}/standing_comparison")
+
+    # The log grows, also by a call that an applied one overrides, and February's rows expire.
+    april = [feed_row("H02", (1, 1, 7), report_date="2024-04-01")]
+    write_tables(tables, feed_rows=april, run_triggers=[*calls, (3, 136, datetime(2024, 2, 8))])
+    table = comparison_window_refresh(spark, tables, output_dir=output_dir)
+    assert sorted(table.select("trigger_id", "hotelCode").collect()) == [(1, "H01"), (2, "H02")]
+    assert frozen <= data_files(output_dir)
+
+
+@pytest.mark.parametrize("job", [triggered_runs, snapshot_backfill, comparison_window_refresh])
+def test_a_poll_without_news_opens_no_source_and_writes_nothing(spark, tmp_path, output_dir, job):
+    feed, calls = [feed_row("H01", (1, 1, 5))], [(1, 136, datetime(2024, 2, 10))]
+    tables = write_tables(tmp_path / "tables", feed_rows=feed, run_triggers=calls)
+    first, files = job(spark, tables, output_dir=output_dir).toArrow(), data_files(output_dir)
+    Path(tables, "feed_rows.parquet").unlink()
+    assert_same_rows(job(spark, tables, output_dir=output_dir), first)
+    assert data_files(output_dir) == files
+
+
+def test_a_landed_response_is_not_decoded_again(spark, tmp_path, output_dir):
+    def response(number, rows):
+        day, body = date(2024, 2, number), json.dumps({"headers": ["profit"], "data": rows})
+        return number, 1, day, day, datetime(2024, 3, 1), 200, body
+
+    # If the first body were read again, its made-up second row would be landed too.
+    for responses in ([response(1, [[1]])], [response(1, [[1], [9]]), response(2, [[2]])]):
+        tables = write_tables(
+            tmp_path / "tables", report_requests=[(1, 136, "hpa")], report_responses=responses
+        )
+        lines = response_ingest(spark, tables, output_dir=output_dir)
+    assert sorted(row["profit"] for row in records(lines)) == ["1", "2"]
 
 
 def test_responses_can_be_loaded_in_parts_and_again(spark, awkward_dir, tmp_path, output_dir):

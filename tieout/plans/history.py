@@ -1,8 +1,6 @@
-"""How each key's comparison develops from load to load and from run to run."""
+"""How each key's comparison develops from run to run."""
 
-from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,15 +12,15 @@ from tieout.functions.numbers import TOTAL, total
 from tieout.operators.compare import FLAG, is_mismatch
 from tieout.operators.temporal import running_totals, valid_at
 from tieout.plans import rules
-from tieout.plans.lines import cleaned_lines, compare_by_key, signed
+from tieout.plans.lines import cleaned_lines, cleaned_lines_of, compare_by_key, signed
 from tieout.plans.rules import BY_KEY, KEY
-from tieout.plans.triggers import SITE_DAY, covered_dates, first_seen, window_days
-from tieout.sinks.versioned import VersionedTable, added_to_stored
+from tieout.plans.triggers import RUN, SITE_DAY, first_seen, listed_triggers, window_days
+from tieout.sinks.parquet import append_once, not_stored, read_table
+from tieout.sinks.versioned import VersionedTable
+from tieout.sources.deliveries import DeliveryLog
 from tieout.sources.tables import Tables
 from tieout.storage import checkpointed, output_folder
 
-LOAD_BOUNDS = (datetime(2024, 2, 1), datetime(2024, 2, 15), datetime(2024, 3, 1))
-
 _FIGURES = [*BY_KEY.side_metrics, *BY_KEY.differences]
 _VERSIONS = f"""
     site_id bigint, hotelCode string, date date, channelName string, subChannelName string,
@@ -30,44 +28,6 @@ _VERSIONS = f"""
     {", ".join(f"{name} {TOTAL}" for name in _FIGURES)}, {FLAG} int"""
 
 
-def comparison_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    load_bounds: Sequence[datetime] = LOAD_BOUNDS,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Merge each load of newly arrived lines into a stored comparison, and return that table.
-
-    ``load_bounds`` cut the arrival times of a table's first loads. A load is applied once and
-    atomically, so a restart continues with the first unfinished one. Once all are in, each call
-    makes one further load of the lines that arrived after the newest stored one.
-    """
-    lines = cleaned_lines(spark, data_dir)
-    path = f"{output_folder(spark, output_dir, 'loads')}/loaded_comparison"
-    table = VersionedTable(spark, path, _compare_load(lines, 0).schema, KEY)
-    arrived, last_load = F.col("arrived_at"), table.last_version()
-    if last_load <= len(load_bounds):
-        for number, (since, until) in enumerate(pairwise([None, *load_bounds, None]), start=1):
-            load = lines.where(arrived >= moment(since)) if since else lines
-            apply_load(table, load.where(arrived < moment(until)) if until else load, number)
-    else:
-        (newest,) = table.read().agg(F.max("last_arrival_at")).first()
-        load = lines.where(arrived > moment(newest)) if newest else lines
-        if not load.isEmpty():
-            apply_load(table, load, last_load + 1)
-    return table.read().drop("last_arrival_at")
-
-
-def apply_load(table: VersionedTable, lines: DataFrame, number: int) -> None:
-    """Insert the load's new keys and update those it touches, unless it was applied before."""
-    updates = added_to_stored("feed_lines", "fact_lines", *_FIGURES)
-    updates[FLAG] = BY_KEY.flag(updates[name] for name in BY_KEY.differences)
-    updates["first_load"] = F.coalesce("stored.first_load", "first_load")
-    updates["last_arrival_at"] = F.greatest("stored.last_arrival_at", "last_arrival_at")
-    table.merge(_compare_load(lines, number), number, updates)
-
-
 def snapshot_delta(
     spark: SparkSession,
     data_dir: str,
@@ -108,10 +68,11 @@ def snapshot_delta(
 
 def mismatch_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each mismatch across runs: how long it stood, and whether it healed or aged out."""
-    runs = _site_runs(spark, data_dir)
+    tables = Tables(spark, data_dir)
+    runs = _site_runs(tables)
     next_run = F.lead("triggered_at").over(Window.partitionBy("site_id").orderBy("triggered_at"))
     lifetimes = (
-        _key_periods(spark, data_dir, runs)
+        _key_periods(tables, window_days(runs))
         .where(is_mismatch())
         .join(window_days(runs.withColumn("next_run", next_run)), SITE_DAY)
         .where(valid_at(F.col("triggered_at")))
@@ -134,57 +95,61 @@ def comparison_versions(
 ) -> DataFrame:
     """Compact all runs into a history that stores a key again only when its figures change.
 
-    A new run closes the versions whose figures it changes and opens new ones. The history only
-    moves forward: runs that are not later than their site's newest version are skipped.
+    A new run closes the versions whose figures it changes and opens new ones. The runs and source
+    files that the history reflects are recorded. A site's day is rebuilt from the earliest run or
+    line that is new to it, so either may come out of order; earlier versions stay as they are.
     """
-    path = f"{output_folder(spark, output_dir, 'versions')}/comparison_history"
-    table = VersionedTable(spark, path, StructType.fromDDL(_VERSIONS), [*KEY, "version_no"])
-    stored = table.read()
-    newest = stored.groupBy("site_id").agg(F.max("valid_from").alias("newest"))
-    runs = checkpointed(
-        _site_runs(spark, data_dir)
-        .join(newest, "site_id", "left")
-        .where(fails(F.col("triggered_at") <= F.col("newest")))
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "versions")
+    path, schema = f"{folder}/comparison_history", StructType.fromDDL(_VERSIONS)
+    table = VersionedTable(spark, path, schema, [*KEY, "version_no"], partition_by=["date"])
+    log, applied = DeliveryLog(tables, f"{folder}/history_files"), f"{folder}/history_runs"
+    files = log.new_files()
+    new_runs = checkpointed(not_stored(_site_runs(tables), applied, RUN))
+
+    news = window_days(new_runs).select(*SITE_DAY, F.col("triggered_at").alias("since"))
+    if table.last_version() >= 0:
+        news = news.union(cleaned_lines_of(log.open(files)).select(*SITE_DAY, "arrived_at"))
+    run_days = checkpointed(
+        window_days(new_runs.unionByName(read_table(spark, applied, new_runs.schema)))
+        .join(news.groupBy(SITE_DAY).agg(F.min("since").alias("since")), SITE_DAY)
+        .where("triggered_at >= since")
     )
-    still_open = stored.where("valid_to IS NULL").join(window_days(runs), SITE_DAY, "left_semi")
-    periods = _key_periods(spark, data_dir, runs).unionByName(still_open, allowMissingColumns=True)
-    table.upsert(_number_versions(periods), table.last_version() + 1)
+    if not run_days.isEmpty():
+        _rebuild_days(table, tables, run_days)
+    if not new_runs.isEmpty():
+        append_once(new_runs, applied, RUN)
+    if not files.isEmpty():
+        log.record(files)
     return table.read()
 
 
-def _key_periods(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
+def _rebuild_days(table: VersionedTable, tables: Tables, run_days: DataFrame) -> None:
+    """Follow the versions from before each day's ``since`` with those that its runs give now."""
+    starts = run_days.select(*SITE_DAY, "since").distinct()
+    days = starts.select(SITE_DAY)
+    periods = _key_periods(tables, run_days)
+    earlier = table.rows_matching(days).join(starts, SITE_DAY).where("valid_from < since")
+    versions = _number_versions(periods.union(earlier.select(periods.columns)))
+    table.revise(days, versions, table.last_version() + 1)
+
+
+def _key_periods(tables: Tables, run_days: DataFrame) -> DataFrame:
     """Each key's figures from every run that sees new lines of it until the next such run."""
-    lines = cleaned_lines(spark, data_dir, dates=covered_dates(runs))
-    changes = compare_by_key(first_seen(lines, runs), spec=BY_KEY.per("valid_from"))
+    lines = cleaned_lines_of(tables, DateRange.spanning(run_days))
+    changes = compare_by_key(first_seen(lines, run_days), spec=BY_KEY.per("valid_from"))
     periods = running_totals(changes, KEY, _FIGURES)
     return periods.select(*KEY, "valid_from", "valid_to", *_FIGURES, BY_KEY.flag())
 
 
 def _number_versions(periods: DataFrame) -> DataFrame:
-    """The versions to write. Periods that have a ``version_no`` are the stored, open ones."""
+    """Let a period whose figures repeat those before it continue that version."""
     history = Window.partitionBy(*KEY).orderBy("valid_from")
     repeats = all_of(F.col(name) == F.lag(name).over(history) for name in BY_KEY.side_metrics)
-    first_number = F.coalesce(F.first("version_no").over(history), F.lit(1))
-    versions = (
-        periods.withColumn("is_change", fails(repeats))
-        .where("is_change")
-        .select(
-            *KEY,
-            (first_number + F.row_number().over(history) - 1).alias("version_no"),
-            "valid_from",
-            F.lead("valid_from").over(history).alias("valid_to"),
-            *_FIGURES,
-            FLAG,
-            F.isnull("version_no").alias("is_new"),
-        )
+    changes = periods.withColumn("is_change", fails(repeats)).where("is_change")
+    return changes.withColumns(
+        {"version_no": F.row_number().over(history), "valid_to": F.lead("valid_from").over(history)}
     )
-    return versions.where("is_new OR valid_to IS NOT NULL").drop("is_new")
-
-
-def _compare_load(lines: DataFrame, number: int) -> DataFrame:
-    loads = {"first_load": F.lit(number), "last_load": F.lit(number)}
-    return compare_by_key(lines, F.max("arrived_at").alias("last_arrival_at")).withColumns(loads)
 
 
-def _site_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read("run_triggers").select("site_id", "triggered_at").distinct()
+def _site_runs(tables: Tables) -> DataFrame:
+    return listed_triggers(tables).select(RUN).distinct()
