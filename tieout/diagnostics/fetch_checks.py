@@ -1,70 +1,25 @@
 """Checks on what was fetched from the reporting API: lost days, drifting answers, stray rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import is_day
 from tieout.functions.logic import first_label
 from tieout.functions.numbers import parse_number, total
-from tieout.plans.responses import FETCH_WINDOW
+from tieout.plans.fetch_planning import coverage_faults
+from tieout.plans.responses import FETCH_WINDOW, distinct_responses, latest_answers
 from tieout.plans.stored_requests import verdict
 from tieout.sources.envelopes import data_records, data_rows, is_usable, open_envelopes
 from tieout.sources.tables import Tables
+from tieout.storage import checkpointed
 
 
 def fetch_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days of each valid request that no answer covers, or that several windows do.
-
-    The cover changes only at the ends of windows, so those are swept and no day is listed.
-    """
+    """Find the days of each valid request that no answer covers, or that several windows do."""
     tables = Tables(spark, data_dir)
     requests = tables.read("report_requests").where(verdict() == "ok")
     opened = open_envelopes(tables.read("report_responses"), with_data=False)
-    answered = opened.where(is_usable()).select(FETCH_WINDOW).distinct()
-
-    in_order = Window.partitionBy("request_id").orderBy("day")
-    cover = F.sum("step").over(in_order)
-    changes = (
-        _cover_steps(requests, answered)
-        .withColumn("cover", F.when(F.col("day") < F.col("beyond"), cover))
-        .withColumn("kind", F.when(F.col("cover") == 0, "gap").when(F.col("cover") > 1, "overlap"))
-        .withColumn("continues", F.col("kind").eqNullSafe(F.lag("kind").over(in_order)))
-        .where(~F.col("continues"))
-        .withColumn("next_change", F.lead("day").over(in_order))
-    )
-    return changes.where(F.col("kind").isNotNull()).select(
-        "request_id",
-        F.col("day").alias("first_day"),
-        F.date_sub("next_change", 1).alias("last_day"),
-        "kind",
-        F.datediff("next_change", "day").alias("num_days"),
-    )
-
-
-def _cover_steps(requests: DataFrame, answered: DataFrame) -> DataFrame:
-    """By how much each request's cover changes on a ``day``, from its first to the one beyond."""
-    ranges = requests.select(
-        "request_id",
-        F.col("start_date").try_cast("date").alias("first"),
-        F.date_add(F.col("end_date").try_cast("date"), 1).alias("beyond"),
-    )
-    opens = F.greatest("window_start", "first")
-    closes = F.least(F.date_add("window_end", 1), "beyond")
-    covers = F.col("window_start").isNotNull() & (opens < closes)
-    steps = [
-        (F.col("first"), 0),
-        (F.when(covers, opens), 1),
-        (F.when(covers, closes), -1),
-        (F.col("beyond"), 0),
-    ]
-    events = F.array([F.struct(day.alias("day"), F.lit(step).alias("step")) for day, step in steps])
-    return (
-        ranges.join(answered, "request_id", "left")
-        .select("request_id", "beyond", F.inline(events))
-        .where(F.col("day").isNotNull())
-        .groupBy("request_id", "beyond", "day")
-        .agg(F.sum("step").alias("step"))
-    )
+    return coverage_faults(requests, opened.where(is_usable()).select(FETCH_WINDOW).distinct())
 
 
 def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +66,15 @@ def refetch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find answers with rows dated outside their window, which a neighbouring window repeats.
 
-    One row per response and ``problem``: ``bad_date``, ``before_window`` or ``after_window``.
+    Only the answers that ``response_ingest`` would load count. One row per response and
+    ``problem``: ``bad_date``, ``before_window`` or ``after_window``.
     """
-    opened = open_envelopes(Tables(spark, data_dir).read("report_responses").distinct())
+    tables = Tables(spark, data_dir)
+    responses = tables.read("report_responses")
+    kept = latest_answers(open_envelopes(responses, with_data=False).where(is_usable()))
+    asked = kept.join(tables.read("report_requests"), "request_id", "semi").select("response_id")
+    loaded = distinct_responses(responses).join(checkpointed(asked), "response_id", "semi")
+    opened = open_envelopes(loaded)
     dated = opened.where(F.array_contains("headers", "report_date"))
     text = F.col("report_date")
     problems = [

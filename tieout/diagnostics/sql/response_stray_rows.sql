@@ -1,4 +1,4 @@
--- uses: envelope_decode
+-- uses: envelope_decode, kept_responses
 SELECT response_id, request_id, window_start, window_end,
     CASE
         WHEN (regexp_full_match(d.cell, '\d{4}-\d\d-\d\d')
@@ -11,6 +11,7 @@ SELECT response_id, request_id, window_start, window_end,
         regexp_full_match(p.cell, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')), 0) AS profit
 FROM (SELECT * FROM envelope_decode WHERE header = 'report_date') d
 LEFT JOIN (SELECT * FROM envelope_decode WHERE header = 'profit') p USING (response_id, row_no)
-JOIN parsed_responses USING (response_id)
+JOIN kept_responses USING (response_id)
+JOIN report_requests USING (request_id)
 WHERE problem IS NOT NULL
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Cut a date range into fetch windows that each hold about a target number of feed rows."""
+"""Cut a date range into fetch windows of about a target size, and find what windows leave out."""
 
 from collections.abc import Sequence
 
@@ -71,6 +71,56 @@ def adaptive_date_windows(
     return _numbered(counts.select(*_PLAN, F.inline(windows)), dates)
 
 
+def coverage_faults(requests: DataFrame, answered: DataFrame) -> DataFrame:
+    """Each request's runs of days that no ``answered`` window covers (``gap``) or several do.
+
+    The cover changes only at the ends of windows, so those are swept and no day is listed.
+    """
+    in_order = Window.partitionBy("request_id").orderBy("day")
+    cover = F.sum("step").over(in_order)
+    changes = (
+        _cover_steps(requests, answered)
+        .withColumn("cover", F.when(F.col("day") < F.col("beyond"), cover))
+        .withColumn("kind", F.when(F.col("cover") == 0, "gap").when(F.col("cover") > 1, "overlap"))
+        .withColumn("continues", F.col("kind").eqNullSafe(F.lag("kind").over(in_order)))
+        .where(~F.col("continues"))
+        .withColumn("next_change", F.lead("day").over(in_order))
+    )
+    return changes.where(F.col("kind").isNotNull()).select(
+        "request_id",
+        F.col("day").alias("first_day"),
+        F.date_sub("next_change", 1).alias("last_day"),
+        "kind",
+        F.datediff("next_change", "day").alias("num_days"),
+    )
+
+
+def _cover_steps(requests: DataFrame, answered: DataFrame) -> DataFrame:
+    """By how much each request's cover changes on a ``day``, from its first to the one beyond."""
+    ranges = requests.select(
+        "request_id",
+        F.col("start_date").try_cast("date").alias("first"),
+        F.date_add(F.col("end_date").try_cast("date"), 1).alias("beyond"),
+    )
+    opens = F.greatest("window_start", "first")
+    closes = F.least(F.date_add("window_end", 1), "beyond")
+    covers = F.col("window_start").isNotNull() & (opens < closes)
+    steps = [
+        (F.col("first"), 0),
+        (F.when(covers, opens), 1),
+        (F.when(covers, closes), -1),
+        (F.col("beyond"), 0),
+    ]
+    events = F.array([F.struct(day.alias("day"), F.lit(step).alias("step")) for day, step in steps])
+    return (
+        ranges.join(answered, "request_id", "left")
+        .select("request_id", "beyond", F.inline(events))
+        .where(F.col("day").isNotNull())
+        .groupBy("request_id", "beyond", "day")
+        .agg(F.sum("step").alias("step"))
+    )
+
+
 def _daily_counts(feed_rows: DataFrame, dates: DateRange, targets: Sequence[int]) -> DataFrame:
     """One row per plan with ``counts``, the number of feed rows on each day of the range."""
     text = F.col("report_date")

@@ -9,7 +9,7 @@ from tieout.plans.comparison import compare_sides
 from tieout.plans.feed import typed_lines
 from tieout.plans.lines import Sides
 from tieout.plans.warehouse import Star, fact_lines
-from tieout.sinks.parquet import append_once, not_stored
+from tieout.sinks.parquet import append_once, not_stored, read_table
 from tieout.sources.envelopes import data_rows, is_usable, last_position, open_envelopes
 from tieout.sources.report_model import FIELDS, TO_CALLER, translate
 from tieout.sources.tables import Tables
@@ -17,6 +17,9 @@ from tieout.storage import checkpointed, exists, output_folder
 
 FETCH_WINDOW = ["request_id", "window_start", "window_end"]
 LINE_FIELDS = (*rules.FEED_DIMENSIONS, *FIELDS)
+_LINES = f"""
+    response_id bigint, row_no int, request_id bigint, site_id bigint, publisher string,
+    {", ".join(f"{name} string" for name in LINE_FIELDS)}"""
 
 
 def triage(responses: DataFrame, folder: str) -> DataFrame:
@@ -31,6 +34,8 @@ def triage(responses: DataFrame, folder: str) -> DataFrame:
         .select(*responses.columns, "status", "num_rows")
         .distinct()
     )
+    if fresh.isEmpty():
+        return read_table(fresh.sparkSession, path, fresh.drop("body").schema)
     quarantine(fresh.where(~is_usable()), F.col("status"), folder)
     return append_once(fresh.drop("body"), path, ["response_id"])
 
@@ -53,7 +58,7 @@ def response_triage(
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode responses of any shape into one row per cell, named by the response's own headers."""
-    opened = open_envelopes(Tables(spark, data_dir).read("report_responses").distinct())
+    opened = open_envelopes(distinct_responses(Tables(spark, data_dir).read("report_responses")))
     names = F.array_distinct("headers")
     positions = F.transform(names, lambda name: last_position(F.col("headers"), name))
     return (
@@ -93,29 +98,51 @@ def response_ingest(
     same responses again adds nothing. The lines of an answer that a later load supersedes stay
     in the landing table but are no longer returned.
     """
-    tables = Tables(spark, data_dir)
-    folder = output_folder(spark, output_dir, "responses")
+    return land_responses(Tables(spark, data_dir), output_folder(spark, output_dir, "responses"))[0]
+
+
+def land_responses(tables: Tables, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of ``response_ingest``, and the ``latest_answers`` that they come from.
+
+    Of the answers, only those that are not fully landed yet are decoded.
+    """
     responses = tables.read("report_responses")
     requests = tables.read("report_requests").select("request_id", "site_id", "publisher")
-    statuses = triage(responses, folder)
-    answers = statuses.where(is_usable())
+    answers = triage(responses, folder).where(is_usable())
 
     # Stored so that Spark knows how few they are before it decides whether to shuffle the bodies.
-    unasked = checkpointed(answers.join(requests, "request_id", "left_anti").select("response_id"))
-    strays = responses.join(unasked, "response_id", "left_semi").distinct()
-    quarantine(strays, F.lit("unknown_request"), folder)
-
-    latest = F.max(F.struct("fetched_at", "response_id"))["response_id"].alias("response_id")
-    kept = answers.groupBy(FETCH_WINDOW).agg(latest).join(requests, "request_id")
-    bodies = responses.select("response_id", "http_status", "body").dropDuplicates(["response_id"])
-    landing = f"{folder}/response_lines"
-    is_first_load = not exists(spark, landing)
-    renamed = F.transform("headers", lambda name: translate(name, F.col("publisher"), TO_CALLER))
-    opened = open_envelopes(bodies.join(kept, "response_id")).withColumn("headers", renamed)
-    lines = data_rows(opened, LINE_FIELDS, "response_id", *requests.columns)
-    lines = lines.select("response_id", "row_no", *requests.columns, *LINE_FIELDS)
-    landed = append_once(lines, landing, ["response_id", "row_no"])
-    return landed if is_first_load else landed.join(kept, "response_id", "left_semi")
+    unasked = answers.join(requests, "request_id", "left_anti").select("response_id")
+    unasked = checkpointed(not_stored(unasked, f"{folder}/response_quarantine", ["response_id"]))
+    if not unasked.isEmpty():
+        strays = responses.join(unasked, "response_id", "left_semi").distinct()
+        quarantine(strays, F.lit("unknown_request"), folder)
+
+    kept = latest_answers(answers).join(requests, "request_id")
+    landing, finished = f"{folder}/response_lines", f"{folder}/landed_responses"
+    is_first_load = not exists(tables.spark, landing)
+    due = not_stored(kept.select("response_id", *requests.columns), finished, ["response_id"])
+    if not (due := checkpointed(due)).isEmpty():
+        bodies = distinct_responses(responses.select("response_id", "http_status", "body"))
+        names = F.transform("headers", lambda name: translate(name, F.col("publisher"), TO_CALLER))
+        opened = open_envelopes(bodies.join(due, "response_id")).withColumn("headers", names)
+        lines = data_rows(opened, LINE_FIELDS, *due.columns)
+        append_once(lines, landing, ["response_id", "row_no"])
+        append_once(due.select("response_id"), finished, ["response_id"])
+    landed = read_table(tables.spark, landing, _LINES)
+    return landed if is_first_load else landed.join(kept, "response_id", "left_semi"), kept
+
+
+def latest_answers(answers: DataFrame) -> DataFrame:
+    """Per window, ``fetched_at`` and ``response_id`` of the latest of these usable responses."""
+    latest = F.max(F.struct("fetched_at", "response_id")).alias("latest")
+    return answers.groupBy(FETCH_WINDOW).agg(latest).select(*FETCH_WINDOW, "latest.*")
+
+
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each response once. Repeats are found from the ids, and only their bodies are shuffled."""
+    repeated = checkpointed(responses.groupBy("response_id").count().where("count > 1"))
+    once, copies = (responses.join(repeated, "response_id", how) for how in ("anti", "semi"))
+    return once.union(copies.dropDuplicates(["response_id"]))
 
 
 def reconcile_from_responses(

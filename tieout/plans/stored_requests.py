@@ -18,6 +18,7 @@ from tieout.sources.report_model import (
     translate,
 )
 from tieout.sources.tables import Tables
+from tieout.storage import checkpointed
 
 _TARGET = ["site_id", "publisher"]
 
@@ -97,7 +98,8 @@ def _answer(questions: DataFrame, totals: DataFrame) -> DataFrame:
     by_hotel = questions.withColumn("hotel", F.explode(hotels)).drop("hotel_id_allowed")
     # The shuffle lets Spark measure the exploded rows before it decides whether to broadcast them.
     by_hotel = by_hotel.hint("rebalance")
-    whole_site = questions.where(hotels.isNull()).drop("hotel_id_allowed")
+    # Stored, the few whole-site questions are known to be small enough to meet totals in place.
+    whole_site = checkpointed(questions.where(hotels.isNull()).drop("hotel_id_allowed"))
     # Plain equality would push a null check into one branch, and the totals would be built twice.
     of_hotel = totals.join(by_hotel, _TARGET).where("hotel_id <=> hotel").drop("hotel")
     candidates = of_hotel.unionByName(totals.join(whole_site, _TARGET))
