@@ -1,18 +1,33 @@
 import base64
 import json
+import re
 import uuid
 from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 from unittest.mock import MagicMock, Mock
 from urllib.error import HTTPError
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tests.helpers import assert_same_rows, bag, expected, records
+from tests.helpers import assert_same_rows, bag, duck, expected, fact, records, write_tables
 from tieout.functions.dates import DateRange
-from tieout.plans.reports import HISTORY_REPORT, WindowsFailed, fetch_windows, report_scan
+from tieout.plans.fetch_planning import volume_date_windows
+from tieout.plans.reports import (
+    HISTORY_REPORT,
+    WindowsFailed,
+    fetch_plan,
+    fetch_windows,
+    planned_report_fetch,
+    report_scan,
+)
+from tieout.plans.serving import serve_calls
 from tieout.plans.warehouse import warehouse_sql_scan
 from tieout.sources.envelopes import open_envelopes
+from tieout.sources.exact_json import parse, plain_number
 from tieout.sources.report_model import Filter, Report
 from tieout.sources.report_source import (
     ApiSettings,
@@ -144,6 +159,36 @@ def test_a_restarted_batch_fetches_only_its_failed_window(spark, awkward_dir, ou
     rows = fetch_windows(spark, source, HISTORY_REPORT, windows, output_dir)
     source.read.assert_called_once_with(replace(HISTORY_REPORT, dates=windows[1]))
     assert_same_rows(rows, expected(awkward_dir, "report_scan_batched"))
+    with pytest.raises(ValueError, match="another report"):
+        fetch_windows(spark, source, replace(HISTORY_REPORT, site_id=141), windows, output_dir)
+
+
+def test_a_plan_is_fetched_from_the_api_and_only_its_failures_again(spark, tmp_path, output_dir):
+    answer, is_mended = fake_api(tmp_path), tmp_path / "mended"
+
+    def transport(url, headers, body):
+        reply = answer(url, headers, body)
+        return (403, None) if url.endswith("/8/trivago") and not is_mended.exists() else reply
+
+    targets = [(7, "hpa", 1), (7, "hpa", 3), (8, "trivago", 2)]
+    plan = spark.createDataFrame(
+        [(site, name, date(2024, 2, day), date(2024, 2, day)) for site, name, day in targets],
+        "site_id bigint, publisher string, window_start date, window_end date",
+    )
+    source = ApiSource(spark, API, transport=transport)
+    with pytest.raises(WindowsFailed, match="site 8, trivago, 2024-02-02 .*HTTP status 403"):
+        fetch_plan(source, REPORT, plan, output_dir)
+    is_mended.touch()
+    for _ in range(2):
+        rows = fetch_plan(source, REPORT, plan, output_dir)
+    assert sorted(rows.select("site_id", "placement").collect()) == [(7, "map"), (8, "map")]
+    assert sorted(call.name[8:10] for call in tmp_path.glob("2024*")) == ["01", "02", "02", "03"]
+
+
+def test_any_plan_gives_the_rows_of_one_unbatched_report(spark, awkward_dir):
+    window = ["window_no", "window_start", "window_end"]
+    rows = planned_report_fetch(spark, awkward_dir, plan=volume_date_windows).drop(*window)
+    assert_same_rows(rows, expected(awkward_dir, "planned_report_fetch").drop(window))
 
 
 def test_cells_lose_no_digit(spark):
@@ -161,10 +206,40 @@ def test_cells_lose_no_digit(spark):
         "null": None,
         '[1.5, {"z": "é", "a": null}]': '[1.5,{"z":"é","a":null}]',
     }
-    body = f'{{"headers": [], "data": [[{", ".join(cells)}]]}}'
+    body = f'{{"headers": {json.dumps(list(cells))}, "data": [[{", ".join(cells)}]]}}'
     assert decode(spark, body)[body]["data"] == [list(cells.values())]
 
 
+def test_no_number_and_no_nesting_makes_a_valid_response_unusable(spark):
+    deep = "[" * 50_000 + '{"a":1.5,"b":["]"]}' + "]" * 50_000
+    cells = {
+        "0e100001": "0",
+        "1e100001": "1" + "0" * 100_001,
+        "1e999999999": "1e999999999",
+        f"7, 1e{'9' * 5000}, {deep}": "7",
+        "[" * 1200 + "]" * 1200: "[" * 1200 + "]" * 1200,
+        deep: deep,
+    }
+    bodies = [f'{{"unread": 1e99999999, "headers": ["a"], "data": [[{c}]]}}' for c in cells]
+    decoded = decode(spark, *bodies)
+    assert [decoded[body]["status"] for body in bodies] == ["ok"] * len(bodies)
+    assert [decoded[body]["data"] for body in bodies] == [[[cell]] for cell in cells.values()]
+
+
+@given(st.from_regex(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?", fullmatch=True))
+def test_a_plain_number_has_the_same_value_and_no_needless_digit(literal):
+    plain = plain_number(literal)
+    assert Decimal(plain) == Decimal(literal)
+    assert re.fullmatch(r"(?!-0$)-?(0|[1-9]\d*)(\.\d*[1-9])?", plain)
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("core", ["NaN", "[],NaN", "1,", "[1}", "[", "]", '"', "[][]", "-[]"])
+def test_damage_is_found_at_any_depth(core):
+    with pytest.raises(ValueError):
+        parse("[" * 50_000 + core + "]" * 50_000)
+
+
 def test_only_strict_json_is_accepted(spark):
     # The damaged bodies are made up for the test.
     wanted = {
@@ -172,29 +247,45 @@ def test_only_strict_json_is_accepted(spark):
         '{"headers": ["a"], "data": [["\\ud800"]]}': "ok",
         '{"headers": ["a"], "data": [[NaN]]}': "malformed",
         '{"headers": ["a"], "data": [[1],]}': "malformed",
-        '{"headers": ["a"], "data": [[1e999999999]]}': "malformed",
         "{'headers': ['a'], 'data': []}": "malformed",
         "[" * 100_000: "malformed",
     }
     assert {body: row["status"] for body, row in decode(spark, *wanted).items()} == wanted
 
 
-def test_a_database_is_read_in_parts_and_gives_the_same_extract(spark, awkward_dir):
-    seen = {}
+def fake_database(spark, folder, seen):
+    """A session whose JDBC reader runs its relation in DuckDB, and notes options and row counts."""
 
     def options(**chosen):
-        table = chosen["dbtable"].removeprefix("star.")
-        seen[table] = chosen
-        return Mock(load=lambda: Tables(spark, awkward_dir).read(table))
+        rows = duck(folder, f"FROM {chosen['dbtable'].replace('star.', '')}")
+        seen[chosen["dbtable"].split()[-1]] = {**chosen, "rows": len(rows)}
+        schema = from_arrow_schema(rows.schema, prefer_timestamp_ntz=True)
+        return Mock(load=lambda: spark.createDataFrame(rows, schema))
 
     session = Mock()
     session.read.format("jdbc").options = options
-    database = DatabaseWarehouse(session, DATABASE, REPORT.dates, 3, {"hotels": "star.hotels"})
+    return session
+
+
+def test_a_database_is_read_in_parts_and_gives_the_same_extract(spark, awkward_dir):
+    seen = {}
+    session = fake_database(spark, awkward_dir, seen)
+    database = DatabaseWarehouse(session, DATABASE, None, 3, {"hotels": "star.hotels"})
     extract = warehouse_sql_scan(spark, awkward_dir, warehouse=database)
     assert_same_rows(extract, expected(awkward_dir, "warehouse_sql_scan"))
-    assert seen["hotels"]["dbtable"] == "star.hotels"
-    parts = {"partitionColumn": "fact_date", "lowerBound": "2024-02-01", "upperBound": "2024-02-04"}
-    assert seen["property_facts"].items() >= {**parts, "numPartitions": "3"}.items()
+    assert "FROM star.hotels" in seen["used_hotels"]["dbtable"]
+    parts = {"partitionColumn": "fact_date", "lowerBound": "2024-01-31", "upperBound": "2024-03-01"}
+    assert seen["daily_totals"].items() >= {**parts, "numPartitions": "3"}.items()
+
+
+def test_a_database_sums_the_facts_that_the_same_calls_see(spark, tmp_path, output_dir):
+    facts = [fact(1, (1, 1, 10), loaded_at=datetime(2024, 2, day)) for day in range(6, 16)]
+    calls = [(1, 136, datetime(2024, 2, 8)), (2, 136, datetime(2024, 2, 12))]
+    folder, seen = write_tables(tmp_path / "tables", property_facts=facts, run_triggers=calls), {}
+    database = DatabaseWarehouse(fake_database(spark, folder, seen), DATABASE)
+    answers = serve_calls(Tables(spark, folder), database, output_dir)
+    assert dict(answers.select("trigger_id", "snapshot_revenue_diff").collect()) == {1: -30, 2: -70}
+    assert (seen["daily_totals"]["rows"], seen["used_hotels"]["rows"]) == (3, 1)
 
 
 def test_the_extract_can_be_limited_to_one_group(spark, awkward_dir):

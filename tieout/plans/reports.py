@@ -1,5 +1,6 @@
 """Fetch reports from the reporting source, whole or window by window."""
 
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
@@ -10,8 +11,12 @@ from pyspark.sql import functions as F
 from tieout import storage
 from tieout.functions.dates import DateRange
 from tieout.plans import rules
+from tieout.plans.fetch_planning import adaptive_date_windows
+from tieout.sinks.landing import Landing
+from tieout.sinks.parquet import keep_settings
+from tieout.sinks.versioned import VersionedTable
 from tieout.sources.report_model import Report
-from tieout.sources.report_source import ApiSettings, ReportSource, open_report_source
+from tieout.sources.report_source import ApiSettings, ReportSource, open_report_source, summed
 from tieout.sources.settings import require
 
 DAILY_REPORT = replace(
@@ -26,14 +31,19 @@ HISTORY_REPORT = Report(
     dimensions=("hotel_id", "placement"),
     dates=rules.DEFAULT_HISTORY,
 )
+BACKFILL_REPORT = Report(
+    fields=DAILY_REPORT.fields,
+    dimensions=("report_date", "hotel_id", "hotel_chain", "placement", "sub_placement"),
+)
+_FAILURES_SHOWN = 20
 
 
 class WindowsFailed(RuntimeError):
-    """Some windows of a batched fetch failed. ``errors`` holds the cause for each of them."""
+    """Some windows of a batched fetch failed. ``errors`` holds the cause under each one's name."""
 
-    def __init__(self, errors: dict[DateRange, BaseException]) -> None:
-        windows = ", ".join(f"{window.start} to {window.end}" for window in errors)
-        super().__init__(f"could not fetch {windows}")
+    def __init__(self, errors: Mapping[str, object]) -> None:
+        causes = ", ".join(f"{window} ({cause})" for window, cause in errors.items())
+        super().__init__(f"could not fetch {causes}")
         self.errors = errors
 
 
@@ -66,6 +76,43 @@ def report_scan_batched(
     return fetch_windows(spark, source, report, report.dates.split(window_days), folder)
 
 
+def planned_report_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report: Report = BACKFILL_REPORT,
+    plan: Callable[[SparkSession, str], DataFrame] = adaptive_date_windows,
+    settings: ApiSettings | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Backfill every site's and publisher's daily report in windows that are planned by volume."""
+    source = open_report_source(spark, settings or ApiSettings.for_folder(data_dir))
+    folder = f"{storage.output_folder(spark, output_dir, 'planned-report')}/planned_report"
+    return fetch_plan(source, report, plan(spark, data_dir).drop("num_rows"), folder)
+
+
+def fetch_plan(source: ReportSource, report: Report, windows: DataFrame, folder: str) -> DataFrame:
+    """Land the report for each window that ``folder`` lacks, and return all windows' rows.
+
+    A window has a ``site_id``, ``publisher``, ``window_start``, ``window_end`` and any further
+    columns, which its rows carry too. A failed one does not stop the others. It is stored under
+    ``failed_windows`` with its cause, ``WindowsFailed`` is raised, and the next call fetches it.
+    """
+    spark, windows = windows.sparkSession, storage.checkpointed(windows)
+    keep_settings(spark, f"{folder}/settings", report=report)
+    landing = Landing(spark, f"{folder}/lines")
+    if (missing := landing.missing(windows)) is not None:
+        lines, failures = source.planned_lines(report, missing)
+        failed = VersionedTable(spark, f"{folder}/failed_windows", failures.schema)
+        failed.replace(failures)
+        answered = missing.join(failed.read(), windows.columns, "anti")
+        landing.land(answered, summed(lines, report, windows.columns))
+        name = "site {site_id}, {publisher}, {window_start} to {window_end}"
+        if shown := failed.read().take(_FAILURES_SHOWN):
+            raise WindowsFailed({name.format_map(row): row.cause for row in shown})
+    return landing.read(windows)
+
+
 def fetch_windows(
     spark: SparkSession,
     source: ReportSource,
@@ -77,8 +124,9 @@ def fetch_windows(
     """Store the report for each window that ``folder`` lacks, and return all windows' rows.
 
     A failed window does not stop the others. ``WindowsFailed`` names it at the end, and the next
-    call with the same report and folder fetches only what is still missing.
+    call fetches only what is still missing. A folder that was begun for another report is refused.
     """
+    keep_settings(spark, f"{folder}_settings", report=replace(report, dates=None))
 
     def finished(window: DateRange) -> list[str]:
         names = storage.finished_attempts(spark, folder, f"{window.start}_{window.end}")
@@ -96,7 +144,7 @@ def fetch_windows(
             for window in windows
             if not finished(window)
         }
-    errors = {window: done.exception() for window, done in attempts.items() if done.exception()}
-    if errors:
+    outcomes = {f"{days.start} to {days.end}": done.exception() for days, done in attempts.items()}
+    if errors := {window: error for window, error in outcomes.items() if error}:
         raise WindowsFailed(errors) from next(iter(errors.values()))
     return spark.read.parquet(*[finished(window)[0] for window in windows])

@@ -10,12 +10,13 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.functions.dates import DateRange, is_day
 from tieout.functions.logic import all_of
@@ -37,6 +38,7 @@ from tieout.storage import checkpointed
 Transport = Callable[[str, dict[str, str], bytes], tuple[int | None, str | None]]
 
 _TIMEOUT_SECONDS = 600
+_WINDOW = "site_id bigint, publisher string, window_start date, window_end date"
 
 
 @dataclass(frozen=True)
@@ -66,17 +68,29 @@ class ReportSource(ABC):
     def lines(self, report: Report) -> DataFrame:
         """The unsummed lines, with ``site_id``, ``publisher`` and the report's columns as text."""
 
+    @abstractmethod
+    def planned_lines(self, report: Report, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines of each window with that window's columns, and the windows that failed.
+
+        A window names its own ``site_id``, ``publisher``, ``window_start`` and ``window_end``.
+        A failed one has a ``cause`` and no lines.
+        """
+
     def read(self, report: Report) -> DataFrame:
         """One row per site, publisher and raw dimension values; null where there is no number."""
-        aggregates = []
-        for name in report.fields:
-            number = parse_number(F.col(name))
-            value = F.sum(number)
-            if name in AVERAGED_FIELDS:
-                value = F.try_divide(value.cast("double"), F.count(number))
-            aggregates.append(value.alias(name))
-        grain = ["site_id", "publisher", *report.dimensions]
-        return self.lines(report).groupBy(grain).agg(*aggregates)
+        return summed(self.lines(report), report, ["site_id", "publisher"])
+
+
+def summed(lines: DataFrame, report: Report, by: Sequence[str]) -> DataFrame:
+    """The report's fields per value of ``by`` and of its dimensions."""
+    aggregates = []
+    for name in report.fields:
+        number = parse_number(F.col(name))
+        value = F.sum(number)
+        if name in AVERAGED_FIELDS:
+            value = F.try_divide(value.cast("double"), F.count(number))
+        aggregates.append(value.alias(name))
+    return lines.groupBy(*by, *report.dimensions).agg(*aggregates)
 
 
 def open_report_source(spark: SparkSession, settings: ApiSettings) -> ReportSource:
@@ -104,6 +118,15 @@ class TableSource(ReportSource):
         matching = self.feed_rows.where(all_of(conditions))
         return matching.select("site_id", "publisher", *cells, "received_at")
 
+    def planned_lines(self, report: Report, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One scan of the windows' days serves them all, so none can fail alone."""
+        days = windows.withColumn("date", F.explode(F.sequence("window_start", "window_end")))
+        dimensions = tuple(dict.fromkeys([*report.dimensions, "report_date"]))
+        lines = self.lines(replace(report, dimensions=dimensions, dates=DateRange.spanning(days)))
+        dated = lines.withColumn("date", F.col("report_date").try_cast("date"))
+        failures = windows.withColumn("cause", F.lit("")).limit(0)
+        return dated.join(days, ["site_id", "publisher", "date"]), failures
+
     @staticmethod
     def _cell(report: Report, name: str) -> Column:
         """A plain column where the publisher is known, so that filters on it reach the scan."""
@@ -143,32 +166,27 @@ class ApiSource(ReportSource):
 
     def lines(self, report: Report) -> DataFrame:
         """The rows of all replies. Reading them fails if any window has no usable reply."""
-        failure = F.format_string(
-            "the report for %s to %s could not be fetched: %s, HTTP status %s",
-            F.col("window_start").cast("string"),
-            F.col("window_end").cast("string"),
-            "status",
-            "http_status",
-        )
-        publisher = F.lit(report.publisher)
-        replies = open_envelopes(self.responses(report)).select(
-            F.lit(report.site_id).cast("bigint").alias("site_id"),
-            publisher.alias("publisher"),
-            F.transform("headers", lambda name: translate(name, publisher, TO_CALLER)).alias(
-                "headers"
-            ),
-            F.when(is_usable(), F.col("data")).otherwise(F.raise_error(failure)).alias("data"),
-        )
-        return data_rows(replies, report.columns, "site_id", "publisher")
-
-    def responses(self, report: Report) -> DataFrame:
-        """Fetch each window now and store the raw replies, so that no later step calls again."""
         require("report", site_id=report.site_id, publisher=report.publisher, dates=report.dates)
-        calls = [(w.start, w.end, request_body(report, w)) for w in self._windows(report)]
-        plan = self.spark.createDataFrame(calls, "window_start date, window_end date, call string")
-        schema = "window_start date, window_end date, http_status int, body string"
-        connections = plan.repartition(min(len(calls), self.max_connections))
-        return checkpointed(connections.mapInArrow(self._fetcher(report), schema))
+        calls = [(report.site_id, report.publisher, w.start, w.end) for w in self._windows(report)]
+        replies = self._replies(report, self.spark.createDataFrame(calls, _WINDOW))
+        days = [F.col(end).cast("string") for end in ("window_start", "window_end")]
+        failure = F.format_string("%s to %s could not be fetched: %s", *days, "cause")
+        data = F.when(is_usable(), F.col("data")).otherwise(F.raise_error(failure))
+        return data_rows(replies.withColumn("data", data), report.columns, "site_id", "publisher")
+
+    def planned_lines(self, report: Report, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        replies = self._replies(report, windows)
+        failures = replies.where(~is_usable()).select(*windows.columns, "cause")
+        return data_rows(replies, report.columns, *windows.columns), failures
+
+    def _replies(self, report: Report, windows: DataFrame) -> DataFrame:
+        """Fetch each window now and store the raw replies, so that no later step calls again."""
+        schema = StructType([*windows.schema, *StructType.fromDDL("http_status int, body string")])
+        connections = windows.repartition(self.max_connections)
+        stored = checkpointed(connections.mapInArrow(self._fetcher(report), schema))
+        names = F.transform("headers", lambda name: translate(name, F.col("publisher"), TO_CALLER))
+        cause = F.format_string("%s, HTTP status %s", "status", "http_status")
+        return open_envelopes(stored).withColumns({"headers": names, "cause": cause})
 
     def _windows(self, report: Report) -> list[DateRange]:
         has_means = not set(report.fields).isdisjoint(AVERAGED_FIELDS)
@@ -178,21 +196,24 @@ class ApiSource(ReportSource):
         return report.dates.split(self.window_days)
 
     def _fetcher(self, report: Report) -> Callable:
-        publisher = urllib.parse.quote(report.publisher, safe="")
-        url = f"{self.settings.host.rstrip('/')}/api/reporting/{report.site_id}/{publisher}"
+        address = f"{self.settings.host.rstrip('/')}/api/reporting"
         login = base64.b64encode(f"{self.settings.user}:{self.settings.token}".encode()).decode()
         headers = {"Authorization": f"Basic {login}", "Content-Type": "application/json"}
         transport, pauses = self.transport, (0, *self.retry_seconds)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for call in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+                (window,) = call.to_pylist()
+                site_id, publisher = window["site_id"], window["publisher"]
+                url = f"{address}/{site_id}/{urllib.parse.quote(publisher, safe='')}"
+                dates = DateRange(window["window_start"], window["window_end"])
+                request = request_body(replace(report, publisher=publisher), dates).encode()
                 for pause in pauses:
                     time.sleep(pause)
-                    status, body = transport(url, headers, call["call"][0].as_py().encode())
+                    status, body = transport(url, headers, request)
                     if status is not None and status < 500 and status != 429:
                         break
-                reply = call.drop_columns("call")
-                reply = reply.append_column("http_status", pa.array([status], pa.int32()))
+                reply = call.append_column("http_status", pa.array([status], pa.int32()))
                 yield reply.append_column("body", pa.array([body], pa.string()))
 
         return fetch
