@@ -1,11 +1,14 @@
 import csv
 import json
+import sys
+from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import data_files, expected, records
+from tests.helpers import data_files, expected, fact, records, write_tables
 from tieout import cli
 from tieout.plans import daily_run, rules
 from tieout.plans.daily_run import reconcile_run
@@ -89,6 +92,13 @@ def test_a_restarted_run_leaves_one_snapshot_and_one_alert(
     assert len(alerts(spark, output_dir)) == 1
 
 
+def test_a_run_is_not_resumed_with_other_settings(spark, empty_dir, output_dir):
+    reconcile_run(spark, empty_dir, output_dir=output_dir)
+    for changed in ({"group_id": 31}, {"metrics": ["revenue"]}):
+        with pytest.raises(ValueError, match="made for group 28"):
+            reconcile_run(spark, empty_dir, output_dir=output_dir, **changed)
+
+
 def test_an_unreadable_source_fails_the_run_without_an_alert(spark, tmp_path, output_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         reconcile_run(spark, str(tmp_path), output_dir=output_dir)
@@ -132,6 +142,24 @@ def test_the_daily_command_needs_logins_or_tables(command, monkeypatch, output_d
         command(f"daily --site-id 1 --group-id 1 --output-dir {output_dir}")
 
 
+def test_the_serve_command_takes_tables_and_topics(command, tmp_path, output_dir, monkeypatch):
+    calls = [(1, 136, datetime(2024, 2, 1)), (2, 136, datetime(2024, 2, 9))]
+    tables = write_tables(tmp_path, run_triggers=calls, property_facts=[fact(1, (1, 1, 5))])
+    for old, new in (("run_triggers", "calls"), ("property_facts", "ledger")):
+        Path(tables, f"{old}.parquet").rename(Path(tables, f"{new}.parquet"))
+
+    def send(topic, subject, message):
+        Path(tables, topic).write_text(subject)
+
+    monkeypatch.setitem(sys.modules, "broker", SimpleNamespace(send=send))
+    command(
+        f"serve --data-dir {tables} --output-dir {output_dir} --triggers {tables}/calls.parquet"
+        " --table property_facts ledger --success-topic ok --failure-topic look --send broker:send"
+    )
+    assert Path(tables, "ok").read_text() == "Comparison: Success"
+    assert Path(tables, "look").read_text() == "Comparison: Failure"
+
+
 def test_any_listed_job_can_be_run_by_name(spark, command, awkward_dir, output_dir):
     assert "\nrequest_validation: Check each request" in command("list")
     command(f"job request_validation --data-dir {awkward_dir} --result {output_dir}")

@@ -1,4 +1,4 @@
-"""The command line: run the daily comparison, or any other job by name.
+"""The command line: run the daily comparison, serve a log of calls, or run any job by name.
 
 Logins come from the environment, never from arguments, which other users of a machine can see:
 TIEOUT_API_HOST, TIEOUT_API_USER and TIEOUT_API_TOKEN for the reporting API, and TIEOUT_DB_URL,
@@ -8,6 +8,7 @@ TIEOUT_DB_USER and TIEOUT_DB_PASSWORD for the warehouse.
 import argparse
 import inspect
 import os
+import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -17,12 +18,14 @@ from tieout.catalog import jobs
 from tieout.functions.dates import DateRange, as_day
 from tieout.plans import rules
 from tieout.plans.daily_run import Run, run_daily_job
+from tieout.plans.serving import OUTBOX, serve_calls
 from tieout.session import build_session, fit_shuffles
-from tieout.sinks.outbox import summary_json
-from tieout.sources.report_source import ApiSettings, open_report_source
-from tieout.sources.tables import Tables
+from tieout.sinks.outbox import Routing, summary_json
+from tieout.sources.report_source import ApiSettings, TableSource, open_report_source
+from tieout.sources.tables import SCHEMAS, Tables
 from tieout.sources.warehouse import DatabaseSettings, DatabaseWarehouse
 from tieout.storage import size_in_bytes
+from tieout.streaming.relay import relay_alerts
 
 # How the text of a setting is read, by the type of its default.
 _PARSERS = {
@@ -55,8 +58,17 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
     daily.add_argument("--dates", nargs=2, metavar=("START", "END"), help="default: last 30 days")
     daily.add_argument("--metrics", nargs="+", choices=rules.ALL_METRICS, default=rules.METRICS)
+    _add_connections(daily)
     daily.set_defaults(command=_run_daily)
 
+    serve = commands.add_parser("serve", help="serve each new call of a trigger log")
+    serve.add_argument("--data-dir", required=True)
+    serve.add_argument("--output-dir", required=True)
+    serve.add_argument("--triggers", default="run_triggers", help="the log's table name or path")
+    serve.add_argument("--warehouse", choices=("files", "database"), default="files")
+    _add_connections(serve)
+    serve.set_defaults(command=_serve)
+
     job = commands.add_parser("job", help="run any job on a folder of tables")
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("--data-dir", required=True)
@@ -74,6 +86,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_connections(command: argparse.ArgumentParser) -> None:
+    """The options that name the source tables and say where alerts go."""
+    command.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "NAME"),
+        help="what a source table is called in the database or in the folder",
+    )
+    command.add_argument("--success-topic", default=Routing.success_topic)
+    command.add_argument("--failure-topic", default=Routing.failure_topic)
+    command.add_argument(
+        "--send",
+        type=pkgutil.resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="hand each new alert's topic, subject and message to this function",
+    )
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -87,22 +119,47 @@ def _run_daily(options: argparse.Namespace) -> None:
         options.metrics,
         DateRange.of(*options.dates) if options.dates else None,
     )
-    if options.data_dir:
-        api, database = ApiSettings.for_folder(options.data_dir), None
-    else:
+    api = database = None
+    if not options.data_dir:
         api = ApiSettings(*_environment("API_HOST", "API_USER", "API_TOKEN"))
-        database = DatabaseSettings(*_environment("DB_URL", "DB_USER", "DB_PASSWORD"))
+        database = _database_login()
 
-    spark = _session(options.data_dir)
+    spark, names = _session(options.data_dir), _table_names(options)
     if database:
-        warehouse = DatabaseWarehouse(spark, database, run.window)
+        warehouse = DatabaseWarehouse(spark, database, relations=names)
+        source = open_report_source(spark, api)
     else:
-        warehouse = Tables(spark, options.data_dir)
-    source = open_report_source(spark, api)
-    summary = run_daily_job(spark, run, source, warehouse, options.output_dir)
+        warehouse = Tables(spark, options.data_dir, names=names)
+        source = TableSource(warehouse.read("feed_rows"))
+    routing = Routing(options.success_topic, options.failure_topic)
+    summary = run_daily_job(spark, run, source, warehouse, options.output_dir, routing)
+    if options.send:
+        relay_alerts(spark, f"{options.output_dir}/outbox", options.send)
     print(summary.select(summary_json()).first()[0])
 
 
+def _serve(options: argparse.Namespace) -> None:
+    database = _database_login() if options.warehouse == "database" else None
+    spark, names = _session(options.data_dir), _table_names(options)
+    tables = Tables(spark, options.data_dir, names={"run_triggers": options.triggers, **names})
+    warehouse = DatabaseWarehouse(spark, database, relations=names) if database else tables
+    routing = Routing(options.success_topic, options.failure_topic)
+    answers = serve_calls(tables, warehouse, options.output_dir, routing)
+    if options.send and not answers.isEmpty():
+        relay_alerts(spark, f"{options.output_dir}/{OUTBOX}", options.send)
+    answers.groupBy("status", "error_reason").count().show()
+
+
+def _table_names(options: argparse.Namespace) -> dict[str, str]:
+    if unknown := sorted(dict(options.table).keys() - SCHEMAS.keys()):
+        raise SystemExit(f"there is no source table {unknown[0]}")
+    return dict(options.table)
+
+
+def _database_login() -> DatabaseSettings:
+    return DatabaseSettings(*_environment("DB_URL", "DB_USER", "DB_PASSWORD"))
+
+
 def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.name]
     parameters = inspect.signature(job).parameters

@@ -58,6 +58,12 @@ class Run:
     def executetime(self) -> str:
         return in_utc(self.run_time).strftime("%Y-%m-%d %H:%M:%S")
 
+    @property
+    def scope(self) -> str:
+        """What is compared, in words."""
+        days = f"{self.window.start} to {self.window.end}"
+        return f"group {self.group_id}, {days}, {' and '.join(self.metrics)}"
+
 
 def run_counts() -> list[Column]:
     """The aggregates ``num_records`` and ``num_mismatches`` of a comparison."""
@@ -114,19 +120,22 @@ def run_daily_job(
 
     The comparison goes to ``snapshots``, the summary to ``runs`` and then the alert to ``outbox``,
     all under ``output_dir``. A repeated run takes up whichever of these steps is left, so there
-    is one of each. Mismatches are a result, not an error.
+    is one of each; repeating it with another group, dates or metrics is refused. Mismatches are a
+    result, not an error.
     """
     require("run", source=source, warehouse=warehouse)
     folder = output_folder(spark, output_dir, "daily-run")
     runs = f"{folder}/runs"
     this_run = (F.col("site_id") == run.site_id) & (F.col("executetime") == run.executetime)
-    summary = read_table(spark, runs, _SUMMARY).where(this_run)
-    if summary.isEmpty():
+    summary = read_table(spark, runs, f"{_SUMMARY}, scope string").where(this_run)
+    if (earlier := summary.first()) is None:
         store = SnapshotStore(spark, f"{folder}/snapshots")
-        fresh = _take_snapshot(run, source, warehouse, store)
+        fresh = _take_snapshot(run, source, warehouse, store).withColumn("scope", F.lit(run.scope))
         summary = append_once(fresh, runs, _RUN_KEY).where(this_run)
+    elif earlier.scope not in (run.scope, None):
+        raise ValueError(f"this run was made for {earlier.scope}, not for {run.scope}")
     publish_alerts(summary, _RUN_KEY, f"{folder}/outbox", routing)
-    return summary
+    return summary.drop("scope")
 
 
 def _take_snapshot(
