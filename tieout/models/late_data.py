@@ -4,7 +4,9 @@ A day is first checked on the next morning and counts as settled seven days late
 must have settled by the first check of the earliest predicted day, or the future would leak in.
 """
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from tieout.functions.dates import DateRange, at_hour
 from tieout.functions.numbers import or_zero, total
 from tieout.models.pooled_rates import with_pooled_rate
 from tieout.plans import rules
-from tieout.plans.lines import cleaned_lines, is_feed, signed
+from tieout.plans.lines import cleaned_lines_of, is_feed, signed
 from tieout.plans.rules import BY_KEY, CHANNEL, KEY, METRICS
+from tieout.plans.warehouse import GROUP, Star, fact_lines
+from tieout.sources.tables import Tables
 
 SETTLING_DAYS = 7
 LEARN_BEFORE = date(2024, 2, 12)
@@ -33,7 +37,8 @@ def self_heal_model(
     The chance is the share that healed among earlier mismatches of the same shape, narrowed down
     to the same channel, site and hotel as far as there are enough of them.
     """
-    training, cases = map(_first_mismatches, _split(spark, data_dir, learn_before, predict_from))
+    lines = partial(cleaned_lines_of, Tables(spark, data_dir))
+    training, cases = map(_first_mismatches, _split(lines, learn_before, predict_from))
     shape = ["in_feed", "in_warehouse", "line_surplus", "booking_surplus"]
     levels = [shape, ["channelName"], ["site_id"], ["hotelCode"]]
     rated = with_pooled_rate(cases, training, levels, prior_exposure=8)
@@ -52,14 +57,20 @@ def late_revenue_nowcast(
     The revenue still to come is taken to be proportional to the whole site's early lines that
     day. Those measure how busy the day was far more steadily than the channel's own revenue does.
     """
-    training, days = map(_morning_loads, _split(spark, data_dir, learn_before, predict_from))
+    lines = partial(_cleaned_facts, Tables(spark, data_dir))
+    training, days = map(_morning_loads, _split(lines, learn_before, predict_from))
     rated = with_pooled_rate(days, training, [["channelName"], ["site_id"]], prior_exposure=20)
     predicted = F.col("early_revenue") + or_zero("rate") * F.col("exposure")
     return rated.select(*CHANNEL, "date", "early_revenue", predicted.alias("predicted_revenue"))
 
 
+def _cleaned_facts(tables: Tables, dates: DateRange) -> DataFrame:
+    facts = fact_lines(Star.read(tables)).where(dates.holds(F.col("date")))
+    return rules.CLEANUP.apply(facts.join(tables.read("sites"), GROUP))
+
+
 def _split(
-    spark: SparkSession, data_dir: str, learn_before: date, predict_from: date
+    lines: Callable[[DateRange], DataFrame], learn_before: date, predict_from: date
 ) -> list[DataFrame]:
     """The lines to learn from and to predict, up to settling; ``is_early`` by the first check."""
     if (predict_from - learn_before).days < SETTLING_DAYS - 1:
@@ -70,7 +81,7 @@ def _split(
 
     periods = [DateRange(date.min, learn_before - timedelta(1)), DateRange(predict_from, date.max)]
     return [
-        cleaned_lines(spark, data_dir, dates=dates)
+        lines(dates)
         .where(has_arrived(1 + SETTLING_DAYS))
         .withColumn("is_early", has_arrived(1))
         for dates in periods
@@ -99,8 +110,7 @@ def _morning_loads(lines: DataFrame) -> DataFrame:
     """Each channel's early warehouse revenue per day, and as ``outcome`` what came later."""
     early = F.col("is_early")
     return (
-        lines.where(~is_feed())
-        .groupBy(*CHANNEL, "date")
+        lines.groupBy(*CHANNEL, "date")
         .agg(
             F.count_if(early).alias("early_lines"),
             total(F.when(early, F.col("revenue"))).alias("early_revenue"),
