@@ -7,6 +7,7 @@ from tieout.functions.dates import is_day
 from tieout.functions.logic import first_label
 from tieout.functions.numbers import TOTAL, parse_number, sums
 from tieout.plans.fetch_planning import coverage_faults
+from tieout.plans.reports import DAILY_REPORT
 from tieout.plans.responses import FETCH_WINDOW, land_responses
 from tieout.plans.stored_requests import answer_requests, verdict
 from tieout.sinks.landing import Landing
@@ -48,7 +49,7 @@ def fetch_gap_repair(
         written[name].replace_if_changed(rows)
     day = F.col("report_date").cast("date").alias("date")
     by_day = written["repaired_lines"].read().groupBy("request_id", day, "origin", "response_id")
-    return by_day.agg(F.count("*").alias("num_rows"), *sums(*ADDITIVE_FIELDS))
+    return by_day.agg(F.count("*").alias("num_rows"), *sums(*DAILY_REPORT.fields))
 
 
 def _judge_stored(lines: DataFrame, answers: DataFrame, requests: DataFrame) -> DataFrame:
