@@ -68,7 +68,7 @@ def place_pieces(
     dealt = pieces.withColumn("_shard", F.pmod(identity, shards))
     schema = StructType(list(dealt.schema)).add("sequence_id", "long").add("offset", "long")
     placed = checkpointed(
-        dealt.repartition(shards, "_shard")
+        dealt.repartition("_shard")
         .sortWithinPartitions("_shard", F.desc("length"), identity)
         .mapInArrow(lambda batches: _place_shards(batches, window), schema)
     )

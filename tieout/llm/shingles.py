@@ -69,8 +69,9 @@ def count_own_shingles(texts: DataFrame, width: int, share: Fraction, n_bytes: i
     parcels = texts.mapInArrow(
         deal, "bucket int, holds_sizes boolean, doc_ids array<bigint>, values array<int>"
     )
+    partitions = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counted = (
-        parcels.repartitionById(buckets, "bucket")
+        parcels.repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_bucket, "doc_id bigint, n_shingles bigint, n_own bigint")
     )
