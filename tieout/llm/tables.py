@@ -1,17 +1,10 @@
-"""The corpus tables and their declared schemas."""
+"""Where the corpus tables lie."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.tables import Tables
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``<table>.parquet``, a file or a folder, from ``data_dir``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(Tables(spark, data_dir).path(table))
+    """Read ``<table>.parquet``, a file or a folder, from ``data_dir``, with all its columns."""
+    return spark.read.parquet(Tables(spark, data_dir).path(table))
