@@ -66,7 +66,7 @@ def test_empty_tables_and_broken_utf8(spark):
     path = tokenizer_file(queries.BYTE_VOCABULARY)
     assert count_tokens(bpe.encode(documents(spark, []), path), path).collect() == []
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert bpe.decode(bpe.encode(broken, path), path).select("decoded").first()[0] == "a\ufffdb"
+    assert bpe.round_trip(broken, path).select("decoded").first()[0] == "a\ufffdb"
 
 
 def test_a_full_memo_changes_no_id(monkeypatch, path):

@@ -1,6 +1,7 @@
 """Run NumPy and Arrow code over a text column in slices of bounded size."""
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The arrays derived from a slice take some tens of times its size.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -50,7 +51,10 @@ def slices(values: pa.Array) -> Iterator[slice]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
     firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(values)])
+    for first, end in pairwise([*firsts, len(values)]):
+        yield slice(first, end)
+        # A worker outlives its task, and Arrow would hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

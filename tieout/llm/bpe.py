@@ -42,6 +42,26 @@ def decode(
     return encoded.withColumn(output, map_slices(lists, "string", lambda: _decoder(shared.value)))
 
 
+def round_trip(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add ``ids`` as ``encode`` does and ``decoded`` as ``decode`` does, to see what a text loses.
+
+    Chaining those two would give each task two Python workers, and so need twice the memory.
+    """
+    shared = share_vocabulary(documents.sparkSession, tokenizer_path)
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        to_ids, to_texts = encoder(shared.value), _decoder(shared.value)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            return pa.StructArray.from_arrays([ids, to_texts(ids)], names=["ids", "decoded"])
+
+        return there_and_back
+
+    both = map_slices(whole_text(text), "struct<ids: array<int>, decoded: string>", start_task)
+    return documents.withColumns({name: both[name] for name in ("ids", "decoded")})
+
+
 def encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts without nulls to their lists of ids, for use within one task."""
     vocabulary = Vocabulary(definition)

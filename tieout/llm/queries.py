@@ -78,8 +78,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tieout.llm.batches import is_one_of, offsets_of, raw_bytes
 
 # How many results a task remembers; a forgotten one is merely computed again.
-REMEMBERED = 2**19
+REMEMBERED = 2**18
 
 # The one split pattern, besides the byte-level default, known to break wherever segments are cut.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,7 +80,8 @@ class Vocabulary:
         longest_first = sorted(map(re.escape, self._specials), key=len, reverse=True)
         self._around_specials = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
 
-        steps = Tokenizer.from_str(definition)
+        no_rules = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        steps = Tokenizer.from_str(json.dumps(settings | no_rules))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer is not None else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         self._keeps_spaces = self._words_of(" a") == [" a"]
