@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import column
 from tieout.llm.boosting import Boosting, fit_trees
 from tieout.llm.queries import URL_RULES
-from tieout.llm.url_filter import Rule, apply_rules, fit_url_model, judge_urls, lexical_features
+from tieout.llm.url_filter import (
+    Rule,
+    Suffixes,
+    apply_rules,
+    fit_url_model,
+    judge_urls,
+    lexical_features,
+)
 
 
 def pages(spark, urls):
@@ -37,7 +44,7 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 def test_lexical_features(spark):
     url = "x://a-b.c.net:1/d/e.html?f=2&g#h&i"
-    features = lexical_features(F.col("url"), {"net": (0.25, 0.75)})
+    features = lexical_features(F.col("url"), Suffixes({"net": (0.25, 0.75)}, 0.1))
     found, empty = sorted(pages(spark, [url, None]).withColumns(features).drop("url").collect())
     shares = [url.count(character) / len(url) for character in set(url)]
     assert found.asDict() == pytest.approx(
@@ -49,7 +56,7 @@ def test_lexical_features(spark):
             "entropy": -sum(share * math.log2(share) for share in shares),
         }
     )
-    assert empty[1:] == (0,) * 12 + (0.5,)
+    assert empty[1:] == (0,) * 10 + (0.1, 0, 0)
 
 
 def test_a_stump_takes_the_newton_step_of_the_best_split(spark):
@@ -57,7 +64,7 @@ def test_a_stump_takes_the_newton_step_of_the_best_split(spark):
     settings = Boosting(trees=1, depth=1, learning_rate=1.0)
     (tree,) = fit_trees(rows, [x % 2, x, x], x >= 4, settings).trees
     # Four rows have gradients of a half and curvatures of a quarter: 2 / (1 + 1).
-    assert (tree.splits, tree.values) == ({1: (1, 3.0)}, {1: 0.0, 2: -1.0, 3: 1.0})
+    assert (tree.splits, tree.values) == ({1: (1, 3.5)}, {1: 0.0, 2: -1.0, 3: 1.0})
 
 
 def test_the_trees_judge_held_out_urls_without_python_or_a_shuffle(spark, capsys):

@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -84,17 +85,25 @@ def fit_trees(
 
 
 def _quantiles(table: DataFrame, names: list[str], rows: int, bins: int):
-    """The upper ends of each feature's bins, from exact counts of its values on a coarse grid."""
+    """Where each feature's bins end: midway between the values on either side of a quantile.
+
+    Values are counted exactly on a grid with sixteen steps per doubling, which has some tens of
+    thousands of points at most.
+    """
     value = F.col("value")
-    # Sixteen steps per doubling, which bounds the grid at some tens of thousands of points.
     step = F.pow(2.0, F.floor(F.log2(F.abs(value))) - 4)
-    rounded = F.coalesce(F.ceil(value / step) * step, F.lit(0.0)).alias("value")
-    counted = table.unpivot([], names, "name", "value").groupBy("name", rounded).count()
-    ends, seen = {name: [] for name in names}, defaultdict(int)
-    for name, end, count in sorted(counted.collect()):
-        seen[name] += count
-        if seen[name] * bins // rows > (seen[name] - count) * bins // rows:
-            ends[name].append(end)
+    counted = (
+        table.unpivot([], names, "name", "value")
+        .groupBy("name", F.coalesce(F.ceil(value / step) * step, F.lit(0.0)))
+        .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("n"))
+    )
+    ends = {name: [] for name in names}
+    for name, points in groupby(sorted(counted.collect()), lambda point: point.name):
+        seen = 0
+        for point, following in pairwise(points):
+            seen += point.n
+            if seen * bins // rows > (seen - point.n) * bins // rows:
+                ends[name].append((point.high + following.low) / 2)
     return ends.items()
 
 

@@ -29,12 +29,20 @@ class Rule:
         return self.host + self.path
 
 
+@dataclass(frozen=True)
+class Suffixes:
+    """Per frequent suffix its share of the examples and its blocked share; also that of all."""
+
+    frequent: dict[str, tuple[float, float]]
+    blocked_share: float
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and for each frequent host suffix its share of the examples and its blocked share."""
+    """The trees, and the statistics behind their suffix features."""
 
     trees: BoostedTrees
-    suffixes: dict[str, tuple[float, float]]
+    suffixes: Suffixes
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
@@ -71,7 +79,7 @@ def fit_url_model(
     """Learn from all rows whose ``verdict`` is ``allow`` or ``block``; repeated rows count again.
 
     The ``max_suffixes`` most frequent last labels of hosts get statistics of their own. Any other
-    suffix counts as never seen, and as likely to be blocked as not.
+    suffix counts as never seen, and as blocked as often as all of those together.
     """
     known = labelled.where(F.col(verdict).isin("allow", "block"))
     examples = known.select(F.col(url).alias("url"), (F.col(verdict) == "block").alias("blocked"))
@@ -82,7 +90,9 @@ def fit_url_model(
         .take(max_suffixes)
     )
     total = sum(row.n for row in counted)
-    suffixes = {row.suffix: (row.n / total, (row.blocked + 1) / (row.n + 2)) for row in counted}
+    usual = (sum(row.blocked for row in counted) + 1) / (total + 2)
+    shares = {row.suffix: (row.n / total, (row.blocked + usual) / (row.n + 1)) for row in counted}
+    suffixes = Suffixes(shares, usual)
     features = lexical_features(F.col("url"), suffixes).values()
     return UrlModel(fit_trees(examples, list(features), F.col("blocked"), settings), suffixes)
 
@@ -95,24 +105,25 @@ def judge_urls(
     Such a URL is blocked if its score exceeds 0.5, so a model without examples allows it. A null
     URL is scored as an empty one. Rows are judged one by one, without a shuffle.
     """
-    features = F.array(*lexical_features(F.col(url), model.suffixes).values())
-    count = len(lexical_features(F.col(url), {}))
-    score = let(features, lambda row: model.trees.probability([row[at] for at in range(count)]))
+    features = lexical_features(F.col(url), model.suffixes)
+    described = F.struct(*(feature.alias(name) for name, feature in features.items()))
+    score = let(described, lambda row: model.trees.probability([row[name] for name in features]))
     judged = apply_rules(pages.withColumn("block_score", score), rules, url)
     guess = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce("verdict", guess))
 
 
-def lexical_features(url: Column, suffixes: dict[str, tuple[float, float]]) -> dict[str, Column]:
+def lexical_features(url: Column, suffixes: Suffixes) -> dict[str, Column]:
     """The numbers that describe a URL's spelling, by name; none is ever null."""
     url = F.coalesce(url, F.lit(""))
     host, path = _host(url), _part(url, _HOST_AND_PATH, 2)
     query = _part(url, r"^[^?#]*\?([^#]*)", 1)
     statistics = F.map_from_arrays(
-        F.lit(list(suffixes)).cast("array<string>"),
-        F.lit(list(map(list, suffixes.values()))).cast("array<array<double>>"),
+        F.lit(list(suffixes.frequent)).cast("array<string>"),
+        F.lit(list(map(list, suffixes.frequent.values()))).cast("array<array<double>>"),
     )
-    own = F.coalesce(F.try_element_at(statistics, _suffix(url)), F.lit([0.0, 0.5]))
+    unseen = F.lit([0.0, suffixes.blocked_share])
+    own = F.coalesce(F.try_element_at(statistics, _suffix(url)), unseen)
     features = {
         "length": F.length(url),
         "host_length": F.length(host),
@@ -124,9 +135,9 @@ def lexical_features(url: Column, suffixes: dict[str, tuple[float, float]]) -> d
         "entropy": _entropy(url),
         "parameters": F.regexp_count(query, F.lit("[^&]+")),
         "extension_length": F.length(_part(path, r"\.([^./]+)\z", 1)),
-        "suffix_length": F.length(_suffix(url)),
-        "suffix_share": own[0],
         "suffix_blocked_share": own[1],
+        "suffix_share": own[0],
+        "suffix_length": F.length(_suffix(url)),
     }
     return {name: feature.cast("double") for name, feature in features.items()}
 
