@@ -112,10 +112,13 @@ def test_a_line_is_merged_however_old_the_time_that_it_bears(spark, tmp_path, ou
         comparison_upsert(spark, tables, load_bounds=(), output_dir=output_dir)
 
 
-def test_a_rewritten_file_is_not_counted_twice(spark, tmp_path, output_dir):
+@pytest.mark.parametrize("second_name", [0, 1])
+def test_a_rewritten_table_is_not_counted_twice(spark, tmp_path, output_dir, second_name):
     feed = [feed_row("H01", (1, 1, 5))]
-    for facts in ([], [fact(1, (1, 1, 5), loaded_at=datetime(2024, 6, 1))]):
-        tables = write_tables(tmp_path / "tables", feed_rows=feed, property_facts=facts)
+    late = [fact(1, (1, 1, 5), loaded_at=datetime(2024, 6, 1))]
+    for name, facts in ((0, []), (second_name, late)):
+        Path(tmp_path, "tables", "feed_rows.parquet", "part-0.parquet").unlink(missing_ok=True)
+        tables = deliver(tmp_path / "tables", name, feed_rows=feed, property_facts=facts)
         table = comparison_upsert(spark, tables, output_dir=output_dir)
     counts = table.select("feed_lines", "fact_lines", "hasDiff", "first_load", "last_load")
     assert counts.collect() == [(1, 1, 0, 2, 4)]

@@ -30,7 +30,7 @@ def comparison_upsert(
     A call takes the source files that no earlier call took, so no line is too late, whatever time
     it bears. ``load_bounds`` cut their lines into loads by arrival time. Each load is applied once
     and atomically to the days that it touches, and a restart continues with the first unfinished
-    one. If a file was rewritten instead of added, its days are compared anew.
+    one. If a file or a whole table was rewritten instead, its days are compared anew.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir, "loads")
     keep_settings(spark, f"{folder}/load_settings", load_bounds=list(map(str, load_bounds)))

@@ -1,6 +1,7 @@
 """Tell which files of the feed and of the facts a job has not read yet.
 
-Arrival times cannot tell that: a line may be delivered long after the time that it bears.
+Arrival times cannot tell that: a line may be delivered long after the time that it bears. As for
+a file stream, a source must not move some of its old lines into files of new names.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,7 +25,7 @@ _LOG = "table string, name string, size bigint, modified bigint, is_rewritten bo
 class Delivery(Tables):
     """The tables, with the growing ones cut down to some of their files.
 
-    ``rewrites`` says that one of the files had been delivered before with other content.
+    ``rewrites`` says that the files may hold lines that were delivered before.
     """
 
     files: Mapping[str, Sequence[str]]
@@ -58,14 +59,20 @@ class DeliveryLog:
         return self._log.rows_changed_after(self.last_number() - 1)
 
     def new_files(self) -> DataFrame:
-        """The files that are new or have changed since they were recorded. None is opened."""
+        """The files that are new or have changed since they were recorded. None is opened.
+
+        A file ``is_rewritten`` if its name is known, or if its table has lost all known files.
+        """
         feed, facts = map(self._listing, GROWING_TABLES)
         known = self._log.read().select(*_FILE, F.struct("size", "modified").alias("known"))
+        is_same = F.col("known").eqNullSafe(F.struct("size", "modified"))
+        paired = feed.union(facts).join(known, _FILE, "full")
+        is_replaced = (F.count("known") > 0) & ~F.bool_or(is_same)
+        is_rewritten = F.isnotnull("known") | F.col("is_replaced")
         return checkpointed(
-            feed.union(facts)
-            .join(known, _FILE, "left")
-            .where(~F.col("known").eqNullSafe(F.struct("size", "modified")))
-            .select(*feed.columns, F.isnotnull("known").alias("is_rewritten"))
+            paired.where(F.isnotnull("size") & ~is_same)
+            .join(paired.groupBy("table").agg(is_replaced.alias("is_replaced")), "table")
+            .select(*feed.columns, is_rewritten.alias("is_rewritten"))
         )
 
     def record(self, files: DataFrame) -> None:
@@ -76,12 +83,13 @@ class DeliveryLog:
         """The content of the files. Their names are collected, as Spark's own listing does."""
         listed = files.select(*_FILE, "is_rewritten").collect()
         names = {name: [row.name for row in listed if row.table == name] for name in GROWING_TABLES}
-        rewrites = any(row.is_rewritten for row in listed)
-        return Delivery(self._tables.spark, self._tables.folder, names, rewrites)
+        tables, rewrites = self._tables, any(row.is_rewritten for row in listed)
+        return Delivery(tables.spark, tables.folder, names, rewrites, names=tables.names)
 
     def _listing(self, table: str) -> DataFrame:
-        files = self._tables.spark.read.format("binaryFile").load(self._tables.path(table))
-        below_table = rf"/{table}\.parquet((?:/.*)?)\z"
+        path = self._tables.path(table)
+        files = self._tables.spark.read.format("binaryFile").load(path)
+        below_table = rf"/\Q{path.rpartition('/')[2]}\E((?:/.*)?)\z"
         return files.select(
             F.lit(table).alias("table"),
             F.regexp_extract("path", below_table, 1).alias("name"),
