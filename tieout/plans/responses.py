@@ -126,7 +126,8 @@ def land_responses(tables: Tables, folder: str) -> tuple[DataFrame, DataFrame]:
         names = F.transform("headers", lambda name: translate(name, F.col("publisher"), TO_CALLER))
         opened = open_envelopes(bodies.join(due, "response_id")).withColumn("headers", names)
         lines = data_rows(opened, LINE_FIELDS, *due.columns)
-        append_once(lines, landing, ["response_id", "row_no"])
+        begun = read_table(tables.spark, landing, _LINES).join(due, "response_id", "left_semi")
+        lines.join(begun, ["response_id", "row_no"], "left_anti").write.parquet(landing, "append")
         append_once(due.select("response_id"), finished, ["response_id"])
     landed = read_table(tables.spark, landing, _LINES)
     return landed if is_first_load else landed.join(kept, "response_id", "left_semi"), kept
