@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import SCATTERED, documents, edited, prose, sample_table, stated
 from tieout.llm import ids, queries
+from tieout.llm import jaccard_join as module
 from tieout.llm.jaccard_join import jaccard_join
 from tieout.llm.skipping_index import SkippingIndex, TokenSet
 from tieout.session import session_settings
@@ -59,6 +61,19 @@ def test_the_join_is_exact_across_shards_and_without_broadcasts(spark, monkeypat
     assert_same_rows(found, stated("shingle_components", documents=table.toArrow()))
 
 
+@pytest.mark.parametrize(("count_links", "edits"), [(True, 1), (False, 2)])
+def test_a_flood_is_not_compared_pair_by_pair(spark, monkeypatch, count_links, edits):
+    split = Mock(wraps=module._split_into_tasks)
+    monkeypatch.setattr(module, "_split_into_tasks", split)
+    original = numbered(0, 120)
+    table = documents(spark, [original, *(edited(original, n, edits) for n in range(300))])
+    found = jaccard_join(table, count_links=count_links, shard_shingles=2000)
+    wanted = stated("shingle_components", documents=table.toArrow())
+    assert_same_rows(found, wanted.select(found.columns))
+    homes, visits, _ = split.call_args.args
+    assert visits.count() < homes.count() * homes.select("shard").distinct().count() / 4
+
+
 def test_the_report_agrees_with_its_sql(spark, sample_dir):
     wanted = stated("shingle_components", documents=sample_table(sample_dir, "documents"))
     assert_same_rows(queries.shingle_components(spark, sample_dir), wanted)

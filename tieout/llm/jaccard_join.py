@@ -3,8 +3,10 @@
 1. Equal texts are reduced to one.
 2. A screen sets aside the texts that have too many shingles of their own to be near any other.
 3. The other sets order their shingles by corpus frequency, and fill shards of bounded size.
-4. Each set visits the shards that hold one of its rarest shingles. There a skipping index finds
-   its links, and only their number and a spanning forest leave the task.
+4. In a flood of similar sets, those close to its most typical one form a core, within which no pair
+   has to be compared.
+5. Each set visits the shards that hold one of its rarest shingles outside its own core. There a
+   skipping index finds its links, and only their number and a spanning forest leave the task.
 
 No step drops a link. Shingles are compared by 64-bit hashes.
 """
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.logic import fails
 from tieout.llm.batches import offsets_of, whole_text
 from tieout.llm.forest import Forest
 from tieout.llm.ids import filter_by_ids, first_copies, one_row_per_id
@@ -31,6 +34,7 @@ def jaccard_join(
     documents: DataFrame,
     threshold: float = 0.8,
     width: int = 5,
+    count_links: bool = True,
     shard_shingles: int = 2**18,
     text: str = "text",
 ) -> DataFrame:
@@ -39,6 +43,7 @@ def jaccard_join(
     Words lie between ASCII white space, with A to Z in lower case. A document's set holds its
     distinct runs of ``width`` words, or its whole sequence if it has fewer. Two documents link if
     their sets' similarity is ``threshold`` or more, and a component is named by its least id.
+    ``count_links=False`` leaves out ``n_links``, and so compares far fewer pairs in large groups.
 
     A text that is null or has no words links with nothing, not even its like. Rows without an id
     are left out, and an id that is repeated counts once, with its least text. Other columns are
@@ -60,7 +65,11 @@ def jaccard_join(
     size = F.col("n_shingles")
     may_link = (size > 0) & (size - F.col("n_own") >= _at_least(size, least))
     sets = with_shingles(filter_by_ids(texts, counts.where(may_link).select("doc_id")), width)
-    found = _join_sets(_by_rarity(checkpointed(sets), named, least), least, shard_shingles)
+    sets = _by_rarity(checkpointed(sets), named, least)
+
+    # Sets that link with one set are connected, and within half that distance they all link.
+    sets = _with_cores(sets, (1 + least) / 2 if count_links else least, shard_shingles)
+    found = _join_sets(sets, least, shard_shingles).union(_links_within_cores(sets))
 
     roots = smallest_connected(found.select("node", "root"))
     links = checkpointed(found.groupBy("node").agg(F.sum("links").alias("links")))
@@ -68,9 +77,10 @@ def jaccard_join(
     nodes = checkpointed(nodes.join(links, "node", "left").fillna(0, "links"))
     component = F.when(size > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
     n_links = F.when(size > 0, F.col("copies") - 1 + F.col("links")).otherwise(0)
-    return named.join(nodes, "node").select(
+    joined = named.join(nodes, "node").select(
         "doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links")
     )
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -80,7 +90,7 @@ def drop_near_duplicates(
 
     Rows without an id belong to no component and all stay.
     """
-    joined = jaccard_join(documents, threshold, width, text=text)
+    joined = jaccard_join(documents, threshold, width, count_links=False, text=text)
     repeats = checkpointed(joined.where("doc_id != component_id").select("doc_id"))
     kept = filter_by_ids(one_row_per_id(documents, "doc_id", whole_text(text)), repeats, "anti")
     return kept.union(documents.where("doc_id IS NULL"))
@@ -93,20 +103,51 @@ def _at_least(size: Column, share: Fraction) -> Column:
 
 
 def _by_rarity(sets: DataFrame, named: DataFrame, least: Fraction) -> DataFrame:
-    """Each ``node``'s ``size``, ``copies`` and shared ``tokens``, rarest first, if enough."""
+    """Each ``node``'s ``size``, ``copies`` and shared ``tokens``, rarest first, if enough.
+
+    ``oddness`` sums the inverse frequencies of all its shingles.
+    """
     postings = sets.select(
         "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("token")
     )
     # Stored, the frequencies are a plain side of the join, whose hot keys Spark can then split.
     frequencies = checkpointed(postings.groupBy("token").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    oddness = F.col("size") + F.sum(1 / F.col("count") - 1)
     ordered = (
         postings.join(frequencies, "token")
         .groupBy("doc_id", "size")
-        .agg(rarest_first.alias("tokens"))
+        .agg(rarest_first.alias("tokens"), oddness.alias("oddness"))
         .where(F.size("tokens") >= _at_least(F.col("size"), least))
+        .withColumn("least_token", F.array_min("tokens"))
     )
-    return checkpointed(ordered.join(named, "doc_id").select("node", "size", "copies", "tokens"))
+    return checkpointed(ordered.join(named, "doc_id").drop("doc_id", "n_bytes"))
+
+
+def _with_cores(sets: DataFrame, closeness: Fraction, shard_shingles: int) -> DataFrame:
+    """Add ``core``: the least odd set of a flood, for the sets that are so similar to it.
+
+    Similar sets mostly have the same least token. They are a flood if they outgrow a shard.
+    """
+    floods = sets.groupBy("least_token").agg(
+        F.sum("size").alias("total"), F.min_by("node", F.struct("oddness", "node")).alias("node")
+    )
+    floods = checkpointed(floods.where(F.col("total") > shard_shingles))
+    if floods.isEmpty():
+        return sets.withColumn("core", F.lit(None).cast("bigint"))
+    centre = F.struct("node", "size", "tokens").alias("centre")
+    centres = checkpointed(sets.join(floods, "node", "semi").select("least_token", centre))
+    overlap = F.size(F.array_intersect("tokens", "centre.tokens"))
+    needed = _at_least(F.col("size") + F.col("centre.size"), closeness / (1 + closeness))
+    is_close = (overlap >= needed) | (F.col("node") == F.col("centre.node"))
+    core = F.when(is_close, F.col("centre.node")).alias("core")
+    return checkpointed(sets.join(centres, "least_token", "left").select(*sets.columns, core))
+
+
+def _links_within_cores(sets: DataFrame) -> DataFrame:
+    members = sets.where("core IS NOT NULL").select("node", "core", "copies")
+    totals = members.groupBy("core").agg(F.sum("copies").alias("total"))
+    return members.join(totals, "core").select("node", "core", F.col("total") - F.col("copies"))
 
 
 def _prefix(overlap_share: Fraction) -> Column:
@@ -122,38 +163,36 @@ def _join_sets(sets: DataFrame, least: Fraction, shard_shingles: int) -> DataFra
     indexed = sets.where(F.size(index_prefix) > 0)
     homes = _fill_shards(indexed, shard_shingles)
     directory = checkpointed(
-        indexed.select("node", "size", index_prefix.alias("prefix"))
+        indexed.select("node", "size", "core", index_prefix.alias("prefix"))
         .join(homes, "node")
-        .select("shard", "size", F.explode("prefix").alias("token"))
-        .groupBy("token", "shard")
+        .select("shard", "size", "core", F.explode("prefix").alias("token"))
+        .groupBy("token", F.struct("core").alias("holder"), "shard")
         .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
     )
     size = F.col("size")
     visits = checkpointed(
         sets.withColumn("n", F.size("tokens"))
-        .select("node", "size", "n", F.explode(_prefix(least)).alias("token"))
-        .join(directory, "token")
+        .select("node", "size", "n", "core", F.explode(_prefix(least)).alias("token"))
+        .join(checkpointed(directory.select("token", "holder").distinct()), "token")
+        .where(fails(F.col("core") == F.col("holder.core")))
+        .join(directory, ["token", "holder"])
         .where((F.col("smallest") <= size) & (F.col("largest") >= _at_least(size, least)))
         .select("node", "n", "shard")
         .distinct()
     )
     tasks = _split_into_tasks(homes, visits, 2 * shard_shingles).join(sets, "node")
     return checkpointed(
-        tasks.withColumn("least_token", F.array_min("tokens"))
+        tasks.withColumn("core", F.coalesce("core", "node"))
         .groupBy("shard", "part")
         .applyInArrow(lambda rows: _join_task(rows, least), "node long, root long, links long")
     )
 
 
 def _fill_shards(sets: DataFrame, shard_shingles: int) -> DataFrame:
-    """Each ``node``'s ``shard``. Similar sets mostly have one least token, and so lie together."""
-    keyed = sets.select(
-        F.lit(0).alias("all"),
-        "node",
-        F.array_min("tokens").alias("least_token"),
-        F.size("tokens").alias("n"),
-    )
-    ranked = rank_with_totals(keyed, ["all"], [F.col("least_token"), F.col("node")], "n")
+    """Each ``node``'s ``shard``, in an order that keeps similar sets together."""
+    order = list(map(F.col, ("least_token", "core", "node")))
+    keyed = sets.select(F.lit(0).alias("all"), *order, F.size("tokens").alias("n"))
+    ranked = rank_with_totals(keyed, ["all"], order, "n")
     shard = F.floor((F.col("running_total") - F.col("n")) / shard_shingles)
     return checkpointed(ranked.select("node", shard.alias("shard")))
 
@@ -173,9 +212,9 @@ def _split_into_tasks(homes: DataFrame, visits: DataFrame, task_shingles: int) -
 
 
 def _join_task(rows: pa.Table, least: Fraction) -> pa.Table:
-    """Link each probe with the indexed sets that come before it by size and id."""
+    """Link each probe with the indexed sets of other cores that precede it by size and id."""
     rows = rows.sort_by([("size", "ascending"), ("node", "ascending")])
-    nodes, sizes, copies = (rows[name].to_numpy() for name in ("node", "size", "copies"))
+    nodes, sizes, copies, cores = (rows[n].to_numpy() for n in ("node", "size", "copies", "core"))
     n_shared = pc.list_value_length(rows["tokens"]).to_numpy()
     coded = pc.list_flatten(rows["tokens"]).combine_chunks().dictionary_encode()
     tokens = np.split(coded.indices.to_numpy(), offsets_of(n_shared)[1:-1])
@@ -188,7 +227,8 @@ def _join_task(rows: pa.Table, least: Fraction) -> pa.Table:
     probes = order[rows["is_probe"].to_numpy()[order]]
     links, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for probe, answers in zip(probes, index.join([sets[row] for row in probes], least)):
-        partners = indexed[answers][indexed[answers] < probe]
+        similar = indexed[answers]
+        partners = similar[(similar < probe) & (cores[similar] != cores[probe])]
         links[probe] += copies[partners].sum()
         links[partners] += copies[probe]
         forest.link(partners, np.full_like(partners, probe))
