@@ -35,7 +35,8 @@ def two_shuffle_partitions(spark):
 
 def deliver_third(folder, number):
     tables = awkward_tables()
-    return deliver(folder, number, **tables | {name: tables[name][number::3] for name in STREAMED})
+    third = {name: tables[name][number::3] for name in STREAMED}
+    return deliver(folder, number, **(third if number else tables | third))
 
 
 @pytest.fixture(scope="module")
