@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # The arrays derived from a slice take some tens of times its size.
 SLICE_BYTES = 2 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -21,9 +23,13 @@ def whole_text(text: Column | str) -> Column:
 
 
 def map_slices(
-    column: Column, returns: str, start_task: Callable[[], Callable[[pa.Array], pa.Array]]
+    table: DataFrame,
+    column: Column,
+    returns: DataType | str,
+    start_task: Callable[[], Callable[[pa.Array], pa.Array]],
 ) -> Column:
-    """Map a column by the function of slices that ``start_task`` makes once per task."""
+    """Map a table's column by the function of slices that ``start_task`` makes once per task."""
+    _limit_batches(table.sparkSession)
 
     @F.arrow_udf(returns)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -35,6 +41,21 @@ def map_slices(
     return mapped(column)
 
 
+def map_batches(table: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for a table that holds texts."""
+    _limit_batches(table.sparkSession)
+    return table.mapInArrow(function, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen otherwise, send Python a few slices at a time.
+
+    Spark's own limit is far higher, and both it and the worker hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def share_model[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size with its code. A task calls the result to load it."""
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))

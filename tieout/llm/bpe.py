@@ -24,7 +24,7 @@ def encode(
     Rows are encoded one by one, so repeated rows stay and an empty table stays empty.
     """
     shared = share_vocabulary(documents.sparkSession, tokenizer_path)
-    ids = map_slices(whole_text(text), "array<int>", lambda: encoder(shared.value))
+    ids = map_slices(documents, whole_text(text), "array<int>", lambda: encoder(shared.value))
     return documents.withColumn(output, ids)
 
 
@@ -39,7 +39,8 @@ def decode(
     """
     shared = share_vocabulary(encoded.sparkSession, tokenizer_path)
     lists = F.coalesce(ids, F.array())
-    return encoded.withColumn(output, map_slices(lists, "string", lambda: _decoder(shared.value)))
+    texts = map_slices(encoded, lists, "string", lambda: _decoder(shared.value))
+    return encoded.withColumn(output, texts)
 
 
 def round_trip(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -58,7 +59,7 @@ def round_trip(documents: DataFrame, tokenizer_path: str, text: str = "text") ->
 
         return there_and_back
 
-    both = map_slices(whole_text(text), "struct<ids: array<int>, decoded: string>", start_task)
+    both = map_slices(documents, whole_text(text), "ids array<int>, decoded string", start_task)
     return documents.withColumns({name: both[name] for name in ("ids", "decoded")})
 
 

@@ -9,6 +9,7 @@ A *gram* is a context and the byte after it, packed into an integer with that by
 
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import map_slices, raw_bytes, run_sums, share_model, slices, whole_text
+from tieout.llm.batches import (
+    map_batches,
+    map_slices,
+    raw_bytes,
+    run_sums,
+    share_model,
+    slices,
+    whole_text,
+)
 from tieout.storage import checkpointed
 
 UNDETERMINED = "und"
@@ -104,12 +113,9 @@ def fit_languages(
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6")
     texts = documents.select(F.col(lang).cast("string"), whole_text(text)).toDF("lang", "text")
-    longest = (
-        texts.where("lang IS NOT NULL")
-        .mapInArrow(lambda batches: _count(batches, order), "lang string, gram bigint, n bigint")
-        .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"))
-    )
+    count = partial(_count, order=order)
+    counts = map_batches(texts.dropna(subset="lang"), count, "lang string, gram bigint, n bigint")
+    longest = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ends = F.array(*(F.col("gram") % 256 ** (each + 1) for each in range(order + 1)))
     nodes = longest.select("lang", F.posexplode(ends).alias("order", "gram"), "n")
     nodes = checkpointed(nodes.groupBy("lang", "order", "gram").agg(F.sum("n").alias("n")))
@@ -186,7 +192,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
 
 def _verdict(documents: DataFrame, model: LanguageModel, text: str) -> Column:
     load = share_model(documents.sparkSession, model)
-    return map_slices(whole_text(text), _VERDICT, lambda: _judge(load()))
+    return map_slices(documents, whole_text(text), _VERDICT, lambda: _judge(load()))
 
 
 def _judge(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:

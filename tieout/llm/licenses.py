@@ -90,7 +90,8 @@ def scan_licenses(
     """
     if not notices or any(len(_joined(each.wording)) <= each.max_edits for each in notices):
         raise ValueError("give at least one notice, each longer than the edits that it allows")
-    scan = map_slices(whole_text(text), from_arrow_type(_SCAN), lambda: _Scanner(notices))
+    returns = from_arrow_type(_SCAN)
+    scan = map_slices(documents, whole_text(text), returns, lambda: _Scanner(notices))
     return documents.withColumns({name: scan[name] for name in ("n_words", "matches")})
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.llm import bpe
-from tieout.llm.batches import offsets_of, owners_of, slices, whole_text
+from tieout.llm.batches import map_batches, offsets_of, owners_of, slices, whole_text
 from tieout.llm.vocabulary import share_vocabulary
 from tieout.storage import checkpointed
 
@@ -47,8 +47,8 @@ def cut_pieces(
                 yield _cut_lists(batch["doc_id"][rows], encode(batch["text"][rows]), end_id, window)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text(text).alias("text"))
-    return texts.mapInArrow(
-        cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+    return map_batches(
+        texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     )
 
 

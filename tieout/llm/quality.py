@@ -80,7 +80,7 @@ def fit_quality(
     chosen = documents.select("doc_id", _inputs(text, metadata).alias("inputs")).join(
         sample, "doc_id"
     )
-    features = map_slices(F.col("inputs"), SPARSE_ROW, lambda: _feature_lists)
+    features = map_slices(chosen, F.col("inputs"), SPARSE_ROW, lambda: _feature_lists)
     examples = chosen.select("key", "label", features.alias("features"))
     examples = examples.groupBy("key", "label").agg(F.min("features").alias("features"))
     weights = fit_machine(checkpointed(examples), _FIRST_BUCKET + BUCKETS, training)
@@ -112,7 +112,7 @@ def _score(documents: DataFrame, model: QualityModel, text: str) -> Column:
         weights = load()
         return lambda inputs: pa.array(probabilities(weights, _features(inputs)))
 
-    return map_slices(_inputs(text, model.metadata), "double", start_task)
+    return map_slices(documents, _inputs(text, model.metadata), "double", start_task)
 
 
 def _inputs(text: str, metadata: Sequence[Column | str]) -> Column:

@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import offsets_of, owners_of, ranges, run_starts, slices, word_hashes
+from tieout.llm.batches import (
+    map_batches,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    slices,
+    word_hashes,
+)
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -48,7 +56,7 @@ def with_shingles(texts: DataFrame, width: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(offsets, hashes)
             yield pa.record_batch({"doc_id": doc_ids, "shingles": lists})
 
-    return texts.mapInArrow(shingled, "doc_id bigint, shingles array<bigint>")
+    return map_batches(texts, shingled, "doc_id bigint, shingles array<bigint>")
 
 
 def count_own_shingles(texts: DataFrame, width: int, share: Fraction, n_bytes: int) -> DataFrame:
@@ -66,8 +74,8 @@ def count_own_shingles(texts: DataFrame, width: int, share: Fraction, n_bytes: i
             yield _size_parcel(doc_ids, np.diff(offsets), buckets)
             yield _shingle_parcels(doc_ids, hashes.view(np.uint64), offsets, share, buckets)
 
-    parcels = texts.mapInArrow(
-        deal, "bucket int, holds_sizes boolean, doc_ids array<bigint>, values array<int>"
+    parcels = map_batches(
+        texts, deal, "bucket int, holds_sizes boolean, doc_ids array<bigint>, values array<int>"
     )
     partitions = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counted = (

@@ -23,7 +23,7 @@ def count_tokens(
     are counted one by one, so repeated rows stay and an empty table stays empty.
     """
     shared = share_vocabulary(documents.sparkSession, tokenizer_path)
-    counts = map_slices(whole_text(text), "bigint", lambda: _counter(shared.value))
+    counts = map_slices(documents, whole_text(text), "bigint", lambda: _counter(shared.value))
     return documents.withColumn(output, counts)
 
 
