@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, records
@@ -48,6 +49,20 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it(spark):
     assert linked.items() <= planted.items() and len(linked) >= 0.99 * len(planted)
 
 
+def test_later_passes_fetch_only_close_vectors_that_are_not_yet_connected():
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(400, 64)).tolist()
+    for first, second in [(10, 12), (50, 51), (100, 200)]:
+        vectors[second] = turned(chance, np.array(vectors[first]), 0.931)
+    (sketches,) = embedding_dedup._sketches(
+        [pa.record_batch({"node": range(400), "vector": vectors})]
+    )
+    roots = [50 if node == 51 else None for node in range(400)]
+    block = pa.table({**sketches.to_pydict(), "rank": range(400), "root": roots})
+    suspects = embedding_dedup._screen_block(block, embedding_dedup._sketch_reach(0.93, 1e-4), 16)
+    assert suspects["node"].to_pylist() == [10, 12]
+
+
 def test_extreme_magnitudes_and_an_empty_table(spark):
     table = embeddings(spark, [(1, [1e300, 2e300]), (1, [1e-300, 2e-300])])
     assert sorted(near_duplicate_vectors(table).collect()) == [(0, 1, 0, True), (1, 1, 0, False)]

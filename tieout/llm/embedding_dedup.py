@@ -4,6 +4,10 @@ Each pass orders the vectors of a label by the concatenated signs of random proj
 tends to bring close vectors together (Charikar, "Similarity Estimation Techniques from Rounding
 Algorithms", 2002). Every vector is compared with a bounded window of its neighbours in that order,
 and the verified pairs of all passes are united into components.
+
+Only the first pass moves all vectors. The others move a sketch of 32 bytes, and fetch a vector only
+if its window holds a close sketch of another component. So vectors without a close neighbour, and
+groups that the first pass has joined, stay in place however many passes a large table needs.
 """
 
 import math
@@ -17,12 +21,16 @@ from pyspark.sql import functions as F
 
 from tieout.llm.expressions import let
 from tieout.llm.forest import Forest
-from tieout.llm.ids import first_copies, one_row_per_id
+from tieout.llm.ids import filter_by_ids, first_copies, one_row_per_id
 from tieout.operators.components import smallest_connected
 from tieout.operators.ranking import rank_with_totals
 from tieout.storage import checkpointed
 
+_BLOCK = ["space", "pass", "block"]
 _KEY_BITS = 48
+_SKETCH_BITS = 256
+# The share of the allowed misses that is spent on the sketches; the passes get the rest.
+_SKETCH_MISSES = 0.1
 _WINDOWS_PER_BLOCK = 16
 _VECTORS_PER_CHUNK = 1024
 
@@ -59,15 +67,19 @@ def near_duplicate_vectors(
     is_finite = F.forall("vector", lambda part: F.coalesce(F.abs(part) < math.inf, F.lit(False)))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("vector", lambda part: part != 0)
     digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in (1, 2)))
-    named = first_copies(rows.where(is_usable).select("vec_id", digest.alias("digest")), "vec_id")
-    distinct = checkpointed(rows.join(named.where("vec_id = node"), "vec_id").drop("vec_id"))
+    usable = rows.where(is_usable)
+    named = first_copies(usable.select("vec_id", digest.alias("digest")), "vec_id")
+    distinct = filter_by_ids(usable, named.where("vec_id != node").select("vec_id"), "anti")
+    distinct = checkpointed(distinct.withColumnRenamed("vec_id", "node"))
 
-    roots = smallest_connected(_window_links(distinct, threshold, window, recall))
+    roots = _connect(distinct, threshold, window, 1 - recall)
     found = named.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
     alone = rows.where(~is_usable.eqNullSafe(True)).withColumn("component_id", F.col("vec_id"))
     columns = ["vec_id", "component_id"]
     if count_links:
-        members = roots.union(roots.select("root", "root").distinct()).join(distinct, "node")
+        copies = named.where("vec_id = node").select("node", "copies")
+        members = roots.union(roots.select("root", "root").distinct()).join(copies, "node")
+        members = _with_vectors(members, distinct)
         found = found.join(_count_links(members, threshold), "node", "left")
         found = found.withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         alone = alone.withColumn("n_links", F.lit(0))
@@ -76,7 +88,37 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def _window_links(vectors: DataFrame, threshold: float, window: int, recall: float) -> DataFrame:
+def _connect(vectors: DataFrame, threshold: float, window: int, miss: float) -> DataFrame:
+    """Each linked ``node``'s ``root``. A pair at the threshold is lost with chance ``miss``."""
+
+    def verified(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_BLOCK).applyInArrow(
+            lambda block: _link_block(block, threshold, window), "node long, root long"
+        )
+
+    placed = _place_in_blocks(vectors, threshold, window, miss * (1 - _SKETCH_MISSES))
+    vectors = vectors.select("node", "vector")
+    roots = smallest_connected(verified(placed.where("pass = 0").join(vectors, "node")))
+
+    sketches = vectors.mapInArrow(_sketches, "node long, sketch binary").join(roots, "node", "left")
+    reach = _sketch_reach(threshold, miss * _SKETCH_MISSES)
+    suspects = (
+        placed.where("pass > 0")
+        .join(checkpointed(sketches), "node")
+        .groupBy(_BLOCK)
+        .applyInArrow(lambda block: _screen_block(block, reach, window), placed.schema)
+    )
+    return smallest_connected(roots.union(verified(_with_vectors(suspects, vectors))))
+
+
+def _with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add each ``node``'s ``vector``, leaving the vectors of all other nodes where they are."""
+    rows = checkpointed(rows)
+    wanted = filter_by_ids(vectors.select("node", "vector"), rows.select("node").distinct())
+    return rows.join(wanted, "node")
+
+
+def _place_in_blocks(vectors: DataFrame, threshold: float, window: int, miss: float) -> DataFrame:
     """Sort by each pass's keys, and cut the order into blocks that overlap by one window.
 
     A *space* holds the vectors of one label and length, and goes by the least id among them.
@@ -84,7 +126,7 @@ def _window_links(vectors: DataFrame, threshold: float, window: int, recall: flo
     sized = vectors.withColumn("dimensions", F.size("vector"))
     spaces = sized.groupBy("label", "dimensions").agg(
         F.min("node").alias("space"),
-        _passes_needed(F.count("*"), threshold, window, recall).alias("passes"),
+        _passes_needed(F.count("*"), threshold, window, miss).alias("passes"),
     )
     keys = checkpointed(
         sized.join(checkpointed(spaces), ["label", "dimensions"])
@@ -95,47 +137,85 @@ def _window_links(vectors: DataFrame, threshold: float, window: int, recall: flo
     ranked = rank_with_totals(keys.withColumn("one", F.lit(1)), ["space", "pass"], order, "one")
     per_block = window * _WINDOWS_PER_BLOCK
     blocks = F.sequence(*(F.floor((F.col("rank") + ahead) / per_block) for ahead in (0, window)))
-    placed = ranked.select("space", "pass", "node", "rank", F.explode(blocks).alias("block"))
-    return (
-        placed.join(vectors.select("node", "vector"), "node")
-        .groupBy("space", "pass", "block")
-        .applyInArrow(lambda block: _link_block(block, threshold, window), "node long, root long")
-    )
+    return ranked.select("space", "pass", "node", "rank", F.explode(blocks).alias("block"))
 
 
-def _passes_needed(vectors: Column, threshold: float, window: int, recall: float) -> Column:
+def _passes_needed(vectors: Column, threshold: float, window: int, miss: float) -> Column:
     """A pass finds a pair that agrees in enough leading signs to leave a window of vectors."""
     same_sign = 1 - math.acos(threshold) / math.pi
     missed = 1 - F.pow(same_sign, F.log2(vectors / window))
-    return F.when(vectors > window, F.ceil(math.log(1 - recall) / F.log(missed))).otherwise(1)
+    return F.when(vectors > window, F.ceil(math.log(miss) / F.log(missed))).otherwise(1)
 
 
 def _sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, units in _by_length(batches):
+        passes = rows["passes"].to_numpy()
+        for number in range(passes.max()):
+            planes = np.random.default_rng(number).normal(size=(units.shape[1], _KEY_BITS))
+            keys = (units[passes > number] @ planes > 0) @ (1 << np.arange(_KEY_BITS))
+            named = rows.select(["space", "node"]).filter(passes > number)
+            numbers = pa.array(np.full(len(keys), number, np.int32))
+            yield named.append_column("pass", numbers).append_column("key", pa.array(keys))
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The signs of further projections, which no pass sorts by."""
+    for rows, units in _by_length(batches):
+        planes = np.random.default_rng([0, 1]).normal(size=(units.shape[1], _SKETCH_BITS))
+        signs = np.packbits(units @ planes > 0, axis=1)
+        yield pa.record_batch({"node": rows["node"], "sketch": list(map(bytes, signs))})
+
+
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows whose vectors have one length, and those as a matrix of unit rows."""
     for batch in batches:
         lengths = batch["vector"].value_lengths()
-        for dimensions in lengths.unique().to_pylist():
+        for dimensions in lengths.unique():
             rows = batch.filter(pc.equal(lengths, dimensions))
-            units, passes = _unit_rows(rows["vector"]), rows["passes"].to_numpy()
-            for number in range(passes.max()):
-                planes = np.random.default_rng(number).normal(size=(dimensions, _KEY_BITS))
-                keys = (units[passes > number] @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-                named = rows.select(["space", "node"]).filter(passes > number)
-                numbers = pa.array(np.full(len(keys), number, np.int32))
-                yield named.append_column("pass", numbers).append_column("key", pa.array(keys))
+            yield rows, _unit_rows(rows["vector"])
+
+
+def _sketch_reach(threshold: float, miss: float) -> int:
+    """The number of differing signs that a pair at the threshold exceeds with chance ``miss``."""
+    differs = math.acos(threshold) / math.pi
+    chances = [
+        math.comb(_SKETCH_BITS, signs) * differs**signs * (1 - differs) ** (_SKETCH_BITS - signs)
+        for signs in range(_SKETCH_BITS + 1)
+    ]
+    return int(np.searchsorted(np.cumsum(chances), 1 - miss))
+
+
+def _screen_block(block: pa.Table, reach: int, window: int) -> pa.Table:
+    """The rows whose window holds a sketch of another component within ``reach`` of their own."""
+    block = block.sort_by("rank")
+    packed = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8)
+    signs = np.unpackbits(packed).reshape(len(block), -1).astype(np.float32) * 2 - 1
+    roots = pc.coalesce(block["root"], block["node"]).to_numpy()
+    is_suspect = np.zeros(len(block), bool)
+    for earlier, later in _close_pairs(signs, _SKETCH_BITS - 2 * reach, window):
+        is_apart = roots[earlier] != roots[later]
+        is_suspect[earlier[is_apart]] = is_suspect[later[is_apart]] = True
+    return block.drop_columns(["sketch", "root"]).filter(is_suspect)
 
 
 def _link_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     block = block.sort_by("rank")
-    nodes, units = block["node"].to_numpy(), _unit_rows(block["vector"])
-    forest = Forest(len(nodes))
-    for first in range(0, len(nodes), window):
-        cosines = units[first : first + window] @ units[first : first + 2 * window].T
-        earlier, later = np.nonzero(np.triu(np.tril(cosines >= threshold, window), 1))
-        forest.link(first + earlier, first + later)
+    nodes, forest = block["node"].to_numpy(), Forest(len(block))
+    for earlier, later in _close_pairs(_unit_rows(block["vector"]), threshold, window):
+        forest.link(earlier, later)
     roots = nodes[forest.roots]
     return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
+def _close_pairs(rows: np.ndarray, least: float, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows at most ``window`` apart whose dot product is ``least`` or more, some at a time."""
+    for first in range(0, len(rows), window):
+        products = rows[first : first + window] @ rows[first : first + 2 * window].T
+        earlier, later = np.divmod(np.flatnonzero(products >= least), products.shape[1])
+        in_window = (earlier < later) & (later <= earlier + window)
+        yield first + earlier[in_window], first + later[in_window]
+
+
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as rows of length 1; scaling them first keeps the squares in range."""
     matrix = pc.list_flatten(vectors).cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
@@ -187,7 +267,7 @@ def _with_core(members: DataFrame, least_cosine: float) -> DataFrame:
         .withColumn("centre", _unit(F.col("centre")))
     )
     in_core = F.coalesce(_dot(direction, F.col("centre")) >= least_cosine, F.lit(False))
-    return members.join(centres, "root").withColumn("in_core", in_core).drop("centre", "label")
+    return members.join(centres, "root").withColumn("in_core", in_core).drop("centre")
 
 
 def _dot(first: Column, second: Column) -> Column:
