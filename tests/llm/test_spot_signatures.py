@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -8,6 +9,8 @@ from tests.brute_force import smallest_reachable
 from tests.llm.corpus import column, documents, edited, prose
 from tieout.llm.spot_signatures import (
     COMMON_WORDS,
+    _list_entries,
+    _still_apart,
     compare_texts,
     length_partition,
     match_fingerprints,
@@ -72,3 +75,17 @@ def test_matching_finds_the_components_of_all_pairs(spark):
     found = match_fingerprints(table.union(odd).withColumn("node", F.lit("x")))
     assert column(found, "component_id") == [wanted.get(n, n) for n in range(len(texts))]
     assert match_fingerprints(table.limit(0)).collect() == []
+
+
+def test_pruning_keeps_every_match_and_pairs_no_pages_of_one_template(spark):
+    chance = random.Random(1)
+    sets = [set(chance.sample(range(14), chance.randint(4, 13))) for _ in range(150)]
+    links = {(a, b) for a, b in combinations(range(150), 2) if jaccard(sets[a], sets[b]) >= 0.8}
+    assert any(jaccard(sets[a], sets[b]) == 0.8 for a, b in links)
+    sets += [{*range(100, 185), *range(1000 * page, 1000 * page + 15)} for page in range(1, 301)]
+
+    table = spark.createDataFrame(enumerate(map(sorted, sets)), "node long, signatures array<long>")
+    no_roots = spark.range(0).selectExpr("id AS node", "id AS root")
+    paired = _still_apart(_list_entries(table, 0.8), no_roots, 0.8).select("node", "other")
+    candidates = {tuple(sorted(pair)) for pair in paired.collect()}
+    assert links <= candidates and max(map(max, candidates)) < 150

@@ -122,9 +122,10 @@ def match_fingerprints(
     """Give each ``doc_id`` its ``component_id``, the least id that it reaches through matches.
 
     No match is missed. Two fingerprints are compared only if they lie in adjacent length
-    partitions and share one of their rarest signatures. Each such list is first compared with its
-    least member, and only members still apart after that are compared with each other, so a flood
-    of close copies costs linear work.
+    partitions and share a rare signature after which both have enough left to match, so pages that
+    merely share a template are never paired. Each such list is first compared with its least
+    indexed member, and only members still apart after that are compared with each other, so a
+    flood of close copies costs linear work.
 
     A null or empty fingerprint matches nothing. Rows without an id are left out, and an id that is
     repeated counts once, with its least fingerprint. Other columns are ignored.
@@ -136,39 +137,69 @@ def match_fingerprints(
     firsts = named.where("doc_id = node AND size > 0").select("doc_id")
     distinct = filter_by_ids(sets, firsts).withColumnRenamed("doc_id", "node")
     entries = checkpointed(_list_entries(distinct, threshold))
-    heads = entries.groupBy("list").agg(F.min("node").alias("other"))
+    # Stored, the heads are a plain side of the join, whose hot lists Spark can then split.
+    heads = checkpointed(entries.where("indexed").groupBy("list").agg(F.min("node").alias("other")))
     links = _matching(entries.join(heads, "list"), distinct, threshold)
     roots = smallest_connected(links, native=True)
-    more = _matching(_still_apart(entries, roots), distinct, threshold)
+    more = _matching(_still_apart(entries, roots, threshold), distinct, threshold)
     roots = smallest_connected(roots.union(more), native=True)
     component = F.when(F.col("size") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
     return named.join(roots, "node", "left").select("doc_id", component.alias("component_id"))
 
 
 def _list_entries(sets: DataFrame, threshold: float) -> DataFrame:
-    """Enter each ``node`` under its rarest signatures, in its partition and the one above."""
+    """Enter each ``node`` under its rarest signatures, in its partition and the one above.
+
+    ``rest`` counts its signatures from that one on. An entry is ``indexed`` if those are enough to
+    match a fingerprint of the same ``size``, as they must be in the shorter one of any match.
+    """
     postings = sets.select(
         "node",
         length_partition(F.col("signatures"), threshold).alias("partition"),
         F.explode("signatures").alias("signature"),
     )
-    counted = postings.join(postings.groupBy("signature").count(), "signature")
+    counted = postings.join(checkpointed(postings.groupBy("signature").count()), "signature")
     ordered = counted.groupBy("node", "partition").agg(
         F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("rarest")
     )
     # A match may lack this many of the signatures, so it holds one of this many and one more.
     spare = F.ceil(F.size("rarest") * float(1 - Fraction(str(threshold))))
-    prefixes = ordered.select("node", "partition", F.inline(F.slice("rarest", 1, spare + 1)))
-    lists = [F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)]
-    return prefixes.where("count > 1").select("node", F.explode(F.array(*lists)).alias("list"))
+    prefix = F.posexplode(F.slice("rarest", 1, spare + 1)).alias("place", "entry")
+    prefixes = ordered.select("node", "partition", F.size("rarest").alias("size"), prefix)
+    lists = [F.xxhash64("entry.signature", F.col("partition") + step) for step in (0, 1)]
+    rest = F.col("size") - F.col("place")
+    return prefixes.where("entry.count > 1").select(
+        "node",
+        "size",
+        rest.alias("rest"),
+        _is_enough(rest, 2 * F.col("size"), threshold).alias("indexed"),
+        F.explode(F.array(*lists)).alias("list"),
+    )
+
 
+def _is_enough(overlap: Column, both_sizes: Column, threshold: float) -> Column:
+    """Whether so many shared signatures would make a match; rounding errs towards yes."""
+    return overlap >= both_sizes * (threshold / (1 + threshold)) - 1e-6
 
-def _still_apart(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that share a list but not a component."""
+
+def _still_apart(entries: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with the shorter ``other``s of its lists, in other components, that may match.
+
+    A component is passed over as a whole if even its shortest member asks too much of the node.
+    """
     rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    others = rooted.select("list", F.col("root").alias("apart"), F.col("node").alias("other"))
-    groups = others.select("list", "apart").distinct()
-    return rooted.join(groups, "list").where("root < apart").join(others, ["list", "apart"])
+    others = rooted.where("indexed").select("list", "root", "node", "size", "rest")
+    others = others.toDF("list", "apart", "other", "other_size", "other_rest")
+    groups = others.groupBy("list", "apart").agg(F.min("other_size").alias("shortest"))
+    size, rest = F.col("size"), F.col("rest")
+    return (
+        rooted.join(checkpointed(groups), "list")
+        .where("root != apart AND shortest <= size")
+        .where(_is_enough(rest, size + F.col("shortest"), threshold))
+        .join(others, ["list", "apart"])
+        .where("other_size < size OR (other_size = size AND other < node)")
+        .where(_is_enough(F.least(rest, "other_rest"), size + F.col("other_size"), threshold))
+    )
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
