@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -59,5 +60,15 @@ def test_longer_pieces_are_placed_first(spark):
     assert sorted(layout) == [(0, 0, 10), (1, 0, 6), (1, 6, 4), (2, 0, 5), (2, 5, 3), (2, 8, 2)]
 
 
+def test_training_sequences_from_a_vocabulary_at_a_url(spark):
+    path = Path(tokenizer_file(queries.WORD_VOCABULARY)).resolve()
+    text = prose(1, lang="fr")
+    table = documents(spark, [None, text])
+    (row,) = queries.training_sequences(table, path.parent.as_uri()).collect()
+    ids = [*Tokenizer.from_file(str(path)).encode(text).ids, 1, 1]
+    assert np.frombuffer(row.ids, "<u4").tolist() == ids + [0] * (2048 - len(ids))
+    assert row.lengths == [len(ids) - 1, 1]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert queries.packing_layout(documents(spark, [])).collect() == []

@@ -15,6 +15,7 @@ from tieout.llm.vocabulary import tokenizer_file
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+PADDING = 0
 TOKEN_LIMIT = 512
 MIN_QUALITY = 0.3
 URL_RULES = (
@@ -48,6 +49,16 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as padded sequences of 2048 ``ids``, with the ``lengths`` of their pieces.
+
+    The padding id is also a token, so only the sum of the lengths tells where padding begins.
+    """
+    vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
+    pieces = packing.cut_pieces(documents, vocabulary, END_OF_DOCUMENT)
+    return packing.assemble_sequences(packing.place_pieces(pieces), PADDING)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A fifth is ``held_out`` of training, to measure by."""
     documents, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0

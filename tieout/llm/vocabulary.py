@@ -31,8 +31,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
-    """Read a vocabulary of a few megabytes where the job is submitted and send it to the tasks."""
-    definition = Path(path).read_text(encoding="utf-8")
+    """Read a vocabulary of a few megabytes and send it to the tasks.
+
+    ``path`` is a URL that Spark can read, or else a file where the job is submitted.
+    """
+    if "://" in str(path):
+        definition = spark.read.text(path, wholetext=True).first().value
+    else:
+        definition = Path(path).read_text(encoding="utf-8")
     _require_supported(json.loads(definition))
     return spark.sparkContext.broadcast(definition)
 
