@@ -4,11 +4,17 @@ Every stage takes all that the stage before it kept. The three filters return th
 columns, whatever those are named, and an empty table passes through all stages.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.llm import jaccard_join, language, quality, queries
+from tieout.llm.stages import run_stages
 from tieout.llm.tables import read_table
-from tieout.storage import checkpointed
+from tieout.session import build_session, fit_shuffles
+from tieout.sources.tables import Tables
+from tieout.storage import size_in_bytes
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +49,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.packing_layout(docs)
 
 
+def pack_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack by the same rules as ``pack``, but return the padded sequences of ids themselves."""
+    return queries.training_sequences(docs)
+
+
 STAGES = [
     ("quality", keep_good_quality),
     ("language", keep_known_languages),
@@ -51,9 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result as Parquet.
+
+    A second call with the same ``output_dir`` goes on after the last stage that finished. Without
+    one, the results go to a new folder within the shared one.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows its last stage wrote."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds the documents and their labels")
+    parser.add_argument("--output-dir", required=True, help="where the stages are kept and resumed")
+    parser.add_argument("--ids", action="store_true", help="write sequences of ids, not the layout")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    fit_shuffles(spark, size_in_bytes(spark, Tables(spark, options.data_dir).path("documents")))
+    stages = [*STAGES[:-1], ("sequences", pack_ids)] if options.ids else STAGES
+    result = run_stages(spark, stages, options.data_dir, options.output_dir)
+    print(f"{stages[-1][0]}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
