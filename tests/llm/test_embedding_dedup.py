@@ -49,6 +49,22 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it(spark):
     assert linked.items() <= planted.items() and len(linked) >= 0.99 * len(planted)
 
 
+def test_pairs_are_recalled_in_a_label_that_crowds_in_one_direction(spark):
+    chance = np.random.default_rng(4)
+    centre = chance.normal(size=64)
+    vectors = [turned(chance, centre, math.sqrt(0.75)) for _ in range(3000)]
+    vectors += [turned(chance, np.array(vector), 0.935) for vector in vectors[:600]]
+    units = np.array(vectors)
+    links = np.argwhere(np.triu(units @ units.T >= 0.93, 1))
+    planted = {later: earlier for earlier, later in links.tolist()}
+    assert len(planted) == len(links) == 600
+
+    found = near_duplicate_vectors(embeddings(spark, [(1, each) for each in vectors]), window=8)
+    linked = {row["vec_id"]: row["component_id"] for row in records(found) if not row["kept"]}
+    assert len(linked) >= 0.995 * len(planted)
+    assert linked.items() <= planted.items()
+
+
 def test_later_passes_fetch_only_close_vectors_that_are_not_yet_connected():
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(400, 64)).tolist()

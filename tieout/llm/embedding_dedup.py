@@ -8,6 +8,10 @@ and the verified pairs of all passes are united into components.
 Only the first pass moves all vectors. The others move a sketch of 32 bytes, and fetch a vector only
 if its window holds a close sketch of another component. So vectors without a close neighbour, and
 groups that the first pass has joined, stay in place however many passes a large table needs.
+
+The passes are sized for a pair to meet whenever it shares a *prefix* of leading signs. Where
+vectors crowd in one direction, the *run* of rows with one prefix outgrows the window. All pairs of
+such a run that the windows left unconnected are then compared as well, in chunks of bounded size.
 """
 
 import math
@@ -27,6 +31,7 @@ from tieout.operators.ranking import rank_with_totals
 from tieout.storage import checkpointed
 
 _BLOCK = ["space", "pass", "block"]
+_RUN = ["space", "pass", "prefix"]
 _KEY_BITS = 48
 _SKETCH_BITS = 256
 # The share of the allowed misses that is spent on the sketches; the passes get the rest.
@@ -34,6 +39,8 @@ _SKETCH_MISSES = 0.1
 _WINDOWS_PER_BLOCK = 16
 _VECTORS_PER_CHUNK = 1024
 
+type _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -48,8 +55,8 @@ def near_duplicate_vectors(
 
     Vectors of equal label and length link if their cosine, in double precision, is ``threshold``
     or more. No pair below it links. A label gets as many passes as it takes to find a pair right
-    at the threshold with probability ``recall`` among evenly spread vectors. A component is named
-    by its least id, which is the one kept.
+    at the threshold with probability ``recall``, however its vectors are spread; crowding costs
+    time instead, quadratic in a run. A component is named by its least id, which is the one kept.
 
     A window cannot hold all pairs of a large component, so links are then counted exactly within
     each component. That is linear for tight groups and quadratic for long loose chains;
@@ -96,19 +103,34 @@ def _connect(vectors: DataFrame, threshold: float, window: int, miss: float) ->
             lambda block: _link_block(block, threshold, window), "node long, root long"
         )
 
-    placed = _place_in_blocks(vectors, threshold, window, miss * (1 - _SKETCH_MISSES))
+    keys = _pass_keys(vectors, threshold, window, miss * (1 - _SKETCH_MISSES))
+    placed = _place_in_blocks(keys.drop("prefix"), window)
     vectors = vectors.select("node", "vector")
     roots = smallest_connected(verified(placed.where("pass = 0").join(vectors, "node")))
 
-    sketches = vectors.mapInArrow(_sketches, "node long, sketch binary").join(roots, "node", "left")
+    sketches = checkpointed(vectors.mapInArrow(_sketches, "node long, sketch binary"))
     reach = _sketch_reach(threshold, miss * _SKETCH_MISSES)
     suspects = (
         placed.where("pass > 0")
-        .join(checkpointed(sketches), "node")
+        .join(sketches.join(roots, "node", "left"), "node")
         .groupBy(_BLOCK)
         .applyInArrow(lambda block: _screen_block(block, reach, window), placed.schema)
     )
-    return smallest_connected(roots.union(verified(_with_vectors(suspects, vectors))))
+    roots = smallest_connected(roots.union(verified(_with_vectors(suspects, vectors))))
+
+    crowded = _crowded_runs(keys, roots, window)
+    if crowded.isEmpty():
+        return roots
+    meetings = _meetings(crowded.join(sketches, "node"), *_RUN, "node", "root", "sketch")
+    suspects = meetings.groupBy(*_RUN, "low", "high").applyInArrow(
+        lambda rows: _screen_between(rows, reach, window), meetings.drop("root", "sketch").schema
+    )
+    links = (
+        _with_vectors(suspects, vectors)
+        .groupBy(*_RUN, "low", "high")
+        .applyInArrow(lambda rows: _link_between(rows, threshold, window), "node long, root long")
+    )
+    return smallest_connected(roots.union(links))
 
 
 def _with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -118,21 +140,28 @@ def _with_vectors(rows: DataFrame, vectors: DataFrame) -> DataFrame:
     return rows.join(wanted, "node")
 
 
-def _place_in_blocks(vectors: DataFrame, threshold: float, window: int, miss: float) -> DataFrame:
-    """Sort by each pass's keys, and cut the order into blocks that overlap by one window.
+def _pass_keys(vectors: DataFrame, threshold: float, window: int, miss: float) -> DataFrame:
+    """Each ``node``'s ``key`` and its ``prefix`` in each ``pass``, stored.
 
-    A *space* holds the vectors of one label and length, and goes by the least id among them.
+    A *space* holds the vectors of one label and length, and goes by the least id among them. Its
+    prefixes have enough signs to cut evenly spread vectors into runs that fit a window.
     """
     sized = vectors.withColumn("dimensions", F.size("vector"))
+    signs = F.greatest(F.ceil(F.log2(F.count("*") / window)), F.lit(0))
     spaces = sized.groupBy("label", "dimensions").agg(
         F.min("node").alias("space"),
-        _passes_needed(F.count("*"), threshold, window, miss).alias("passes"),
+        signs.alias("signs"),
+        _passes_needed(signs, threshold, miss).alias("passes"),
     )
-    keys = checkpointed(
+    return checkpointed(
         sized.join(checkpointed(spaces), ["label", "dimensions"])
-        .select("space", "node", "passes", "vector")
-        .mapInArrow(_sort_keys, "space bigint, node bigint, pass int, key bigint")
+        .select("space", "node", "signs", "passes", "vector")
+        .mapInArrow(_sort_keys, "space bigint, node bigint, pass int, key bigint, prefix bigint")
     )
+
+
+def _place_in_blocks(keys: DataFrame, window: int) -> DataFrame:
+    """Sort by each pass's keys, and cut the order into blocks that overlap by one window."""
     order = [F.col("key"), F.col("node")]
     ranked = rank_with_totals(keys.withColumn("one", F.lit(1)), ["space", "pass"], order, "one")
     per_block = window * _WINDOWS_PER_BLOCK
@@ -140,22 +169,41 @@ def _place_in_blocks(vectors: DataFrame, threshold: float, window: int, miss: fl
     return ranked.select("space", "pass", "node", "rank", F.explode(blocks).alias("block"))
 
 
-def _passes_needed(vectors: Column, threshold: float, window: int, miss: float) -> Column:
-    """A pass finds a pair that agrees in enough leading signs to leave a window of vectors."""
+def _crowded_runs(keys: DataFrame, roots: DataFrame, window: int) -> DataFrame:
+    """The members of the runs that outgrow a window and hold more than one component.
+
+    A run's largest component is its core, so a flood of close copies is not compared with itself.
+    """
+    members = keys.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    components = members.groupBy(*_RUN, "root").count()
+    size, largest, per_chunk = F.sum("count"), F.max("count"), window * _WINDOWS_PER_BLOCK // 2
+    runs = components.groupBy(_RUN).agg(
+        size.alias("size"),
+        F.max_by("root", F.struct("count", "root")).alias("core"),
+        F.ceil((size - largest) / per_chunk).alias("outer"),
+        F.ceil(largest / per_chunk).alias("inner"),
+    )
+    runs = checkpointed(runs.where((F.col("size") > window + 1) & (F.col("outer") > 0)))
+    return members.join(runs, _RUN).withColumn("in_core", F.col("root") == F.col("core"))
+
+
+def _passes_needed(signs: Column, threshold: float, miss: float) -> Column:
+    """A pass finds every pair that agrees in so many leading ``signs``."""
     same_sign = 1 - math.acos(threshold) / math.pi
-    missed = 1 - F.pow(same_sign, F.log2(vectors / window))
-    return F.when(vectors > window, F.ceil(math.log(miss) / F.log(missed))).otherwise(1)
+    missed = 1 - F.pow(same_sign, signs)
+    return F.when(signs > 0, F.ceil(math.log(miss) / F.log(missed))).otherwise(1)
 
 
 def _sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, units in _by_length(batches):
-        passes = rows["passes"].to_numpy()
+        passes, signs = rows["passes"].to_numpy(), rows["signs"].to_numpy()
         for number in range(passes.max()):
             planes = np.random.default_rng(number).normal(size=(units.shape[1], _KEY_BITS))
             keys = (units[passes > number] @ planes > 0) @ (1 << np.arange(_KEY_BITS))
+            prefixes = pa.array(keys >> (_KEY_BITS - signs[passes > number]))
             named = rows.select(["space", "node"]).filter(passes > number)
-            numbers = pa.array(np.full(len(keys), number, np.int32))
-            yield named.append_column("pass", numbers).append_column("key", pa.array(keys))
+            named = named.append_column("pass", pa.array(np.full(len(keys), number, np.int32)))
+            yield named.append_column("key", pa.array(keys)).append_column("prefix", prefixes)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,26 +236,56 @@ def _sketch_reach(threshold: float, miss: float) -> int:
 def _screen_block(block: pa.Table, reach: int, window: int) -> pa.Table:
     """The rows whose window holds a sketch of another component within ``reach`` of their own."""
     block = block.sort_by("rank")
-    packed = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8)
-    signs = np.unpackbits(packed).reshape(len(block), -1).astype(np.float32) * 2 - 1
-    roots = pc.coalesce(block["root"], block["node"]).to_numpy()
-    is_suspect = np.zeros(len(block), bool)
-    for earlier, later in _close_pairs(signs, _SKETCH_BITS - 2 * reach, window):
+    return _suspects(block, _close_pairs(_signs(block), _SKETCH_BITS - 2 * reach, window))
+
+
+def _screen_between(rows: pa.Table, reach: int, step: int) -> pa.Table:
+    """The rows that meet a sketch of another component within ``reach`` of their own."""
+    return _suspects(rows, _close_between(rows, _signs(rows), _SKETCH_BITS - 2 * reach, step))
+
+
+def _signs(rows: pa.Table) -> np.ndarray:
+    packed = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8)
+    return np.unpackbits(packed).reshape(len(rows), -1).astype(np.float32) * 2 - 1
+
+
+def _suspects(rows: pa.Table, pairs: _Pairs) -> pa.Table:
+    roots = pc.coalesce(rows["root"], rows["node"]).to_numpy()
+    is_suspect = np.zeros(len(rows), bool)
+    for earlier, later in pairs:
         is_apart = roots[earlier] != roots[later]
         is_suspect[earlier[is_apart]] = is_suspect[later[is_apart]] = True
-    return block.drop_columns(["sketch", "root"]).filter(is_suspect)
+    return rows.drop_columns(["sketch", "root"]).filter(is_suspect)
 
 
 def _link_block(block: pa.Table, threshold: float, window: int) -> pa.Table:
     block = block.sort_by("rank")
-    nodes, forest = block["node"].to_numpy(), Forest(len(block))
-    for earlier, later in _close_pairs(_unit_rows(block["vector"]), threshold, window):
+    return _spanning_forest(block, _close_pairs(_unit_rows(block["vector"]), threshold, window))
+
+
+def _link_between(rows: pa.Table, threshold: float, step: int) -> pa.Table:
+    return _spanning_forest(rows, _close_between(rows, _unit_rows(rows["vector"]), threshold, step))
+
+
+def _spanning_forest(rows: pa.Table, pairs: _Pairs) -> pa.Table:
+    nodes, forest = rows["node"].to_numpy(), Forest(len(rows))
+    for earlier, later in pairs:
         forest.link(earlier, later)
     roots = nodes[forest.roots]
     return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
-def _close_pairs(rows: np.ndarray, least: float, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _close_between(rows: pa.Table, matrix: np.ndarray, least: float, step: int) -> _Pairs:
+    """The pairs between two chunks, or within one, whose dot product is ``least`` or more."""
+    low, high = (np.flatnonzero(pc.equal(rows["chunk"], rows[side])) for side in ("low", "high"))
+    others = matrix[high].T
+    for first in range(0, len(low), step):
+        some = low[first : first + step]
+        own, other = np.divmod(np.flatnonzero(matrix[some] @ others >= least), len(high))
+        yield some[own], high[other]
+
+
+def _close_pairs(rows: np.ndarray, least: float, window: int) -> _Pairs:
     """The rows at most ``window`` apart whose dot product is ``least`` or more, some at a time."""
     for first in range(0, len(rows), window):
         products = rows[first : first + window] @ rows[first : first + 2 * window].T
@@ -238,17 +316,8 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     )
     members = members.join(checkpointed(sizes), "root")
     within_core = members.where(in_core).select("node", F.col("core_copies") - F.col("copies"))
-
-    # The outer chunks are numbered first. Each meets itself and every chunk after it.
-    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    chunk = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    met = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    meetings = members.where(outer > 0).select(
-        "root", "node", "copies", "vector", chunk.alias("chunk"), F.explode(met).alias("other")
-    )
     compared = (
-        meetings.withColumn("low", F.least("chunk", "other"))
-        .withColumn("high", F.greatest("chunk", "other"))
+        _meetings(members, "root", "node", "copies", "vector")
         .groupBy("root", "low", "high")
         .applyInArrow(lambda rows: _count_between(rows, threshold), "node long, links long")
     )
@@ -256,6 +325,24 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     return checkpointed(links)
 
 
+def _meetings(members: DataFrame, *columns: str) -> DataFrame:
+    """Deal a group into chunks, and repeat each member for the pairs ``low``, ``high`` it is in.
+
+    Members ``in_core`` fill ``inner`` chunks, which never meet each other, and the rest ``outer``.
+    """
+    # The outer chunks are numbered first. Each meets itself and every chunk after it.
+    in_core = F.col("in_core")
+    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
+    chunk = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    met = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    return (
+        members.where(outer > 0)
+        .select(*columns, chunk.alias("chunk"), F.explode(met).alias("other"))
+        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+        .drop("other")
+    )
+
+
 def _with_core(members: DataFrame, least_cosine: float) -> DataFrame:
     direction = _unit(F.col("vector").cast("array<double>"))
     centres = checkpointed(
