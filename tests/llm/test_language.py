@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -81,6 +82,25 @@ def test_unknown_and_unwanted_languages_are_dropped(spark, model):
     assert column(keep_identified(rows, model, ["de"]), "doc_id") == [1]
 
 
+def test_unseen_languages_in_latin_script_go_and_short_known_texts_stay(spark, sample_dir):
+    # Portuguese, Dutch and Italian sentences that are made up for the test.
+    unseen = [
+        "O governo anunciou ontem que as escolas vão reabrir na próxima semana.",
+        "De regering heeft gisteren aangekondigd dat de scholen volgende week weer opengaan.",
+        "Il governo ha annunciato ieri che le scuole riapriranno la prossima settimana.",
+    ]
+    known = sample_table(sample_dir, "documents").select(["lang", "text"]).to_pylist()
+    training = [(row["lang"], row["text"]) for row in known[::2]]
+    own = fit(spark, training + [(None, text) for text in unseen])
+    # The sample also holds junk that is strewn with symbols, which need not stay.
+    clean = [row["text"] for row in known[1::2] if not re.search(r"\w[#$%&*]{3}", row["text"])]
+    texts = [text[:size] for text in clean for size in (None, 20)]
+    rows = documents(spark, unseen + texts)
+    clear = identify_languages(rows, own).where(f"score >= 0.65 AND doc_id >= {len(unseen)}")
+    kept = column(keep_identified(rows, own), "doc_id")
+    assert kept == column(clear, "doc_id") and len(kept) > 0.99 * len(texts)
+
+
 def test_a_tie_goes_to_the_first_name_and_no_training_to_none(spark):
     twins, untrained = fit(spark, [("b", "same"), ("a", "same")]), fit(spark, [])
     for own, wanted in ((twins, ("a", 0.5)), (untrained, ("und", 0))):

@@ -8,7 +8,7 @@ A *gram* is a context and the byte after it, packed into an integer with that by
 """
 
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import (
     map_batches,
     map_slices,
+    offsets_of,
+    owners_of,
     raw_bytes,
     run_sums,
     share_model,
@@ -30,9 +32,16 @@ from tieout.llm.batches import (
 from tieout.storage import checkpointed
 
 UNDETERMINED = "und"
-_VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double>"
+_VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double, is_familiar: boolean>"
 # No UTF-8 text holds this byte, so it fills the context before a text's start.
 _BEFORE_START = 0xFF
+# A language's limit is this margin times the bits per byte that this share of its text needs.
+_LIMIT_MARGIN = 1.25
+_USUAL_SHARE = 0.99
+# A mean over few bytes varies more, so a text may exceed the limit by this over their square root.
+_SHORT_TEXT_BITS = 12
+# Each passage is held to the limit of the language that codes it best, so quotations do no harm.
+_PASSAGE_BYTES = 64
 
 
 class ContextTree:
@@ -91,10 +100,14 @@ class _Level:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context tree per language, each with contexts of up to ``order`` bytes."""
+    """A context tree per language, each with contexts of up to ``order`` bytes.
+
+    ``limits`` has the most bits per byte that a long text of each language should need.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    limits: dict[str, float] = field(default_factory=dict)
 
 
 def fit_languages(
@@ -109,6 +122,8 @@ def fit_languages(
     The model has at most ``max_nodes`` grams whatever the corpus: a language that exceeds its
     equal share loses its rarest ones, whose bytes are then coded in shorter contexts. Repeated
     rows count again. Null and empty texts teach nothing, and no text at all gives no languages.
+
+    The texts are then read once more, to learn from their code lengths each language's limit.
     """
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6")
@@ -123,7 +138,7 @@ def fit_languages(
     for name, own in _most_frequent(nodes, max_nodes).toArrow().to_pandas().groupby("lang"):
         levels = [own[own["order"] == each] for each in range(order + 1)]
         trees[name] = ContextTree([(at["gram"].to_numpy(), at["n"].to_numpy()) for at in levels])
-    return LanguageModel(order, trees)
+    return LanguageModel(order, trees, _limits(texts, nodes, LanguageModel(order, trees)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -149,13 +164,37 @@ def keep_identified(
 ) -> DataFrame:
     """Keep the rows that are clearly in one of ``languages``, by default any learned one.
 
-    A text goes if it is ``und``, if its score is low, or if even the best tree fails to compress
-    it, as with a language that the model has never seen.
+    A text goes if it is ``und``, if its score is low, or if it needs more bits per byte than
+    ``max_bits_per_byte`` or than the limits of the languages that it is closest to, as with one
+    that the model has never seen. Short texts are allowed more than those limits. So a few foreign
+    words may stay, as may a language so close to a learned one that it codes almost as well.
     """
     verdict = _verdict(documents, model, text)
     is_wanted = verdict["lang_pred"].isin(*(model.trees if languages is None else languages))
     is_clear = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
-    return documents.where(is_wanted & is_clear)
+    return documents.where(is_wanted & is_clear & verdict["is_familiar"])
+
+
+def _limits(texts: DataFrame, nodes: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """Each language's limit, from the bits per byte of its own texts, weighted by their bytes.
+
+    New text codes worse than what was learnt. It has about as many unknown grams as the training
+    had grams that occur once (Good and Turing), and each of those is allowed eight more bits.
+    """
+    load = share_model(texts.sparkSession, model)
+    coded = map_batches(
+        texts.where(F.col("lang").isin(*model.trees) & (F.col("text") != "")),
+        lambda batches: _code_own(batches, load()),
+        "lang string, bits double, size bigint",
+    )
+    # Rounding leaves the exact percentile few distinct values to hold.
+    usual = F.percentile(F.round(F.col("bits") / F.col("size"), 2), _USUAL_SHARE, F.col("size"))
+    once = nodes.where((F.col("order") == model.order) & (F.col("n") == 1))
+    unknown = dict(once.groupBy("lang").count().collect())
+    return {
+        name: _LIMIT_MARGIN * bits + 8 * unknown.get(name, 0) / size
+        for name, bits, size in coded.groupBy("lang").agg(usual, F.sum("size")).collect()
+    }
 
 
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
@@ -190,6 +229,35 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                 yield pa.record_batch({"lang": names, "gram": grams.cast("int64"), "n": counts})
 
 
+def _code_own(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name in batch["lang"].unique():
+            texts = batch["text"].filter(pc.equal(batch["lang"], name))
+            for rows in slices(texts):
+                bits, sizes, firsts = _code_passages(texts[rows], model, [name.as_py()])
+                bits, sizes = run_sums(bits[:, 0], firsts), run_sums(sizes, firsts)
+                names = pa.repeat(name, len(sizes))
+                yield pa.record_batch({"lang": names, "bits": bits, "size": sizes})
+
+
+def _code_passages(
+    texts: pa.Array, model: LanguageModel, names: list[str]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's bits by language and its bytes, and the offsets of each text's passages."""
+    grams, offsets = _grams(texts, model.order)
+    firsts = offsets_of((np.diff(offsets) + _PASSAGE_BYTES - 1) // _PASSAGE_BYTES)
+    owners = owners_of(firsts)
+    starts = offsets[owners] + (np.arange(len(owners)) - firsts[owners]) * _PASSAGE_BYTES
+    cuts = np.append(starts, offsets[-1])
+    coded = grams.dictionary_encode()
+    distinct = coded.dictionary.to_numpy().astype(np.int64)
+    places = coded.indices.to_numpy().astype(np.intp)
+    bits = np.zeros((len(starts), max(len(names), 1)))
+    for number, name in enumerate(names):
+        bits[:, number] = run_sums(model.trees[name].code_lengths(distinct)[places], cuts)
+    return bits, np.diff(cuts), firsts
+
+
 def _verdict(documents: DataFrame, model: LanguageModel, text: str) -> Column:
     load = share_model(documents.sparkSession, model)
     return map_slices(documents, whole_text(text), _VERDICT, lambda: _judge(load()))
@@ -197,22 +265,20 @@ def _verdict(documents: DataFrame, model: LanguageModel, text: str) -> Column:
 
 def _judge(model: LanguageModel) -> Callable[[pa.Array], pa.Array]:
     names = np.array(sorted(model.trees) or [UNDETERMINED], object)
+    limits = np.array([model.limits.get(name, np.inf) for name in names])
 
     def judge_texts(texts: pa.Array) -> pa.Array:
-        grams, offsets = _grams(texts, model.order)
-        coded = grams.dictionary_encode()
-        distinct = coded.dictionary.to_numpy().astype(np.int64)
-        places = coded.indices.to_numpy().astype(np.intp)
-        bits = np.zeros((len(names), len(texts)))
-        for row, name in enumerate(sorted(model.trees)):
-            bits[row] = run_sums(model.trees[name].code_lengths(distinct)[places], offsets)
+        passages, lengths, firsts = _code_passages(texts, model, sorted(model.trees))
+        bits, sizes = run_sums(passages, firsts).T, np.maximum(run_sums(lengths, firsts), 1)
+        excess = run_sums(passages.min(axis=1) - limits[passages.argmin(axis=1)] * lengths, firsts)
         fewest = bits.min(axis=0)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         is_known = has_letter & bool(model.trees)
         columns = {
             "lang_pred": pa.array(np.where(is_known, names[bits.argmin(axis=0)], UNDETERMINED)),
             "score": pa.array(is_known / np.exp2(fewest - bits).sum(axis=0)),
-            "bits_per_byte": pa.array(fewest / np.maximum(np.diff(offsets), 1), mask=~is_known),
+            "bits_per_byte": pa.array(fewest / sizes, mask=~is_known),
+            "is_familiar": pa.array(excess / sizes <= _SHORT_TEXT_BITS / np.sqrt(sizes)),
         }
         return pa.StructArray.from_arrays(columns.values(), names=list(columns))
 
