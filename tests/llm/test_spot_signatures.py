@@ -1,6 +1,6 @@
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,9 +21,10 @@ from tieout.llm.spot_signatures import (
 def slow_signatures(text, distance=1, chain=2):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     spots = [at for at, word in enumerate(words) if word in COMMON_WORDS] or range(len(words))
+    runs = [range(before + 1, after) for before, after in pairwise([-1, *spots, len(words)])]
     return {
         (words[at], *content[distance - 1 :: distance][:chain])
-        for at in spots
+        for at in [*spots, *(at for run in runs if len(run) >= 20 for at in run)]
         for content in [[word for word in words[at + 1 : at + 60] if word not in COMMON_WORDS]]
     }
 
@@ -54,6 +55,19 @@ def test_likeness_equals_the_jaccard_of_the_chains(spark, capsys):
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
 
 
+def test_an_anchor_in_a_list_changes_only_the_signatures_near_it(spark):
+    items, parts = (" ".join(f"{stem}{n}" for n in range(200)) for stem in ("item", "part"))
+    pairs = [
+        (items, items.replace("item100", "the item100")),
+        (items, f"{items[: items.index('item100')]} {prose(1, 100)}"),
+        (f"{items} the very end", f"{parts} the very end"),
+    ]
+    rows = spark.createDataFrame(pairs, "text string, other string")
+    near = [row.near_other for row in compare_texts(rows, "text", ["other"]).collect()]
+    assert near[0] > 0.99 and 0.35 < near[1] < 0.5 and near[2] < 0.01
+    assert near == pytest.approx([jaccard(*map(slow_signatures, pair)) for pair in pairs])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_lengths_that_can_match_lie_in_adjacent_partitions(spark, threshold):
     def partition(length):

@@ -31,14 +31,19 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def spot_signatures(
-    text: Column, anchors: Sequence[str] = COMMON_WORDS, distance: int = 1, chain: int = 2
+    text: Column,
+    anchors: Sequence[str] = COMMON_WORDS,
+    distance: int = 1,
+    chain: int = 2,
+    stretch: int = 20,
 ) -> Column:
     """The sorted, distinct 64-bit hashes of a whole text's signatures.
 
     Words are runs of letters and digits, in lower case. A signature is an anchor and the next
     ``chain`` content words, taking every ``distance``-th, or as many as the text has left. In a
-    text without any anchor every word acts as one, so that lists and other languages still
-    differ. A text that is null or has no words has no signatures.
+    run of ``stretch`` or more words without an anchor, and in a shorter text that has none, every
+    word acts as one. So lists and other languages still differ, and an added anchor changes only
+    the signatures near it. A text that is null or has no words has no signatures.
     """
 
     def signatures(words: Column) -> Column:
@@ -54,10 +59,16 @@ def spot_signatures(
             steps = range(distance - 1, distance * chain, distance)
             return F.xxhash64(anchor, *(F.get(content, first + step) for step in steps))
 
+        def unanchored(end: Column, n: Column) -> Column:
+            start = F.coalesce(F.get(spots, n - 1) + 1, F.lit(0))
+            is_long = (end > start) & (end - start >= F.least(F.lit(stretch), F.size(words)))
+            places = F.when(is_long, F.sequence(start, end - 1))
+            return F.transform(places, lambda place: hashed(F.get(words, place), place - n + 1))
+
         # Before the anchor with number n stand n anchors; the other words there are content.
         anchored = F.transform(spots, lambda place, n: hashed(F.get(words, place), place - n))
-        everywhere = F.transform(content, lambda word, place: hashed(word, place + 1))
-        return F.when(F.size(spots) > 0, anchored).otherwise(everywhere)
+        stretches = F.transform(F.array_append(spots, F.size(words)), unanchored)
+        return F.concat(anchored, F.flatten(F.array_compact(stretches)))
 
     found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(let(found, signatures)))
