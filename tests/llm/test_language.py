@@ -67,6 +67,25 @@ def test_a_pruned_model_is_bounded_and_still_a_code(spark):
             assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_pruning_cuts_no_more_than_needed_and_leaves_frequent_grams_their_bits(spark, model):
+    sizes = sorted(tree.size for tree in model.trees.values())
+    one_less = fit(spark, TRAINING, max_nodes=sum(sizes) - 1)
+    assert sorted(tree.size for tree in one_less.trees.values()) == [*sizes[:-1], sizes[-1] - 1]
+
+    rows, frequent = [("en", "ab" * 50 + "acad")], np.array([int.from_bytes(b"ab")])
+    tree = fit(spark, rows, order=1, max_nodes=4).trees["en"]
+    # The 52 bytes after an "a" are of three kinds, and 50 of them are "b".
+    assert tree.code_lengths(frequent) == pytest.approx([math.log2((52 + 3) / 50)])
+
+
+def test_no_gram_is_pruned_unless_a_bound_is_given(spark):
+    noise = bytes(np.random.default_rng(1).integers(97, 123, 20_000, np.uint8)).decode()
+    own = fit(spark, [("large", noise), *((f"small{n}", "a") for n in range(99))])
+    data = b"\xff" * 3 + noise.encode()
+    grams = {data[at - back : at + 1] for at in range(3, len(data)) for back in range(4)}
+    assert own.trees["large"].size == len(grams)
+
+
 def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
     mostly_french = prose(50, 300) + prose(50, 50_000, "fr")
     texts = [prose(50, 9, "de").upper(), mostly_french, mostly_french, None, "", "12 + 3 = …"]

@@ -29,6 +29,7 @@ from tieout.llm.batches import (
     slices,
     whole_text,
 )
+from tieout.operators.ranking import rank_with_totals
 from tieout.storage import checkpointed
 
 UNDETERMINED = "und"
@@ -45,36 +46,42 @@ _PASSAGE_BYTES = 64
 
 
 class ContextTree:
-    """One language's statistics, from the grams and counts of each order, lowest order first."""
+    """One language's statistics, from a table for each order, lowest order first.
 
-    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]):
-        self.size = sum(len(grams) for grams, _ in counted)
+    A table has each ``gram``, its count ``n``, and the ``total`` and distinct ``successors`` that
+    its context had before any pruning.
+    """
+
+    def __init__(self, counted: list[pd.DataFrame]):
+        self.size = sum(map(len, counted))
         self._levels: list[_Level] = []
-        for order, (grams, counts) in enumerate(counted):
+        for order, nodes in enumerate(counted):
+            grams = nodes["gram"].to_numpy()
             counts_below = self._levels[-1].counts(grams) if order else np.zeros(len(grams))
-            self._levels.append(_Level(order, grams, counts, counts_below))
+            self._levels.append(_Level(order, nodes, counts_below))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The exact bits for the last byte of each gram of the highest order.
 
         Coding starts in the longest known context. One that never saw the byte is left by an
         escape, which counts as often as the context has distinct successors. Those successors
-        are then ruled out in the shorter contexts, and last among all 256 bytes.
+        are then ruled out in the shorter contexts, and last among all 256 bytes. A pruned
+        successor adds its count to the escape and is not ruled out.
         """
         bits = np.zeros(len(grams))
         uncoded = np.arange(len(grams))
         excluded_count, excluded_bytes = np.zeros((2, len(grams)))
         for level in reversed(self._levels):
             count = level.counts(grams[uncoded])
-            total, successors, total_below = level.contexts(grams[uncoded])
+            total, successors, pruned, kept, total_below = level.contexts(grams[uncoded])
             # A context that is unknown or has no successor left is passed at no cost.
             is_open = total > excluded_count
             choices = np.where(is_open, total - excluded_count + successors, 1)
-            chosen = np.where(is_open, np.where(count > 0, count, successors), 1)
+            chosen = np.where(is_open, np.where(count > 0, count, successors + pruned), 1)
             bits[uncoded] += np.log2(choices / chosen)
             escaped = count == 0
             uncoded = uncoded[escaped]
-            excluded_count, excluded_bytes = total_below[escaped], successors[escaped]
+            excluded_count, excluded_bytes = total_below[escaped], kept[escaped]
         bits[uncoded] += np.log2(256 - excluded_bytes)
         return bits
 
@@ -82,19 +89,25 @@ class ContextTree:
 class _Level:
     """The contexts of one order. Its tables end in zeros, which an unknown key reads."""
 
-    def __init__(self, order: int, grams: np.ndarray, counts: np.ndarray, counts_below: np.ndarray):
+    def __init__(self, order: int, nodes: pd.DataFrame, counts_below: np.ndarray):
         self._mask = 256 ** (order + 1) - 1
-        contexts, owners = np.unique(grams >> 8, return_inverse=True)
+        grams, counts = nodes["gram"].to_numpy(), nodes["n"].to_numpy()
+        contexts, firsts, owners = np.unique(grams >> 8, return_index=True, return_inverse=True)
         self._grams, self._contexts = pd.Index(grams), pd.Index(contexts)
         self._counts = np.append(counts, 0)
         weights = counts, np.ones(len(grams)), counts_below
-        self._sums = np.stack([np.bincount(owners, each, len(contexts) + 1) for each in weights])
+        kept_total, kept, below = (np.bincount(owners, each, len(contexts) + 1) for each in weights)
+        total, successors = (np.append(nodes[of].iloc[firsts], 0) for of in ("total", "successors"))
+        self._sums = np.stack([total, successors, total - kept_total, kept, below])
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         return self._counts[self._grams.get_indexer(grams & self._mask)]
 
     def contexts(self, grams: np.ndarray) -> np.ndarray:
-        """Each context's total count, its distinct successors, and their count one order down."""
+        """Each context's total count, its distinct successors and the count of the pruned ones.
+
+        After those come the number of successors that are kept, and their count one order down.
+        """
         return self._sums[:, self._contexts.get_indexer((grams & self._mask) >> 8)]
 
 
@@ -113,15 +126,16 @@ class LanguageModel:
 def fit_languages(
     documents: DataFrame,
     order: int = 3,
-    max_nodes: int = 1_000_000,
+    max_nodes: int | None = None,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
     """Count the contexts of all whole texts, in lower case, for each non-null ``lang``.
 
-    The model has at most ``max_nodes`` grams whatever the corpus: a language that exceeds its
-    equal share loses its rarest ones, whose bytes are then coded in shorter contexts. Repeated
-    rows count again. Null and empty texts teach nothing, and no text at all gives no languages.
+    The model keeps every gram, so it grows with the distinct grams of the corpus. If ``max_nodes``
+    is given, the largest trees lose just enough of their rarest grams to leave that many in all,
+    and those bytes are coded in shorter contexts. Repeated rows count again. Null and empty texts
+    teach nothing, and no text at all gives no languages.
 
     The texts are then read once more, to learn from their code lengths each language's limit.
     """
@@ -134,10 +148,12 @@ def fit_languages(
     ends = F.array(*(F.col("gram") % 256 ** (each + 1) for each in range(order + 1)))
     nodes = longest.select("lang", F.posexplode(ends).alias("order", "gram"), "n")
     nodes = checkpointed(nodes.groupBy("lang", "order", "gram").agg(F.sum("n").alias("n")))
+    kept = _with_contexts(nodes)
+    if max_nodes is not None:
+        kept = _most_frequent(kept, max_nodes)
     trees = {}
-    for name, own in _most_frequent(nodes, max_nodes).toArrow().to_pandas().groupby("lang"):
-        levels = [own[own["order"] == each] for each in range(order + 1)]
-        trees[name] = ContextTree([(at["gram"].to_numpy(), at["n"].to_numpy()) for at in levels])
+    for name, own in kept.toArrow().to_pandas().groupby("lang"):
+        trees[name] = ContextTree([own[own["order"] == each] for each in range(order + 1)])
     return LanguageModel(order, trees, _limits(texts, nodes, LanguageModel(order, trees)))
 
 
@@ -197,14 +213,30 @@ def _limits(texts: DataFrame, nodes: DataFrame, model: LanguageModel) -> dict[st
     }
 
 
+def _with_contexts(nodes: DataFrame) -> DataFrame:
+    """Add the ``total`` count and the distinct ``successors`` of each gram's context."""
+    context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))
+    return nodes.withColumns(
+        {"total": F.sum("n").over(context), "successors": F.count("*").over(context)}
+    )
+
+
 def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """Cut each tree at a power of two. No gram outnumbers its own end, so a tree stays whole."""
-    nodes = nodes.withColumn("magnitude", F.length(F.bin("n")))
-    share = max_nodes // max(1, nodes.select("lang").distinct().count())
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    sizes = nodes.groupBy("lang", "magnitude").count().withColumn("so_far", so_far)
-    kept = nodes.join(sizes.where(F.col("so_far") <= share), ["lang", "magnitude"], "semi")
-    return kept.drop("magnitude")
+    """Share ``max_nodes`` equally among the languages, and pass on what a small one leaves.
+
+    No gram outnumbers its own end, and a tie goes to the shorter one, so a tree stays whole.
+    """
+    sizes = nodes.groupBy("lang").count().orderBy("count", "lang").collect()
+    if sum(size for _, size in sizes) <= max_nodes:
+        return nodes
+    shares, left = [], max_nodes
+    for place, (name, size) in enumerate(sizes):
+        share = min(size, left // (len(sizes) - place))
+        shares.append((name, share))
+        left -= share
+    allowed = nodes.sparkSession.createDataFrame(shares, "lang string, share bigint")
+    ranked = rank_with_totals(nodes, ["lang"], [F.desc("n"), F.col("order"), F.col("gram")], "n")
+    return ranked.join(F.broadcast(allowed), "lang").where("rank <= share").select(nodes.columns)
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
