@@ -13,6 +13,7 @@ from tieout.functions.dates import DateRange, with_date_text
 from tieout.functions.json_text import json_scalar
 from tieout.functions.numbers import AMOUNT, sums
 from tieout.operators.cleanup import Cleanup, TextFunction, or_blank
+from tieout.operators.grouping import spread_groups
 from tieout.operators.salting import salted_join
 from tieout.plans import rules
 from tieout.sources.settings import require_integers
@@ -228,10 +229,13 @@ def warehouse_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.upper(F.rtrim(text))
 
     texts = [*rules.LABEL, "hotelCode", "brand"]
+    folded = {f"folded_{name}": fold(F.col(name)) for name in texts}
+    grain = [GROUP, "date", *folded]
     star = Star.read(Tables(spark, data_dir))
+    lines = fact_lines(star, compared_hotels(star.hotels, fold=fold)).withColumns(folded)
     totals = (
-        fact_lines(star, compared_hotels(star.hotels, fold=fold))
-        .groupBy(GROUP, "date", *[fold(F.col(name)).alias(f"folded_{name}") for name in texts])
+        spread_groups(lines, grain, star.facts.count())
+        .groupBy(grain)
         .agg(*[F.min(name).alias(name) for name in texts], *sums(*rules.ALL_METRICS))
     )
     return with_date_text(totals.select(GROUP, *DAILY_GRAIN, *rules.ALL_METRICS))

@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
 }
 _BYTES_PER_PARTITION = 128 * 2**20
 # Beyond this, tracking the shuffle blocks costs more than spilling does.
-_MAX_PARTITIONS = 200_000
+MAX_PARTITIONS = 200_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +35,7 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """
     if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         needed = max(input_bytes // _BYTES_PER_PARTITION, spark.sparkContext.defaultParallelism)
-        spark.conf.set("spark.sql.shuffle.partitions", min(needed, _MAX_PARTITIONS))
+        spark.conf.set("spark.sql.shuffle.partitions", min(needed, MAX_PARTITIONS))
 
 
 @contextmanager
