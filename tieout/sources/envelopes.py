@@ -2,16 +2,18 @@
 
 The JSON is parsed in Arrow batches in Python because no built-in parser reads it exactly:
 ``from_json`` passes numbers through a double, and ``parse_json`` does so for exponents and
-rejects repeated members. Everything after the parse is a Spark expression.
+rejects repeated members. A long body's rows become Arrow arrays a run at a time, so they are never
+all held as Python objects. Everything after the parse is a Spark expression.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.sources.exact_json import Number, compact_text, parse, plain_number
+from tieout.sources.exact_json import Number, compact_text, parse_in_runs, plain_number
 
 USABLE = ("ok", "empty")
 
@@ -19,13 +21,12 @@ _ENVELOPE = """
     status string, num_rows bigint, headers array<string>, labels array<string>,
     data array<array<string>>"""
 _TEXTS = pa.list_(pa.string())
-_ARROW_ENVELOPE = pa.struct(
+_DESCRIPTION = pa.struct(
     [
         ("status", pa.string()),
         ("num_rows", pa.int64()),
         ("headers", _TEXTS),
         ("labels", _TEXTS),
-        ("data", pa.list_(_TEXTS)),
     ]
 )
 
@@ -41,7 +42,7 @@ def open_envelopes(responses: DataFrame, *, with_data: bool = True) -> DataFrame
 
     @F.arrow_udf(_ENVELOPE)
     def decode(bodies: pa.Array) -> pa.Array:
-        return pa.array([_decode(body.as_py(), with_data) for body in bodies], _ARROW_ENVELOPE)
+        return decode_bodies(bodies, with_data)
 
     answered = F.col("http_status") < 400
     # Without this mark, Spark would parse each body again for every filter on the result.
@@ -83,31 +84,59 @@ def data_records(opened: DataFrame, *carried: str) -> DataFrame:
     return rows.select(*carried, "row_no", F.col("names").alias("headers"), cells.alias("cells"))
 
 
-def _decode(body: str | None, with_data: bool) -> dict:
+def decode_bodies(bodies: pa.Array, with_data: bool) -> pa.StructArray:
+    """The columns that ``open_envelopes`` adds, for one batch of bodies."""
+    envelopes = [_decode(memoryview(body.as_buffer() or b""), with_data) for body in bodies]
+    data = [envelope.pop("data", None) for envelope in envelopes]
+    rows = pa.ListArray.from_arrays(
+        pa.array(accumulate((sum(map(len, runs or ())) for runs in data), initial=0), pa.int32()),
+        pa.concat_arrays([pa.array([], _TEXTS), *(run for runs in data for run in runs or ())]),
+        mask=pa.array([runs is None for runs in data], pa.bool_()),
+    )
+    described = pa.array(envelopes, _DESCRIPTION).flatten()
+    names = [*(field.name for field in _DESCRIPTION), "data"]
+    return pa.StructArray.from_arrays([*described, rows], names)
+
+
+def _decode(body: memoryview, with_data: bool) -> dict:
     try:
-        document = parse(body or "")
+        document, runs = parse_in_runs(body, "data")
+        envelope = _envelope(document, runs, with_data)
+        # Rows that were not needed for the status must still be JSON.
+        for _ in runs:
+            pass
     except ValueError:
         return {"status": "malformed"}
+    return envelope
+
+
+def _envelope(document: object, runs: Iterator[list], with_data: bool) -> dict:
     if type(document) is not dict:
         return {"status": "malformed"}
-    headers, rows = document.get("headers"), document.get("data")
+    headers = document.get("headers")
     if headers is None:
         return {"status": "missing_headers"}
-    if not _is_list_of(headers, str) or not _is_list_of(rows, list):
+    if not _is_list_of(headers, str) or type(document.get("data")) is not list:
         return {"status": "malformed"}
 
-    status = "empty" if not rows else "short_row" if min(map(len, rows)) < len(headers) else "ok"
+    num_rows, is_short, data = 0, False, []
+    for rows in runs:
+        if not _is_list_of(rows, list):
+            return {"status": "malformed"}
+        num_rows += len(rows)
+        is_short = is_short or min(map(len, rows)) < len(headers)
+        if with_data and not is_short:
+            data.append(pa.array([_texts(row[: len(headers)]) for row in rows], _TEXTS))
+
     labels = document.get("pretty_headers")
     labels = map(labels.get, headers) if type(labels) is dict else [None] * len(headers)
-    envelope = {
-        "status": status,
-        "num_rows": len(rows),
+    return {
+        "status": "empty" if not num_rows else "short_row" if is_short else "ok",
+        "num_rows": num_rows,
         "headers": _texts(headers),
         "labels": _texts(label if type(label) is str else None for label in labels),
+        "data": data if with_data and not is_short else None,
     }
-    if with_data and status in USABLE:
-        envelope["data"] = [_texts(row[: len(headers)]) for row in rows]
-    return envelope
 
 
 def _is_list_of(value: object, kind: type) -> bool:
