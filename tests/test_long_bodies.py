@@ -2,10 +2,13 @@
 
 import json
 import tracemalloc
+from datetime import date, datetime
 
 import pyarrow as pa
 import pytest
 
+from tests.helpers import write_tables
+from tieout.diagnostics.fetch_checks import response_stray_rows
 from tieout.sources import exact_json
 from tieout.sources.envelopes import decode_bodies
 
@@ -41,3 +44,18 @@ def test_cutting_a_body_into_runs_changes_nothing(monkeypatch, run_bytes):
     assert len({envelope["status"] for envelope in in_one_piece}) == 5
     monkeypatch.setattr(exact_json, "RUN_BYTES", run_bytes)
     assert decode_bodies(pa.array(bodies), True).to_pylist() == in_one_piece
+
+
+def test_unwanted_columns_are_not_decoded_but_count_for_the_status():
+    bodies = [json.dumps({"headers": ["a", "b", "a", "c"], "data": [[*range(n)]]}) for n in (4, 3)]
+    full, short = decode_bodies(pa.array(bodies), True, only=["a"]).to_pylist()
+    assert (full["status"], full["headers"], full["data"]) == ("ok", ["a", "a"], [["0", "2"]])
+    assert (short["status"], short["data"]) == ("short_row", None)
+
+
+def test_every_stray_row_of_a_long_body_is_found(spark, tmp_path):
+    day = date(2024, 2, 6)
+    responses = [(1, 7, day, day, datetime(2024, 2, 7), 200, LONG_BODY)]
+    tables = write_tables(tmp_path, report_requests=[{"request_id": 7}], report_responses=responses)
+    strays = response_stray_rows(spark, tables).collect()
+    assert strays == [(1, 7, day, day, "before_window", 100_000, 1_025_000)]

@@ -74,7 +74,8 @@ def response_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = latest_answers(open_envelopes(responses, with_data=False).where(is_usable()))
     asked = kept.join(tables.read("report_requests"), "request_id", "semi").select("response_id")
     loaded = distinct_responses(responses).join(checkpointed(asked), "response_id", "semi")
-    opened = open_envelopes(loaded)
+    names = ("report_date", "profit")
+    opened = open_envelopes(loaded, only=names)
     dated = opened.where(F.array_contains("headers", "report_date"))
     text = F.col("report_date")
     problems = [
@@ -83,7 +84,7 @@ def response_stray_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         ("after_window", text.try_cast("date") > F.col("window_end")),
     ]
     return (
-        data_rows(dated, ("report_date", "profit"), "response_id", *FETCH_WINDOW)
+        data_rows(dated, names, "response_id", *FETCH_WINDOW)
         .withColumn("problem", first_label(problems, None))
         .where("problem IS NOT NULL")
         .groupBy("response_id", *FETCH_WINDOW, "problem")

@@ -6,7 +6,7 @@ rejects repeated members. A long body's rows become Arrow arrays a run at a time
 all held as Python objects. Everything after the parse is a Spark expression.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -31,18 +31,21 @@ _DESCRIPTION = pa.struct(
 )
 
 
-def open_envelopes(responses: DataFrame, *, with_data: bool = True) -> DataFrame:
+def open_envelopes(
+    responses: DataFrame, *, with_data: bool = True, only: Collection[str] = ()
+) -> DataFrame:
     """Add the decoded ``body`` to responses that also have an ``http_status``.
 
     ``status`` is ``ok``, ``empty``, ``http_error``, ``malformed``, ``missing_headers`` or
     ``short_row``. ``num_rows``, ``headers`` and their display ``labels`` are set if the body has
     the right shape. ``data`` holds the cells under the headers as text for a usable response,
-    unless ``with_data`` is off. What a cell holds never affects the status.
+    unless ``with_data`` is off. What a cell holds never affects the status. If ``only`` names
+    headers, the others are left out with their labels and cells, but still count for the status.
     """
 
     @F.arrow_udf(_ENVELOPE)
     def decode(bodies: pa.Array) -> pa.Array:
-        return decode_bodies(bodies, with_data)
+        return decode_bodies(bodies, with_data, only)
 
     answered = F.col("http_status") < 400
     # Without this mark, Spark would parse each body again for every filter on the result.
@@ -84,9 +87,9 @@ def data_records(opened: DataFrame, *carried: str) -> DataFrame:
     return rows.select(*carried, "row_no", F.col("names").alias("headers"), cells.alias("cells"))
 
 
-def decode_bodies(bodies: pa.Array, with_data: bool) -> pa.StructArray:
+def decode_bodies(bodies: pa.Array, with_data: bool, only: Collection[str] = ()) -> pa.StructArray:
     """The columns that ``open_envelopes`` adds, for one batch of bodies."""
-    envelopes = [_decode(memoryview(body.as_buffer() or b""), with_data) for body in bodies]
+    envelopes = [_decode(memoryview(body.as_buffer() or b""), with_data, only) for body in bodies]
     data = [envelope.pop("data", None) for envelope in envelopes]
     rows = pa.ListArray.from_arrays(
         pa.array(accumulate((sum(map(len, runs or ())) for runs in data), initial=0), pa.int32()),
@@ -98,10 +101,10 @@ def decode_bodies(bodies: pa.Array, with_data: bool) -> pa.StructArray:
     return pa.StructArray.from_arrays([*described, rows], names)
 
 
-def _decode(body: memoryview, with_data: bool) -> dict:
+def _decode(body: memoryview, with_data: bool, only: Collection[str]) -> dict:
     try:
         document, runs = parse_in_runs(body, "data")
-        envelope = _envelope(document, runs, with_data)
+        envelope = _envelope(document, runs, with_data, only)
         # Rows that were not needed for the status must still be JSON.
         for _ in runs:
             pass
@@ -110,7 +113,9 @@ def _decode(body: memoryview, with_data: bool) -> dict:
     return envelope
 
 
-def _envelope(document: object, runs: Iterator[list], with_data: bool) -> dict:
+def _envelope(
+    document: object, runs: Iterator[list], with_data: bool, only: Collection[str]
+) -> dict:
     if type(document) is not dict:
         return {"status": "malformed"}
     headers = document.get("headers")
@@ -119,6 +124,7 @@ def _envelope(document: object, runs: Iterator[list], with_data: bool) -> dict:
     if not _is_list_of(headers, str) or type(document.get("data")) is not list:
         return {"status": "malformed"}
 
+    places = [place for place, name in enumerate(headers) if not only or name in only]
     num_rows, is_short, data = 0, False, []
     for rows in runs:
         if not _is_list_of(rows, list):
@@ -126,8 +132,9 @@ def _envelope(document: object, runs: Iterator[list], with_data: bool) -> dict:
         num_rows += len(rows)
         is_short = is_short or min(map(len, rows)) < len(headers)
         if with_data and not is_short:
-            data.append(pa.array([_texts(row[: len(headers)]) for row in rows], _TEXTS))
+            data.append(pa.array([_texts(map(row.__getitem__, places)) for row in rows], _TEXTS))
 
+    headers = [headers[place] for place in places]
     labels = document.get("pretty_headers")
     labels = map(labels.get, headers) if type(labels) is dict else [None] * len(headers)
     return {
