@@ -76,6 +76,12 @@ def cleaned_lines_of(tables: Tables, dates: DateRange | None = None) -> DataFram
     return rules.CLEANUP.apply(Sides.read(tables, dates).stacked())
 
 
+def max_lines(tables: Tables) -> int:
+    """An upper bound on the stacked lines, from row counts and one column of the facts."""
+    facts = tables.read("property_facts").join(tables.read("sites"), GROUP)
+    return tables.read("feed_rows").count() + facts.count()
+
+
 def is_feed() -> Column:
     """Whether a stacked line comes from the feed."""
     return F.col("side") == rules.FEED

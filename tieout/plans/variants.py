@@ -11,6 +11,7 @@ from tieout.functions.logic import all_of, first_label
 from tieout.functions.numbers import TOTAL, or_zero, sums, total
 from tieout.operators.cleanup import apply_each, or_blank
 from tieout.operators.compare import ComparisonSpec, compare_lines, is_mismatch
+from tieout.operators.grouping import spread_groups
 from tieout.plans import rules
 from tieout.plans.daily_run import run_status
 from tieout.plans.lines import (
@@ -20,6 +21,7 @@ from tieout.plans.lines import (
     is_feed,
     key_counts,
     line_counts,
+    max_lines,
     reconcile_by_key,
     signed,
 )
@@ -198,21 +200,25 @@ def cleanup_rule_impact(
 ) -> DataFrame:
     """Measure what each key cleanup rule is worth by comparing again without it.
 
-    The input is read and netted per raw key once. No rule moves a line to another day or hotel,
-    so the nets are shuffled by those, and all variants are regrouped without a further shuffle.
+    No rule moves a line to another day or hotel, so the lines are read and shuffled once, by those.
+    They are then netted per raw key, and all variants are regrouped without a further shuffle.
     """
     tables = Tables(spark, data_dir)
     with_seo = replace(rules.FEED_REPORT, filters=rules.SCOPE_FILTERS)
-    nets = (
+    variants = {"none": rules.CLEANUP} | {name: rules.CLEANUP.without(name) for name in rule_names}
+    amounts = [signed(m).alias(name) for m, name in zip(rules.METRICS, BY_KEY.differences)]
+    lines = (
         Sides.read(tables, report=with_seo)
         .stacked()
         .where(~is_feed() | F.col("channelName").isNotNull())
-        .groupBy(*KEY)
-        .agg(*[F.sum(signed(m)).alias(name) for m, name in zip(rules.METRICS, BY_KEY.differences)])
-        .withColumn("hotel_day", F.xxhash64("date", or_blank(strip_dashes(F.col("hotelCode")))))
-        .repartition("hotel_day")
+        .select(*KEY, *amounts)
+        .withColumn("hotel_day", F.hash("date", or_blank(strip_dashes(F.col("hotelCode")))))
+    )
+    nets = (
+        spread_groups(lines, ["site_id", "hotel_day"], max_lines(tables) * len(variants))
+        .groupBy("hotel_day", *KEY)
+        .agg(*sums(*BY_KEY.differences))
     )
-    variants = {"none": rules.CLEANUP} | {name: rules.CLEANUP.without(name) for name in rule_names}
     counts = (
         apply_each(nets, variants, "rule_off")
         .groupBy("hotel_day", "rule_off", *KEY)
