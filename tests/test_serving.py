@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import data_files, feed_row, records, write_tables
+from tests.helpers import data_files, fact, feed_row, records, write_tables
 from tieout.plans import serving
-from tieout.plans.serving import serve_triggers
+from tieout.plans.serving import alert_route, serve_triggers
 
 NOON = datetime(2024, 2, 10, 12)
 LINES = [feed_row("H01", (1, 1, "7.5"), received_at=NOON.replace(microsecond=1))] * 2
@@ -55,3 +55,18 @@ def test_no_alert_precedes_its_snapshot_or_is_raised_twice(
     serve_triggers(spark, tables, output_dir=output_dir)
     assert data_files(output_dir) == files
     assert sorted(row.trigger_id for row in spark.read.parquet(str(outbox)).collect()) == [1, 2]
+
+
+def test_snapshot_amounts_keep_every_digit_but_no_padding(spark, tmp_path, output_dir):
+    tables = write_tables(
+        tmp_path / "tables",
+        feed_rows=[feed_row("H01", (100, 0, "1234567890123456789010.5"))],
+        property_facts=[fact(1, (100, 20, "1234567890123456789010.500001"))],
+        run_triggers=[(1, 136, NOON)],
+    )
+    (alert,) = records(alert_route(spark, tables, output_dir=output_dir))
+    (file,) = data_files(json.loads(alert["message"])["results"]["s3_path"])
+    assert file.read_text().splitlines()[1:] == [
+        "H01,2024-02-05,META,GENERIC,X,100,0,1234567890123456789010.5,"
+        "X,100,20,1234567890123456789010.500001,0,-20,-0.000001,1"
+    ]

@@ -39,3 +39,8 @@ def total(amount: Column | str) -> Column:
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under its own name; null where a group has only nulls."""
     return [F.sum(column).alias(column) for column in columns]
+
+
+def short_text(amount: Column) -> Column:
+    """An amount as exact text, without the zeros that only fill up its six decimals."""
+    return F.rtrim(F.rtrim(amount.cast(TOTAL).cast("string"), F.lit("0")), F.lit("."))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import DateRange, clock_text, stamp_text
 from tieout.functions.logic import fails, first_label
-from tieout.functions.numbers import TOTAL, or_zero, sums, total
+from tieout.functions.numbers import TOTAL, or_zero, short_text, sums, total
 from tieout.operators.compare import FLAG
 from tieout.operators.temporal import compare_over_time, valid_at
 from tieout.plans import rules
@@ -102,7 +102,7 @@ def write_snapshots(store: SnapshotStore, sides: Sides, runs: DataFrame) -> None
     """Write each run's comparison as its site's snapshot with the run's ``dt``."""
     periods = comparison_periods(sides, runs)
     # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
-    rendered = checkpointed(periods.withColumns({n: F.col(n).cast("string") for n in _NUMBERS}))
+    rendered = checkpointed(periods.withColumns({n: short_text(F.col(n)) for n in _NUMBERS}))
     # Tasks that hold few sites write few, large files.
     by_site = rendered.repartitionByRange("site_id", "hotelCode", "date")
     rows = by_site.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
