@@ -54,6 +54,12 @@ def test_a_new_run_reads_only_its_own_days(spark, sample_dir, final_plan):
     assert "GreaterThanOrEqual(fact_date,2024-01-31)" in facts
 
 
+def test_runs_shuffle_each_side_once(spark, sample_dir, final_plan):
+    run = spark.sql("SELECT 136L AS site_id, TIMESTAMP_NTZ '2024-03-01 06:00' AS triggered_at")
+    plan = final_plan(comparison_periods(Sides.read(Tables(spark, sample_dir)), run))
+    assert len(re.findall("Exchange hashpartitioning.*hotel", plan)) == 2
+
+
 def test_shuffles_grow_with_the_input_unless_they_are_set(spark):
     session = spark.newSession()
     fit_shuffles(session, 2**40)

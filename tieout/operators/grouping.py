@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tieout.session import MAX_PARTITIONS
 
 ROWS_PER_TASK = 400_000
 
 
-def spread_groups(rows: DataFrame, keys: Sequence[str], num_rows: int) -> DataFrame:
+def spread_groups(rows: DataFrame, keys: Sequence[Column | str], num_rows: int) -> DataFrame:
     """Deal the rows by ``keys`` to as many tasks as an aggregation over ``num_rows`` needs.
 
     Spark first aggregates whatever a task has read, and then merges tasks by their compressed

@@ -76,10 +76,15 @@ def cleaned_lines_of(tables: Tables, dates: DateRange | None = None) -> DataFram
     return rules.CLEANUP.apply(Sides.read(tables, dates).stacked())
 
 
-def max_lines(tables: Tables) -> int:
-    """An upper bound on the stacked lines, from row counts and one column of the facts."""
-    facts = tables.read("property_facts").join(tables.read("sites"), GROUP)
-    return tables.read("feed_rows").count() + facts.count()
+def max_lines(
+    tables: Tables, dates: DateRange | None = None, warehouse: Warehouse | None = None
+) -> int:
+    """An upper bound on the lines of ``Sides.read``, for which only days and groups are read."""
+    feed, facts = tables.read("feed_rows"), (warehouse or tables).read("property_facts")
+    if dates is not None:
+        feed = feed.where(dates.holds_text(F.col("report_date")))
+        facts = facts.where(dates.holds(F.col("fact_date")))
+    return feed.count() + facts.join(tables.read("sites"), GROUP).count()
 
 
 def is_feed() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import stamp_text
 from tieout.functions.numbers import TOTAL, or_zero, total
 from tieout.plans.daily_run import run_counts
-from tieout.plans.lines import Sides
+from tieout.plans.lines import Sides, max_lines
 from tieout.plans.triggers import (
     RUN,
     SNAPSHOT_SCHEMA,
@@ -75,7 +75,8 @@ def serve_calls(
     unwritten = checkpointed(store.unfinished(runs))
     if dates := covered_dates(unwritten):
         totals = warehouse.daily_totals(dates, as_of=unwritten.select("triggered_at"))
-        write_snapshots(store, Sides.read(tables, dates, warehouse=totals), unwritten)
+        sides = Sides.read(tables, dates, warehouse=totals)
+        write_snapshots(store, sides, unwritten, max_lines(tables, dates, totals))
 
     read_back = store.read(SNAPSHOT_SCHEMA, runs).groupBy(*SNAPSHOT_KEY)
     counts = read_back.agg(*run_counts(), total("revenue_diff").alias("revenue_diff"))

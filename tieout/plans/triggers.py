@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import DateRange, clock_text, stamp_text
 from tieout.functions.logic import fails, first_label
 from tieout.functions.numbers import TOTAL, or_zero, short_text, sums, total
+from tieout.operators.cleanup import Cleanup
 from tieout.operators.compare import FLAG
+from tieout.operators.grouping import spread_groups
 from tieout.operators.temporal import compare_over_time, valid_at
 from tieout.plans import rules
 from tieout.plans.comparison import compare_sides
 from tieout.plans.daily_run import run_counts, run_status
 from tieout.plans.feed import FEED_GRAIN, feed_side
-from tieout.plans.lines import Sides
+from tieout.plans.lines import Sides, max_lines
 from tieout.plans.warehouse import DAILY_GRAIN, GROUP, fact_totals
 from tieout.sinks.parquet import append_once, not_stored, read_table, replace_partitions
 from tieout.sinks.snapshots import SNAPSHOT_KEY, SnapshotStore
@@ -64,13 +66,25 @@ def first_seen(lines: DataFrame, run_days: DataFrame) -> DataFrame:
     return lines.join(calendar, SITE_DAY).where(is_first).drop("previous_run")
 
 
-def comparison_periods(sides: Sides, runs: DataFrame) -> DataFrame:
-    """The comparison rows of all ``runs``, each once, with ``valid_from`` and ``valid_to``."""
-    seen = sides.transform(lambda lines: first_seen(lines, window_days(runs)))
-    feed = feed_side(seen.feed, grain=["site_id", *FEED_GRAIN, "valid_from"])
-    facts = fact_totals(seen.warehouse, ["site_id", *DAILY_GRAIN, "valid_from"])
+def comparison_periods(sides: Sides, runs: DataFrame, num_lines: int | None = None) -> DataFrame:
+    """The comparison rows of all ``runs``, each once, with ``valid_from`` and ``valid_to``.
+
+    Each side is shuffled once, by its cleaned key, for its sums, its periods and the join.
+    ``num_lines``, an upper bound on both sides' lines, saves counting them.
+    """
+    if num_lines is None:
+        num_lines = sides.stacked().count()
+
+    def seen(lines: DataFrame, cleanup: Cleanup) -> DataFrame:
+        cleaned, _ = cleanup.expressions(rules.KEY)
+        key = [cleaned.get(name, name) for name in rules.KEY]
+        return spread_groups(first_seen(lines, window_days(runs)), key, num_lines)
+
+    feed = feed_side(seen(sides.feed, rules.CLEANUP), grain=["site_id", *FEED_GRAIN, "valid_from"])
+    facts = seen(sides.warehouse, rules.WAREHOUSE_CLEANUP)
     # Warehouse rows that differ only in their raw spelling stay apart after cleanup.
     facts = rules.WAREHOUSE_CLEANUP.apply(facts.withColumn("spelling", F.struct(*rules.TEXT_KEYS)))
+    facts = fact_totals(facts, ["site_id", *DAILY_GRAIN, "spelling", "valid_from"])
     uncompared = set(rules.ALL_METRICS) - set(rules.METRICS)
     return compare_over_time(feed.drop(*uncompared), facts.drop(*uncompared), rules.ALL_SITES)
 
@@ -98,9 +112,9 @@ def summaries_of(triggers: DataFrame, sites: DataFrame, results: DataFrame) -> D
     )
 
 
-def write_snapshots(store: SnapshotStore, sides: Sides, runs: DataFrame) -> None:
+def write_snapshots(store: SnapshotStore, sides: Sides, runs: DataFrame, num_lines: int) -> None:
     """Write each run's comparison as its site's snapshot with the run's ``dt``."""
-    periods = comparison_periods(sides, runs)
+    periods = comparison_periods(sides, runs, num_lines)
     # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
     rendered = checkpointed(periods.withColumns({n: short_text(F.col(n)) for n in _NUMBERS}))
     # Tasks that hold few sites write few, large files.
@@ -128,7 +142,7 @@ def triggered_runs(
     if dates := covered_dates(pending):
         runs = pending.select(RUN).distinct()
         counts = (
-            comparison_periods(Sides.read(tables, dates), runs)
+            comparison_periods(Sides.read(tables, dates), runs, max_lines(tables, dates))
             .groupBy(*SITE_DAY, "valid_from", "valid_to")
             .agg(*run_counts())
             .join(window_days(runs), SITE_DAY)
@@ -153,7 +167,7 @@ def snapshot_backfill(
         .agg(F.max("triggered_at").alias("triggered_at"))
     )
     if dates := covered_dates(runs := checkpointed(runs)):
-        write_snapshots(store, Sides.read(tables, dates), runs)
+        write_snapshots(store, Sides.read(tables, dates), runs, max_lines(tables, dates))
     by_day = store.read(SNAPSHOT_SCHEMA).groupBy(*SNAPSHOT_KEY, "date")
     return by_day.agg(*run_counts(), total("revenue_diff").alias("revenue_diff"))
 
