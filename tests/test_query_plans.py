@@ -1,6 +1,7 @@
 """The plans have the shape that large and skewed tables need."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tests.helpers import assert_same_rows, bag, expected
 from tieout.catalog import jobs
 from tieout.operators.salting import hot_keys, salted_join
 from tieout.plans.lines import Sides
-from tieout.plans.triggers import comparison_periods, covered_dates
+from tieout.plans.triggers import comparison_periods, covered_dates, write_snapshots
 from tieout.plans.warehouse import DAILY_GRAIN, Star, fact_lines, fact_totals
 from tieout.session import fit_shuffles, session_settings
 from tieout.sources.tables import Tables
@@ -60,6 +61,15 @@ def test_runs_shuffle_each_side_once(spark, sample_dir, final_plan):
     assert len(re.findall("Exchange hashpartitioning.*hotel", plan)) == 2
 
 
+def test_compared_rows_reach_their_snapshots_without_a_shuffle(spark, sample_dir, final_plan):
+    run = spark.sql("SELECT 136L site_id, TIMESTAMP_NTZ '2024-03-01 06:00' triggered_at, 'a' dt")
+    written = []
+    store = SimpleNamespace(write_many=lambda rows, _: written.append(rows))
+    write_snapshots(store, Sides.read(Tables(spark, sample_dir)), run, 50_000)
+    assert not written[0].isEmpty()
+    assert not re.search("Exchange (hash|range)partitioning", final_plan(written[0]))
+
+
 def test_shuffles_grow_with_the_input_unless_they_are_set(spark):
     session = spark.newSession()
     fit_shuffles(session, 2**40)

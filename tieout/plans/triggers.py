@@ -116,9 +116,9 @@ def write_snapshots(store: SnapshotStore, sides: Sides, runs: DataFrame, num_lin
     """Write each run's comparison as its site's snapshot with the run's ``dt``."""
     periods = comparison_periods(sides, runs, num_lines)
     # A row goes into up to thirty snapshots, so its numbers are turned into text once beforehand.
-    rendered = checkpointed(periods.withColumns({n: short_text(F.col(n)) for n in _NUMBERS}))
-    # Tasks that hold few sites write few, large files.
-    by_site = rendered.repartitionByRange("site_id", "hotelCode", "date")
+    rendered = periods.withColumns({n: short_text(F.col(n)) for n in _NUMBERS})
+    # Tasks that hold few sites write few, large files. Storing by site does that without a shuffle.
+    by_site = checkpointed(rendered, partition_by=["site_id"])
     rows = by_site.join(window_days(runs), SITE_DAY).where(valid_at(F.col("triggered_at")))
     store.write_many(rows.select(*SNAPSHOT_KEY, *rules.COMPARISON.columns), runs)
 

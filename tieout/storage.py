@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -30,14 +31,15 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{_unique_name()}"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
+def checkpointed(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, safe from executor loss.
 
     Unlike an RDD checkpoint, a table tells the optimizer its true size and can be read by column.
+    With ``partition_by``, each file holds one value of those columns, and they may come last.
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/checkpoint-{_unique_name()}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
