@@ -1,11 +1,14 @@
 from collections import Counter, defaultdict
+from functools import reduce
+from itertools import product
+from operator import xor
 
 import pytest
 
 from tests.brute_force import greedy_pairs
 from tests.helpers import bag, duck, expected, fact, feed_row, records, write_tables
 from tieout.diagnostics.leftovers import leftover_pairing
-from tieout.diagnostics.split_lines import split_line_matching
+from tieout.diagnostics.split_lines import _bundles, _claims, split_line_matching
 from tieout.plans.rules import BY_KEY, KEY, METRICS
 
 SEARCH = ("Search", "Generic")
@@ -96,3 +99,28 @@ def test_every_leftover_is_returned_once_and_every_group_balances(spark, awkward
         assert (max(days) - min(days)).days <= 3
         for metric in METRICS:
             assert abs(sum(row["signed_lines"] * row[metric] for row in rows)) < BY_KEY.tolerance
+
+
+@pytest.mark.parametrize("max_days", [0, 3])
+def test_bundles_from_daily_totals_are_all_runs_of_days_each_once(spark, max_days):
+    places = [(1, "A"), (1, "A"), (1, "B"), (2, "B"), (3, "A"), (4, "A"), (5, "B"), (11, "A")]
+    lots = {2**number: place for number, place in enumerate(places)}
+    sets = {(lot,) for lot in lots}
+    for first, span, labels in product(range(12), range(max_days + 1), ["A", "B", "AB"]):
+        days = range(first, first + span + 1)
+        sets.add(tuple(lot for lot, (day, name) in lots.items() if day in days and name in labels))
+    sets.discard(())
+
+    rows = [(lot, *place) for lot, place in lots.items()]
+    table = spark.createDataFrame(rows, "lot long, number int, channelName string").selectExpr(
+        *["*", "1L site_id", "'H' hotelCode", "true in_feed", "'' subChannelName"],
+        *["date_from_unix_date(number) date", *[f"lot {net}" for net in BY_KEY.differences]],
+    )
+    bundles = _bundles(table, max_days)
+    assert bag(bundles.select("id", "size", "revenue_diff", "first", "last")) == Counter(
+        (reduce(xor, held), len(held), sum(held), lots[held[0]][0], lots[held[-1]][0])
+        for held in sets
+    )
+    claims = _claims(table, bundles.selectExpr("*", "id match_id", "size lots"))
+    wanted = Counter((reduce(xor, held), lot) for held in sets for lot in held)
+    assert bag(claims.select("match_id", "lot")) == wanted

@@ -3,12 +3,13 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.logic import any_of
 from tieout.functions.numbers import sums
 from tieout.operators.band_join import band_join
+from tieout.operators.grouping import spread_groups
 from tieout.operators.matching import greedy_matching
 from tieout.plans import rules
 from tieout.plans.lines import cleaned_lines
@@ -112,37 +113,64 @@ def _in_lots(lines: DataFrame, attempt: int) -> DataFrame:
     )
 
 
-def _in_bundles(lots: DataFrame, max_days: int) -> DataFrame:
-    """Each lot once for every bundle that could hold it. ``scope`` is itself, its label or 0."""
-    spans = [(back, on) for back in range(max_days + 1) for on in range(max_days + 1 - back)]
-    wide = [(scope, *span) for scope in (F.xxhash64(*LABEL), F.lit(0)) for span in spans]
-    day = F.unix_date("date")
-    bundles = [
-        F.struct(scope.alias("scope"), (day - back).alias("first"), (day + on).alias("last"))
-        for scope, back, on in [(F.col("lot"), 0, 0), *wide]
-    ]
-    return lots.select("*", day.alias("day"), F.inline(F.array(bundles)))
+def _wide_scopes() -> Column:
+    """A row for each ``scope`` that a lot shares with others: its label, and 0 for all labels."""
+    return F.explode(F.array(F.xxhash64(*LABEL), F.lit(0)))
 
 
-def _match_bundles(lots: DataFrame, max_days: int) -> DataFrame:
-    """Pair bundles, and accept each pair that is the smallest for every one of its lots."""
-    bundles = (
-        _in_bundles(lots, max_days)
-        .groupBy(_BUNDLE)
-        .agg(
-            *sums(*_NETS),
-            F.count("*").alias("size"),
-            F.bit_xor("lot").alias("id"),
-            (F.max("day") - F.min("day")).alias("span"),
+def _bundles(lots: DataFrame, max_days: int) -> DataFrame:
+    """Each lot alone, and each distinct set of lots that a ``scope`` has on a run of days.
+
+    Only totals per label and day are shuffled, and the runs are added up from those. A hotel has no
+    more of them than labels times days, however many lines it has.
+    """
+    side, day = [*HOTEL, "in_feed"], F.unix_date("date")
+    traits = {"first": day, "last": day, "size": F.lit(1).cast("bigint"), "id": F.col("lot")}
+    singles = lots.withColumns({**traits, "scope": F.col("lot")})
+    totals = {name: F.sum(name) for name in (*_NETS, "size")} | {"id": F.bit_xor("id")}
+    summed = [figure.alias(name) for name, figure in totals.items()]
+    labels = singles.groupBy(*side, *LABEL, "first").agg(*summed)
+    days = (
+        spread_groups(labels, side, lots.count() * 2 * (max_days + 1))
+        .withColumn("scope", _wide_scopes())
+        .groupBy(*side, "scope", "first")
+        .agg(*summed)
+    )
+    in_order = Window.partitionBy(*side, "scope").orderBy("first")
+    runs = [
+        F.struct(
+            F.lead("first", more).over(in_order).alias("last"),
+            *[totals[name].over(in_order.rowsBetween(0, more)).alias(name) for name in totals],
         )
-        .where("span = last - first")
-        # Several scopes may hold the very same lots.
-        .groupBy(*HOTEL, "in_feed", "first", "last", *_NETS, "size", "id")
+        for more in range(max_days + 1)
+    ]
+    several = (
+        days.select(*side, "scope", "first", F.array(runs).alias("runs"))
+        .select(*side, "scope", "first", F.inline("runs"))
+        .where((F.col("last") - F.col("first") <= max_days) & (F.col("size") > 1))
+        # Both scopes may hold the very same lots.
+        .groupBy(*side, "first", "last", *totals)
         .agg(F.min("scope").alias("scope"))
-        .withColumn("in_warehouse", ~F.col("in_feed"))
     )
-    pairs = checkpointed(_pair_opposites(bundles, max_days).select(*_BUNDLE, "lots", "match_id"))
-    claims = _in_bundles(lots.join(pairs, list(HOTEL), "semi"), max_days).join(pairs, _BUNDLE)
+    return checkpointed(several).unionByName(singles.select(several.columns))
+
+
+def _claims(lots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each paired bundle once for every ``lot`` in it. A bundle of one lot has that as its id."""
+    days = F.explode(F.sequence("first", "last"))
+    wide = pairs.where("size > 1").withColumn("day", days)
+    held = lots.select(
+        *HOTEL, "in_feed", "lot", F.unix_date("date").alias("day"), _wide_scopes().alias("scope")
+    ).join(wide, [*HOTEL, "in_feed", "scope", "day"])
+    alone = pairs.where("size = 1").select(*HOTEL, F.col("id").alias("lot"), "lots", "match_id")
+    return alone.union(held.select(alone.columns))
+
+
+def _match_bundles(lots: DataFrame, max_days: int) -> DataFrame:
+    """Pair bundles, and accept each pair that is the smallest for every one of its lots."""
+    bundles = _bundles(lots, max_days).withColumn("in_warehouse", ~F.col("in_feed"))
+    pairs = _pair_opposites(bundles, max_days).select(*_BUNDLE, "size", "id", "lots", "match_id")
+    claims = _claims(lots, checkpointed(pairs))
     best = claims.groupBy(*HOTEL, "lot").agg(F.min(F.struct("lots", "match_id")).alias("best"))
     best = checkpointed(best.select(*HOTEL, "lot", "best.*"))
     whole = best.groupBy(*HOTEL, "lots", "match_id").count().where("count = lots")
