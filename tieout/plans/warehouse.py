@@ -117,8 +117,13 @@ def fact_lines(
     )
 
 
-def fact_totals(lines: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """The four metrics summed per ``grain``, as SQL does: only nulls give null."""
+def fact_totals(lines: DataFrame, grain: Sequence[str], num_lines: int | None = None) -> DataFrame:
+    """The four metrics summed per ``grain``, as SQL does: only nulls give null.
+
+    For a fine grain, an upper bound on the lines in ``num_lines`` bounds the groups of a task.
+    """
+    if num_lines is not None:
+        lines = spread_groups(lines, grain, num_lines)
     return lines.groupBy(*grain).agg(*sums(*rules.ALL_METRICS))
 
 
@@ -207,7 +212,7 @@ def extra_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     grain = [GROUP, "date", "fundingSource", *rules.LABEL, "hotelCode", "hotelName", *attributes]
     star = Star.read(Tables(spark, data_dir))
     lines = fact_lines(star, compared_hotels(star.hotels, attributes))
-    return with_date_text(fact_totals(lines, grain))
+    return with_date_text(fact_totals(lines, grain, star.facts.count()))
 
 
 def scoped_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
