@@ -10,6 +10,7 @@ from tieout.functions.logic import all_of, any_of, first_label
 from tieout.functions.numbers import or_zero, sums
 from tieout.operators.cleanup import or_blank
 from tieout.operators.compare import is_mismatch
+from tieout.operators.grouping import spread_groups
 from tieout.plans.lines import (
     cleaned_lines,
     compare_by_key,
@@ -17,9 +18,11 @@ from tieout.plans.lines import (
     is_feed_only,
     is_warehouse_only,
     key_counts,
+    max_lines,
     reconcile_by_key,
 )
 from tieout.plans.rules import BY_KEY, HOTEL, KEY, LABEL, METRICS, SERIES, TEXT_KEYS
+from tieout.sources.tables import Tables
 from tieout.storage import checkpointed
 
 
@@ -86,11 +89,9 @@ def mismatch_segments(
     """Find combinations of brand, label and day that mismatch far more often than their site."""
     traits = ["brand", *LABEL, "date"]
     brand = or_blank(F.min(F.nullif("brand", F.lit("")))).alias("brand")
-    cells = checkpointed(
-        compare_by_key(cleaned_lines(spark, data_dir), brand)
-        .groupBy("site_id", *traits)
-        .agg(*key_counts())
-    )
+    lines = spread_groups(cleaned_lines(spark, data_dir), KEY, max_lines(Tables(spark, data_dir)))
+    keys = compare_by_key(lines, brand)
+    cells = checkpointed(keys.groupBy("site_id", *traits).agg(*key_counts()))
     choices = [("site_id", *fixed) for size in (1, 2, 3) for fixed in combinations(traits, size)]
     segments = cells.groupingSets(choices, "site_id", *traits).agg(
         *sums("num_keys", "num_mismatches")
