@@ -194,8 +194,8 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_daily_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate with raw keys, for all groups and days."""
-    lines = fact_lines(Star.read(Tables(spark, data_dir)))
-    return with_date_text(fact_totals(lines, [GROUP, *DAILY_GRAIN]))
+    star = Star.read(Tables(spark, data_dir))
+    return with_date_text(fact_totals(fact_lines(star), [GROUP, *DAILY_GRAIN], star.facts.count()))
 
 
 def weekend_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,11 +217,12 @@ def extra_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoped_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily aggregate of facts whose group owns the channel, and that the sub-channel."""
-    lines = fact_lines(Star.read(Tables(spark, data_dir))).where(
+    star = Star.read(Tables(spark, data_dir))
+    lines = fact_lines(star).where(
         (F.col("channel_group_id") == F.col(GROUP))
         & (F.col("parent_channel_id") == F.col("enterprise_channel_id"))
     )
-    return with_date_text(fact_totals(lines, [GROUP, *DAILY_GRAIN]))
+    return with_date_text(fact_totals(lines, [GROUP, *DAILY_GRAIN], star.facts.count()))
 
 
 def warehouse_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
